@@ -28,7 +28,7 @@ _STRETCH = 10 * MINUTE
 
 
 def is_unhealthy(n_requests: str, n_errors: str) -> Column:
-    """Whether a period had enough traffic to judge, and too many server errors."""
+    """Whether a period had enough traffic to tell, and too many server errors."""
     total, errors = F.col(n_requests), F.col(n_errors)
     return (total >= MIN_REQUESTS) & (100 * errors >= MIN_ERROR_PERCENT * total)
 
@@ -44,7 +44,7 @@ def rate_limit_breaches(requests: DataFrame, users: DataFrame) -> DataFrame:
 
     def count_up_to(bound: str) -> Column:
         return F.expr(
-            "count(*) OVER (PARTITION BY user_id, stretch ORDER BY request_timestamp"
+            "count(*) OVER (PARTITION BY stretch, user_id ORDER BY request_timestamp"
             f" RANGE BETWEEN UNBOUNDED PRECEDING AND {bound})"
         )
 
@@ -90,14 +90,15 @@ def peak_concurrency(requests: DataFrame) -> DataFrame:
         .groupBy("model_id", "at")
         .agg(F.sum("is_start").alias("n_started"), F.sum(2 * F.col("is_start") - 1).alias("net"))
     )
-    in_minute = Window.partitionBy("model_id", "minute").orderBy("at")
+    in_minute = Window.partitionBy("minute", "model_id").orderBy("at")
     # The smallest of these is the highest level, and the earliest instant at that level.
     standing = F.struct((-F.col("level")).alias("depth"), "at")
     minutes = (
         instants.withColumn("minute", period_number("at", MINUTE))
         .withColumn("level", F.sum("net").over(in_minute))
-        .groupBy("model_id", "minute")
-        .agg(*sums("n_started", "net"), F.min(F.when(F.col("n_started") > 0, standing)).alias("top"))
+        .withColumn("top", F.when(F.col("n_started") > 0, standing))
+        .groupBy("minute", "model_id")
+        .agg(*sums("n_started", "net"), F.min("top").alias("top"))
     )
     carried_in = F.sum("net").over(Window.partitionBy("model_id").orderBy("minute")) - F.col("net")
     return (

@@ -87,7 +87,7 @@ def _join_attempts(pieces: DataFrame, within: int) -> DataFrame:
 
 
 def _in_order() -> WindowSpec:
-    return Window.partitionBy("user_id", "part").orderBy("started_at", "first_request_id")
+    return Window.partitionBy("part", "user_id").orderBy("started_at", "first_request_id")
 
 
 def _is_retryable() -> Column:

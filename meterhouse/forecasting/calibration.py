@@ -46,7 +46,8 @@ def segment_baselines(star: Mart, offered: DataFrame, **attributes: str) -> Data
 
 def mix_as_text() -> Column:
     """A ``model_mix`` written as ``m-a=40,m-b=60``."""
-    return F.array_join(F.transform("model_mix", lambda m: F.concat_ws("=", m.model_id, m.pct)), ",")
+    shares = F.transform("model_mix", lambda entry: F.concat_ws("=", entry.model_id, entry.pct))
+    return F.array_join(shares, ",")
 
 
 def user_model_mix(star: Mart, offered: DataFrame) -> DataFrame:

@@ -49,4 +49,5 @@ def _fitted(cells: DataFrame, factors: DataFrame) -> DataFrame:
     company = Window.partitionBy("company_name")
     scaled = F.col("n_requests") * F.col("factor")
     planned = scaled * F.sum("n_requests").over(company) / F.sum(scaled).over(company)
-    return cells.join(broadcast_if_small(factors), "model_id").withColumn("planned_requests", planned)
+    with_factors = cells.join(broadcast_if_small(factors), "model_id")
+    return with_factors.withColumn("planned_requests", planned)

@@ -1,9 +1,9 @@
 WITH actual AS (
     SELECT industry, 1 + floor((request_timestamp::DATE - DATE '2025-12-01') / 30)::INT AS month,
            count(DISTINCT user_id) AS users, count(*) AS requests,
+           count(DISTINCT date_key) AS n_days,
            sum(tokens_input) + sum(tokens_output) AS tokens,
-           least(greatest(round_even(requests / (users * count(DISTINCT date_key)), 0), 1), 100)::INT
-               AS rate,
+           least(greatest(round_even(requests / (users * n_days), 0), 1), 100)::INT AS rate,
            least(greatest(50 * round_even(avg(tokens_input) / 50, 0), 50), 10000)::INT
            + least(greatest(50 * round_even(avg(tokens_output) / 50, 0), 50), 10000)::INT AS size
     FROM (${star_facts})

@@ -1,7 +1,7 @@
 SELECT scenario_name, unnest(['m-premium', 'm-balanced', 'm-fast']) AS model_id, mau::BIGINT AS mau,
-       rate AS requests_per_user_day, tokens_in AS avg_input_tokens, tokens_out AS avg_output_tokens,
-       revenue::DECIMAL(10, 2) AS revenue_per_user_month, overhead::DECIMAL(12, 2) AS infra_overhead,
-       unnest(percents) AS pct
+       rate AS requests_per_user_day, tokens_in AS avg_input_tokens,
+       tokens_out AS avg_output_tokens, revenue::DECIMAL(10, 2) AS revenue_per_user_month,
+       overhead::DECIMAL(12, 2) AS infra_overhead, unnest(percents) AS pct
 FROM (VALUES ('STARTUP', 500, 5, 200, 150, 29, 2000, [5, 25, 70]),
              ('MID-MARKET', 5000, 15, 500, 350, 49, 8000, [10, 40, 50]),
              ('ENTERPRISE', 25000, 30, 1000, 600, 99, 25000, [20, 50, 30]),

@@ -5,7 +5,8 @@ SELECT segment_type, segment, month, (mau * grown // base)::BIGINT AS active_use
        monthly_requests::DOUBLE * avg_input_tokens AS total_input_tokens,
        monthly_requests::DOUBLE * avg_output_tokens AS total_output_tokens,
        total_input_tokens * price_in + total_output_tokens * price_out AS token_cost_usd,
-       token_cost_usd + 8000 * overhead_factor AS cost_usd, 49 * active_users::DOUBLE AS revenue_usd,
+       token_cost_usd + 8000 * overhead_factor AS cost_usd,
+       49 * active_users::DOUBLE AS revenue_usd,
        100 * (revenue_usd - cost_usd) / revenue_usd AS gross_margin_pct
 FROM (SELECT *, unnest((${forecast_months}), recursive := true) FROM (${usage_baseline}))
 JOIN (SELECT segment_type, segment, sum(pct / 100 * cost_per_input_token) AS price_in,

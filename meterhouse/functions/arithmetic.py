@@ -15,16 +15,16 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
 
 
 def divide_half_even(dividend: Column, divisor: Column) -> Column:
-    """The exact ratio of two whole numbers, rounded to a whole number with halves to even.
+    """The exact ratio of two whole numbers, to the nearest whole number with halves to even.
 
-    The divisor must be positive. Splitting off an even multiple of it leaves a rest of under
-    two divisors, which rounds to 0, 1 or 2 by comparison alone.
+    The divisor must be positive. Spark's own division keeps six decimals and takes halves away
+    from zero, so it can only overshoot; the exact amount by which it does says when to step back.
     """
-    size, divisor = F.abs(wide(dividend)), wide(divisor)
-    rest = size % (divisor * 2)
-    even_part = wide((size - rest) / divisor)
-    step = F.when(rest * 2 <= divisor, 0).when(rest * 2 < divisor * 3, 1).otherwise(2)
-    return (even_part + step) * F.when(dividend < 0, -1).otherwise(1)
+    dividend, divisor = wide(dividend), wide(divisor)
+    estimate = wide(dividend / divisor)
+    overshoot = F.abs(estimate * divisor - dividend) * 2
+    too_far = (overshoot > divisor) | ((overshoot == divisor) & (estimate % 2 != 0))
+    return estimate - F.when(too_far, F.signum(dividend).cast("int")).otherwise(0)
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

@@ -12,15 +12,15 @@ from meterhouse.functions.cases import first_match
 _MAGNITUDES = {"B": 9, "M": 6, "K": 3}
 
 
-def grouped(value: Column) -> Column:
-    """A whole number, or one with up to three decimals, with thousands separators: ``12,345``."""
-    return F.regexp_replace(value.cast("string"), r"(?<=\d)(?=(?:\d{3})+\b)", ",")
+def grouped(count: Column) -> Column:
+    """A whole number with thousands separators: ``12,345``."""
+    return F.format_number(count, 0)
 
 
 def money(amount: Column, units_per_cent: int) -> Column:
     """A whole number of small units as ``$1,234.50`` or ``$-5.00``."""
     cents = divide_half_even(F.abs(amount), F.lit(units_per_cent)).cast("decimal(35,0)")
-    return F.concat(F.lit("$"), _sign(amount), grouped(cents * Decimal("0.01")))
+    return F.concat(F.lit("$"), _sign(amount), F.format_number(cents * Decimal("0.01"), 2))
 
 
 def percent(part: Column, whole: Column) -> Column:
@@ -36,13 +36,11 @@ def abbreviated(count: Column) -> Column:
     The suffix is chosen before rounding, so 999,999 reads ``1000.0K``.
     """
     count = count.cast("decimal(28,0)")
-
-    def scaled(power: int, suffix: str) -> Column:
-        units = F.bround(count * Decimal(1).scaleb(-power), 1)
-        return F.concat(units.cast("string"), F.lit(suffix))
-
-    cases = ((F.abs(count) >= 10**power, scaled(power, s)) for s, power in _MAGNITUDES.items())
-    return first_match(cases, default=count.cast("string"))
+    reaches = [F.abs(count) >= 10**power for power in _MAGNITUDES.values()]
+    factor = first_match(zip(reaches, (Decimal(10) ** -power for power in _MAGNITUDES.values())))
+    suffix = first_match(zip(reaches, _MAGNITUDES))
+    shortened = F.concat(F.bround(count * factor, 1).cast("string"), suffix)
+    return F.coalesce(shortened, count.cast("string"))
 
 
 def _sign(value: Column) -> Column:

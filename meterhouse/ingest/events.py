@@ -41,10 +41,11 @@ def price_events(events: DataFrame, models: DataFrame) -> Screened:
     priced = with_prices(events, models, spread_by="event_id")
     unpriced = F.col("cost_usd").isNull()
     missing = first_null(["model_id", "tokens_input", "tokens_output"])
+    reason = F.coalesce(missing, F.lit("unknown_model"))
     shown = ["event_id", "request_id", "model_id", "tokens_input", "tokens_output"]
     return Screened(
         priced.where(~unpriced).select(*shown, "tokens_total", "cost_usd").distinct(),
-        _quarantined(priced.where(unpriced), F.coalesce(missing, F.lit("unknown_model"))).distinct(),
+        _quarantined(priced.where(unpriced), reason).distinct(),
     )
 
 

@@ -52,7 +52,7 @@ def with_verdicts(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("verdict", verdict.otherwise(INVALID))
 
 
-def judge_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
+def screen_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Parse a table's lines once, and give each a ``verdict`` that takes its key into account."""
     parsed = with_line_numbers(materialize(parse_lines(lines, spec)))
     return _refuse_repeated_keys(with_verdicts(parsed), spec)

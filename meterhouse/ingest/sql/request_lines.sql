@@ -6,5 +6,5 @@ SELECT f[1] AS request_id, f[2] AS user_id, f[3] AS model_id, f[4] AS endpoint_p
        try_cast(f[10] AS DECIMAL(12, 6)) AS cost_usd, try_cast(f[11] AS SMALLINT) AS http_status,
        lower(trim(f[12]))[1] IN ('t', 'y', '1') AS safety_flag,
        file_name, line_no, is_valid, is_first
-FROM (${judged_lines})
+FROM (${screened_lines})
 WHERE target_table = 'api_requests'

@@ -19,7 +19,7 @@ def predict_churn(requests: DataFrame, users: DataFrame, as_of: date) -> DataFra
     """For users active in the 28 days before ``as_of``, the chance of no request in the next 28.
 
     The model learns the same question one period earlier, where the answer is already known.
-    Later requests decide only ``churned``, against which the prediction can be judged.
+    Later requests decide only ``churned``, against which the prediction can be scored.
     """
     start = as_of - timedelta(days=2 * PERIOD_DAYS)
     end = as_of + timedelta(days=PERIOD_DAYS)
@@ -38,7 +38,8 @@ def predict_churn(requests: DataFrame, users: DataFrame, as_of: date) -> DataFra
     )
 
     went_silent = (F.col("recent_requests") == 0).cast("int")
-    probability = fit_probability(_active_in(accounts, "earlier"), _features(), went_silent, F.lit(1))
+    examples = _active_in(accounts, "earlier")
+    probability = fit_probability(examples, _features(), hits=went_silent, trials=F.lit(1))
     return _active_in(accounts, "recent").select(
         "user_id",
         "recent_requests",

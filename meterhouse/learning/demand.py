@@ -37,7 +37,8 @@ def forecast_hourly_demand(
 
     def level(during: Column, among: WindowSpec) -> Column:
         """Traffic relative to what the same hours normally carry, bursts being capped."""
-        carried, normal = (F.sum(F.when(during, F.col(c))).over(among) for c in ("capped", "normal"))
+        carried = F.sum(F.when(during, F.col("capped"))).over(among)
+        normal = F.sum(F.when(during, F.col("normal"))).over(among)
         return shrunk_mean(carried, normal, 1.0, _PRIOR_REQUESTS)
 
     weekday_level = level(is_known, Window.partitionBy("region", weekday))

@@ -62,7 +62,9 @@ def output_token_regression(requests: DataFrame) -> DataFrame:
     )
 
 
-def latency_mixture(requests: DataFrame, iterations: int = 20, min_requests: int = 100) -> DataFrame:
+def latency_mixture(
+    requests: DataFrame, iterations: int = 20, min_requests: int = 100
+) -> DataFrame:
     """Split each model's log latency into an ordinary component (1) and a slow tail (2).
 
     Expectation-maximisation runs for all models together. Equal latencies get equal
@@ -102,9 +104,9 @@ def latency_mixture(requests: DataFrame, iterations: int = 20, min_requests: int
         scored = histogram.join(broadcast_if_small(fit), "model_id").withColumn("odds", tail_odds)
         fit = settle(scored.withColumns(claimed).groupBy("model_id").agg(*refitted))
 
-    parameters = ", ".join(f"{k}, n_requests, weight_{k}, mean_{k}, stddev_{k}" for k in _COMPONENTS)
+    values = ", ".join(f"{k}, n_requests, weight_{k}, mean_{k}, stddev_{k}" for k in _COMPONENTS)
     columns = "component, n_requests, weight, log_mean, log_stddev"
-    return fit.selectExpr("model_id", f"stack(2, {parameters}) AS ({columns})")
+    return fit.selectExpr("model_id", f"stack(2, {values}) AS ({columns})")
 
 
 def _component(k: int, weight: Column, mean: Column, stddev: Column) -> list[Column]:

@@ -44,7 +44,7 @@ def fit_probability(
 
 
 def shrunk_mean(total: Column, count: Column, prior: Column | float, strength: float) -> Column:
-    """A group's mean, as if it had ``strength`` more rows at ``prior``; an unseen group gets that."""
+    """A group's mean, as if it had ``strength`` more rows at ``prior``. Nulls count as no rows."""
     return (F.zeroifnull(total) + strength * prior) / (F.zeroifnull(count) + strength)
 
 

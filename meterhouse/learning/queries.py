@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterhouse.learning import abuse, churn, demand, fits, latency, safety, segmentation
 from meterhouse.sources.tables import RawTables
 
-# By default, models learn from the winter's traffic and are judged on its last weeks.
+# By default, models learn from the winter's traffic and are tested on its last weeks.
 HISTORY_START = date(2025, 12, 1)
 HOLD_OUT_FROM = date(2026, 2, 15)
 CHURN_AS_OF = date(2026, 2, 1)

@@ -60,10 +60,15 @@ def predict_safety_flags(requests: DataFrame, users: DataFrame, cut_off: date) -
     features |= {group: F.ln(f"{group}_lift") for group in _GROUPS}
     probability = fit_probability(training, features, F.col("flags"), F.col("n"))
 
-    records = cells.groupBy("user_id").agg(*sums("n", "flags")).toDF("user_id", "user_n", "user_flags")
+    records = cells.groupBy("user_id").agg(
+        F.sum("n").alias("user_n"), F.sum("flags").alias("user_flags")
+    )
     accounts = materialize(records.join(tiers, "user_id", "full"))
-    scored = join_lookup(sized.where(~is_past), accounts, "user_id", "left", spread_by="request_id")
-    return with_lifts(scored).select("request_id", "safety_flag", probability.alias("flag_probability"))
+    return (
+        join_lookup(sized.where(~is_past), accounts, "user_id", "left", spread_by="request_id")
+        .transform(with_lifts)
+        .select("request_id", "safety_flag", probability.alias("flag_probability"))
+    )
 
 
 def _lift(observed: Column, expected: Column, strength: float) -> Column:

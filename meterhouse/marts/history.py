@@ -74,7 +74,7 @@ def cost_by_tier_held(requests: DataFrame, users: DataFrame, changes: DataFrame)
     )
     calls = requests.select("user_id", F.col("request_timestamp").alias("at"), "cost_usd")
     is_call = F.col("new_tier").isNull()
-    in_stretch = Window.partitionBy("user_id", "stretch").orderBy("at", is_call)
+    in_stretch = Window.partitionBy("stretch", "user_id").orderBy("at", is_call)
     pieces = (
         calls.unionByName(moves, allowMissingColumns=True)
         .withColumn("stretch", period_number("at", _STRETCH))

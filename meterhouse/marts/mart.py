@@ -15,7 +15,7 @@ from meterhouse.functions.aggregates import named, sums
 from meterhouse.functions.keys import date_key
 from meterhouse.marts import specs
 from meterhouse.marts.dimensions import company_dimension, normalised_user_dimension
-from meterhouse.operators.joins import broadcast_if_small, fits_broadcast, join_lookup
+from meterhouse.operators.joins import broadcast_if_small, join_lookup
 from meterhouse.sources.tables import RawTables, literal_table
 from meterhouse.sources.warehouse import Warehouse
 
@@ -55,15 +55,10 @@ class Mart:
 
     def totals(self, *keys: str, **measures: Column) -> DataFrame:
         """Sums or counts of the facts, by columns of the facts or of their users."""
-        user_columns = [key for key in keys if key not in self.requests.columns]
-        rows = self.requests
-        if user_columns or not self.users_matched:
-            users = self.users.select("user_key", *user_columns)
-            if not fits_broadcast(users):
-                own_keys = (key for key in keys if key not in user_columns)
-                return self.per_user(*own_keys, **measures).groupBy(*keys).agg(*sums(*measures))
-            rows = rows.join(F.broadcast(users), "user_key")
-        return rows.groupBy(*keys).agg(*named(measures))
+        own_keys = [key for key in keys if key in self.requests.columns]
+        if self.users_matched and len(own_keys) == len(keys):
+            return self.requests.groupBy(*keys).agg(*named(measures))
+        return self.per_user(*own_keys, **measures).groupBy(*keys).agg(*sums(*measures))
 
     def with_models(self, rows: DataFrame) -> DataFrame:
         """Add the model's columns to rows that have a ``model_key``."""

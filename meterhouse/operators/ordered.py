@@ -34,7 +34,7 @@ def scan_in_blocks(
     """
     running, previous, following = running or {}, previous or {}, following or {}
     rows = rows.withColumn("_block", F.coalesce(block, F.lit(_FIRST_BLOCK)))
-    group = [*keys, "_block"]
+    group = ["_block", *keys]
     position = F.struct(*order)
     across = Window.partitionBy(*keys).orderBy("_block")
     earlier_blocks = across.rowsBetween(Window.unboundedPreceding, -1)

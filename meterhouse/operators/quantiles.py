@@ -17,9 +17,10 @@ def exact_quantiles(
     sorted values. Counts per range of ``block_width`` locate the few ranges that hold such a
     position, and only those are sorted.
     """
+    # Keys that cannot be null get no extra filter, so both readers below share one shuffle.
     counts = histogram.select(
         F.struct(*by).alias("group"),
-        F.floor(F.col("value").cast("double") / block_width).alias("block"),
+        F.zeroifnull(F.floor(F.col("value").cast("double") / block_width)).alias("block"),
         "value",
         "n",
     )

@@ -9,8 +9,6 @@ from meterhouse.sources.scratch import materialize
 
 # The unit interval is cut into at least this many cells, so that even one choice fills many tasks.
 _MIN_CELLS = 1 << 14
-# The most rows that are sorted to settle the last places of a sample.
-_MAX_CONTESTED_ROWS = 100_000
 
 
 def draw_with_replacement(
@@ -50,13 +48,15 @@ def draw_with_replacement(
     return matched.drop("_ticket", "_cell", "_start", "_end")
 
 
-def draw_without_replacement(rows: DataFrame, n: int, key: str, ticket: Column) -> DataFrame:
+def draw_without_replacement(
+    rows: DataFrame, n: int, key: str, ticket: Column, max_sorted_rows: int = 100_000
+) -> DataFrame:
     """Exactly ``n`` rows, each draw in proportion to ``weight`` among those left.
 
     Every row waits an exponential time at the rate of its weight, and the first ``n`` to finish
     are taken (Efraimidis and Spirakis, 2006). Rather than sort the table, ever finer histograms
-    of the log waiting times close in on the cut-off. Rows without weight are never drawn; if
-    fewer than ``n`` others exist, all are returned.
+    of the log waiting times close in on the cut-off, until at most ``max_sorted_rows`` contest
+    the last places. Rows without weight are never drawn; if too few others exist, all are.
     """
     waiting = rows.where(F.col("weight") > 0).withColumn(
         "_wait", F.ln(-F.ln(ticket)) - F.ln("weight")
@@ -72,7 +72,7 @@ def draw_without_replacement(rows: DataFrame, n: int, key: str, ticket: Column)
         else:
             return waiting.drop("_wait")
         contested = waiting.where(bucket == cut_off)
-        if size <= _MAX_CONTESTED_ROWS or resolution > 2.0**40:
+        if size <= max_sorted_rows or resolution > 2.0**40:
             last = contested.orderBy("_wait", key).limit(places)
             return waiting.where(bucket < cut_off).unionByName(last).drop("_wait")
         resolution *= 4096

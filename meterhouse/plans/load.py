@@ -34,7 +34,7 @@ def load_whole_files(warehouse: Warehouse, delivery: str) -> DataFrame:
     check_paths(warehouse, delivery)
 
     def stage(spec: TableSpec) -> tuple[Snapshot, DataFrame]:
-        lines = records.judge_lines(read_lines(warehouse.spark, delivery, spec), spec)
+        lines = records.screen_lines(read_lines(warehouse.spark, delivery, spec), spec)
         report = settle(_file_report(lines, spec))
         good_files = report.where("loaded").select("file_name")
         rows = records.accepted_rows(lines, spec)
@@ -58,7 +58,7 @@ def load_valid_lines(
     check_paths(warehouse, delivery)
 
     def stage(spec: TableSpec) -> list[Snapshot]:
-        lines = records.judge_lines(read_lines(warehouse.spark, delivery, spec), spec)
+        lines = records.screen_lines(read_lines(warehouse.spark, delivery, spec), spec)
         staged = [
             warehouse.stage(spec.name, records.accepted_rows(lines, spec)),
             warehouse.stage(f"{spec.name}_quarantine", records.rejected_lines(lines)),

@@ -14,10 +14,10 @@ from meterhouse.functions.cases import first_null
 from meterhouse.functions.keys import surrogate_key
 from meterhouse.ingest.events import screen_events, with_prices
 from meterhouse.marts.specs import DIM_USERS, STAR_FACT
-from meterhouse.operators.joins import fits_broadcast
+from meterhouse.operators.joins import broadcast_if_small, fits_broadcast
 from meterhouse.operators.sets import latest_per_key
 from meterhouse.sources.schemas import API_USERS
-from meterhouse.sources.scratch import materialize
+from meterhouse.sources.scratch import materialize, settle
 from meterhouse.sources.tables import RawTables
 from meterhouse.sources.warehouse import Snapshot, Warehouse
 
@@ -59,10 +59,11 @@ def stage_request_merge(warehouse: Warehouse, events: DataFrame, raw: RawTables)
     # There are no more of these than the calendar has days.
     days = changes.select(F.explode(F.array("date_key", "stored_date_key")).alias("day"))
     touched = [row.day for row in days.dropna().distinct().collect()]
-    untouched_rows = stored.where(F.col("date_key").isin(touched)).join(
-        changes, "request_id", "left_anti"
+    superseded = settle(changes.dropna(subset="stored_date_key").select("request_id"))
+    remaining = stored.where(F.col("date_key").isin(touched)).join(
+        broadcast_if_small(superseded), "request_id", "left_anti"
     )
-    rewritten = MERGED_FACT.enforce(untouched_rows.unionByName(changes.drop("stored_date_key")))
+    rewritten = MERGED_FACT.enforce(remaining.unionByName(changes.drop("stored_date_key")))
     return [
         warehouse.stage_partitions(MERGED_FACT.name, rewritten, "date_key", touched),
         _stage_quarantine(warehouse, REJECTED_EVENTS, rejected, "event_id"),

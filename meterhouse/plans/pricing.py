@@ -9,7 +9,7 @@ from meterhouse.sources.warehouse import Warehouse
 
 
 def publish_price_list(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
-    """Replace ``api_models`` from the catalog; ``unlisted_catalog_lines`` says what was left out."""
+    """Replace ``api_models`` from the catalog, and report its ``unlisted_catalog_lines``."""
     warehouse.replace_all(
         {
             API_MODELS.name: API_MODELS.enforce(price_list(catalog)),

@@ -4,5 +4,5 @@ SELECT target_table, file_name, count(line_no) AS n_lines,
        n_invalid + n_repeated_keys = 0 AS loaded, if(loaded, n_lines, 0) AS n_loaded
 FROM (SELECT DISTINCT target_table, file_name
       FROM landing_lines SEMI JOIN (${raw_columns}) USING (target_table))
-LEFT JOIN (${judged_lines}) USING (target_table, file_name)
+LEFT JOIN (${screened_lines}) USING (target_table, file_name)
 GROUP BY target_table, file_name

@@ -1,4 +1,4 @@
-WITH loaded AS (SELECT * FROM (${judged_lines}) WHERE is_first),
+WITH loaded AS (SELECT * FROM (${screened_lines}) WHERE is_first),
 api_requests AS (${request_csv_typed}),
 api_users AS (SELECT * EXCLUDE (file_name, line_no) FROM (${user_csv_typed})),
 api_models AS (SELECT f[1] AS model_id FROM loaded WHERE target_table = 'api_models'),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.aggregates import sums
+from meterhouse.functions.aggregates import named, sums
 from meterhouse.functions.cases import mapped
 from meterhouse.functions.keys import date_key
 from meterhouse.operators.joins import join_lookup
@@ -55,10 +55,9 @@ def join_fanout(traffic: DataFrame, matches: DataFrame, key: str) -> DataFrame:
         "rows_added": F.when(k > 1, n * (k - 1)),
     }
     costs = {"cost_in_usd": cost, "cost_out_usd": cost * k}
-    return traffic.join(multiples, key, "left").agg(
-        *(F.zeroifnull(F.sum(count)).alias(name) for name, count in rows.items()),
-        *(F.zeroifnull(F.sum(usd)).cast("decimal(28,6)").alias(name) for name, usd in costs.items()),
-    )
+    totals = {name: F.zeroifnull(F.sum(value)) for name, value in (rows | costs).items()}
+    totals |= {name: totals[name].cast("decimal(28,6)") for name in costs}
+    return traffic.join(multiples, key, "left").agg(*named(totals))
 
 
 def dimension_fanouts(raw: RawTables, catalog: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH joined AS (
-    SELECT 'user' AS join_name, request_id, cost_usd FROM api_requests JOIN api_users USING (user_id)
+    SELECT 'user' AS join_name, request_id, cost_usd
+    FROM api_requests JOIN api_users USING (user_id)
     UNION ALL
     SELECT 'model', request_id, cost_usd FROM api_requests JOIN api_models USING (model_id)
     UNION ALL

@@ -135,5 +135,6 @@ def _first_crossings(ledger: DataFrame, thresholds: Sequence[Decimal]) -> DataFr
         .withColumn("spend_usd", total.cast("decimal(22,6)"))
         .groupBy(*_ACCOUNT_MONTH, "threshold_usd")
         .agg(F.min(F.struct(*_ARRIVAL, "spend_usd")).alias("first"))
-        .select(*_ACCOUNT_MONTH, threshold, "first.event_id", "first.received_at", "first.spend_usd")
+        .select("*", "first.*")
+        .select(*_ACCOUNT_MONTH, threshold, "event_id", "received_at", "spend_usd")
     )

@@ -4,11 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.domain import MAX_DELIVERY_DELAY_SECONDS
-from meterhouse.functions.clock import HOUR, epoch_seconds, from_epoch_seconds, seconds
+from meterhouse.functions.clock import DAY, HOUR, epoch_seconds, from_epoch_seconds, seconds
 from meterhouse.sources.schemas import REQUEST_EVENTS
 
 # How far out of ``received_at`` order files may land without an event being missed.
 LANDING_SLACK_SECONDS = HOUR
+# A watermark starts at 1970 and would discard events from a gateway whose clock was never set.
+# Event time therefore runs exactly 2,000 years ahead, which shows only in progress reports.
+_EVENT_TIME_OFFSET = 730_485 * DAY
 
 
 def read_feed(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -51,9 +54,9 @@ def on_time_once(events: DataFrame) -> DataFrame:
 
 def window_start() -> Column:
     """The start of an event-time ``window``, as a zone-less timestamp again."""
-    return from_epoch_seconds(F.unix_seconds("window.start"))
+    return from_epoch_seconds(F.unix_seconds("window.start") - _EVENT_TIME_OFFSET)
 
 
 def _with_watermark(events: DataFrame, column: str, delay: int) -> DataFrame:
-    instant = F.timestamp_seconds(epoch_seconds(column))
+    instant = F.timestamp_seconds(epoch_seconds(column) + _EVENT_TIME_OFFSET)
     return events.withColumn("event_time", instant).withWatermark("event_time", f"{delay} seconds")

@@ -36,9 +36,10 @@ def load_request_files(lines: DataFrame, sink: WarehouseSink) -> None:
 
 
 def file_summary(warehouse: Warehouse) -> DataFrame:
-    """What the stored tables hold of each file: lines loaded and quarantined, cost and time span."""
+    """What is stored of each file: lines loaded and quarantined, cost and time span."""
     schema = API_REQUESTS.schema.add("file_name", "string")
-    lines = warehouse.read(API_REQUESTS.name, schema).union(warehouse.read(REQUEST_QUARANTINE, schema))
+    loaded = warehouse.read(API_REQUESTS.name, schema)
+    lines = loaded.union(warehouse.read(REQUEST_QUARANTINE, schema))
     return lines.groupBy("file_name").agg(
         F.count("request_id").alias("n_loaded"),
         F.count_if(F.isnull("request_id")).alias("n_quarantined"),

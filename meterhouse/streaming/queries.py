@@ -39,7 +39,8 @@ def stream_usage_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_error_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding hours in which a model's server errors reached a fifth of its traffic."""
-    return _replayed(spark, data_dir, alerts.error_rate_alerts, alerts.ERROR_ALERTS).drop("date_key")
+    stored = _replayed(spark, data_dir, alerts.error_rate_alerts, alerts.ERROR_ALERTS)
+    return stored.drop("date_key")
 
 
 def stream_rate_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

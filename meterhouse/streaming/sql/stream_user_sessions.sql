@@ -1,6 +1,6 @@
 WITH marked AS (
-    SELECT *, request_timestamp - INTERVAL 30 MINUTE
-              > lag(request_timestamp) OVER (PARTITION BY user_id ORDER BY request_timestamp) AS is_new
+    SELECT *, request_timestamp - INTERVAL 30 MINUTE > lag(request_timestamp)
+               OVER (PARTITION BY user_id ORDER BY request_timestamp) AS is_new
     FROM (${on_time_events})
     WHERE user_id IS NOT NULL)
 SELECT user_id, min(request_timestamp) AS started_at, max(request_timestamp) AS ended_at,

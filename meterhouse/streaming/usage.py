@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.forecasting.calibration import observed_inputs
-from meterhouse.functions.aggregates import sums
+from meterhouse.functions.aggregates import named, sums
 from meterhouse.functions.clock import MINUTE, day_of, period_number, seconds
 from meterhouse.functions.keys import date_key
 from meterhouse.functions.requests import is_failure, token_cost, total_tokens
@@ -32,11 +32,12 @@ def hourly_model_usage(events: DataFrame, sink: WarehouseSink, models: DataFrame
     Events that are not on time, or name no known model, go to the folder ``set_aside_events``.
     """
     prices = broadcast_if_small(models.select("model_id", *PRICES))
+    measures = {"n_events": F.count("*"), "n_errors": F.count_if(is_failure())}
     hours = (
         feed.on_time_once(events.fillna(0, _TOKENS).join(prices, "model_id", "left_semi"))
         .groupBy(F.window("event_time", "1 hour"), "model_id")
-        .agg(F.count("*").alias("n_events"), F.count_if(is_failure()).alias("n_errors"), *sums(*_TOKENS))
-        .select(feed.window_start().alias("hour_start"), "model_id", "n_events", "n_errors", *_TOKENS)
+        .agg(*named(measures), *sums(*_TOKENS))
+        .select(feed.window_start().alias("hour_start"), "model_id", *measures, *_TOKENS)
     )
 
     def stage(changed: DataFrame) -> list[Snapshot]:
@@ -114,9 +115,8 @@ def industry_baselines(events: DataFrame, sink: WarehouseSink, users: DataFrame)
         )
         history = added.unionByName(warehouse.read(_INDUSTRY_DAYS, added.schema))
         days = warehouse.stage(_INDUSTRY_DAYS, history.groupBy("industry", "day").agg(*totals))
-        industries = (
-            warehouse.read_snapshot(days).groupBy("industry").agg(*totals, F.count("*").alias("n_days"))
-        )
+        n_days = F.count("*").alias("n_days")
+        industries = warehouse.read_snapshot(days).groupBy("industry").agg(*totals, n_days)
         return [
             warehouse.stage_append(_SEEN_USERS, newcomers),
             days,

@@ -71,10 +71,11 @@ def generate_tables(
     end: date = DEFAULT_END,
     seed: int = DEFAULT_SEED,
 ) -> RawTables:
-    """Five consistent raw tables, with traffic on the catalog's models in the days before ``end``."""
+    """Five consistent raw tables, with traffic on the catalog's models until ``end``."""
     spark = catalog.sparkSession
     users = synthetic_users(spark, n_users, end, seed)
-    endpoints = literal_table(spark, ENDPOINTS, schemas.API_ENDPOINTS.schema.add("weight", "integer"))
+    weighted_schema = schemas.API_ENDPOINTS.schema.add("weight", "integer")
+    endpoints = literal_table(spark, ENDPOINTS, weighted_schema)
     span = literal_table(spark, [(end - timedelta(days=days),), (end,)], "day date")
     tables = {
         schemas.API_REQUESTS.name: synthetic_requests(

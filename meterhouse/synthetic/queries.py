@@ -39,5 +39,5 @@ def generate_requests(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
     raw = RawTables.read(spark, data_dir)
     popularity = raw.requests.groupBy("endpoint_path").agg(F.count("*").alias("weight"))
     endpoints = settle(popularity.join(raw.endpoints, "endpoint_path"))
-    catalog = catalog_in(spark, data_dir)
-    return generate.synthetic_requests(raw.users, catalog, endpoints, raw.requests.count(), seed=seed)
+    catalog, n_requests = catalog_in(spark, data_dir), raw.requests.count()
+    return generate.synthetic_requests(raw.users, catalog, endpoints, n_requests, seed=seed)

@@ -4,7 +4,9 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -40,3 +42,10 @@ def _same_value(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted
+
+
+def pandas_table(data_dir: str, table: str) -> pd.DataFrame:
+    """An input table in pandas, with decimals as floats."""
+    rows = pq.read_table(f"{data_dir}/{table}.parquet")
+    decimals = [column.name for column in rows.schema if pa.types.is_decimal(column.type)]
+    return rows.to_pandas().astype(dict.fromkeys(decimals, float))
