@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.domain import TIER_NAMES
 from meterhouse.functions.aggregates import once_per, sums, total_usd
+from meterhouse.functions.keys import month_of_date_key
 from meterhouse.marts.dimensions import company_dimension
 from meterhouse.marts.mart import Mart
 
@@ -95,6 +96,43 @@ def top_companies(star: Mart, per_industry: int = 10) -> DataFrame:
     )
 
 
+def monthly_change(star: Mart) -> DataFrame:
+    """Why each industry's cost moved from one month to the next, as three effects that add up.
+
+    Volume is more or fewer requests at last month's mean cost. Mix is the shift between models, at
+    each model's last mean cost. Size is the change in those means, from longer or shorter calls.
+    A model that is new to an industry counts as mix.
+    """
+    monthly = replace(star, requests=star.requests.withColumn("month_key", month_of_date_key()))
+    cells = monthly.totals("industry", "month_key", "model_key", **_measures())
+    count, cost = F.col("n_requests"), F.col("total_cost_usd").cast("double")
+
+    def month_before(value: Column, *keys: str) -> Column:
+        month_number = F.expr("month_key div 100 * 12 + month_key % 100")
+        months = Window.partitionBy("industry", *keys).orderBy(month_number)
+        return F.max(value).over(months.rangeBetween(-1, -1))
+
+    old_size = F.coalesce(month_before(cost / count, "model_key"), cost / count)
+    before, at_old_mix = F.col("previous_cost_usd"), F.col("at_old_mix")
+    return (
+        cells.withColumn("at_old_sizes", count * old_size)
+        .groupBy("industry", "month_key")
+        .agg(*_rolled_up(), *sums("at_old_sizes"))
+        .withColumn("previous_cost_usd", month_before(F.col("total_cost_usd")))
+        .withColumn("at_old_mix", count * month_before(cost / count))
+        .where(before.isNotNull())
+        .select(
+            "industry",
+            "month_key",
+            before,
+            "total_cost_usd",
+            (at_old_mix - before).alias("volume_effect_usd"),
+            (F.col("at_old_sizes") - at_old_mix).alias("mix_effect_usd"),
+            (cost - F.col("at_old_sizes")).alias("size_effect_usd"),
+        )
+    )
+
+
 def _measures() -> dict[str, Column]:
     return {"n_requests": F.count("*"), "total_cost_usd": F.sum("cost_usd")}
 

@@ -10,7 +10,8 @@ from meterhouse.operators.segments import SEGMENT, into_segments
 
 def measure_histogram(requests: DataFrame, *by: str) -> DataFrame:
     """How often (``n``) each ``value`` occurs as the ``measure`` latency_ms or tokens_input."""
-    values = requests.unpivot(list(by), ["latency_ms", "tokens_input"], "measure", "value")
+    measures = F.expr("map('latency_ms', latency_ms, 'tokens_input', tokens_input)")
+    values = requests.select(*by, F.explode(measures).alias("measure", "value"))
     return values.groupBy(*by, "measure", "value").agg(F.count("*").alias("n"))
 
 

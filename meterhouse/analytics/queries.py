@@ -51,6 +51,16 @@ def top_companies_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost.top_companies(star_view(RawTables.read(spark, data_dir)))
 
 
+def monthly_cost_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each industry's month-on-month change in cost, split into volume, model mix and call size."""
+    return cost.monthly_change(star_view(RawTables.read(spark, data_dir)))
+
+
+def duplicate_billing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls billed under several request ids, which no key check can see, and the refund due."""
+    return spend.duplicate_billing(RawTables.read(spark, data_dir).requests)
+
+
 def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All users ranked by cost, showing how few of them make most of it."""
     return spend.concentration(RawTables.read(spark, data_dir).requests)

@@ -10,22 +10,19 @@ from meterhouse.functions.clock import (
     HOUR,
     MINUTE,
     day_of,
-    epoch_seconds,
     from_epoch_seconds,
     period_number,
     period_start,
 )
 from meterhouse.functions.requests import is_server_error, is_throttled
-from meterhouse.operators.joins import broadcast_if_small
-from meterhouse.sources.scratch import settle
+from meterhouse.operators.joins import join_lookup
+from meterhouse.operators.sizing import broadcast_if_small
+from meterhouse.sources.scratch import materialize, settle
 
 # A period is unhealthy with at least this many requests, and this percentage of server errors.
 MIN_REQUESTS = 5
 MIN_ERROR_PERCENT = 20
 
-# One user's timeline is sorted in stretches of this length, each by its own task.
-_STRETCH = 10 * MINUTE
-
 
 def is_unhealthy(n_requests: str, n_errors: str) -> Column:
     """Whether a period had enough traffic to tell, and too many server errors."""
@@ -34,31 +31,9 @@ def is_unhealthy(n_requests: str, n_errors: str) -> Column:
 
 
 def rate_limit_breaches(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """Per user and day, the requests made while the last 60 seconds held more than the tier allows.
-
-    The last minute of each stretch of a timeline is copied into the next as context. A load is
-    the difference of two running counts, since a sliding frame would be recounted for every row.
-    """
-    second = epoch_seconds("request_timestamp")
-    own, reached = F.floor(second / _STRETCH), F.floor((second + MINUTE) / _STRETCH)
-
-    def count_up_to(bound: str) -> Column:
-        return F.expr(
-            "count(*) OVER (PARTITION BY stretch, user_id ORDER BY request_timestamp"
-            f" RANGE BETWEEN UNBOUNDED PRECEDING AND {bound})"
-        )
-
-    busy = (
-        requests.select(
-            "user_id",
-            "request_timestamp",
-            "http_status",
-            F.posexplode(F.sequence(own, reached)).alias("copy_no", "stretch"),
-        )
-        .withColumn("load", count_up_to("CURRENT ROW") - count_up_to("INTERVAL 1 MINUTE PRECEDING"))
-        .where((F.col("copy_no") == 0) & (F.col("load") > min(RATE_LIMITS.values())))
-    )
-    # Judging under every tier's limit first leaves only a few rows per day to meet the users.
+    """Per user and day, the requests made while the last minute held more than the tier allows."""
+    busy = _loads_above(requests, min(RATE_LIMITS.values()))
+    # Testing against every tier's limit first leaves only a few rows per day to meet the users.
     return (
         busy.withColumn("billing_tier", F.explode(F.lit(list(RATE_LIMITS))))
         .withColumn("rate_limit_rpm", mapped("billing_tier", RATE_LIMITS))
@@ -67,8 +42,8 @@ def rate_limit_breaches(requests: DataFrame, users: DataFrame) -> DataFrame:
         .groupBy("user_id", "billing_tier", "usage_date", "rate_limit_rpm")
         .agg(
             F.max("load").alias("peak_load"),
-            F.count("*").alias("n_over"),
-            F.count_if(is_throttled()).alias("n_throttled"),
+            F.sum("n").alias("n_over"),
+            *sums("n_throttled"),
             F.min("request_timestamp").alias("first_over_at"),
         )
         .join(users.select("user_id", "billing_tier"), ["user_id", "billing_tier"])
@@ -141,3 +116,35 @@ def error_incidents(requests: DataFrame) -> DataFrame:
             total_usd("cost_usd").alias("error_cost_usd"),
         )
     )
+
+
+def _loads_above(requests: DataFrame, limit: int) -> DataFrame:
+    """The instants at which a user's last 60 seconds, the ``load``, held over ``limit`` requests.
+
+    Those 60 seconds lie in two clock minutes, one of which must hold over half the limit, so only
+    requests near such a minute are looked at. Each minute is then sorted with the one before it.
+    A load is the difference of two running sums; a sliding frame would be summed anew for each row.
+    """
+    minute = period_number("request_timestamp", MINUTE)
+    near_busy = materialize(
+        requests.groupBy("user_id", minute.alias("minute"))
+        .count()
+        .where(2 * F.col("count") > limit)
+        .select("user_id", F.expr("explode(sequence(minute - 1, minute + 1)) AS minute"))
+        .select(F.xxhash64("user_id", "minute").alias("slot"))
+    )
+    slotted = requests.withColumn("slot", F.xxhash64("user_id", minute))
+
+    def sum_up_to(bound: str) -> Column:
+        window = "PARTITION BY minute, user_id ORDER BY request_timestamp"
+        frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {bound}"
+        return F.zeroifnull(F.expr(f"sum(n) OVER ({window} {frame})"))
+
+    return (
+        join_lookup(slotted, near_busy, "slot", "left_semi", spread_by="request_id")
+        .groupBy("user_id", "request_timestamp")
+        .agg(F.count("*").alias("n"), F.count_if(is_throttled()).alias("n_throttled"))
+        .select("*", F.posexplode(F.array(minute, minute + 1)).alias("is_context", "minute"))
+        .withColumn("load", sum_up_to("CURRENT ROW") - sum_up_to("INTERVAL 1 MINUTE PRECEDING"))
+        .where((F.col("is_context") == 0) & (F.col("load") > limit))
+    )

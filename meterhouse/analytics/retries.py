@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from meterhouse.functions.aggregates import sums, total_usd
-from meterhouse.functions.clock import MINUTE, epoch_seconds, period_number, seconds
+from meterhouse.functions.clock import epoch_seconds, seconds
 from meterhouse.functions.requests import is_failure, is_server_error, is_throttled
+from meterhouse.operators.ordered import STRETCH, split_timelines
 
 RETRY_WITHIN_SECONDS = 60
 
@@ -14,13 +15,14 @@ def retry_chains(requests: DataFrame, within: int = RETRY_WITHIN_SECONDS) -> Dat
     """One row per call that was retried, with its attempts and what the failed ones cost.
 
     A retry is a user's very next request after a 429 or 5xx, made within ``within`` seconds with
-    the same model, endpoint and prompt size. Chains are built inside short stretches of a user's
-    timeline; only pieces that touch the edge of a stretch then meet, to be joined across it.
+    the same model, endpoint and prompt size. Chains are built inside short blocks of a user's
+    timeline; only pieces that touch the edge of a block then meet, to be joined across it.
     """
-    stretch_length = max(10 * MINUTE, 2 * within)
-    attempts = requests.select(
+    calls = requests.drop("latency_ms", "tokens_output", "tokens_total", "safety_flag")
+    attempts = split_timelines(calls, "user_id", "request_timestamp", "request_id").select(
         "user_id",
-        period_number("request_timestamp", stretch_length).alias("part"),
+        F.col("block").alias("part"),
+        "crowded",
         F.struct("model_id", "endpoint_path", "tokens_input").alias("call"),
         F.col("request_id").alias("first_request_id"),
         F.col("request_timestamp").alias("started_at"),
@@ -30,17 +32,19 @@ def retry_chains(requests: DataFrame, within: int = RETRY_WITHIN_SECONDS) -> Dat
         F.when(is_failure(), F.col("cost_usd")).alias("wasted_cost_usd"),
     )
     in_order = _in_order()
-    second = F.pmod(epoch_seconds("started_at"), F.lit(stretch_length))
+    second = F.pmod(epoch_seconds("started_at"), F.lit(STRETCH))
+    near_start = F.col("crowded") | (second <= within)
+    near_end = F.col("crowded") | (second >= STRETCH - within)
     is_first, is_last = (F.isnull(step("part").over(in_order)) for step in (F.lag, F.lead))
     candidates = attempts.withColumns(
         {
-            "opens": is_first & (second <= within),
-            "closes": is_last & (second >= stretch_length - within) & _is_retryable(),
+            "opens": is_first & near_start,
+            "closes": is_last & near_end & _is_retryable(),
             "adjoins": F.lag(_is_retryable()).over(in_order),
         }
     ).where(_is_retryable() | F.col("adjoins") | F.col("opens"))
 
-    # Pieces in the middle of a stretch are finished, and each gets a part of its own.
+    # Pieces in the middle of a block are finished, and each gets a part of its own.
     pieces = (
         _join_attempts(candidates, within)
         .where("n_attempts > 1 OR opens OR closes")

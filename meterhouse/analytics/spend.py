@@ -12,7 +12,9 @@ from meterhouse.functions.keys import month_key, month_of_date_key
 from meterhouse.functions.requests import token_cost
 from meterhouse.ingest.catalog import PRICES, latest_prices
 from meterhouse.marts.mart import Mart
+from meterhouse.operators.joins import join_lookup
 from meterhouse.operators.ordered import number_rows, scan_in_blocks
+from meterhouse.sources.scratch import materialize
 
 _RANKS_PER_BLOCK = 1_000_000
 _MICROS = 1_000_000
@@ -114,6 +116,32 @@ def monthly_margin(star: Mart) -> DataFrame:
     )
 
 
+def duplicate_billing(requests: DataFrame) -> DataFrame:
+    """Calls that were logged, and so billed, under more than one id, with the amount to refund.
+
+    Copies agree in every column but the id. Only a hash of each row is shuffled to find suspects,
+    which are then compared in full.
+    """
+    content = [column for column in requests.columns if column != "request_id"]
+    hashed = requests.withColumn("digest", F.xxhash64(*content))
+    repeated = materialize(hashed.groupBy("digest").count().where("count > 1").select("digest"))
+    overbilled = (F.col("cost_usd") * (F.col("n_copies") - 1)).cast("decimal(22,6)")
+    return (
+        join_lookup(hashed, repeated, "digest", "left_semi", spread_by="request_id")
+        .groupBy(content)
+        .agg(F.min("request_id").alias("first_request_id"), F.count("*").alias("n_copies"))
+        .where("n_copies > 1")
+        .select(
+            "first_request_id",
+            "user_id",
+            "model_id",
+            "request_timestamp",
+            "n_copies",
+            overbilled.alias("overbilled_usd"),
+        )
+    )
+
+
 def price_drift(requests: DataFrame, models: DataFrame, catalog: DataFrame) -> DataFrame:
     """Where catalog and warehouse prices differ, and what each model's traffic costs under both."""
     stored = models.select("model_id", *PRICES).toDF("model_id", "stored_in", "stored_out")

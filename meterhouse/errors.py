@@ -22,4 +22,4 @@ class IntegrityError(MeterhouseError):
 
 
 class ConcurrentWriteError(MeterhouseError):
-    """Another job published to the same folder first."""
+    """Another job published the same table first."""

@@ -11,8 +11,8 @@ from meterhouse.functions.aggregates import once_per, sums
 from meterhouse.functions.arithmetic import clamp, divide_half_even
 from meterhouse.marts.mart import Mart
 from meterhouse.operators.apportion import whole_percents
-from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.operators.segments import SEGMENT, into_segments
+from meterhouse.operators.sizing import broadcast_if_small
 
 
 def observed_inputs() -> dict[str, Column]:

@@ -101,6 +101,11 @@ def forecast_margin_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.margin_by_model(_saved(spark, data_dir), _offered(spark, data_dir))
 
 
+def scenario_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When every usable scenario turns a profit, and the price at which its year breaks even."""
+    return reports.break_even(_saved(spark, data_dir), _offered(spark, data_dir))
+
+
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable scenario's twelve months, formatted for reading."""
     return reports.formatted_projection(_saved(spark, data_dir), _offered(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.aggregates import sums
-from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.operators.sizing import broadcast_if_small, partitions_for
 from meterhouse.sources.scratch import materialize, settle
 
 
@@ -27,7 +27,8 @@ def reweight_to_plan(
     # Rescaling within companies cancels any constant, so weights can stand in for model targets.
     next_factor = (F.max("factor") * F.max("weight") / F.sum("planned_requests")).alias("factor")
     factors = settle(weights.select("model_id", F.lit(1.0).alias("factor")))
-    by_company = cells.repartition("company_name").sortWithinPartitions("company_name").persist()
+    by_company = cells.repartition(partitions_for(cells), "company_name")
+    by_company = by_company.sortWithinPartitions("company_name").persist()
     try:
         for _ in range(iterations):
             factors = settle(_fitted(by_company, factors).groupBy("model_id").agg(next_factor))

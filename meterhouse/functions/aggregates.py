@@ -1,4 +1,4 @@
-"""Shorthands for aggregating in stages."""
+"""Shorthands for selecting and aggregating in stages."""
 
 from collections.abc import Mapping
 
@@ -11,6 +11,14 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def evaluated_once(*columns: Column | str) -> Column:
+    """Select costly columns so that later steps use their values, not copies of their formulas.
+
+    The optimizer cannot merge a filter or a projection into a generator, even one of a single row.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def sums(*columns: str) -> list[Column]:
     """Add up partial results, keeping their names."""
     return [F.sum(column).alias(column) for column in columns]

@@ -1,46 +1,52 @@
-"""Numbers as text for reports. Rounding is exact, with halves to even, in any locale."""
-
-from decimal import Decimal
+"""Whole numbers as text for reports. Rounding is exact, with halves to even, in any locale."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from meterhouse.functions.arithmetic import divide_half_even
-from meterhouse.functions.cases import first_match
 
-# Suffixes of abbreviated counts, by the power of ten at which each starts.
-_MAGNITUDES = {"B": 9, "M": 6, "K": 3}
+# The suffixes of thousands, millions and billions.
+_SUFFIXES = "KMB"
 
 
 def grouped(count: Column) -> Column:
-    """A whole number with thousands separators: ``12,345``."""
+    """With thousands separators: ``12,345``."""
     return F.format_number(count, 0)
 
 
-def money(amount: Column, units_per_cent: int) -> Column:
-    """A whole number of small units as ``$1,234.50`` or ``$-5.00``."""
-    cents = divide_half_even(F.abs(amount), F.lit(units_per_cent)).cast("decimal(35,0)")
-    return F.concat(F.lit("$"), _sign(amount), F.format_number(cents * Decimal("0.01"), 2))
+def money(amount: Column, decimals: int) -> Column:
+    """An amount whose last ``decimals`` digits are fractions, as ``$1,234.50`` or ``$-5.00``."""
+    dollars = F.bround(_shifted(F.abs(amount), F.lit(decimals)), 2)
+    return F.concat(F.lit("$"), _sign(amount), F.format_number(dollars, 2))
 
 
 def percent(part: Column, whole: Column) -> Column:
-    """The ratio of two whole numbers as ``-12.3%``; ``0.0%`` unless ``whole`` is positive."""
-    tenths = divide_half_even(F.abs(part) * 1000, whole).cast("decimal(35,0)")
-    text = F.concat(_sign(part), (tenths * Decimal("0.1")).cast("string"), F.lit("%"))
+    """A ratio as ``-12.3%``; ``0.0%`` unless ``whole`` is positive."""
+    tenths = divide_half_even(F.abs(part) * 1000, whole)
+    text = F.concat(_sign(part), _one_decimal(tenths, F.lit(1)), F.lit("%"))
     return F.when(whole > 0, text).otherwise("0.0%")
 
 
 def abbreviated(count: Column) -> Column:
-    """A whole number as ``999``, ``1.0K``, ``2.3M`` or ``7.7B``.
+    """As ``999``, ``1.0K``, ``2.3M`` or ``7.7B``.
 
     The suffix is chosen before rounding, so 999,999 reads ``1000.0K``.
     """
-    count = count.cast("decimal(28,0)")
-    reaches = [F.abs(count) >= 10**power for power in _MAGNITUDES.values()]
-    factor = first_match(zip(reaches, (Decimal(10) ** -power for power in _MAGNITUDES.values())))
-    suffix = first_match(zip(reaches, _MAGNITUDES))
-    shortened = F.concat(F.bround(count * factor, 1).cast("string"), suffix)
-    return F.coalesce(shortened, count.cast("string"))
+    plain = count.cast("string")
+    digits = F.length(F.ltrim(plain, F.lit("-")))
+    magnitude = F.least(((digits - 1) / 3).cast("int"), F.lit(len(_SUFFIXES)))
+    suffix = F.substring(F.lit(_SUFFIXES), magnitude, 1)
+    shortened = F.concat(_one_decimal(plain, 3 * magnitude), suffix)
+    return F.when(digits > 3, shortened).otherwise(plain)
+
+
+def _shifted(value: Column, places: Column) -> Column:
+    """Move the decimal point left by up to twelve places; a division would keep only six."""
+    return F.concat_ws("e-", value, places).cast("decimal(38,12)")
+
+
+def _one_decimal(value: Column, places: Column) -> Column:
+    return F.bround(_shifted(value, places), 1).cast("string")
 
 
 def _sign(value: Column) -> Column:

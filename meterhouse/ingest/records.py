@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VarcharType
 
+from meterhouse.functions.aggregates import evaluated_once
 from meterhouse.functions.cases import mapped
 from meterhouse.functions.csv import split_record, typed_value, unquote
 from meterhouse.operators.joins import join_lookup
@@ -26,15 +27,14 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     valid line. A line that is not a record of the right width has only ``*:malformed``.
     ``line_text`` is kept only where the typed values cannot stand in for it.
     """
-    # Exploding one-element arrays keeps the optimizer from repeating the parse in later filters.
-    split = lines.withColumn("_fields", F.explode(F.array(split_record(F.col("line_text")))))
+    split = lines.select("*", evaluated_once(split_record(F.col("line_text")).alias("_fields")))
     well_formed = F.array_size("_fields").eqNullSafe(len(spec.columns))
     texts = {
         f"_{name}": F.when(well_formed, unquote(F.get("_fields", position)))
         for position, name in enumerate(spec.columns)
     }
     values = [typed_value(F.col(f"_{name}"), kind).alias(name) for name, kind in spec.types.items()]
-    typed = split.withColumns(texts).select("*", F.inline(F.array(F.struct(*values))))
+    typed = split.withColumns(texts).select("*", evaluated_once(*values))
 
     faults = []
     for name, kind in spec.types.items():

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.aggregates import named, weighted_mean
 from meterhouse.functions.arithmetic import wide
-from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.operators.sizing import broadcast_if_small
 from meterhouse.sources.scratch import materialize, settle
 
 PARETO_SCALE = 50

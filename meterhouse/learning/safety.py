@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from meterhouse.functions.aggregates import sums
 from meterhouse.functions.clock import midnight
 from meterhouse.learning.linear import fit_probability, shrunk_mean
-from meterhouse.operators.joins import broadcast_if_small, join_lookup
+from meterhouse.operators.joins import join_lookup
+from meterhouse.operators.sizing import broadcast_if_small
 from meterhouse.sources.scratch import materialize, settle
 
 _FOLDS = 5

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from meterhouse.functions.keys import date_key
+from meterhouse.functions.keys import date_key, surrogate_key
 from meterhouse.marts.specs import STAR_FACT
-from meterhouse.operators.joins import join_lookup
+from meterhouse.operators.joins import join_lookup, keep_known
 
 
 def request_facts(
@@ -16,16 +16,17 @@ def request_facts(
 ) -> DataFrame:
     """Swap each request's natural keys for the keys of four dimensions.
 
-    A request that any dimension lacks is left out; ``quality.orphans`` lists those. Users come
-    first because theirs is the one join that may shuffle, and rows are narrowest at the start.
+    A request that any dimension lacks is left out; ``quality.orphans`` lists those. The user's key
+    is hashed on the spot, so the large user dimension only has to say who exists.
     """
+    facts = keep_known(requests, users, "user_id", spread_by="request_id").withColumns(
+        {"user_key": surrogate_key("user_id"), "date_key": date_key("request_timestamp")}
+    )
     lookups = {
-        "user_id": users.select("user_id", "user_key"),
         "model_id": models.select("model_id", "model_key"),
         "date_key": dates.select("date_key"),
         "endpoint_path": endpoints.select("endpoint_path", "endpoint_key"),
     }
-    facts = requests.withColumn("date_key", date_key("request_timestamp"))
     for natural_key, dimension in lookups.items():
         facts = join_lookup(facts, dimension, natural_key, spread_by="request_id")
     return facts.select(STAR_FACT.columns)

@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.aggregates import sums, total_usd
-from meterhouse.functions.clock import MINUTE, period_number
+from meterhouse.functions.clock import day_of, period_number
 from meterhouse.functions.keys import month_key
-from meterhouse.operators.ordered import scan_in_blocks
+from meterhouse.operators.joins import join_lookup
+from meterhouse.operators.ordered import STRETCH, scan_in_blocks
 from meterhouse.sources.scratch import materialize
 
 CLOSED = "(closed)"
 UNKNOWN = "(unknown)"
 
-# One user's timeline is sorted in stretches of this length, each by its own task.
-_STRETCH = 10 * MINUTE
-
 
 def tier_changes(changes: DataFrame) -> DataFrame:
     """The tier that each user took at each instant; null where the account closed.
@@ -37,7 +35,7 @@ def tier_periods(users: DataFrame, changes: DataFrame) -> DataFrame:
     """
     registered = users.select("user_id", "billing_tier")
     timeline = tier_changes(changes).unionByName(registered, allowMissingColumns=True)
-    stretch = period_number("changed_at", _STRETCH)
+    stretch = period_number("changed_at", STRETCH)
     tier = F.col("billing_tier")
 
     compared = scan_in_blocks(
@@ -64,23 +62,32 @@ def tier_periods(users: DataFrame, changes: DataFrame) -> DataFrame:
 def cost_by_tier_held(requests: DataFrame, users: DataFrame, changes: DataFrame) -> DataFrame:
     """Monthly requests, users and cost under the tier held at the moment of each request.
 
-    This as-of join pairs no request with any change. Both are sorted together within stretches
-    of a user's timeline and summed; the sums then inherit the last tier of earlier stretches.
+    This as-of join pairs no request with any change. On a day without changes, a user's requests
+    are summed into one row. Requests and changes are then sorted together within stretches of the
+    user's timeline and summed again, and those sums inherit the last tier of earlier stretches.
     """
     moves = tier_changes(changes).select(
         "user_id",
         F.col("changed_at").alias("at"),
         F.coalesce("billing_tier", F.lit(CLOSED)).alias("new_tier"),
     )
-    calls = requests.select("user_id", F.col("request_timestamp").alias("at"), "cost_usd")
+    user_day = F.xxhash64("user_id", day_of("at")).alias("user_day")
+    eventful = materialize(moves.select(user_day, F.lit(True).alias("has_change")).distinct())
+    timed = requests.withColumnRenamed("request_timestamp", "at").select("*", user_day)
+    at = F.when(F.col("has_change"), F.col("at")).otherwise(day_of("at").cast("timestamp_ntz"))
+    calls = (
+        join_lookup(timed, eventful, "user_day", "left", spread_by="request_id")
+        .groupBy("user_id", at.alias("at"))
+        .agg(F.count("*").alias("n_requests"), *sums("cost_usd"))
+    )
     is_call = F.col("new_tier").isNull()
     in_stretch = Window.partitionBy("stretch", "user_id").orderBy("at", is_call)
     pieces = (
         calls.unionByName(moves, allowMissingColumns=True)
-        .withColumn("stretch", period_number("at", _STRETCH))
+        .withColumn("stretch", period_number("at", STRETCH))
         .withColumn("tier", F.last("new_tier", ignorenulls=True).over(in_stretch))
         .groupBy("user_id", "stretch", "tier")
-        .agg(F.max("at").alias("at"), F.count_if(is_call).alias("n_requests"), *sums("cost_usd"))
+        .agg(F.max("at").alias("at"), *sums("n_requests", "cost_usd"))
     )
     inherited = F.last("tier", ignorenulls=True).over(Window.partitionBy("user_id").orderBy("at"))
     held = F.coalesce("tier", "billing_tier", F.lit(UNKNOWN))

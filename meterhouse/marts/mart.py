@@ -15,7 +15,8 @@ from meterhouse.functions.aggregates import named, sums
 from meterhouse.functions.keys import date_key
 from meterhouse.marts import specs
 from meterhouse.marts.dimensions import company_dimension, normalised_user_dimension
-from meterhouse.operators.joins import broadcast_if_small, join_lookup
+from meterhouse.operators.joins import keep_known
+from meterhouse.operators.sizing import broadcast_if_small
 from meterhouse.sources.tables import RawTables, literal_table
 from meterhouse.sources.warehouse import Warehouse
 
@@ -45,8 +46,7 @@ class Mart:
         """The facts among some rows of ``requests``."""
         if self.users_matched:
             return requests
-        known = self.users.select("user_key")
-        return join_lookup(requests, known, "user_key", spread_by="request_id")
+        return keep_known(requests, self.users, "user_key", spread_by="request_id")
 
     def per_user(self, *keys: Column | str, **measures: Column) -> DataFrame:
         """Aggregate the facts by user and ``keys``, then add the user's columns."""
@@ -100,7 +100,7 @@ def _view(raw: RawTables, users: DataFrame, companies: DataFrame | None = None)
     requests = raw.requests.withColumn("date_key", date_key("request_timestamp"))
     small = {"model_id": raw.models, "endpoint_path": raw.endpoints, "date_key": raw.dates}
     for key, dimension in small.items():
-        requests = join_lookup(requests, dimension, key, "left_semi", spread_by="request_id")
+        requests = keep_known(requests, dimension, key, spread_by="request_id")
     keys = {"user_id": "user_key", "model_id": "model_key", "endpoint_path": "endpoint_key"}
     return Mart(
         requests.withColumnsRenamed(keys),

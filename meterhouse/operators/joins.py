@@ -3,27 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_SETTING = "spark.meterhouse.maxBroadcastBytes"
-_DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
-
-# The most tasks that one hot key is spread over; there are never more hot keys than this either.
-_MAX_SALTS = 2000
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which comes from file sizes and runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a table is within the session's limit for copying to every executor."""
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    return estimated_bytes(rows) <= int(limit)
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Hint a broadcast only after checking the size; a larger table is joined by shuffle."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+from meterhouse.operators.sizing import fits_broadcast
+from meterhouse.operators.skew import hot_hashes, spread
+from meterhouse.sources.scratch import materialize
 
 
 def join_lookup(
@@ -38,8 +20,8 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
 
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    is_hot = F.xxhash64(key).isin(_hot_key_hashes(rows, key, salts))
+    salts = spread(rows)
+    is_hot = F.xxhash64(key).isin(hot_hashes(rows, F.xxhash64(key)))
     salt = F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     # Equal keys hash alike only if they have the same type.
@@ -48,8 +30,27 @@ def join_lookup(
     return rows.withColumn("_salt", salt).join(replicated, [key, "_salt"], how).drop("_salt")
 
 
-def _hot_key_hashes(rows: DataFrame, key: str, partitions: int) -> list[int]:
-    """Hashes of the keys that hold over half a partition's fair share of the rows."""
-    top = F.expr(f"approx_top_k(xxhash64({key}), {partitions}, {20 * _MAX_SALTS})")
-    sketch = rows.agg(F.count("*").alias("n_rows"), top.alias("top")).first()
-    return [item for item, count in sketch.top if 2 * count * partitions > sketch.n_rows]
+def keep_known(rows: DataFrame, parent: DataFrame, key: str, *, spread_by: str) -> DataFrame:
+    """A semi join for foreign keys, which mostly match.
+
+    Against a large parent, only the distinct keys are shuffled. The few that it lacks are then
+    removed where the rows lie, so the rows themselves normally need no shuffle at any scale.
+    """
+    if fits_broadcast(parent.select(key)):
+        return rows.join(F.broadcast(parent.select(key)), key, "left_semi")
+    strays = _unknown_keys(rows, parent, key)
+    return join_lookup(rows.dropna(subset=key), strays, key, "left_anti", spread_by=spread_by)
+
+
+def flag_unknown(
+    rows: DataFrame, parent: DataFrame, key: str, flag: str, *, spread_by: str
+) -> DataFrame:
+    """Like ``keep_known`` for a parent with unique keys, but marking the other rows instead."""
+    lists_known = fits_broadcast(parent.select(key))
+    listed = parent.select(key) if lists_known else _unknown_keys(rows, parent, key)
+    marked = join_lookup(rows, listed.withColumn(flag, F.lit(1)), key, "left", spread_by=spread_by)
+    return marked.withColumn(flag, F.isnull(key) | (F.isnull(flag) == lists_known))
+
+
+def _unknown_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    return materialize(rows.select(key).distinct().join(parent, key, "left_anti"))

@@ -10,12 +10,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.aggregates import named
-from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.functions.clock import MINUTE, period_number
+from meterhouse.operators.sizing import broadcast_if_small
+from meterhouse.operators.skew import hot_hashes
 from meterhouse.sources.scratch import materialize, settle
 
+# A timeline is sorted in stretches of this many seconds, each by its own task.
+STRETCH = 10 * MINUTE
+
+_BLOCKS_PER_STRETCH = 2**20
+_MIN_CROWDED_ROWS = 10_000
 _FIRST_BLOCK = -(2**63)
 
 
+def split_timelines(rows: DataFrame, key: str, time: str, tie_break: str) -> DataFrame:
+    """Add ``block``, which cuts each key's rows into consecutive runs that fit a task.
+
+    A block is normally one ``STRETCH`` of time. A stretch that is still too full, as when one
+    call is logged over and over, is marked ``crowded`` and divided further by a range shuffle.
+    """
+    stretch = period_number(time, STRETCH)
+    group = F.xxhash64(key, stretch)
+    crowded = hot_hashes(rows, group, _MIN_CROWDED_ROWS)
+    rows = rows.withColumn("block", stretch * _BLOCKS_PER_STRETCH)
+    rows = rows.withColumn("crowded", group.isin(crowded))
+    if not crowded:
+        return rows
+    ranged = rows.where("crowded").repartitionByRange(key, time, tie_break)
+    divided = materialize(ranged.withColumn("block", F.col("block") + F.spark_partition_id()))
+    return rows.where("NOT crowded").unionByName(divided)
+
+
 def scan_in_blocks(
     rows: DataFrame,
     keys: Sequence[str],

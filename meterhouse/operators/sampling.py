@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.operators.ordered import scan_in_blocks
+from meterhouse.operators.sizing import broadcast_if_small
 from meterhouse.sources.scratch import materialize
 
 # The unit interval is cut into at least this many cells, so that even one choice fills many tasks.

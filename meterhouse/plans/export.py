@@ -58,7 +58,9 @@ def read_export(spark: SparkSession, output: str) -> RawTables:
 
 def _read_back(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Spark reads empty text as null; raw tables have no nulls, so it can be put back."""
-    reader = spark.read.schema(spec.schema).options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    reader = spark.read.schema(spec.schema).options(
+        **_DIALECT, multiLine=True, mode="FAILFAST", charToEscapeQuoteEscaping='"'
+    )
     return reader.csv(f"{folder}/{spec.name}").fillna("")
 
 

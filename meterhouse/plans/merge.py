@@ -14,8 +14,8 @@ from meterhouse.functions.cases import first_null
 from meterhouse.functions.keys import surrogate_key
 from meterhouse.ingest.events import screen_events, with_prices
 from meterhouse.marts.specs import DIM_USERS, STAR_FACT
-from meterhouse.operators.joins import broadcast_if_small, fits_broadcast
 from meterhouse.operators.sets import latest_per_key
+from meterhouse.operators.sizing import broadcast_if_small, fits_broadcast
 from meterhouse.sources.schemas import API_USERS
 from meterhouse.sources.scratch import materialize, settle
 from meterhouse.sources.tables import RawTables

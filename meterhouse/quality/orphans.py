@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.aggregates import named, sums
 from meterhouse.functions.cases import mapped
 from meterhouse.functions.keys import date_key
-from meterhouse.operators.joins import join_lookup
+from meterhouse.operators.joins import flag_unknown
 from meterhouse.operators.sets import union_labelled
 from meterhouse.sources.schemas import API_ENDPOINTS, API_MODELS, API_USERS, CALENDAR_DAYS
 from meterhouse.sources.tables import RawTables
@@ -18,9 +18,9 @@ def with_missing_parents(requests: DataFrame, raw: RawTables, spread_by: str) ->
     """Add ``date_key``, and ``missing_parents``: the raw tables that lack a request's value."""
     flagged = dated = requests.withColumn("date_key", date_key("request_timestamp"))
     for parent in _PARENTS:
-        known = raw.open(parent).select(parent.key, F.lit(True).alias(parent.name))
-        flagged = join_lookup(flagged, known, parent.key, "left", spread_by=spread_by)
-    names = F.concat_ws(",", *(F.when(F.isnull(parent.name), parent.name) for parent in _PARENTS))
+        known = raw.open(parent)
+        flagged = flag_unknown(flagged, known, parent.key, parent.name, spread_by=spread_by)
+    names = F.concat_ws(",", *(F.when(F.col(parent.name), parent.name) for parent in _PARENTS))
     missing = F.when(names != "", F.split(names, ","))
     return flagged.select(*dated.columns, missing.alias("missing_parents"))
 

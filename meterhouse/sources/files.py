@@ -47,8 +47,12 @@ class Location:
             stream.close()
 
     def move_to(self, target: "Location") -> bool:
-        """Rename, unless the target exists. Returns whether it happened."""
-        return not target.exists() and self._fs.rename(self._path, target._path)
+        """Rename, and return true, unless the target exists."""
+        if not target.exists() and self._fs.rename(self._path, target._path):
+            return True
+        if target.exists():
+            return False
+        raise OSError(f"could not rename {self.uri()} to {target.uri()}")
 
 
 class TemporaryFolder(Location):

@@ -16,23 +16,37 @@ def new_build_id() -> str:
 
 
 class ReleaseLog:
-    """The releases under ``<root>/_releases``, as of the moment this object was made."""
+    """The releases under ``<root>/_releases``. Each is a mapping from names to JSON values."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._folder = f"{root}/_releases"
         names = Location(spark, self._folder).children()
-        self._number = int(names[-1].removesuffix(".json")) if names else 0
-        self.current: dict = json.loads(self._file(self._number).read_text()) if names else {}
-
-    def publish(self, release: dict) -> None:
-        """Add a release in one rename, so that readers see all of it or none."""
-        draft = Location(self._spark, f"{self._folder}/_draft-{new_build_id()}")
-        draft.write_text(json.dumps(release, indent=1))
-        if not draft.move_to(self._file(self._number + 1)):
-            raise ConcurrentWriteError(f"{self._folder} has a newer release; run the job again")
-        self._number += 1
-        self.current = release
+        self._number = int(names[-1].removesuffix(".json")) - 1 if names else 0
+        self.current: dict = {}
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Move ``current`` on to the newest release."""
+        while (newer := self._file(self._number + 1)).exists():
+            self.current, self._number = json.loads(newer.read_text()), self._number + 1
+
+    def publish(self, changes: dict) -> None:
+        """Add a release in one rename, so that readers see all of the changes or none.
+
+        If another job got there first, its release is built upon, unless it changed the same names.
+        """
+        basis = self.current
+        while True:
+            self.refresh()
+            if contested := [name for name in changes if self.current.get(name) != basis.get(name)]:
+                raise ConcurrentWriteError(f"another job changed {', '.join(contested)} meanwhile")
+            release, target = self.current | changes, self._file(self._number + 1)
+            draft = Location(self._spark, f"{self._folder}/_draft-{new_build_id()}")
+            draft.write_text(json.dumps(release, indent=1))
+            if draft.move_to(target):
+                self.current, self._number = release, self._number + 1
+                return
 
     def _file(self, number: int) -> Location:
         return Location(self._spark, f"{self._folder}/{number:010d}.json")

@@ -6,7 +6,7 @@ A job that stops half-way therefore changes nothing, several tables change toget
 existing file is ever overwritten or removed.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,10 @@ class Snapshot:
 
 
 class Warehouse:
-    """The tables under one root folder. One job at a time may write to it."""
+    """The tables under one root folder, as they were when last opened, refreshed or published to.
+
+    Jobs that write different tables may share a warehouse.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -45,12 +48,16 @@ class Warehouse:
     @property
     def tables(self) -> dict[str, Snapshot]:
         """The published state of every table."""
-        return {entry["table"]: Snapshot(**entry) for entry in self._log.current.get("tables", [])}
+        return {name: Snapshot(**entry) for name, entry in self._entries("table/").items()}
 
     @property
     def progress(self) -> dict[str, int]:
         """The last micro-batch that each stream has published here."""
-        return self._log.current.get("progress", {})
+        return self._entries("stream/")
+
+    def refresh(self) -> None:
+        """Catch up with what other jobs have published."""
+        self._log.refresh()
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """A published table.
@@ -64,6 +71,11 @@ class Warehouse:
             raise SettingsError(f"{self.root} has no published table {table}")
         return self.read_snapshot(self.tables[table])
 
+    def read_partitions(self, table: str, schema: StructType, wanted: Collection[int]) -> DataFrame:
+        """Like ``read``, without even listing the files of other partitions."""
+        folders = [name for name in self._folders(table) if _partition_of(name) in wanted]
+        return self.read_snapshot(Snapshot(table, schema.jsonValue(), folders))
+
     def read_snapshot(self, snapshot: Snapshot) -> DataFrame:
         """The rows of a snapshot, published or not."""
         schema = StructType.fromJson(snapshot.schema)
@@ -75,7 +87,7 @@ class Warehouse:
 
     def partitions(self, table: str) -> list[int]:
         """The values by which a published table is partitioned."""
-        return [int(name.rpartition("=")[2]) for name in self._folders(table)]
+        return [_partition_of(name) for name in self._folders(table)]
 
     def stage(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Snapshot:
         """Write rows that will replace a table whole once they are published."""
@@ -95,23 +107,18 @@ class Warehouse:
         return replace(added, folders=self._folders(table) + added.folders)
 
     def stage_partitions(
-        self, table: str, rows: DataFrame, partition_by: str, replaced: Iterable[int]
+        self, table: str, rows: DataFrame, partition_by: str, replaced: Collection[int]
     ) -> Snapshot:
         """Write the new content of some partitions; the others keep their files."""
         written = self.stage(table, rows, partition_by)
-        dropped = {f"{partition_by}={value}" for value in replaced}
-        kept = [name for name in self._folders(table) if name.partition("/")[2] not in dropped]
+        kept = [name for name in self._folders(table) if _partition_of(name) not in replaced]
         return replace(written, folders=kept + written.folders)
 
     def publish(self, *snapshots: Snapshot, progress: dict[str, int] | None = None) -> None:
         """Make staged tables, and the stream progress that they reflect, visible at once."""
-        tables = self.tables | {snapshot.table: snapshot for snapshot in snapshots}
-        self._log.publish(
-            {
-                "tables": [asdict(snapshot) for snapshot in tables.values()],
-                "progress": self.progress | (progress or {}),
-            }
-        )
+        tables = {f"table/{snapshot.table}": asdict(snapshot) for snapshot in snapshots}
+        streams = {f"stream/{name}": batch for name, batch in (progress or {}).items()}
+        self._log.publish(tables | streams)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Stage and publish one table, and return it as stored."""
@@ -132,5 +139,13 @@ class Warehouse:
             and not any(name.startswith(build) for name in self._folders(table))
         ]
 
+    def _entries(self, prefix: str) -> dict:
+        entries = self._log.current.items()
+        return {key.removeprefix(prefix): value for key, value in entries if key.startswith(prefix)}
+
     def _folders(self, table: str) -> list[str]:
         return self.tables[table].folders if table in self.tables else []
+
+
+def _partition_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

@@ -10,11 +10,10 @@ from meterhouse.analytics.reliability import is_unhealthy
 from meterhouse.domain import RATE_LIMITS
 from meterhouse.functions.aggregates import total_usd
 from meterhouse.functions.cases import mapped
-from meterhouse.functions.clock import MINUTE, period_number
 from meterhouse.functions.keys import date_key, month_key
 from meterhouse.functions.requests import is_server_error
 from meterhouse.ingest.events import with_prices
-from meterhouse.operators.ordered import scan_in_blocks
+from meterhouse.operators.ordered import scan_in_blocks, split_timelines
 from meterhouse.sources.scratch import settle
 from meterhouse.sources.warehouse import Snapshot
 from meterhouse.streaming import feed
@@ -35,8 +34,9 @@ def error_rate_alerts(events: DataFrame, sink: WarehouseSink) -> None:
 
     An alert appears as soon as its window qualifies, and is withdrawn if late successes dilute it.
     """
+    needed = ["model_id", "http_status"]
     windows = (
-        feed.on_time_once(events.dropna(subset=["model_id", "http_status"]))
+        feed.on_time_once(events.dropna(subset=needed), *needed)
         .groupBy("model_id", F.window("event_time", "60 minutes", "15 minutes"))
         .agg(F.count("*").alias("n_events"), F.count_if(is_server_error()).alias("n_errors"))
         .select("model_id", feed.window_start().alias("window_start"), "n_events", "n_errors")
@@ -56,9 +56,10 @@ def rate_limit_alerts(events: DataFrame, sink: WarehouseSink, users: DataFrame)
 
     Counting each request id once per minute absorbs corrections and redeliveries alike.
     """
+    needed = ["user_id", "request_id"]
     busy_minutes = (
-        feed.on_time(events.dropna(subset=["user_id", "request_id"]))
-        .select("user_id", "request_id", F.window("event_time", "1 minute"))
+        feed.on_time(events.dropna(subset=needed), *needed)
+        .select(*needed, F.window("event_time", "1 minute"))
         .distinct()
         .groupBy("user_id", "window")
         .agg(F.count("*").alias("n_requests"))
@@ -100,22 +101,20 @@ def spend_alerts(
             .select(*_ACCOUNT_MONTH, *_ARRIVAL, F.col("cost_usd").alias("spend_usd"))
         )
         months = [row.month_key for row in batch.select("month_key").distinct().collect()]
-        in_play = F.col("month_key").isin(months)
-        balances = warehouse.read(MONTHLY_SPEND, _balances(charges).schema).where(in_play)
+        balances = warehouse.read_partitions(MONTHLY_SPEND, _balances(charges).schema, months)
         ledger = charges.unionByName(balances, allowMissingColumns=True)
 
         crossings = _first_crossings(ledger, thresholds)
-        sent = warehouse.read(SPEND_ALERTS, crossings.schema).where(in_play)
+        sent = warehouse.read(SPEND_ALERTS, crossings.schema).where(F.col("month_key").isin(months))
         unsent = crossings.join(sent, [*_ACCOUNT_MONTH, "threshold_usd"], "left_anti")
         return [
             warehouse.stage_partitions(MONTHLY_SPEND, _balances(ledger), "month_key", months),
             warehouse.stage_append(SPEND_ALERTS, unsent),
         ]
 
-    billing = ["user_id", "model_id", "tokens_input", "tokens_output"]
-    billable = feed.first_deliveries(events.dropna(subset=[*billing, "request_timestamp"]))
-    needed = billable.select(*_ARRIVAL, *billing, month_key("request_timestamp").alias("month_key"))
-    sink.publish(SPEND_ALERTS, needed, stage)
+    needed = [*_ACCOUNT_MONTH, "model_id", "tokens_input", "tokens_output"]
+    billable = events.withColumn("month_key", month_key("request_timestamp")).dropna(subset=needed)
+    sink.publish(SPEND_ALERTS, feed.first_deliveries(billable, *needed), stage)
 
 
 def _balances(ledger: DataFrame) -> DataFrame:
@@ -124,11 +123,11 @@ def _balances(ledger: DataFrame) -> DataFrame:
 
 def _first_crossings(ledger: DataFrame, thresholds: Sequence[Decimal]) -> DataFrame:
     """The first charge to reach each threshold. An opening balance has no time, and sorts first."""
-    block = period_number("received_at", MINUTE)
+    blocks = split_timelines(ledger, "user_id", *_ARRIVAL)
     charge, total, threshold = F.col("spend_usd"), F.col("total"), F.col("threshold_usd")
     levels = F.array(*(F.lit(usd).cast("decimal(10,2)") for usd in thresholds))
     return (
-        scan_in_blocks(ledger, _ACCOUNT_MONTH, block, _ARRIVAL, running={"total": charge})
+        scan_in_blocks(blocks, _ACCOUNT_MONTH, F.col("block"), _ARRIVAL, running={"total": charge})
         .dropna(subset="event_id")
         .withColumn("threshold_usd", F.explode(levels))
         .where((total - charge < threshold) & (threshold <= total))

@@ -1,10 +1,13 @@
 """The gateway's feed as a stream: Parquet files that land in order of ``received_at``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.domain import MAX_DELIVERY_DELAY_SECONDS
 from meterhouse.functions.clock import DAY, HOUR, epoch_seconds, from_epoch_seconds, seconds
+from meterhouse.operators.skew import drop_nearby_copies
 from meterhouse.sources.schemas import REQUEST_EVENTS
 
 # How far out of ``received_at`` order files may land without an event being missed.
@@ -22,14 +25,14 @@ def read_feed(spark: SparkSession, path: str, max_files_per_batch: int | None =
     return reader.parquet(path)
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """Each event once, however late its request.
+def first_deliveries(events: DataFrame, *columns: str) -> DataFrame:
+    """``event_id``, ``received_at`` and some columns of each event once, however late its request.
 
     A redelivery repeats the time of first arrival. It is therefore either still in the state or
     behind the watermark, and the state holds only the last hour of ids.
     """
     return (
-        _with_watermark(events, "received_at", LANDING_SLACK_SECONDS)
+        _watermarked(events, "received_at", LANDING_SLACK_SECONDS, columns)
         .dropDuplicates(["event_id", "event_time"])
         .drop("event_time")
     )
@@ -41,15 +44,15 @@ def is_on_time() -> Column:
     return delay.between(seconds(0), seconds(MAX_DELIVERY_DELAY_SECONDS)).eqNullSafe(True)
 
 
-def on_time(events: DataFrame) -> DataFrame:
+def on_time(events: DataFrame, *columns: str) -> DataFrame:
     """On-time events, with the request's time as ``event_time`` and a watermark that drops none."""
     delay = MAX_DELIVERY_DELAY_SECONDS + LANDING_SLACK_SECONDS
-    return _with_watermark(events.where(is_on_time()), "request_timestamp", delay)
+    return _watermarked(events.where(is_on_time()), "request_timestamp", delay, columns)
 
 
-def on_time_once(events: DataFrame) -> DataFrame:
+def on_time_once(events: DataFrame, *columns: str) -> DataFrame:
     """``on_time`` without redeliveries."""
-    return on_time(events).dropDuplicates(["event_id", "event_time"])
+    return on_time(events, *columns).dropDuplicates(["event_id", "event_time"])
 
 
 def window_start() -> Column:
@@ -57,6 +60,9 @@ def window_start() -> Column:
     return from_epoch_seconds(F.unix_seconds("window.start") - _EVENT_TIME_OFFSET)
 
 
-def _with_watermark(events: DataFrame, column: str, delay: int) -> DataFrame:
-    instant = F.timestamp_seconds(epoch_seconds(column) + _EVENT_TIME_OFFSET)
-    return events.withColumn("event_time", instant).withWatermark("event_time", f"{delay} seconds")
+def _watermarked(events: DataFrame, time: str, delay: int, columns: Sequence[str]) -> DataFrame:
+    return (
+        drop_nearby_copies(events.select("event_id", time, *columns), "event_id")
+        .withColumn("event_time", F.timestamp_seconds(epoch_seconds(time) + _EVENT_TIME_OFFSET))
+        .withWatermark("event_time", f"{delay} seconds")
+    )

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.functions.clock import HOUR, period_number
-from meterhouse.operators.joins import estimated_bytes
+from meterhouse.operators.sizing import estimated_bytes, partitions_for
 from meterhouse.sources.files import Location
 from meterhouse.sources.schemas import REQUEST_EVENTS
 from meterhouse.sources.scratch import scratch_folder
@@ -14,7 +14,6 @@ from meterhouse.streaming.feed import read_feed
 from meterhouse.streaming.sink import WarehouseSink
 
 MAX_SINGLE_BATCH_BYTES = 1 << 30
-_BYTES_PER_STATE_PARTITION = 1 << 20
 
 
 def replay(
@@ -30,19 +29,16 @@ def replay(
     """
     spark = warehouse.spark
     events = spark.read.schema(REQUEST_EVENTS.schema).parquet(archive)
-    size = estimated_bytes(events)
-    if batch_seconds is None and size <= MAX_SINGLE_BATCH_BYTES:
+    if batch_seconds is None and estimated_bytes(events) <= MAX_SINGLE_BATCH_BYTES:
         # A file stream accepts a single file only in the guise of a pattern.
         parent, _, name = archive.rstrip("/").rpartition("/")
         feeds = iter([f"{parent or '.'}/{{{name}}}"])
     else:
         feeds = _land_in_order(spark, events, batch_seconds or HOUR)
 
-    # State partitions are not coalesced, so a small archive should not open hundreds of them.
-    setting = "spark.sql.shuffle.partitions"
-    partitions = min(int(spark.conf.get(setting)), size // _BYTES_PER_STATE_PARTITION + 2)
+    settings = {"spark.sql.shuffle.partitions": str(partitions_for(events))}
     for feed in feeds:
-        sink = WarehouseSink(warehouse, settings={setting: str(partitions)})
+        sink = WarehouseSink(warehouse, settings=settings)
         start_job(read_feed(spark, feed), sink)
         sink.wait()
 
@@ -56,6 +52,5 @@ def _land_in_order(spark: SparkSession, events: DataFrame, batch_seconds: int) -
     waiting = Location(spark, f"{scratch}/waiting").children()
     for name in sorted(waiting, key=lambda folder: int(folder.removeprefix("period="))):
         landed = Location(spark, f"{scratch}/feed/{name}")
-        if not Location(spark, f"{scratch}/waiting/{name}").move_to(landed):
-            raise OSError(f"could not land {landed.uri()}")
+        Location(spark, f"{scratch}/waiting/{name}").move_to(landed)
         yield f"{scratch}/feed"

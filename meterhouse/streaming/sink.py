@@ -3,7 +3,6 @@
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterhouse.session import overriding
@@ -62,6 +61,7 @@ class WarehouseSink:
         def handle(batch: DataFrame, number: int) -> None:
             with scratch_scope():
                 rows = materialize(prepare(batch) if prepare else batch, reader=warehouse.spark)
+                warehouse.refresh()
                 if number > warehouse.progress.get(name, -1):
                     warehouse.publish(*stage_batch(rows), progress={name: number})
 
@@ -102,7 +102,7 @@ def stage_upsert(
     removes its stored row instead.
     """
     touched = [row[period] for row in updates.select(period).distinct().collect()]
-    stored = warehouse.read(table, updates.schema).where(F.col(period).isin(touched))
+    stored = warehouse.read_partitions(table, updates.schema, touched)
     kept = updates if keep is None else updates.where(keep)
     merged = kept.unionByName(stored.join(updates, list(keys), "left_anti"))
     return warehouse.stage_partitions(table, merged, period, touched)

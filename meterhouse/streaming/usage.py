@@ -9,7 +9,7 @@ from meterhouse.functions.clock import MINUTE, day_of, period_number, seconds
 from meterhouse.functions.keys import date_key
 from meterhouse.functions.requests import is_failure, token_cost, total_tokens
 from meterhouse.ingest.catalog import PRICES
-from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.operators.sizing import broadcast_if_small
 from meterhouse.sources.scratch import materialize
 from meterhouse.sources.warehouse import Snapshot
 from meterhouse.streaming import feed
@@ -33,8 +33,9 @@ def hourly_model_usage(events: DataFrame, sink: WarehouseSink, models: DataFrame
     """
     prices = broadcast_if_small(models.select("model_id", *PRICES))
     measures = {"n_events": F.count("*"), "n_errors": F.count_if(is_failure())}
+    priceable = events.fillna(0, _TOKENS).join(prices, "model_id", "left_semi")
     hours = (
-        feed.on_time_once(events.fillna(0, _TOKENS).join(prices, "model_id", "left_semi"))
+        feed.on_time_once(priceable, "model_id", "http_status", *_TOKENS)
         .groupBy(F.window("event_time", "1 hour"), "model_id")
         .agg(*named(measures), *sums(*_TOKENS))
         .select(feed.window_start().alias("hour_start"), "model_id", *measures, *_TOKENS)
@@ -81,13 +82,12 @@ def user_sessions(events: DataFrame, sink: WarehouseSink, gap: int = SESSION_GAP
         reach = batch.agg((F.min(at) - seconds(gap)).alias("reach")).select(date_key("reach"))
         first_day = reach.first()[0]
         days = [day for day in warehouse.partitions(SESSIONS) if first_day and day >= first_day]
-        reopened = warehouse.read(SESSIONS, slots.schema).where(F.col("date_key").isin(days))
+        reopened = warehouse.read_partitions(SESSIONS, slots.schema, days)
         merged = _join_sessions(slots.unionByName(reopened), gap)
         return [warehouse.stage_partitions(SESSIONS, merged, "date_key", days)]
 
-    attributed = feed.on_time_once(events.dropna(subset="user_id").fillna(0, _TOKENS))
-    needed = attributed.select("user_id", "request_timestamp", "http_status", *_TOKENS)
-    sink.publish(SESSIONS, needed, stage)
+    attributed = events.dropna(subset="user_id").fillna(0, _TOKENS)
+    sink.publish(SESSIONS, feed.on_time_once(attributed, "user_id", "http_status", *_TOKENS), stage)
 
 
 def industry_baselines(events: DataFrame, sink: WarehouseSink, users: DataFrame) -> None:
@@ -123,9 +123,9 @@ def industry_baselines(events: DataFrame, sink: WarehouseSink, users: DataFrame)
             warehouse.stage(BASELINES, _as_baselines(industries)),
         ]
 
-    usable = feed.first_deliveries(events.dropna(subset=["user_id", "request_timestamp", *_TOKENS]))
-    needed = usable.select("user_id", day_of("request_timestamp").alias("day"), *_TOKENS)
-    sink.publish(BASELINES, needed, stage)
+    needed = ["user_id", "day", *_TOKENS]
+    usable = events.withColumn("day", day_of("request_timestamp")).dropna(subset=needed)
+    sink.publish(BASELINES, feed.first_deliveries(usable, *needed), stage)
 
 
 def _join_sessions(pieces: DataFrame, gap: int) -> DataFrame:

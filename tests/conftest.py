@@ -4,10 +4,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from meterhouse.operators.joins import BROADCAST_LIMIT_SETTING
+from meterhouse.operators.sizing import BROADCAST_LIMIT_SETTING
 from meterhouse.session import get_session, overriding
 from meterhouse.sources.warehouse import Warehouse
-from tests.datasets import awkward_tables, write_tables
+from tests.datasets import awkward_tables, flooded_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -50,6 +50,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def flooded_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("flooded"), flooded_tables())
+
+
 @pytest.fixture(scope="session")
 def idle_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A service that has a catalog and nothing else yet."""

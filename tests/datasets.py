@@ -51,7 +51,7 @@ COMPANIES = [
     "Rocket ～ Labs",
     'Quote "Co", Ltd\\',
     "Line\r\nBreak\nand\rReturn",
-    "#hash\tand\0nul",
+    '#hash\tand\0"\0nul',
     "...",
     "!!!",
     "",
@@ -103,6 +103,18 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
     return tables
 
 
+def flooded_tables(copies: int = 12_000) -> dict[str, list]:
+    """The awkward tables, with one call logged under many ids and one event resent as often."""
+    tables = awkward_tables()
+    call = ("u0", "m-premium", "/v1/chat", NEW_YEAR + timedelta(minutes=5), Decimal(9), 70, 70)
+    for n in range(copies):
+        status = 500 if n % 1500 else 200
+        tables["api_requests"].append((f"f{n}", *call, 140, Decimal("0.0063"), status, False))
+        for event_id in (10**6, 10**6 + n):
+            tables["request_events"].append((event_id, call[3], f"f{event_id}", *call, 500, False))
+    return tables
+
+
 def clean_tables() -> dict[str, list]:
     """Raw tables that pass every data check."""
     calls = [(f"u{n % 3}", "m-premium", NEW_YEAR + timedelta(hours=7 * n)) for n in range(12)]

@@ -48,7 +48,7 @@ def test_counts_are_abbreviated(spark):
 
 def test_money_and_percent_keep_the_sign_of_a_tiny_loss(spark):
     mills = [(1_234_505,), (1_234_515,), (-5_000,), (-1,)]
-    found = evaluate(spark, formatting.money(F.col("n"), 10), mills, "n long")
+    found = evaluate(spark, formatting.money(F.col("n"), 3), mills, "n long")
     assert found == ["$1,234.50", "$1,234.52", "$-5.00", "$-0.00"]
     ratios = [(1, 8), (1, 16), (-12_345, 1_000), (-1, 10**9), (5, 0)]
     found = evaluate(spark, formatting.percent(F.col("a"), F.col("b")), ratios, "a long, b long")

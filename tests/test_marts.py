@@ -41,7 +41,8 @@ def test_the_gate_publishes_clean_marts_and_keeps_them_when_a_check_fails(spark,
     published = {spec.name: warehouse.tables[spec.name] for spec in specs.MART_TABLES}
 
     dearer = "cast(cost_usd + if(request_id = 'r1', 0.000002, 0.000001) AS decimal(12,6))"
-    assert not build.build_checked(warehouse, altered(clean, "api_requests", cost_usd=dearer)).passed
+    overbilled = altered(clean, "api_requests", cost_usd=dearer)
+    assert not build.build_checked(warehouse, overbilled).passed
     failures = warehouse.read(build.QUALITY_REPORT).where("not passed")
     assert rows_of(failures) == [("fct_api_requests", "cost_reconciles", 1, False)]
     assert published.items() <= warehouse.tables.items()

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from meterhouse.operators import sampling
 from meterhouse.operators.apportion import whole_percents
 from meterhouse.operators.components import connected_components
-from meterhouse.operators.joins import join_lookup
+from meterhouse.operators.joins import flag_unknown, join_lookup, keep_known
 from meterhouse.operators.near_matches import one_edit_links
-from meterhouse.operators.ordered import number_rows, scan_in_blocks
+from meterhouse.operators.ordered import number_rows, scan_in_blocks, split_timelines
 from meterhouse.operators.quantiles import exact_quantiles
 from meterhouse.session import overriding
 from meterhouse.sources.tables import literal_table
@@ -50,6 +50,14 @@ def test_salted_join_spreads_the_hot_key(spark, skewed, no_broadcasts):
     assert max(size for _, size in sizes) < 20_000 / 3
 
 
+def test_foreign_keys_are_checked_alike_against_a_large_parent(spark, skewed, no_broadcasts):
+    parent, is_known = spark.range(1, 700).toDF("key"), F.expr("(key BETWEEN 1 AND 699) IS TRUE")
+    rows = skewed.select("key", "id")
+    assert_same_table(keep_known(rows, parent, "key", spread_by="id"), rows.where(is_known))
+    flagged = flag_unknown(rows, parent, "key", "stray", spread_by="id")
+    assert_same_table(flagged, rows.withColumn("stray", ~is_known))
+
+
 def test_blocked_scan_equals_one_window(spark, skewed):
     rows = skewed.dropna().withColumn("value", F.nullif(F.col("id") % 7, F.lit(3)))
     value, whole = F.col("value"), Window.partitionBy("key").orderBy("id")
@@ -72,6 +80,15 @@ def test_blocked_scan_equals_one_window(spark, skewed):
     assert_same_table(scanned.select(expected.columns), expected)
 
 
+def test_a_crowded_instant_is_cut_into_ordered_blocks(spark):
+    rows = spark.range(40_000).selectExpr("id", "id div 39000 AS key", "timestamp_ntz'2026' AS at")
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        hot = split_timelines(rows, "key", "at", "id").where("key = 0")
+    blocks = hot.orderBy("id").toPandas().block
+    assert len(blocks) == 39_000 and blocks.is_monotonic_increasing
+    assert blocks.value_counts().max() < 39_000 / 4
+
+
 def test_rows_are_numbered_across_partitions(spark, skewed):
     order = [F.desc("key"), "id"]
     with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

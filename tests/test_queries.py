@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 
 from meterhouse import plain_sql
 from meterhouse.queries import all_queries
+from meterhouse.session import overriding
 from tests.compare import assert_same_table, run_sql
 
 QUERIES = all_queries()
@@ -37,6 +38,22 @@ def test_query_needs_no_broadcast(spark, awkward_dir, no_broadcasts, name):
     assert "Broadcast" not in final_plan(check_against_sql(spark, name, awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cost_by_tier_as_of",
+        "duplicate_billing",
+        "peak_concurrency",
+        "rate_limit_breaches",
+        "retry_chains",
+        "stream_spend_alerts",
+    ],
+)
+def test_query_when_one_instant_holds_most_rows(spark, flooded_dir, name):
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        check_against_sql(spark, name, flooded_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -34,11 +34,15 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, warehouse):
     assert Path(kept).parent.name == "day=0"
 
 
-def test_a_writer_with_a_stale_view_is_refused(spark, warehouse):
-    Warehouse(spark, warehouse.root).replace("theirs", spark.range(1))
-    with pytest.raises(ConcurrentWriteError):
-        warehouse.replace("mine", spark.range(1))
-    assert list(Warehouse(spark, warehouse.root).tables) == ["theirs"]
+def test_two_jobs_may_share_a_warehouse_but_not_a_table(spark, warehouse):
+    other = Warehouse(spark, warehouse.root)
+    other.replace("theirs", spark.range(1))
+    warehouse.replace("mine", spark.range(2))
+    with pytest.raises(ConcurrentWriteError, match="mine"):
+        other.replace("mine", spark.range(3))
+
+    latest = Warehouse(spark, warehouse.root)
+    assert {name: latest.read(name).count() for name in latest.tables} == {"theirs": 1, "mine": 2}
 
 
 def test_an_unpublished_table_is_an_error_unless_a_schema_is_given(spark, warehouse):

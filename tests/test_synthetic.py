@@ -68,7 +68,7 @@ def test_draws_depend_on_the_seed_and_not_on_partitioning(spark, small_dir):
 
     def draw(seed: int, partitions: int) -> list[tuple]:
         with overriding(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-            requests, users = raw.requests.repartition(partitions), raw.users.repartition(partitions)
+            requests, users = (rows.repartition(partitions) for rows in (raw.requests, raw.users))
             sample = resampling.seasonal_sample(requests, 500, "request_id", seed)
             return rows_of(resampling.assign_users(sample, users, Draws("request_id", seed)))
 
