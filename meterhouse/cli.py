@@ -101,7 +101,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
         merge.merge_user_changes(warehouse, changes)
     if args.events:
         events = REQUEST_EVENTS.enforce(spark.read.parquet(args.events))
-        merge.merge_request_events(warehouse, events, _raw_tables(warehouse, args))
+        merge.merge_request_events(warehouse, events)
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -181,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     marts.add_argument("--force", action="store_true", help="publish even if checks fail")
     command(_run, needs="delivery warehouse")
     command(_costs, needs="warehouse")
-    command(_merge, needs="warehouse", accepts="data events user-changes")
+    command(_merge, needs="warehouse", accepts="events user-changes")
     projection = command(_forecast, needs="warehouse catalog", accepts="scenarios")
     projection.add_argument("--months", type=int, default=DEFAULT_OUTLOOK.months)
     command(_export, needs="warehouse output", accepts="data")

@@ -39,7 +39,8 @@ def scenario_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrated_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve months of tokens, cost, revenue and margin, projected from observed usage."""
-    return forecast.forecast_from_telemetry(_star(spark, data_dir), catalog_in(spark, data_dir))
+    star = star_view(RawTables.read_if_present(spark, data_dir))
+    return forecast.forecast_from_telemetry(star, catalog_in(spark, data_dir))
 
 
 def company_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

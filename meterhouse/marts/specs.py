@@ -46,6 +46,14 @@ DIM_MODELS = _dimension("dim_models", "model_key", API_MODELS)
 DIM_ENDPOINTS = _dimension("dim_endpoints", "endpoint_key", API_ENDPOINTS)
 DIM_DATE = replace(CALENDAR_DAYS, name="dim_date")
 
+# The star dimension that each raw lookup table becomes.
+DIMENSION_OF = {
+    API_USERS.name: DIM_USERS,
+    API_MODELS.name: DIM_MODELS,
+    API_ENDPOINTS.name: DIM_ENDPOINTS,
+    CALENDAR_DAYS.name: DIM_DATE,
+}
+
 STAR_FACT = TableSpec(
     "fct_api_requests",
     {

@@ -28,7 +28,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of shuffle partitions in the table's session."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.sparkSession._jconf.numShufflePartitions()
 
 
 def partitions_for(rows: DataFrame) -> int:

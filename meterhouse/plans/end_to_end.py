@@ -6,17 +6,18 @@ from meterhouse.analytics import cost
 from meterhouse.marts.mart import stored_snowflake, stored_star
 from meterhouse.operators.sets import union_labelled
 from meterhouse.plans.build import build_checked
-from meterhouse.plans.load import load_valid_lines, stored_raw_tables
+from meterhouse.plans.load import check_settings, load_valid_lines, stored_raw_tables
 from meterhouse.sources.warehouse import Warehouse
 
 
 def run_warehouse(spark: SparkSession, delivery: str, output: str) -> DataFrame:
     """Load a delivery, build and check both marts, and answer the cost questions from them.
 
-    The paths are checked first. Bad lines are quarantined and failed checks reported, but neither
-    stops the run. Each stage publishes whole tables, so after a stop it is enough to run again.
+    Bad lines are quarantined and failed checks reported, but neither stops the run. Each stage
+    publishes whole tables, so after a stop it is enough to run again.
     """
     warehouse = Warehouse(spark, output)
+    check_settings(warehouse, delivery)
     load_valid_lines(warehouse, delivery)
     build_checked(warehouse, stored_raw_tables(warehouse), gate=False)
     return cost_questions(warehouse)

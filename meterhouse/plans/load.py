@@ -17,7 +17,7 @@ from meterhouse.session import run_concurrently
 from meterhouse.sources.deliveries import read_lines
 from meterhouse.sources.files import Location
 from meterhouse.sources.schemas import RAW_TABLES
-from meterhouse.sources.scratch import settle
+from meterhouse.sources.scratch import settle, shared_folder
 from meterhouse.sources.spec import TableSpec
 from meterhouse.sources.tables import RawTables
 from meterhouse.sources.warehouse import Snapshot, Warehouse
@@ -31,7 +31,7 @@ def load_whole_files(warehouse: Warehouse, delivery: str) -> DataFrame:
     One invalid line, or one key that an earlier line already used, refuses a file. A table
     without files becomes empty.
     """
-    check_paths(warehouse, delivery)
+    check_settings(warehouse, delivery)
 
     def stage(spec: TableSpec) -> tuple[Snapshot, DataFrame]:
         lines = records.screen_lines(read_lines(warehouse.spark, delivery, spec), spec)
@@ -55,7 +55,7 @@ def load_valid_lines(
 
     Rows keep the ``file_name`` and ``line_no`` that they came from.
     """
-    check_paths(warehouse, delivery)
+    check_settings(warehouse, delivery)
 
     def stage(spec: TableSpec) -> list[Snapshot]:
         lines = records.screen_lines(read_lines(warehouse.spark, delivery, spec), spec)
@@ -75,8 +75,9 @@ def stored_raw_tables(warehouse: Warehouse) -> RawTables:
     return RawTables(lambda spec: warehouse.read(spec.name).select(spec.columns))
 
 
-def check_paths(warehouse: Warehouse, delivery: str) -> None:
-    """Refuse a mistyped delivery path, which would otherwise empty every table."""
+def check_settings(warehouse: Warehouse, delivery: str) -> None:
+    """Refuse unusable paths up front. A mistyped delivery would otherwise empty every table."""
+    shared_folder(warehouse.spark)
     source = Location(warehouse.spark, delivery)
     if not source.exists():
         raise SettingsError(f"there is no delivery at {delivery}")

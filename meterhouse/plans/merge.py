@@ -13,7 +13,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, TimestampNTZTyp
 from meterhouse.functions.cases import first_null
 from meterhouse.functions.keys import surrogate_key
 from meterhouse.ingest.events import screen_events, with_prices
-from meterhouse.marts.specs import DIM_USERS, STAR_FACT
+from meterhouse.marts.specs import DIM_USERS, DIMENSION_OF, STAR_FACT
 from meterhouse.operators.sets import latest_per_key
 from meterhouse.operators.sizing import broadcast_if_small, fits_broadcast
 from meterhouse.sources.schemas import API_USERS
@@ -41,9 +41,10 @@ MERGED_FACT = replace(
 _EVENT_VERSION = ["received_at", "event_id"]
 
 
-def merge_request_events(warehouse: Warehouse, events: DataFrame, raw: RawTables) -> None:
-    """Upsert gateway events into the star fact, and quarantine those that cannot be facts."""
-    warehouse.publish(*stage_request_merge(warehouse, events, raw))
+def merge_request_events(warehouse: Warehouse, events: DataFrame) -> None:
+    """Upsert gateway events into the star fact; those that its dimensions lack are quarantined."""
+    dimensions = RawTables(lambda spec: warehouse.read(DIMENSION_OF[spec.name].name))
+    warehouse.publish(*stage_request_merge(warehouse, events, dimensions))
 
 
 def stage_request_merge(warehouse: Warehouse, events: DataFrame, raw: RawTables) -> list[Snapshot]:

@@ -81,8 +81,7 @@ def csv_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star mart, merge the gateway's events into it, and return the merged facts."""
     warehouse = _built(spark, data_dir, *specs.STAR_TABLES)
-    events = read_table(spark, data_dir, REQUEST_EVENTS)
-    merge.merge_request_events(warehouse, events, RawTables.read(spark, data_dir))
+    merge.merge_request_events(warehouse, read_table(spark, data_dir, REQUEST_EVENTS))
     return merge.merged_facts(warehouse).select(*specs.STAR_FACT.columns, "merge_action")
 
 

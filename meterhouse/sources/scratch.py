@@ -22,7 +22,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     It lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
     """
-    path = f"{_shared_folder(spark)}/meterhouse-{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/meterhouse-{purpose}-{uuid.uuid4().hex}"
     folder = TemporaryFolder(spark, path)
     if (cleanup := _cleanup.get()) is not None:
         cleanup.callback(folder.remove)
@@ -59,7 +59,8 @@ def settle(rows: DataFrame, max_inline_rows: int = MAX_INLINE_ROWS) -> DataFrame
     return rows.sparkSession.createDataFrame(head, rows.schema)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")

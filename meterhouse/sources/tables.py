@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterhouse.sources import schemas
+from meterhouse.sources.files import Location
 from meterhouse.sources.spec import TableSpec
 
 
@@ -43,6 +44,17 @@ class RawTables:
         """Trust the files to have the declared schemas."""
         return cls(lambda spec: read_table(spark, data_dir, spec))
 
+    @classmethod
+    def read_if_present(cls, spark: SparkSession, data_dir: str) -> "RawTables":
+        """Like ``read``, but a table that was never delivered is empty."""
+
+        def open_table(spec: TableSpec) -> DataFrame:
+            if Location(spark, table_path(data_dir, spec)).exists():
+                return read_table(spark, data_dir, spec)
+            return literal_table(spark, [], spec.schema)
+
+        return cls(open_table)
+
     @classmethod
     def read_as_stored(cls, spark: SparkSession, data_dir: str) -> "RawTables":
         """Take the types from the files, so that a build notices if they have drifted."""

@@ -129,6 +129,10 @@ class Warehouse:
         """Stage several tables side by side, and publish them together."""
         self.publish(*run_concurrently(self.spark, lambda item: self.stage(*item), tables.items()))
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many appends have left in small folders."""
+        self.replace(table, self.read(table).hint("rebalance"))
+
     def unused_builds(self) -> list[str]:
         """Build folders that no published table reads, for a retention policy to deal with."""
         return [

@@ -1,5 +1,7 @@
 """The command line, from a generated delivery to a forecast."""
 
+import shutil
+
 import pytest
 
 from meterhouse.cli import EXIT_CHECKS_FAILED, EXIT_REFUSED, main
@@ -38,6 +40,21 @@ def test_exit_status_tells_failed_checks_from_refused_settings(run, tmp_path, sm
     assert "no delivery" in refused
 
 
+def test_merges_and_streams_share_a_warehouse(spark, run, tmp_path, small_dir):
+    target, feed = f"--warehouse {tmp_path}/warehouse", tmp_path / "feed"
+    feed.mkdir()
+    shutil.copyfile(f"{small_dir}/request_events.parquet", feed / "events.parquet")
+    run(f"build --data {small_dir} {target} --force", EXIT_CHECKS_FAILED)
+    run(f"merge {target} --events {feed} --user-changes {small_dir}/user_changes.parquet")
+    run(f"stream hourly-usage --source {feed} --data {small_dir} {target}")
+    run(f"stream sessions --source {feed} {target}")
+
+    assert "industry_star" in run(f"costs {target}")
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    assert warehouse.progress == {"hourly_model_usage": 0, "user_sessions": 0}
+    assert not warehouse.read("fct_api_requests").where("merge_action = 'inserted'").isEmpty()
+
+
 def test_queries_can_be_listed_and_stored(spark, run, tmp_path, small_dir):
     listing = run("list")
     assert all(name in listing for name in all_queries())

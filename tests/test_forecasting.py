@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import pytest
 
-from meterhouse.forecasting import projection, reports
+from meterhouse.forecasting import projection, queries, reports
 from meterhouse.forecasting.assumptions import Outlook
 from meterhouse.forecasting.calibration import observed_inputs
 from meterhouse.functions.aggregates import named
@@ -87,8 +87,10 @@ def test_unusable_scenarios_are_reported_instead_of_priced(spark, warehouse, cat
     ]
 
 
-def test_an_absent_mart_gives_no_forecast(warehouse, catalog):
+def test_absent_telemetry_gives_no_forecast(spark, tmp_path, warehouse, catalog):
     assert forecast.forecast_from_telemetry(stored_star(warehouse), catalog).collect() == []
+    catalog.write.parquet(str(tmp_path / "model_catalog.parquet"))
+    assert queries.calibrated_forecast(spark, str(tmp_path)).collect() == []
 
 
 def test_observed_inputs_snap_halves_to_even_and_stay_in_range(spark):

@@ -118,9 +118,9 @@ def test_events_merge_alike_in_any_order_and_any_number_of_times(spark, warehous
     raw, events = RawTables.read(spark, awkward_dir), read_table(spark, awkward_dir, REQUEST_EVENTS)
     build.build_tables(warehouse, raw, specs.STAR_TABLES)
     for batch in ("received_at >= '2026-01-01'", "received_at < '2026-02-01'"):
-        merge.merge_request_events(warehouse, events.where(batch), raw)
+        merge.merge_request_events(warehouse, events.where(batch))
     merged = warehouse.tables[specs.STAR_FACT.name]
-    merge.merge_request_events(warehouse, events, raw)
+    merge.merge_request_events(warehouse, events)
 
     assert warehouse.tables[specs.STAR_FACT.name].folders == merged.folders
     expected = run_sql(plain_sql.statement("fact_incremental_merge"), awkward_dir)

@@ -34,6 +34,14 @@ def test_replacing_partitions_keeps_the_files_of_the_others(spark, warehouse):
     assert Path(kept).parent.name == "day=0"
 
 
+def test_compaction_keeps_appended_rows(spark, warehouse):
+    for start in range(3):
+        warehouse.publish(warehouse.stage_append("log", spark.range(start, start + 1)))
+    warehouse.compact("log")
+    assert len(warehouse.read("log").inputFiles()) == 1
+    assert rows_of(warehouse.read("log")) == [(0,), (1,), (2,)]
+
+
 def test_two_jobs_may_share_a_warehouse_but_not_a_table(spark, warehouse):
     other = Warehouse(spark, warehouse.root)
     other.replace("theirs", spark.range(1))
