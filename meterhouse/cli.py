@@ -10,12 +10,15 @@ from meterhouse.errors import MeterhouseError
 from meterhouse.forecasting.assumptions import DEFAULT_OUTLOOK, Outlook
 from meterhouse.functions.randomness import DEFAULT_SEED
 from meterhouse.ingest.catalog import read_catalog
+from meterhouse.ingest.records import constraint_violations
 from meterhouse.marts.mart import stored_star
 from meterhouse.plans import build, end_to_end, export, forecast, load, merge
+from meterhouse.quality.headers import header_drift
 from meterhouse.queries import AREAS, all_queries, queries_of
 from meterhouse.session import get_session
-from meterhouse.sources.deliveries import watch_lines
+from meterhouse.sources.deliveries import read_delivery, watch_lines
 from meterhouse.sources.schemas import FORECAST_SCENARIOS, REQUEST_EVENTS, USER_CHANGES
+from meterhouse.sources.scratch import settle
 from meterhouse.sources.tables import RawTables
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming import alerts, ingest, usage
@@ -68,6 +71,15 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     print(export.export_snapshot(spark, raw, args.output))
 
 
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Show a delivery's drifted headers and broken load rules, without loading it."""
+    lines = read_delivery(spark, args.delivery)
+    findings = [settle(check(lines)) for check in (header_drift, constraint_violations)]
+    for found in findings:
+        _show(found, args)
+    return 0 if all(found.isEmpty() for found in findings) else EXIT_CHECKS_FAILED
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> int:
     """Replace the raw tables from a CSV delivery, refusing any file that has a bad line."""
     report = load.load_whole_files(Warehouse(spark, args.warehouse), args.delivery)
@@ -111,6 +123,8 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.scenarios:
         saved = FORECAST_SCENARIOS.enforce(spark.read.parquet(args.scenarios))
         _show(forecast.publish_scenario_forecast(warehouse, saved, catalog, outlook), args)
+    elif args.presets:
+        _show(forecast.forecast_standard_scenarios(stored_star(warehouse), catalog, outlook), args)
     else:
         _show(forecast.forecast_from_telemetry(stored_star(warehouse), catalog, outlook), args)
 
@@ -176,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--days", type=int, default=90)
     generate.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
+    command(_inspect, needs="delivery")
     command(_load, needs="delivery warehouse")
     marts = command(_build, needs="warehouse", accepts="data")
     marts.add_argument("--force", action="store_true", help="publish even if checks fail")
@@ -183,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_costs, needs="warehouse")
     command(_merge, needs="warehouse", accepts="events user-changes")
     projection = command(_forecast, needs="warehouse catalog", accepts="scenarios")
+    projection.add_argument("--presets", action="store_true", help="add the standard scenarios")
     projection.add_argument("--months", type=int, default=DEFAULT_OUTLOOK.months)
     command(_export, needs="warehouse output", accepts="data")
 

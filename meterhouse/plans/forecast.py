@@ -1,4 +1,4 @@
-"""The two forecast jobs: from saved scenarios, and from the star mart's own traffic."""
+"""The forecast jobs: from saved scenarios, from the presets, and from a mart's own traffic."""
 
 from pyspark.sql import DataFrame
 
@@ -33,3 +33,12 @@ def forecast_from_telemetry(
     offered = models_on_offer(catalog)
     observed = scenarios.from_baselines(segment_baselines(star, offered))
     return monthly_forecast(observed, offered, SEGMENT, outlook).drop(*SEGMENT, "token_cost_usd")
+
+
+def forecast_standard_scenarios(
+    star: Mart, catalog: DataFrame, outlook: Outlook = DEFAULT_OUTLOOK
+) -> DataFrame:
+    """Project the presets whose models are on offer, beside observed usage if there is any."""
+    offered = models_on_offer(catalog)
+    standard = scenarios.standard_scenarios(segment_baselines(star, offered))
+    return monthly_forecast(standard, offered, ["scenario_name"], outlook).drop("token_cost_usd")

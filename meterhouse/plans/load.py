@@ -23,17 +23,18 @@ from meterhouse.sources.tables import RawTables
 from meterhouse.sources.warehouse import Snapshot, Warehouse
 
 LOAD_REPORT = "load_report"
+REFUSED_LINES = "refused_lines"
 
 
 def load_whole_files(warehouse: Warehouse, delivery: str) -> DataFrame:
     """Load each file whole or not at all, and return the stored report on every file.
 
-    One invalid line, or one key that an earlier line already used, refuses a file. A table
-    without files becomes empty.
+    One invalid line, or one key that an earlier line already used, refuses a file; the table
+    ``refused_lines`` shows those lines. A table without files becomes empty.
     """
     check_settings(warehouse, delivery)
 
-    def stage(spec: TableSpec) -> tuple[Snapshot, DataFrame]:
+    def stage(spec: TableSpec) -> tuple[Snapshot, DataFrame, DataFrame]:
         lines = records.screen_lines(read_lines(warehouse.spark, delivery, spec), spec)
         report = settle(_file_report(lines, spec))
         good_files = report.where("loaded").select("file_name")
@@ -41,10 +42,12 @@ def load_whole_files(warehouse: Warehouse, delivery: str) -> DataFrame:
         rows = join_lookup(rows, good_files, "file_name", "left_semi", spread_by="line_no")
         staged = warehouse.stage(spec.name, spec.enforce(rows.drop("file_name", "line_no")))
         _verify_count(warehouse, [staged], report.select("n_loaded"))
-        return staged, report
+        return staged, report, records.rejected_lines(lines)
 
-    tables, reports = zip(*run_concurrently(warehouse.spark, stage, RAW_TABLES))
-    warehouse.publish(*tables, warehouse.stage(LOAD_REPORT, union_all(reports).hint("rebalance")))
+    tables, reports, bad_lines = zip(*run_concurrently(warehouse.spark, stage, RAW_TABLES))
+    findings = {LOAD_REPORT: reports, REFUSED_LINES: bad_lines}
+    stacked = {name: union_all(parts).hint("rebalance") for name, parts in findings.items()}
+    warehouse.publish(*tables, *warehouse.stage_all(stacked))
     return warehouse.read(LOAD_REPORT)
 
 
@@ -76,12 +79,12 @@ def stored_raw_tables(warehouse: Warehouse) -> RawTables:
 
 
 def check_settings(warehouse: Warehouse, delivery: str) -> None:
-    """Refuse unusable paths up front. A mistyped delivery would otherwise empty every table."""
-    shared_folder(warehouse.spark)
-    source = Location(warehouse.spark, delivery)
-    if not source.exists():
-        raise SettingsError(f"there is no delivery at {delivery}")
-    if f"{Location(warehouse.spark, warehouse.root).uri()}/".startswith(f"{source.uri()}/"):
+    """Refuse unusable input, output and scratch folders before any data is touched."""
+    spark = warehouse.spark
+    shared_folder(spark)
+    require_delivery(spark, delivery)
+    source, target = (f"{Location(spark, path).uri()}/" for path in (delivery, warehouse.root))
+    if target.startswith(source):
         raise SettingsError(f"the warehouse {warehouse.root} must lie outside the delivery")
 
 

@@ -7,9 +7,12 @@ table. It may also be archived as one Parquet table of numbered lines (``landing
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.errors import SettingsError
 from meterhouse.operators.ordered import number_runs
+from meterhouse.operators.sets import union_labelled
 from meterhouse.sources.files import Location
-from meterhouse.sources.schemas import LANDING_LINES
+from meterhouse.sources.schemas import LANDING_LINES, RAW_TABLES
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.spec import TableSpec
 from meterhouse.sources.tables import literal_table
 
@@ -37,6 +40,20 @@ def read_lines(spark: SparkSession, delivery: str, spec: TableSpec) -> DataFrame
     return with_positions(_located(text, delivery))
 
 
+def read_delivery(spark: SparkSession, delivery: str) -> DataFrame:
+    """The numbered lines of all five tables, in the layout of an archived delivery."""
+    require_delivery(spark, delivery)
+    tables = {spec.name: materialize(read_lines(spark, delivery, spec)) for spec in RAW_TABLES}
+    numbered = {name: with_line_numbers(lines) for name, lines in tables.items()}
+    return union_labelled(numbered, "target_table").select(LANDING_LINES.columns)
+
+
+def require_delivery(spark: SparkSession, delivery: str) -> None:
+    """Refuse a mistyped path, which would otherwise pass for a delivery without files."""
+    if not Location(spark, delivery).exists():
+        raise SettingsError(f"there is no delivery at {delivery}")
+
+
 def watch_lines(
     spark: SparkSession, folder: str, max_files_per_batch: int | None = None
 ) -> DataFrame:

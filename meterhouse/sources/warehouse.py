@@ -101,6 +101,10 @@ class Warehouse:
         folders = [f"{build}/{name}" for name in Location(self.spark, path).children()]
         return Snapshot(table, rows.schema.jsonValue(), folders)
 
+    def stage_all(self, tables: Mapping[str, DataFrame]) -> list[Snapshot]:
+        """Stage several tables side by side."""
+        return run_concurrently(self.spark, lambda name: self.stage(name, tables[name]), tables)
+
     def stage_append(self, table: str, rows: DataFrame) -> Snapshot:
         """Write rows that will be added to an unpartitioned table."""
         added = self.stage(table, rows)
@@ -126,8 +130,8 @@ class Warehouse:
         return self.read(table)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Stage several tables side by side, and publish them together."""
-        self.publish(*run_concurrently(self.spark, lambda item: self.stage(*item), tables.items()))
+        """Stage several tables, and publish them together."""
+        self.publish(*self.stage_all(tables))
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many appends have left in small folders."""

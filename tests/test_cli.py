@@ -7,6 +7,7 @@ import pytest
 from meterhouse.cli import EXIT_CHECKS_FAILED, EXIT_REFUSED, main
 from meterhouse.queries import all_queries
 from meterhouse.sources.warehouse import Warehouse
+from tests.datasets import awkward_files, write_files
 
 
 @pytest.fixture
@@ -39,6 +40,16 @@ def test_exit_status_tells_failed_checks_from_refused_settings(run, tmp_path, sm
     refused = run(f"load --delivery {tmp_path}/typo --warehouse {tmp_path}", EXIT_REFUSED)
     assert "no delivery" in refused
 
+    delivery = write_files(tmp_path / "delivery", awkward_files())
+    findings = run(f"inspect --delivery {delivery}", EXIT_CHECKS_FAILED)
+    assert "missing" in findings and "malformed" in findings
+
+
+def test_presets_are_projected_without_any_telemetry(run, tmp_path, small_dir):
+    catalog = f"{small_dir}/model_catalog.parquet"
+    shown = run(f"forecast --presets --months 1 --warehouse {tmp_path} --catalog {catalog}")
+    assert "STARTUP" in shown and "HYPERSCALE" in shown and "OBSERVED" not in shown
+
 
 def test_merges_and_streams_share_a_warehouse(spark, run, tmp_path, small_dir):
     target, feed = f"--warehouse {tmp_path}/warehouse", tmp_path / "feed"

@@ -10,6 +10,7 @@ from meterhouse.errors import CatalogError, IntegrityError, SettingsError
 from meterhouse.ingest import catalog, records
 from meterhouse.plans import export, load, pricing
 from meterhouse.session import overriding
+from meterhouse.sources.deliveries import read_delivery
 from meterhouse.sources.schemas import API_MODELS, API_REQUESTS, RAW_TABLES, REQUEST_EVENTS
 from meterhouse.sources.tables import RawTables, literal_table, read_table
 from tests.compare import assert_same_table, rows_of, run_sql
@@ -53,9 +54,17 @@ def test_a_folder_loads_like_its_archive(spark, warehouse, tmp_path, awkward_dir
 
     assert_same_table(report, run_sql(plain_sql.statement("raw_load"), awkward_dir))
     assert rows_of(warehouse.read("api_requests").select("request_id")) == [("own",), ("shared",)]
+    n_bad = sum(file.n_invalid + file.n_repeated_keys for file in report.collect())
+    assert warehouse.read(load.REFUSED_LINES).count() == n_bad
     assert not any(spec.drift(warehouse.read(spec.name).schema) for spec in RAW_TABLES)
 
 
+def test_a_folder_reads_as_numbered_lines(spark, tmp_path, awkward_dir):
+    lines = read_delivery(spark, write_files(tmp_path, awkward_files()))
+    archived = run_sql("FROM landing_lines WHERE target_table <> 'invoices'", awkward_dir)
+    assert_same_table(lines, archived)
+
+
 def test_lines_keep_their_numbers_across_file_splits(spark, warehouse, tmp_path, awkward_dir):
     delivery = write_files(tmp_path / "in", awkward_files(), ending="\r\n")
     with overriding(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
