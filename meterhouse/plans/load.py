@@ -14,7 +14,7 @@ from meterhouse.ingest import records
 from meterhouse.operators.joins import join_lookup
 from meterhouse.operators.sets import union_all
 from meterhouse.session import run_concurrently
-from meterhouse.sources.deliveries import read_lines
+from meterhouse.sources.deliveries import read_lines, require_delivery
 from meterhouse.sources.files import Location
 from meterhouse.sources.schemas import RAW_TABLES
 from meterhouse.sources.scratch import settle, shared_folder
