@@ -1,7 +1,6 @@
 """Reading the input tables from a folder that holds one ``<table>.parquet`` for each."""
 
 from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +36,8 @@ class RawTables:
     """The five raw tables, each opened when it is first used."""
 
     def __init__(self, open_table: Callable[[TableSpec], DataFrame]):
-        self.open = open_table
+        self._open_table = open_table
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "RawTables":
@@ -62,27 +62,36 @@ class RawTables:
             lambda spec: spark.read.parquet(table_path(data_dir, spec)).select(*spec.columns)
         )
 
-    @cached_property
+    def open(self, spec: TableSpec) -> DataFrame:
+        """One of the tables, with the files that it had when it was first opened."""
+        if spec.name not in self._opened:
+            self._opened[spec.name] = self._open_table(spec)
+        return self._opened[spec.name]
+
+    def reopened(self) -> "RawTables":
+        """The same tables as they are now."""
+        return RawTables(self._open_table)
+
+    @property
     def requests(self) -> DataFrame:
         return self.open(schemas.API_REQUESTS)
 
-    @cached_property
+    @property
     def users(self) -> DataFrame:
         return self.open(schemas.API_USERS)
 
-    @cached_property
+    @property
     def models(self) -> DataFrame:
         return self.open(schemas.API_MODELS)
 
-    @cached_property
+    @property
     def endpoints(self) -> DataFrame:
         return self.open(schemas.API_ENDPOINTS)
 
-    @cached_property
+    @property
     def dates(self) -> DataFrame:
         return self.open(schemas.CALENDAR_DAYS)
 
     def by_name(self) -> dict[str, DataFrame]:
         """All five, under their table names."""
-        tables = (self.requests, self.users, self.models, self.endpoints, self.dates)
-        return {spec.name: rows for spec, rows in zip(schemas.RAW_TABLES, tables)}
+        return {spec.name: self.open(spec) for spec in schemas.RAW_TABLES}

@@ -53,6 +53,11 @@ def ingest_facts(events: DataFrame, sink: WarehouseSink, raw: RawTables) -> None
     """Keep the star fact at one row per request, from the request's latest acceptable event.
 
     The merge compares event versions with the stored rows, so it needs no streaming state and
-    accepts events however late, often or out of order they come.
+    accepts events however late, often or out of order they come. Each batch sees the accounts and
+    prices of its own time.
     """
-    sink.publish("facts", events, lambda batch: stage_request_merge(sink.warehouse, batch, raw))
+
+    def stage(batch: DataFrame) -> list[Snapshot]:
+        return stage_request_merge(sink.warehouse, batch, raw.reopened())
+
+    sink.publish("facts", events, stage)

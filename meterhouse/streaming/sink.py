@@ -5,7 +5,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from meterhouse.errors import IntegrityError
 from meterhouse.session import overriding
+from meterhouse.sources.files import Location
 from meterhouse.sources.scratch import materialize, scratch_scope
 from meterhouse.sources.warehouse import Snapshot, Warehouse
 
@@ -57,6 +59,9 @@ class WarehouseSink:
         the stream's state then advances once, however often the rows are read.
         """
         warehouse = self.warehouse
+        checkpoint = Location(warehouse.spark, self._checkpoint(name))
+        if name in warehouse.progress and not checkpoint.exists():
+            raise IntegrityError(f"{name} cannot resume without its checkpoint {checkpoint.uri()}")
 
         def handle(batch: DataFrame, number: int) -> None:
             with scratch_scope():
@@ -82,8 +87,11 @@ class WarehouseSink:
             for query in running:
                 query.stop()
 
+    def _checkpoint(self, name: str) -> str:
+        return f"{self.warehouse.root}/_checkpoints/{name}"
+
     def _start(self, name: str, writer: DataStreamWriter) -> None:
-        writer = writer.option("checkpointLocation", f"{self.warehouse.root}/_checkpoints/{name}")
+        writer = writer.option("checkpointLocation", self._checkpoint(name))
         with overriding(self.warehouse.spark, self._settings):
             self.queries.append(writer.trigger(**self._trigger).start())
 

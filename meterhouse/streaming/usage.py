@@ -100,7 +100,7 @@ def industry_baselines(events: DataFrame, sink: WarehouseSink, users: DataFrame)
     totals = sums("n_requests", "n_users", *_TOKENS)
 
     def stage(batch: DataFrame) -> list[Snapshot]:
-        activity = (
+        activity = materialize(
             batch.groupBy("user_id", "day")
             .agg(F.count("*").alias("n_requests"), *sums(*_TOKENS))
             .join(users.select("user_id", "industry"), "user_id")

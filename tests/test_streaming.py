@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterhouse import plain_sql
+from meterhouse.errors import IntegrityError
 from meterhouse.sources.deliveries import watch_lines
 from meterhouse.sources.schemas import REQUEST_EVENTS
 from meterhouse.sources.tables import RawTables, literal_table, table_path
@@ -61,12 +62,14 @@ class Gateway:
         self.spark, self.job = spark, job
         self.feed, self.root = folder / "feed", str(folder / "warehouse")
         self.feed.mkdir()
+        self.state = []
 
     def deliver(self, events: pa.Table, kind: type[Warehouse] = Warehouse) -> Warehouse:
         pq.write_table(events, self.feed / f"{len(list(self.feed.iterdir()))}.parquet")
         sink = WarehouseSink(kind(self.spark, self.root))
         self.job(read_feed(self.spark, str(self.feed)), sink)
         sink.wait()
+        self.state = sink.queries[0].lastProgress.stateOperators
         return sink.warehouse
 
 
@@ -100,6 +103,13 @@ def test_job_survives_batching_redelivery_and_a_crash(spark, tmp_path, medium_di
     expected = run_sql(plain_sql.statement(name), medium_dir)
     assert list(warehouse.progress.values()) == [2] and expected.num_rows > 0
     assert_same_table(warehouse.read(table).select(expected.schema.names), expected)
+    assert all(operator.numRowsRemoved > 0 for operator in gateway.state)
+
+
+def test_a_stream_without_its_checkpoint_refuses_to_start_over(spark, tmp_path, warehouse):
+    warehouse.publish(progress={usage.SESSIONS: 7})
+    with pytest.raises(IntegrityError, match="without its checkpoint"):
+        usage.user_sessions(read_feed(spark, str(tmp_path)), WarehouseSink(warehouse))
 
 
 def test_a_late_event_joins_two_stored_sessions_across_midnight(spark, tmp_path):
