@@ -54,7 +54,7 @@ def hour_of_week(column: str) -> Column:
 
 
 def midnight(day: date) -> Column:
-    """The start of a day, as a literal that filters on timestamps can push down to the scan."""
+    """The start of a day, as a zone-less literal."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 

@@ -1,14 +1,16 @@
 """Running every check that the table declarations imply, as one query.
 
-Separate checks would scan a fact table some twenty times. Here a table is scanned once for its
-row rules and once for its keys, and all tables share the same two aggregations.
+Separate checks would scan a fact table some twenty times. Here the checks of one kind share a
+scan, and all tables share the same two aggregations.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from meterhouse.functions.cases import any_of
 from meterhouse.marts import specs
@@ -32,6 +34,15 @@ class Check(NamedTuple):
     def name(self) -> str:
         return f"{self.kind}_{self.column}"
 
+    @property
+    def in_statistics(self) -> bool:
+        """Whether Spark can pass this check from the null counts in Parquet footers."""
+        return (
+            self.kind == "not_null"
+            and self.column != self.spec.partition_by
+            and self.spec.types[self.column] != TimestampNTZType()
+        )
+
 
 def warehouse_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The declared checks on staging and both marts, and the two reconciliations."""
@@ -87,14 +98,18 @@ def _checks_of(spec: TableSpec) -> list[Check]:
 def _row_findings(
     checks: Mapping[int, Check], tables: Mapping[str, DataFrame]
 ) -> Iterator[DataFrame]:
-    """Per table, one finding for each row and rule that the row breaks on its own."""
-    rules: dict[str, dict[int, Column]] = {}
-    for number, (spec, kind, column) in checks.items():
-        if kind == "not_null":
-            rules.setdefault(spec.name, {})[number] = F.isnull(column)
-        elif kind == "accepted":
-            rules.setdefault(spec.name, {})[number] = ~F.col(column).isin(*spec.accepted[column])
-    for table, broken in rules.items():
+    """One finding for each row and rule that the row breaks on its own.
+
+    Rules that file statistics can answer get a scan to themselves, which skips all clean data.
+    """
+    rules: dict[tuple[str, bool], dict[int, Column]] = defaultdict(dict)
+    for number, check in checks.items():
+        scan, value = (check.spec.name, check.in_statistics), F.col(check.column)
+        if check.kind == "not_null":
+            rules[scan][number] = value.isNull()
+        elif check.kind == "accepted":
+            rules[scan][number] = ~value.isin(*check.spec.accepted[check.column])
+    for (table, _), broken in rules.items():
         numbers = F.array(*(F.when(is_broken, number) for number, is_broken in broken.items()))
         offending = tables[table].where(any_of(broken.values()))
         yield offending.select(F.explode(numbers), F.lit(1)).toDF("check_no", "n_rows").dropna()
@@ -107,13 +122,13 @@ def _key_findings(
 
     Children and parents meet in an aggregate rather than a join, so hot keys shrink on the way.
     """
-    sightings: dict[str, list[str]] = {}
+    sightings: dict[str, list[str]] = defaultdict(list)
     for number, (spec, kind, column) in checks.items():
         sighting = f"{number}, cast(`{column}` AS string)"
         if kind in ("unique", "relationship"):
-            sightings.setdefault(spec.name, []).append(f"{sighting}, false")
+            sightings[spec.name].append(f"{sighting}, false")
         if kind == "relationship":
-            sightings.setdefault(spec.foreign_keys[column], []).append(f"{sighting}, true")
+            sightings[spec.foreign_keys[column]].append(f"{sighting}, true")
     if not sightings:
         return
     stacked = union_all(
