@@ -5,6 +5,12 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions.keys import date_key
 
+# English names, spelt out because ``date_format`` goes through the session's time zone.
+_DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+_MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+).split()
+
 
 def calendar_covering(days: DataFrame) -> DataFrame:
     """One row for every day from the first to the last in a table of one date column.
@@ -20,10 +26,10 @@ def calendar_covering(days: DataFrame) -> DataFrame:
         .select(
             date_key("full_date").alias("date_key"),
             day,
-            F.date_format(day, "EEEE").alias("day_of_week"),
+            F.get(F.lit(_DAY_NAMES), F.weekday(day)).alias("day_of_week"),
             (F.weekday(day) >= 5).alias("is_weekend"),
             F.weekofyear(day).cast("smallint").alias("week_of_year"),
-            F.date_format(day, "MMMM").alias("month_name"),
+            F.get(F.lit(_MONTH_NAMES), F.month(day) - 1).alias("month_name"),
             F.concat(F.lit("Q"), F.quarter(day)).alias("quarter"),
             F.year(day).cast("smallint").alias("year"),
         )

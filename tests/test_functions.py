@@ -1,6 +1,7 @@
 """Column expressions against Python's own exact arithmetic."""
 
 import hashlib
+import itertools
 from datetime import datetime
 from fractions import Fraction
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.functions import clock, formatting
 from meterhouse.functions.arithmetic import clamp, divide_half_even
+from meterhouse.functions.csv import split_record, unquote
 from meterhouse.functions.keys import date_key, surrogate_key
 from meterhouse.sources.tables import literal_table
 
@@ -63,6 +65,32 @@ def test_time_arithmetic_ignores_the_session_zone_and_the_epoch(spark):
     assert evaluate(spark, date_key("at"), times, schema) == [20260308, 19691231]
 
 
+def fields_by_hand(line: str) -> list[str] | None:
+    """Read one RFC 4180 record a character at a time."""
+    fields, state = [""], "start"
+    for char in line:
+        if state == "quoted":
+            state, text = ("closed", "") if char == '"' else (state, char)
+        elif char == ",":
+            state, text = "start", ""
+            fields.append("")
+        elif char == '"' and state != "bare":
+            state, text = "quoted", char if state == "closed" else ""
+        elif char in '"\r' or state == "closed":
+            return None
+        else:
+            state, text = "bare", char
+        fields[-1] += text
+    return None if state == "quoted" else fields
+
+
+def test_every_short_line_splits_as_by_hand(spark):
+    lines = ["".join(chars) for n in range(7) for chars in itertools.product('a,"\\\r', repeat=n)]
+    fields = F.transform(split_record(F.col("line")), unquote)
+    found = evaluate(spark, fields, [(line,) for line in lines], "line string")
+    assert found == [fields_by_hand(line) for line in lines]
+
+
 def test_surrogate_keys(spark):
     found = evaluate(spark, surrogate_key("a"), [(" Üser ",)], "a string")
     assert found == [hashlib.md5(" Üser ".encode()).hexdigest()]
