@@ -36,12 +36,14 @@ _FORMATS = {
 
 
 def split_record(line: Column) -> Column:
-    """The fields of a line, quotes still on; null unless the line is one complete record."""
+    """The fields of a line, quotes still on; null unless it is one complete record in UTF-8."""
     needs_care = line.contains('"') | line.contains("\r") | line.contains("\n")
     terminated = F.concat(line, F.lit(","))
     fields = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1)
-    return F.when(~needs_care, F.split(line, ",")).when(
-        terminated.rlike(rf"^(?:{_FIELD},)++\z"), fields
+    return (
+        F.when(~F.is_valid_utf8(line), None)
+        .when(~needs_care, F.split(line, ","))
+        .when(terminated.rlike(rf"^(?:{_FIELD},)++\z"), fields)
     )
 
 

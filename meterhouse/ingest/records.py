@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VarcharType
 
 from meterhouse.functions.aggregates import evaluated_once
-from meterhouse.functions.cases import mapped
 from meterhouse.functions.csv import split_record, typed_value, unquote
 from meterhouse.operators.joins import join_lookup
 from meterhouse.operators.sets import union_all
@@ -73,32 +72,28 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
 
 
 def constraint_violations(lines: DataFrame) -> DataFrame:
-    """How many data lines of an archived delivery break each rule, by table and column."""
+    """How many of a delivery's numbered data lines break each rule, by table and column."""
     data = lines.where(F.col("line_no") != 1)
-    checked = union_all(
-        parse_lines(data.where(F.col("target_table") == spec.name), spec).select(
-            "target_table", F.col(spec.key).cast("string").alias("key"), "faults"
-        )
-        for spec in RAW_TABLES
-    )
-    # One parse feeds both kinds of rule: a line yields its key, then each of its faults.
-    entries = F.when(F.col("faults") == "", F.array(F.lit(""))).otherwise(
-        F.split(F.concat(F.lit(","), "faults"), ",")
+
+    def keys_and_faults(spec: TableSpec) -> DataFrame:
+        parsed = parse_lines(data.where(F.col("target_table") == spec.name), spec)
+        key = F.col(spec.key).cast("string").alias("key")
+        return parsed.select("target_table", F.lit(spec.key).alias("key_column"), key, "faults")
+
+    checked = materialize(union_all(map(keys_and_faults, RAW_TABLES)))
+    fault = F.split("fault", ":")
+    field_faults = (
+        checked.where(F.col("faults") != "")
+        .withColumn("fault", F.explode(F.split("faults", ",")))
+        .groupBy("target_table", fault[0].alias("column_name"), fault[1].alias("rule_name"))
+        .agg(F.count("*").alias("n_lines"))
     )
-    is_key = F.col("fault") == ""
-    tallies = (
-        checked.withColumn("fault", F.explode(entries))
-        .where(~is_key | F.col("key").isNotNull())
-        .groupBy("target_table", "fault", F.when(is_key, F.col("key")))
-        .agg((F.count("*") - is_key.cast("int")).alias("n_lines"))
+    repeated_keys = (
+        checked.groupBy("target_table", "key_column", F.lit(REPEATED_KEY))
+        .agg((F.count("key") - F.count_distinct("key")).alias("n_lines"))
         .where("n_lines > 0")
     )
-    key_column = mapped("target_table", {spec.name: spec.key for spec in RAW_TABLES})
-    column = F.when(is_key, key_column).otherwise(F.substring_index("fault", ":", 1))
-    rule = F.when(is_key, REPEATED_KEY).otherwise(F.substring_index("fault", ":", -1))
-    return tallies.groupBy(
-        "target_table", column.alias("column_name"), rule.alias("rule_name")
-    ).agg(F.sum("n_lines").alias("n_lines"))
+    return field_faults.union(repeated_keys)
 
 
 def _refuse_repeated_keys(classified: DataFrame, spec: TableSpec) -> DataFrame:
@@ -117,7 +112,7 @@ def _refuse_repeated_keys(classified: DataFrame, spec: TableSpec) -> DataFrame:
     )
     comes_later = accepted & (position > F.col("_first"))
     return (
-        join_lookup(classified, repeats, spec.key, "left", spread_by="line_no")
+        join_lookup(classified, repeats, spec.key, "left", spread_by=position)
         .withColumn("verdict", F.when(comes_later, REPEATED_KEY).otherwise(F.col("verdict")))
         .drop("_first")
     )

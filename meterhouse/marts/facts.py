@@ -1,5 +1,7 @@
 """The fact table, which has the same shape in both marts."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from meterhouse.functions.keys import date_key, surrogate_key
@@ -7,25 +9,20 @@ from meterhouse.marts.specs import STAR_FACT
 from meterhouse.operators.joins import join_lookup, keep_known
 
 
-def request_facts(
-    requests: DataFrame,
-    users: DataFrame,
-    models: DataFrame,
-    dates: DataFrame,
-    endpoints: DataFrame,
-) -> DataFrame:
-    """Swap each request's natural keys for the keys of four dimensions.
+def request_facts(requests: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Swap each request's natural keys for those of four dimensions, given by key name.
 
     A request that any dimension lacks is left out; ``quality.orphans`` lists those. The user's key
     is hashed on the spot, so the large user dimension only has to say who exists.
     """
+    users = dimensions["user_key"]
     facts = keep_known(requests, users, "user_id", spread_by="request_id").withColumns(
         {"user_key": surrogate_key("user_id"), "date_key": date_key("request_timestamp")}
     )
     lookups = {
-        "model_id": models.select("model_id", "model_key"),
-        "date_key": dates.select("date_key"),
-        "endpoint_path": endpoints.select("endpoint_path", "endpoint_key"),
+        "model_id": dimensions["model_key"].select("model_id", "model_key"),
+        "date_key": dimensions["date_key"].select("date_key"),
+        "endpoint_path": dimensions["endpoint_key"].select("endpoint_path", "endpoint_key"),
     }
     for natural_key, dimension in lookups.items():
         facts = join_lookup(facts, dimension, natural_key, spread_by="request_id")

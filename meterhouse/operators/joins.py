@@ -1,6 +1,6 @@
 """Joining many rows to a lookup table of any size, when one key may hold most of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.sizing import fits_broadcast
@@ -9,7 +9,7 @@ from meterhouse.sources.scratch import materialize
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: str
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: Column | str
 ) -> DataFrame:
     """An inner, left, semi or anti join to a lookup that has about one row per key.
 

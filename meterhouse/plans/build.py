@@ -81,8 +81,11 @@ def _stage_tables(
         if spec.name in _DIMENSIONS:
             rows = _DIMENSIONS[spec.name](staging)
         else:
-            parents = (snapshots[parent] for parent in spec.foreign_keys.values())
-            rows = request_facts(staging.requests, *map(warehouse.read_snapshot, parents))
+            parents = {
+                key: warehouse.read_snapshot(snapshots[parent])
+                for key, parent in spec.foreign_keys.items()
+            }
+            rows = request_facts(staging.requests, parents)
         return warehouse.stage(spec.name, spec.enforce(rows), spec.partition_by)
 
     dimension_tables = [spec for spec in tables if spec.name in _DIMENSIONS]

@@ -80,6 +80,15 @@ def test_lines_keep_their_numbers_across_file_splits(spark, warehouse, tmp_path,
     )
 
 
+def test_a_line_in_another_encoding_is_quarantined(warehouse, tmp_path):
+    (delivery := tmp_path / "in").mkdir()
+    lines = ["header", request_line(request_id="é"), request_line(request_id="e")]
+    (delivery / "api_requests.csv").write_text("\n".join(lines), encoding="latin-1")
+    load.load_valid_lines(warehouse, str(delivery), [API_REQUESTS])
+    quarantine = warehouse.read("api_requests_quarantine").select("line_no", "reason")
+    assert rows_of(quarantine) == [(2, "*:malformed")]
+
+
 def test_a_load_replaces_everything_or_nothing(warehouse, tmp_path, monkeypatch):
     def sizes() -> tuple[int, int]:
         return warehouse.read("api_requests").count(), warehouse.read("api_endpoints").count()
