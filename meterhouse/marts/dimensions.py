@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.domain import BILLING_TIERS, TIER_NAMES
+from meterhouse.functions.cases import first_match
 from meterhouse.functions.keys import surrogate_key
 from meterhouse.marts import specs
 from meterhouse.sources.tables import literal_table
 
+# Company size bands, by the name length that each stays under; longer names are Large.
+SIZE_BANDS = {"Small": 15, "Medium": 25}
+
 
 def user_dimension(users: DataFrame) -> DataFrame:
     """The star mart's users, with company, industry and tier on the row itself."""
@@ -37,8 +41,8 @@ def company_dimension(users: DataFrame) -> DataFrame:
     Ties go to the first industry in byte order. No source has a company's size or seat, so the
     size band is a placeholder taken from the length of the name, and the country is fixed.
     """
-    name_length = F.length("company_name")
-    band = F.when(name_length < 15, "Small").when(name_length < 25, "Medium").otherwise("Large")
+    length = F.length("company_name")
+    band = first_match(((length < limit, name) for name, limit in SIZE_BANDS.items()), "Large")
     return (
         users.groupBy("company_name", "industry")
         .agg(F.count("*").alias("votes"))

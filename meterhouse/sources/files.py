@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -56,12 +58,11 @@ class Location:
 
 
 class TemporaryFolder(Location):
-    """A folder that this application creates, and removes when it ends at the latest."""
+    """A new, uniquely named folder, which is removed when the application ends at the latest."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        if self.exists():
-            raise FileExistsError(path)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 

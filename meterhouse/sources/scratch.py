@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -22,11 +21,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     It lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
     """
-    path = f"{shared_folder(spark)}/meterhouse-{purpose}-{uuid.uuid4().hex}"
-    folder = TemporaryFolder(spark, path)
+    folder = TemporaryFolder(spark, shared_folder(spark), f"meterhouse-{purpose}")
     if (cleanup := _cleanup.get()) is not None:
         cleanup.callback(folder.remove)
-    return path
+    return folder.path
 
 
 @contextmanager

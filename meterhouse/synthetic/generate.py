@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterhouse.functions.aggregates import evaluated_once, named
 from meterhouse.functions.arithmetic import clamp
 from meterhouse.functions.clock import DAY, midnight
 from meterhouse.functions.randomness import DEFAULT_SEED, Draws
@@ -56,6 +57,16 @@ ENDPOINTS = (
     ("/v2/messages/batch", "v2", False, 5),
 )
 
+# The laws and limits of a request's measures: log-normal latency in milliseconds, Pareto prompt
+# tokens, and reply tokens that grow with the prompt plus log-normal noise.
+LATENCY_LAW = {"mu": 6.5, "sigma": 0.8}
+LATENCY_RANGE = (50, 30_000)
+PROMPT_LAW = {"alpha": 1.5, "scale": 50}
+PROMPT_RANGE = (10, 100_000)
+REPLY_PER_PROMPT_TOKEN = 0.6
+REPLY_NOISE_LAW = {"mu": 4.0, "sigma": 0.8}
+REPLY_RANGE = (1, 50_000)
+
 # Invented parts of company names, of mixed lengths so that every size band occurs.
 _NAME_STEMS = ("Alder", "Brightwater", "Cobalt", "Dunmore", "Elm", "Fernhollow", "Granite", "Ivy")
 _NAME_TRADES = ("Co", "Labs", "Systems", "and Partners", "Research Collective")
@@ -150,17 +161,20 @@ def synthetic_requests(
         .dropna()
     )
 
-    prompt = clamp(F.rint(draws.pareto("input", alpha=1.5, scale=50)), 10, 100_000).cast("int")
-    reply = F.rint(0.6 * prompt + draws.log_normal("output", mu=4.0, sigma=0.8))
-    measured = calls.withColumns(
-        {
-            "request_id": F.format_string("req_%07d", "sample_no"),
-            "latency_ms": clamp(draws.log_normal("latency", mu=6.5, sigma=0.8), 50, 30_000),
-            "tokens_input": prompt,
-            "tokens_output": clamp(reply, 1, 50_000).cast("int"),
-            "http_status": draws.category("status", STATUS_SHARES),
-            "safety_flag": draws.uniform("flag") < FLAGGED_SHARE,
-        }
+    drawn = {
+        "latency_ms": draws.log_normal("latency", **LATENCY_LAW),
+        "prompt": draws.pareto("input", **PROMPT_LAW),
+        "reply_noise": draws.log_normal("output", **REPLY_NOISE_LAW),
+        "http_status": draws.category("status", STATUS_SHARES),
+        "safety_flag": draws.uniform("flag") < FLAGGED_SHARE,
+    }
+    reply = REPLY_PER_PROMPT_TOKEN * F.col("tokens_input") + F.col("reply_noise")
+    measured = (
+        calls.select("*", evaluated_once(*named(drawn)))
+        .withColumn("request_id", F.format_string("req_%07d", "sample_no"))
+        .withColumn("latency_ms", clamp(F.col("latency_ms"), *LATENCY_RANGE))
+        .withColumn("tokens_input", clamp(F.rint("prompt"), *PROMPT_RANGE).cast("int"))
+        .withColumn("tokens_output", clamp(F.rint(reply), *REPLY_RANGE).cast("int"))
     )
     return with_prices(measured, models, spread_by="id").select(
         *(F.col(column.name).cast(column.dataType) for column in schemas.API_REQUESTS.schema)

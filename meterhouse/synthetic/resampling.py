@@ -13,6 +13,13 @@ from meterhouse.operators.sampling import draw_with_replacement, draw_without_re
 # How many requests a user of each tier sends, relative to a free user.
 TIER_ACTIVITY = {"Free": 1, "Starter": 3, "Pro": 8, "Enterprise": 20}
 
+# The weekly cycle: the hour at which the daily wave rises through its mean, the first and last
+# hour of the night lull, and the share of traffic that is left at night and on weekends.
+WAVE_RISES_AT = 6.5
+NIGHT_HOURS = (2, 4)
+NIGHT_FACTOR = 0.15
+WEEKEND_FACTOR = 0.6
+
 
 def assign_models(rows: DataFrame, weights: DataFrame, draws: Draws) -> DataFrame:
     """Add ``assigned_model_id``, drawn from a table of ``model_id`` and ``weight``."""
@@ -33,9 +40,9 @@ def assign_users(rows: DataFrame, users: DataFrame, draws: Draws) -> DataFrame:
 def seasonal_weight(timestamp: str) -> Column:
     """How busy a moment is: a daily wave that peaks at 12:30, damped at night and on weekends."""
     clock = F.hour(timestamp) + F.minute(timestamp) / 60
-    wave = 0.5 + 0.5 * F.sin(math.tau * (clock - 6.5) / 24)
-    night = F.when(F.hour(timestamp).between(2, 4), 0.15).otherwise(1.0)
-    weekend = F.when(F.weekday(timestamp) >= 5, 0.6).otherwise(1.0)
+    wave = 0.5 + 0.5 * F.sin(math.tau * (clock - WAVE_RISES_AT) / 24)
+    night = F.when(F.hour(timestamp).between(*NIGHT_HOURS), NIGHT_FACTOR).otherwise(1.0)
+    weekend = F.when(F.weekday(timestamp) >= 5, WEEKEND_FACTOR).otherwise(1.0)
     return wave * night * weekend
 
 

@@ -1,6 +1,7 @@
 """The command line, from a generated delivery to a forecast."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -66,6 +67,11 @@ def test_merges_and_streams_share_a_warehouse(spark, run, tmp_path, small_dir):
     assert not warehouse.read("fct_api_requests").where("merge_action = 'inserted'").isEmpty()
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in guide] == []
+
+
 def test_queries_can_be_listed_and_stored(spark, run, tmp_path, small_dir):
     listing = run("list")
     assert all(name in listing for name in all_queries())

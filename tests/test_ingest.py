@@ -16,7 +16,7 @@ from meterhouse.sources.tables import RawTables, literal_table, read_table
 from tests.compare import assert_same_table, rows_of, run_sql
 from tests.datasets import awkward_files, clean_tables, request_line, write_files, write_tables
 
-# Deliberately corrupt or unusual fields, and the value or fault that each must give.
+# Corrupt or unusual fields, made up for the test, and the value or fault that each must give.
 FIELDS = [
     ("user_id", '" a,""b"" "', ' a,"b" '),
     ("user_id", "NULL", "NULL"),
@@ -82,6 +82,7 @@ def test_lines_keep_their_numbers_across_file_splits(spark, warehouse, tmp_path,
 
 def test_a_line_in_another_encoding_is_quarantined(warehouse, tmp_path):
     (delivery := tmp_path / "in").mkdir()
+    # A made-up file, deliberately written in the wrong encoding.
     lines = ["header", request_line(request_id="é"), request_line(request_id="e")]
     (delivery / "api_requests.csv").write_text("\n".join(lines), encoding="latin-1")
     load.load_valid_lines(warehouse, str(delivery), [API_REQUESTS])
