@@ -1,8 +1,8 @@
 """Running a streaming job over an archive of the feed, to backfill it or to try it out."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from meterhouse.functions.clock import HOUR, period_number
 from meterhouse.operators.sizing import estimated_bytes, partitions_for
@@ -25,32 +25,38 @@ def replay(
     """Feed archived events to a job in the order in which they first arrived.
 
     Each micro-batch covers ``batch_seconds`` of arrivals. By default a small archive is one
-    batch, and a large one goes hour by hour, so that watermarks keep the state small.
+    batch, and a large one goes hour by hour, so that watermarks keep the state small. The hours
+    pass through scratch space, so an interrupted backfill starts again in a fresh warehouse.
     """
     spark = warehouse.spark
     events = spark.read.schema(REQUEST_EVENTS.schema).parquet(archive)
+    settings = {"spark.sql.shuffle.partitions": str(partitions_for(events))}
+
     if batch_seconds is None and estimated_bytes(events) <= MAX_SINGLE_BATCH_BYTES:
         # A file stream accepts a single file only in the guise of a pattern.
         parent, _, name = archive.rstrip("/").rpartition("/")
-        feeds = iter([f"{parent or '.'}/{{{name}}}"])
-    else:
-        feeds = _land_in_order(spark, events, batch_seconds or HOUR)
-
-    settings = {"spark.sql.shuffle.partitions": str(partitions_for(events))}
-    for feed in feeds:
         sink = WarehouseSink(warehouse, settings=settings)
-        start_job(read_feed(spark, feed), sink)
+        start_job(read_feed(spark, f"{parent or '.'}/{{{name}}}"), sink)
         sink.wait()
+        return
+
+    feed = scratch_folder(spark, "feed")
+    periods = _split_by_arrival(events, batch_seconds or HOUR)
+    sink = WarehouseSink(warehouse, interval="100 milliseconds", settings=settings)
+    try:
+        start_job(read_feed(spark, feed), sink)
+        for number, period in enumerate(periods):
+            period.move_to(Location(spark, f"{feed}/{number}"))
+            sink.catch_up()
+    finally:
+        sink.stop()
 
 
-def _land_in_order(spark: SparkSession, events: DataFrame, batch_seconds: int) -> Iterator[str]:
-    """Add one period's files at a time to a scratch feed folder, yielding the folder each time."""
-    scratch = scratch_folder(spark, "replay")
+def _split_by_arrival(events: DataFrame, batch_seconds: int) -> list[Location]:
+    """Write a scratch folder for each period of arrivals, and list them in time order."""
+    spark = events.sparkSession
+    root = f"{scratch_folder(spark, 'replay')}/periods"
     periods = events.withColumn("period", period_number("received_at", batch_seconds))
-    periods.hint("rebalance", "period").write.partitionBy("period").parquet(f"{scratch}/waiting")
-    Location(spark, f"{scratch}/feed").make_folder()
-    waiting = Location(spark, f"{scratch}/waiting").children()
-    for name in sorted(waiting, key=lambda folder: int(folder.removeprefix("period="))):
-        landed = Location(spark, f"{scratch}/feed/{name}")
-        Location(spark, f"{scratch}/waiting/{name}").move_to(landed)
-        yield f"{scratch}/feed"
+    periods.hint("rebalance", "period").write.partitionBy("period").parquet(root)
+    names = sorted(Location(spark, root).children(), key=lambda name: int(name.partition("=")[2]))
+    return [Location(spark, f"{root}/{name}") for name in names]

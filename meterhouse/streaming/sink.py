@@ -1,5 +1,6 @@
 """Writing streams to a warehouse exactly once."""
 
+import threading
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
 
 
 class WarehouseSink:
@@ -84,15 +87,24 @@ class WarehouseSink:
             while running:
                 running = [query for query in running if not query.awaitTermination(5)]
         finally:
-            for query in running:
-                query.stop()
+            self.stop()
+
+    def catch_up(self) -> None:
+        """Block until every stream has published all that has landed so far."""
+        for query in self.queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        """Stop every stream. A batch that is cut short is repeated on the next start."""
+        for query in self.queries:
+            query.stop()
 
     def _checkpoint(self, name: str) -> str:
         return f"{self.warehouse.root}/_checkpoints/{name}"
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", self._checkpoint(name))
-        with overriding(self.warehouse.spark, self._settings):
+        with _STARTING, overriding(self.warehouse.spark, self._settings):
             self.queries.append(writer.trigger(**self._trigger).start())
 
 
