@@ -16,6 +16,7 @@ from meterhouse.functions.clock import (
 )
 from meterhouse.functions.requests import is_server_error, is_throttled
 from meterhouse.operators.joins import join_lookup
+from meterhouse.operators.ordered import crowded_stretches
 from meterhouse.operators.sizing import broadcast_if_small
 from meterhouse.sources.scratch import materialize, settle
 
@@ -59,17 +60,19 @@ def peak_concurrency(requests: DataFrame) -> DataFrame:
     """
     start = F.col("request_timestamp")
     end = start + F.expr("INTERVAL 1 MICROSECOND") * (F.col("latency_ms") * 1000).cast("bigint")
-    instants = (
+    steps = (
         requests.where("latency_ms > 0")
-        .select("model_id", F.posexplode(F.array(end, start)).alias("is_start", "at"))
-        .groupBy("model_id", "at")
-        .agg(F.sum("is_start").alias("n_started"), F.sum(2 * F.col("is_start") - 1).alias("net"))
+        .select("model_id", F.posexplode(F.array(end, start)).alias("n_started", "at"))
+        .withColumn("net", 2 * F.col("n_started") - 1)
     )
+    # Summing equal instants first takes a shuffle, which only a flood of them repays.
+    if crowded_stretches(requests, "model_id", "request_timestamp"):
+        steps = steps.groupBy("model_id", "at").agg(*sums("n_started", "net"))
     in_minute = Window.partitionBy("minute", "model_id").orderBy("at")
     # The smallest of these is the highest level, and the earliest instant at that level.
     standing = F.struct((-F.col("level")).alias("depth"), "at")
     minutes = (
-        instants.withColumn("minute", period_number("at", MINUTE))
+        steps.withColumn("minute", period_number("at", MINUTE))
         .withColumn("level", F.sum("net").over(in_minute))
         .withColumn("top", F.when(F.col("n_started") > 0, standing))
         .groupBy("minute", "model_id")

@@ -23,17 +23,20 @@ _MIN_CROWDED_ROWS = 10_000
 _FIRST_BLOCK = -(2**63)
 
 
+def crowded_stretches(rows: DataFrame, key: str, time: str) -> list[int]:
+    """Hashes of the stretches in which one key has too many rows for a task; normally none."""
+    return hot_hashes(rows, _stretch_hash(key, time), _MIN_CROWDED_ROWS)
+
+
 def split_timelines(rows: DataFrame, key: str, time: str, tie_break: str) -> DataFrame:
     """Add ``block``, which cuts each key's rows into consecutive runs that fit a task.
 
     A block is normally one ``STRETCH`` of time. A stretch that is still too full, as when one
     call is logged over and over, is marked ``crowded`` and divided further by a range shuffle.
     """
-    stretch = period_number(time, STRETCH)
-    group = F.xxhash64(key, stretch)
-    crowded = hot_hashes(rows, group, _MIN_CROWDED_ROWS)
-    rows = rows.withColumn("block", stretch * _BLOCKS_PER_STRETCH)
-    rows = rows.withColumn("crowded", group.isin(crowded))
+    crowded = crowded_stretches(rows, key, time)
+    rows = rows.withColumn("block", period_number(time, STRETCH) * _BLOCKS_PER_STRETCH)
+    rows = rows.withColumn("crowded", _stretch_hash(key, time).isin(crowded))
     if not crowded:
         return rows
     ranged = rows.where("crowded").repartitionByRange(key, time, tie_break)
@@ -102,3 +105,7 @@ def number_runs(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     shifts = rows.groupBy(*keys, "_run").agg((rows_before + 1 - F.min("_id")).alias("_shift"))
     shifted = rows.join(broadcast_if_small(settle(shifts)), [*keys, "_run"])
     return shifted.withColumn(name, F.col("_id") + F.col("_shift")).drop("_run", "_id", "_shift")
+
+
+def _stretch_hash(key: str, time: str) -> Column:
+    return F.xxhash64(key, period_number(time, STRETCH))
