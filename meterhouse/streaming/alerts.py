@@ -14,7 +14,7 @@ from meterhouse.functions.keys import date_key, month_key
 from meterhouse.functions.requests import is_server_error
 from meterhouse.ingest.events import with_prices
 from meterhouse.operators.ordered import scan_in_blocks, split_timelines
-from meterhouse.sources.scratch import settle
+from meterhouse.sources.scratch import materialize, settle
 from meterhouse.sources.warehouse import Snapshot
 from meterhouse.streaming import feed
 from meterhouse.streaming.sink import WarehouseSink, stage_upsert
@@ -95,12 +95,12 @@ def spend_alerts(
     warehouse = sink.warehouse
 
     def stage(batch: DataFrame) -> list[Snapshot]:
-        charges = (
+        charges = materialize(
             with_prices(batch, models, spread_by="event_id")
             .dropna(subset="cost_usd")
             .select(*_ACCOUNT_MONTH, *_ARRIVAL, F.col("cost_usd").alias("spend_usd"))
         )
-        months = [row.month_key for row in batch.select("month_key").distinct().collect()]
+        months = [row.month_key for row in charges.select("month_key").distinct().collect()]
         balances = warehouse.read_partitions(MONTHLY_SPEND, _balances(charges).schema, months)
         ledger = charges.unionByName(balances, allowMissingColumns=True)
 
