@@ -4,6 +4,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.errors import MeterhouseError
@@ -51,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         return args.run(SparkSession.getActiveSession() or get_session(args.master), args) or 0
-    except MeterhouseError as error:
+    except (MeterhouseError, AnalysisException) as error:
         print(f"meterhouse: {error}", file=sys.stderr)
         return EXIT_REFUSED
 

@@ -40,6 +40,7 @@ def test_exit_status_tells_failed_checks_from_refused_settings(run, tmp_path, sm
     assert "accepted_http_status" in failed
     refused = run(f"load --delivery {tmp_path}/typo --warehouse {tmp_path}", EXIT_REFUSED)
     assert "no delivery" in refused
+    assert "does not exist" in run(f"query usage_stats --data {tmp_path}/typo", EXIT_REFUSED)
 
     delivery = write_files(tmp_path / "delivery", awkward_files())
     findings = run(f"inspect --delivery {delivery}", EXIT_CHECKS_FAILED)

@@ -1,7 +1,8 @@
 """Building the marts behind the quality gate, and keeping them current."""
 
+import hashlib
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,31 @@ def test_the_gate_publishes_clean_marts_and_keeps_them_when_a_check_fails(spark,
     assert published.items() <= warehouse.tables.items()
 
 
+def test_dimensions_keep_every_row_and_a_rebuild_changes_none(warehouse, clean):
+    def contents() -> dict[str, list]:
+        build.build_tables(warehouse, clean, specs.MART_TABLES)
+        return {spec.name: rows_of(warehouse.read(spec.name)) for spec in specs.MART_TABLES}
+
+    def keyed(rows: list[tuple]) -> list[tuple]:
+        return sorted((hashlib.md5(row[0].encode()).hexdigest(), *row) for row in rows)
+
+    stored, raw = contents(), clean_tables()
+    for name in ("users", "models", "endpoints"):
+        assert stored[f"dim_{name}"] == keyed(raw[f"api_{name}"])
+    assert stored["dim_date"] == raw["calendar_days"]
+    assert stored["dim_companies"] == keyed([("Harbour Works", "Legal", "Small", "US")])
+    assert stored["dim_billing_tiers"] == keyed(
+        [
+            ("Free", 0, 60, False),
+            ("Starter", 25, 300, False),
+            ("Pro", 100, 1000, True),
+            ("Enterprise", 500, 5000, True),
+        ]
+    )
+    assert stored["fct_api_requests_sf"] == stored["fct_api_requests"]
+    assert contents() == stored
+
+
 def test_a_table_whose_types_drifted_is_refused(warehouse, clean):
     drifted = altered(clean, "api_users", signup_date="cast(signup_date AS string)")
     with pytest.raises(SchemaDriftError, match="dim_users: signup_date is string, not date"):
@@ -130,6 +156,19 @@ def test_events_merge_alike_in_any_order_and_any_number_of_times(spark, warehous
     assert {"missing_user_id", "not_in_calendar_days"} < {row.reason for row in rejected}
 
 
+def test_a_correction_moves_a_fact_and_rewrites_only_two_days(spark, warehouse, clean):
+    build.build_tables(warehouse, clean, specs.STAR_TABLES)
+    before = set(warehouse.tables[specs.STAR_FACT.name].folders)
+    at = datetime(2026, 1, 6)
+    correction = (1, at, "r0", "u1", "m-fast", "/v1/chat", at, 1, 2**31 - 1, 1, 500, False)
+    merge.merge_request_events(warehouse, literal_table(spark, [correction], REQUEST_EVENTS.schema))
+
+    written = set(warehouse.tables[specs.STAR_FACT.name].folders) - before
+    assert sorted(folder[-8:] for folder in written) == ["20260101", "20260106"]
+    facts = merge.merged_facts(warehouse).groupBy("merge_action", "tokens_total").count()
+    assert rows_of(facts) == [("kept", 110, 11), ("updated", 2**31, 1)]
+
+
 def test_account_changes_merge_alike_in_any_order(spark, warehouse, awkward_dir):
     changes = read_table(spark, awkward_dir, USER_CHANGES)
     build.build_tables(warehouse, RawTables.read(spark, awkward_dir), [specs.DIM_USERS])

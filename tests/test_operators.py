@@ -16,6 +16,7 @@ from meterhouse.operators.joins import flag_unknown, join_lookup, keep_known
 from meterhouse.operators.near_matches import one_edit_links
 from meterhouse.operators.ordered import number_rows, scan_in_blocks, split_timelines
 from meterhouse.operators.quantiles import exact_quantiles
+from meterhouse.operators.skew import drop_nearby_copies
 from meterhouse.session import overriding
 from meterhouse.sources.tables import literal_table
 from tests.compare import assert_same_table, rows_of
@@ -58,6 +59,12 @@ def test_foreign_keys_are_checked_alike_against_a_large_parent(spark, skewed, no
     assert_same_table(flagged, rows.withColumn("stray", ~is_known))
 
 
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark, skewed):
+    thinned = drop_nearby_copies(skewed.dropna().select("key").coalesce(2), "key")
+    counts = dict(thinned.groupBy("key").count().collect())
+    assert len(counts) == 501 and counts[0] <= 2
+
+
 def test_blocked_scan_equals_one_window(spark, skewed):
     rows = skewed.dropna().withColumn("value", F.nullif(F.col("id") % 7, F.lit(3)))
     value, whole = F.col("value"), Window.partitionBy("key").orderBy("id")
