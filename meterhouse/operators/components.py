@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import join_lookup
-from meterhouse.sources.scratch import materialize
+from meterhouse.sources.scratch import Relay
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,10 +18,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where("node > root").distinct())
-    while not _all_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links
+    relay = Relay(links.where("node > root"))
+    relay.advance(lambda rows: rows.distinct())
+    while not _all_stars(relay.rows):
+        relay.advance(_large_star)
+        relay.advance(_small_star)
+    return relay.rows
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -21,10 +21,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     It lasts until the enclosing ``scratch_scope`` ends, or else as long as the application.
     """
-    folder = TemporaryFolder(spark, shared_folder(spark), f"meterhouse-{purpose}")
-    if (cleanup := _cleanup.get()) is not None:
-        cleanup.callback(folder.remove)
-    return folder.path
+    return _new_folder(spark, purpose).path
 
 
 @contextmanager
@@ -41,9 +38,26 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     This cuts lineage, and tells Spark their true size before it plans the next join.
     """
     spark = reader or rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(spark, "rows"), spark)
+
+
+class Relay:
+    """A table that is rewritten step by step, of which only the latest copy takes up space."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store ``step(rows)``, then release the previous copy and the step's own scratch."""
+        spark = self.rows.sparkSession
+        folder = _new_folder(spark, "rows")
+        with scratch_scope():
+            self.rows = _written(step(self.rows), folder.path, spark)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return self.rows
 
 
 def settle(rows: DataFrame, max_inline_rows: int = MAX_INLINE_ROWS) -> DataFrame:
@@ -66,3 +80,15 @@ def shared_folder(spark: SparkSession) -> str:
         raise SettingsError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="meterhouse-"))
     return context.getCheckpointDir()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark), f"meterhouse-{purpose}")
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(folder.remove)
+    return folder
+
+
+def _written(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
+    rows.write.parquet(f"{folder}/data")
+    return reader.read.schema(rows.schema).parquet(f"{folder}/data")
