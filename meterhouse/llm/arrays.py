@@ -45,6 +45,14 @@ def count_up(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
+def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key among sorted ``keys``, or zero."""
+    if not len(keys):
+        return np.zeros(len(wanted), values.dtype)
+    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return values[places] * (keys[places] == wanted)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of 64-bit values, in which every bit affects every other."""
     mixed = values.astype(np.uint64) + GOLDEN

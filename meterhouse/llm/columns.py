@@ -48,3 +48,15 @@ def free_name(rows: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def row_key(id_col: str, text_col: str) -> Column:
+    """A join key that is never null, and tells apart different texts under one id.
+
+    Keys sort by id, null ids coming last.
+    """
+    return F.struct(
+        F.isnull(id_col).alias("unnamed"),
+        F.col(id_col).alias("id"),
+        F.xxhash64(text_col).alias("variant"),
+    )

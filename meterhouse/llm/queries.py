@@ -3,9 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.llm import bpe, quality, simhash
-from meterhouse.llm.tables import rank_file, read_corpus_table
-from meterhouse.sources.scratch import materialize
+from meterhouse.llm import (
+    bloom_lm,
+    bpe,
+    decontamination,
+    extraction,
+    pii,
+    quality,
+    simhash,
+    substring_dedup,
+    unigrams,
+    warc,
+)
+from meterhouse.llm.columns import row_key
+from meterhouse.llm.tables import rank_file, read_corpus_table, surrogate_key
+from meterhouse.sources.scratch import materialize, scratch_folder
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +46,63 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other numbers and names."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.contamination_report(docs, benchmark)
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many it needed."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return pii.pseudonymise(docs, surrogate_key(spark))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as it reads back from web archives in which equal payloads are stored once."""
+    chunks = warc.to_chunks(warc.page_records(read_corpus_table(spark, data_dir, "pages")))
+    archives = warc.write_archives(chunks, scratch_folder(spark, "warc"), in_order=True)
+    return warc.summarise_records(warc.read_chunks(archives)).select(
+        F.col("source_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to_source").cast("long").alias("refers_to"),
+        "intact",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models learned from nine tenths of the corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
+    training, keyed = docs.where(~held_out), docs.withColumn("key", row_key("doc_id", "text"))
+    base = unigrams.unigram_scores(keyed, unigrams.count_tokens(training), "key")
+    scores = bloom_lm.score(keyed, bloom_lm.train(training), "key").dropDuplicates(["key"])
+    return (
+        base.join(scores, "key")
+        .withColumn("doc_id", F.col("key.id"))
+        .select("doc_id", held_out.alias("held_out"), *base.columns[1:], "score")
+    )
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, with a digest of what remains."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return substring_dedup.remove_repeats(docs).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without menus, adverts, comments and other clutter."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extraction.extract_main_text(pages, extraction.train_extractor(pages))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.errors import SettingsError
 from meterhouse.llm.arrays import Batches, bounded
-from meterhouse.llm.columns import free_name, utf8
+from meterhouse.llm.columns import free_name, row_key, utf8
 from meterhouse.llm.pigeonhole import N_BITS, SearchPlan, bucket_keys, plan_search
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.joins import join_lookup
@@ -105,12 +105,7 @@ def drop_near_duplicates(
     Rows that share an id are told apart by their texts, and a repeated row is kept once.
     """
     key = free_name(docs, "key")
-    identity = F.struct(
-        F.isnull(id_col).alias("unnamed"),
-        F.col(id_col).alias("id"),
-        F.xxhash64(text_col).alias("variant"),
-    )
-    keyed = docs.withColumn(key, identity)
+    keyed = docs.withColumn(key, row_key(id_col, text_col))
     groups = near_duplicate_groups(keyed, shingle_words, max_distance, key, text_col)
     leaders = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
     return keyed.dropDuplicates([key]).join(leaders, key, "left_semi").drop(key)

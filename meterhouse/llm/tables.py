@@ -1,4 +1,4 @@
-"""The corpus tables, read from a folder that holds one ``<table>.parquet`` for each."""
+"""What the ready-made corpus jobs read: their tables, their vocabulary and their key."""
 
 import os
 
@@ -13,6 +13,9 @@ SCHEMAS = {
     "conversations": "conv_id long, turn long, role string, text string",
 }
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# Spark keeps settings with "secret" in their names out of its logs.
+KEY_SETTING = "spark.meterhouse.pii.secret"
+_TRIAL_KEY = "not secret: for trial runs only"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,3 +28,8 @@ def rank_file(tokenizer_dir: str | None = None) -> str:
     if not (folder := tokenizer_dir or os.environ.get("TOKENIZER_DIR")):
         raise SettingsError(f"set TOKENIZER_DIR to the folder that holds {RANK_FILE}")
     return f"{folder}/{RANK_FILE}"
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. Without one, anyone can test guesses against them."""
+    return spark.conf.get(KEY_SETTING, _TRIAL_KEY)
