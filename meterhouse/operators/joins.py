@@ -3,10 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.sizing import fits_broadcast
+from meterhouse.functions.cases import any_of
+from meterhouse.operators.sizing import broadcast_if_small, fits_broadcast
 from meterhouse.operators.skew import hot_hashes, spread
 from meterhouse.sources.scratch import materialize
 
+# About the most key ranges that are pushed into one scan.
+_MAX_RANGES = 64
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, spread_by: Column | str
@@ -52,5 +56,26 @@ def flag_unknown(
     return marked.withColumn(flag, F.isnull(key) | (F.isnull(flag) == lists_known))
 
 
+def rows_matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A semi join that picks a batch's keys out of a much larger table, reading little of it.
+
+    The keys are covered by a few ranges, so that Parquet's statistics rule out most files.
+    """
+    wanted = batch.select(key)
+    if not fits_broadcast(stored):
+        ranges = [F.col(key).between(*ends) for ends in _key_ranges(wanted.dropna(), key)]
+        stored = stored.where(any_of([F.lit(False), *ranges]))
+    return stored.join(broadcast_if_small(wanted), key, "left_semi")
+
+
+def _key_ranges(wanted: DataFrame, key: str) -> list[tuple]:
+    """The least and greatest key under each prefix, for the longest prefixes that are few enough."""
+    text = F.col(key).cast("string")
+    prefixes = [*(F.left(text, F.length(text) - cut) for cut in (0, 2, 3, 4, 6, 8)), F.lit("")]
+    counts = wanted.agg(*map(F.approx_count_distinct, prefixes)).first()
+    prefix = next(prefix for prefix, count in zip(prefixes, counts) if count <= _MAX_RANGES)
+    return [row[1:] for row in wanted.groupBy(prefix).agg(F.min(key), F.max(key)).collect()]
+
+
 def _unknown_keys(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return materialize(rows.select(key).distinct().join(parent, key, "left_anti"))

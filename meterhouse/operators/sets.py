@@ -17,14 +17,15 @@ def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
-def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts last by ``order``, nulls sorting first.
 
     As an aggregate, this reduces a hot key to one row per task before the shuffle.
     """
-    others = [column for column in rows.columns if column != key and column not in order]
-    latest = rows.groupBy(key).agg(F.max(F.struct(*order, *others)).alias("_latest"))
-    return latest.select(key, "_latest.*").select(rows.columns)
+    keys = [key] if isinstance(key, str) else list(key)
+    others = [column for column in rows.columns if column not in (*keys, *order)]
+    latest = rows.groupBy(keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
+    return latest.select(*keys, "_latest.*").select(rows.columns)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

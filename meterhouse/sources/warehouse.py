@@ -6,13 +6,16 @@ A job that stops half-way therefore changes nothing, several tables change toget
 existing file is ever overwritten or removed.
 """
 
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, replace
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.errors import SettingsError
+from meterhouse.operators.sets import latest_per_key
 from meterhouse.session import run_concurrently
 from meterhouse.sources.files import Location
 from meterhouse.sources.releases import ReleaseLog, new_build_id
@@ -22,11 +25,17 @@ from meterhouse.sources.tables import literal_table
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table: its schema as JSON, and the folders that hold its rows."""
+    """One state of a table: its schema as JSON, and the folders that hold its rows.
+
+    ``deltas`` are folders of later rows, which replace or remove those with the same ``key``.
+    """
 
     table: str
     schema: dict
-    folders: list[str]
+    folders: list[str] = field(default_factory=list)
+    partition_by: str | None = None
+    key: list[str] = field(default_factory=list)
+    deltas: list[str] = field(default_factory=list)
 
 
 class Warehouse:
@@ -66,28 +75,30 @@ class Warehouse:
         table that was never published reads as empty.
         """
         if schema is not None:
-            return self.read_snapshot(Snapshot(table, schema.jsonValue(), self._folders(table)))
+            return self.read_snapshot(self._current(table, schema))
         if table not in self.tables:
             raise SettingsError(f"{self.root} has no published table {table}")
         return self.read_snapshot(self.tables[table])
 
     def read_partitions(self, table: str, schema: StructType, wanted: Collection[int]) -> DataFrame:
         """Like ``read``, without even listing the files of other partitions."""
-        folders = [name for name in self._folders(table) if _partition_of(name) in wanted]
-        return self.read_snapshot(Snapshot(table, schema.jsonValue(), folders))
+        return self.read_snapshot(_only(self._current(table, schema), wanted))
 
     def read_snapshot(self, snapshot: Snapshot) -> DataFrame:
         """The rows of a snapshot, published or not."""
         schema = StructType.fromJson(snapshot.schema)
-        if not snapshot.folders:
-            return literal_table(self.spark, [], schema)
-        base = f"{self.root}/{snapshot.table}"
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{name}" for name in snapshot.folders)).select(schema.names)
-
-    def partitions(self, table: str) -> list[int]:
+        rows = self._scan(snapshot.table, snapshot.folders, schema)
+        if not snapshot.deltas:
+            return rows
+        versioned = StructType([*schema]).add("_version", "long").add("_present", "boolean")
+        deltas = self._scan(snapshot.table, snapshot.deltas, versioned)
+        latest = latest_per_key(deltas, snapshot.key, ["_version", "_present"]).where("_present")
+        untouched = rows.join(deltas, snapshot.key, "left_anti")
+        return untouched.select(schema.names).union(latest.select(schema.names))
+
+    def partitions(self, table: str) -> set[int]:
         """The values by which a published table is partitioned."""
-        return [_partition_of(name) for name in self._folders(table)]
+        return set(map(_partition_of, self._folders(table)))
 
     def stage(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Snapshot:
         """Write rows that will replace a table whole once they are published."""
@@ -99,24 +110,45 @@ class Warehouse:
         # Rebalancing gives each partition few files, yet splits a large one over many tasks.
         rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
         folders = [f"{build}/{name}" for name in Location(self.spark, path).children()]
-        return Snapshot(table, rows.schema.jsonValue(), folders)
+        return Snapshot(table, rows.schema.jsonValue(), folders, partition_by)
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> list[Snapshot]:
         """Stage several tables side by side."""
         return run_concurrently(self.spark, lambda name: self.stage(name, tables[name]), tables)
 
-    def stage_append(self, table: str, rows: DataFrame) -> Snapshot:
-        """Write rows that will be added to an unpartitioned table."""
-        added = self.stage(table, rows)
+    def stage_append(
+        self, table: str, rows: DataFrame, partition_by: str | None = None
+    ) -> Snapshot:
+        """Write rows that will be added to a table. No rows add no folder."""
+        added = self.stage(table, rows, partition_by)
+        if partition_by is None and self.read_snapshot(added).isEmpty():
+            return replace(added, folders=self._folders(table))
         return replace(added, folders=self._folders(table) + added.folders)
 
+    def stage_delta(
+        self, table: str, rows: DataFrame, key: Sequence[str], removed: DataFrame | None = None
+    ) -> Snapshot:
+        """Write rows that replace or add to a table by ``key``, leaving all stored files alone.
+
+        The key's last column partitions the table. Keys in ``removed`` go, unless ``rows`` has them.
+        """
+        current, partition_by = self._current(table, rows.schema), key[-1]
+        if not self._folders(table):
+            return self.stage(table, rows, partition_by)
+        delta = rows.withColumn("_present", F.lit(True))
+        if removed is not None:
+            delta = delta.unionByName(removed.select(*key, F.lit(False).alias("_present")), True)
+        delta = delta.withColumn("_version", F.lit(len(current.deltas)).cast("long"))
+        deltas = current.deltas + self.stage(table, delta, partition_by).folders
+        return replace(current, partition_by=partition_by, key=list(key), deltas=deltas)
+
     def stage_partitions(
         self, table: str, rows: DataFrame, partition_by: str, replaced: Collection[int]
     ) -> Snapshot:
         """Write the new content of some partitions; the others keep their files."""
         written = self.stage(table, rows, partition_by)
-        kept = [name for name in self._folders(table) if _partition_of(name) not in replaced]
-        return replace(written, folders=kept + written.folders)
+        kept = _only(self._current(table, rows.schema), self.partitions(table) - set(replaced))
+        return replace(kept, folders=kept.folders + written.folders, partition_by=partition_by)
 
     def publish(self, *snapshots: Snapshot, progress: dict[str, int] | None = None) -> None:
         """Make staged tables, and the stream progress that they reflect, visible at once."""
@@ -134,8 +166,15 @@ class Warehouse:
         self.publish(*self.stage_all(tables))
 
     def compact(self, table: str) -> None:
-        """Rewrite a table that many appends have left in small folders."""
-        self.replace(table, self.read(table).hint("rebalance"))
+        """Fold a table's appends and deltas together, rewriting only partitions that have any."""
+        rows, stored = self.read(table), self.tables[table]
+        if stored.partition_by:
+            counts = Counter(map(_partition_of, stored.folders + 2 * stored.deltas))
+            if scattered := [value for value, n_folders in counts.items() if n_folders > 1]:
+                rows = self.read_snapshot(_only(stored, scattered))
+                self.publish(self.stage_partitions(table, rows, stored.partition_by, scattered))
+        elif len(stored.folders) > 1:
+            self.replace(table, rows.hint("rebalance"))
 
     def unused_builds(self) -> list[str]:
         """Build folders that no published table reads, for a retention policy to deal with."""
@@ -151,8 +190,27 @@ class Warehouse:
         entries = self._log.current.items()
         return {key.removeprefix(prefix): value for key, value in entries if key.startswith(prefix)}
 
+    def _current(self, table: str, schema: StructType) -> Snapshot:
+        return replace(self.tables.get(table, Snapshot(table, {})), schema=schema.jsonValue())
+
     def _folders(self, table: str) -> list[str]:
-        return self.tables[table].folders if table in self.tables else []
+        stored = self.tables.get(table)
+        return stored.folders + stored.deltas if stored else []
+
+    def _scan(self, table: str, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return literal_table(self.spark, [], schema)
+        base = f"{self.root}/{table}"
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*(f"{base}/{name}" for name in folders)).select(schema.names)
+
+
+def _only(snapshot: Snapshot, partitions: Collection[int]) -> Snapshot:
+    folders, deltas = (
+        [name for name in names if _partition_of(name) in partitions]
+        for names in (snapshot.folders, snapshot.deltas)
+    )
+    return replace(snapshot, folders=folders, deltas=deltas)
 
 
 def _partition_of(folder: str) -> int:

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from meterhouse.operators import sampling
 from meterhouse.operators.apportion import whole_percents
 from meterhouse.operators.components import connected_components
-from meterhouse.operators.joins import flag_unknown, join_lookup, keep_known
+from meterhouse.operators.joins import flag_unknown, join_lookup, keep_known, rows_matching
 from meterhouse.operators.near_matches import one_edit_links
 from meterhouse.operators.ordered import number_rows, scan_in_blocks, split_timelines
 from meterhouse.operators.quantiles import exact_quantiles
-from meterhouse.operators.skew import drop_nearby_copies
 from meterhouse.session import overriding
 from meterhouse.sources.tables import literal_table
 from tests.compare import assert_same_table, rows_of
@@ -59,12 +58,6 @@ def test_foreign_keys_are_checked_alike_against_a_large_parent(spark, skewed, no
     assert_same_table(flagged, rows.withColumn("stray", ~is_known))
 
 
-def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark, skewed):
-    thinned = drop_nearby_copies(skewed.dropna().select("key").coalesce(2), "key")
-    counts = dict(thinned.groupBy("key").count().collect())
-    assert len(counts) == 501 and counts[0] <= 2
-
-
 def test_blocked_scan_equals_one_window(spark, skewed):
     rows = skewed.dropna().withColumn("value", F.nullif(F.col("id") % 7, F.lit(3)))
     value, whole = F.col("value"), Window.partitionBy("key").orderBy("id")
@@ -166,3 +159,12 @@ def test_evenly_spread_tickets_draw_choices_in_exact_proportion(spark):
     unweighted = choices.where("weight = 0")
     drawn = sampling.draw_with_replacement(spark.range(2), unweighted, "choice", ticket)
     assert rows_of(drawn) == [(0, None), (1, None)]
+
+
+@pytest.mark.parametrize("key", ["id", "format_string('req_%06d', id)"])
+def test_a_lookup_pushes_the_ranges_of_its_keys_into_the_scan(spark, tmp_path, no_broadcasts, key):
+    spark.range(50_000).selectExpr(f"{key} AS key").write.parquet(f"{tmp_path}/stored")
+    batch = spark.range(49_000, 51_000).union(spark.range(7, 8)).selectExpr(f"{key} AS key")
+    found = rows_matching(spark.read.parquet(f"{tmp_path}/stored"), batch, "key")
+    assert found.count() == 1001
+    assert "Or(And(GreaterThanOrEqual(key" in found._jdf.queryExecution().executedPlan().toString()

@@ -7,7 +7,7 @@ import pytest
 
 from meterhouse.errors import ConcurrentWriteError, SettingsError
 from meterhouse.sources.files import Location
-from meterhouse.sources.scratch import scratch_folder, scratch_scope, settle
+from meterhouse.sources.scratch import Relay, scratch_folder, scratch_scope, settle
 from meterhouse.sources.warehouse import Warehouse
 from tests.compare import rows_of
 
@@ -42,6 +42,39 @@ def test_compaction_keeps_appended_rows(spark, warehouse):
     assert rows_of(warehouse.read("log")) == [(0,), (1,), (2,)]
 
 
+def test_an_empty_append_adds_no_folder(spark, warehouse):
+    warehouse.publish(first := warehouse.stage_append("log", spark.range(1)))
+    assert warehouse.stage_append("log", spark.range(0)).folders == first.folders
+
+
+def test_deltas_apply_in_order_and_compaction_keeps_the_partitions(spark, warehouse):
+    def change(rows: str, removed: str | None = None) -> None:
+        gone = removed and spark.sql(f"VALUES {removed}").toDF("id", "day")
+        added = spark.sql(f"VALUES {rows}").toDF("id", "state", "day")
+        warehouse.publish(warehouse.stage_delta("days", added, ["id", "day"], gone))
+
+    change("(1, 'old', 1), (2, 'old', 2), (3, 'old', 3), (4, 'old', 4)")
+    change("(1, 'second', 1), (2, 'moved', 5), (3, 'same key', 3)", removed="(2, 2), (3, 3)")
+    change("(1, 'latest', 1)")
+    expected = [(1, "latest", 1), (2, "moved", 5), (3, "same key", 3), (4, "old", 4)]
+    assert rows_of(warehouse.read("days")) == expected
+
+    before = set(warehouse.tables["days"].folders)
+    warehouse.compact("days")
+    assert rows_of(warehouse.read("days")) == expected and not warehouse.tables["days"].deltas
+    assert [name[-5:] for name in before & set(warehouse.tables["days"].folders)] == ["day=4"]
+    change("(4, 'new', 4)")
+    assert warehouse.partitions("days") == {1, 3, 4, 5}
+    assert rows_of(warehouse.read("days")) == [*expected[:3], (4, "new", 4)]
+
+
+def test_a_relay_keeps_only_its_latest_copy(spark):
+    relay = Relay(spark.range(3))
+    first = relay.advance(lambda rows: rows.where("id > 0")).inputFiles()
+    assert rows_of(relay.advance(lambda rows: rows.where("id > 1"))) == [(2,)]
+    assert first and not any(Location(spark, path).exists() for path in first)
+
+
 def test_two_jobs_may_share_a_warehouse_but_not_a_table(spark, warehouse):
     other = Warehouse(spark, warehouse.root)
     other.replace("theirs", spark.range(1))
