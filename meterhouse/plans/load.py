@@ -14,40 +14,44 @@ from meterhouse.ingest import records
 from meterhouse.operators.joins import join_lookup
 from meterhouse.operators.sets import union_all
 from meterhouse.session import run_concurrently
-from meterhouse.sources.deliveries import read_lines, require_delivery
+from meterhouse.sources.deliveries import is_readable, read_lines, require_delivery, table_files
 from meterhouse.sources.files import Location
 from meterhouse.sources.schemas import RAW_TABLES
-from meterhouse.sources.scratch import settle, shared_folder
+from meterhouse.sources.scratch import scratch_scope, settle, shared_folder
 from meterhouse.sources.spec import TableSpec
-from meterhouse.sources.tables import RawTables
+from meterhouse.sources.tables import RawTables, literal_table
 from meterhouse.sources.warehouse import Snapshot, Warehouse
 
 LOAD_REPORT = "load_report"
 REFUSED_LINES = "refused_lines"
+UNREAD_FILE = "*:unread_file"
 
 
 def load_whole_files(warehouse: Warehouse, delivery: str) -> DataFrame:
     """Load each file whole or not at all, and return the stored report on every file.
 
     One invalid line, or one key that an earlier line already used, refuses a file; the table
-    ``refused_lines`` shows those lines. A table without files becomes empty.
+    ``refused_lines`` shows those lines. A table without files becomes empty. An empty file loads
+    as no rows, and a file whose name keeps it from being read is reported as refused.
     """
     check_settings(warehouse, delivery)
 
     def stage(spec: TableSpec) -> tuple[Snapshot, DataFrame, DataFrame]:
         lines = records.screen_lines(read_lines(warehouse.spark, delivery, spec), spec)
-        report = settle(_file_report(lines, spec))
+        files = _listing(warehouse, delivery, spec)
+        report = settle(_file_report(lines.unionByName(files, allowMissingColumns=True), spec))
         good_files = report.where("loaded").select("file_name")
         rows = records.accepted_rows(lines, spec)
         rows = join_lookup(rows, good_files, "file_name", "left_semi", spread_by="line_no")
         staged = warehouse.stage(spec.name, spec.enforce(rows.drop("file_name", "line_no")))
-        _verify_count(warehouse, [staged], report.select("n_loaded"))
-        return staged, report, records.rejected_lines(lines)
-
-    tables, reports, bad_lines = zip(*run_concurrently(warehouse.spark, stage, RAW_TABLES))
-    findings = {LOAD_REPORT: reports, REFUSED_LINES: bad_lines}
-    stacked = {name: union_all(parts).hint("rebalance") for name, parts in findings.items()}
-    warehouse.publish(*tables, *warehouse.stage_all(stacked))
+        _verify_count(spec, warehouse.read_snapshot(staged), report.select("n_loaded"))
+        return staged, report, _refusals(lines, files)
+
+    with scratch_scope():
+        tables, reports, bad_lines = zip(*run_concurrently(warehouse.spark, stage, RAW_TABLES))
+        findings = {LOAD_REPORT: reports, REFUSED_LINES: bad_lines}
+        stacked = {name: union_all(parts).hint("rebalance") for name, parts in findings.items()}
+        warehouse.publish(*tables, *warehouse.stage_all(stacked))
     return warehouse.read(LOAD_REPORT)
 
 
@@ -56,20 +60,26 @@ def load_valid_lines(
 ) -> None:
     """Load the first valid line of every key, and put the rest in ``<table>_quarantine``.
 
-    Rows keep the ``file_name`` and ``line_no`` that they came from.
+    Rows keep the ``file_name`` and ``line_no`` that they came from. A file whose name keeps it
+    from being read gets one row in the quarantine, without a line.
     """
     check_settings(warehouse, delivery)
 
     def stage(spec: TableSpec) -> list[Snapshot]:
         lines = records.screen_lines(read_lines(warehouse.spark, delivery, spec), spec)
-        staged = [
-            warehouse.stage(spec.name, records.accepted_rows(lines, spec)),
-            warehouse.stage(f"{spec.name}_quarantine", records.rejected_lines(lines)),
-        ]
-        _verify_count(warehouse, staged, lines.agg(F.count_if(F.col("line_no") != 1)))
-        return staged
-
-    pairs = run_concurrently(warehouse.spark, stage, tables)
+        accepted, refused = warehouse.stage_all(
+            {
+                spec.name: records.accepted_rows(lines, spec),
+                f"{spec.name}_quarantine": _refusals(lines, _listing(warehouse, delivery, spec)),
+            }
+        )
+        written = (warehouse.read_snapshot(table).select("line_no") for table in (accepted, refused))
+        expected = lines.select((F.col("line_no") != 1).cast("int"))
+        _verify_count(spec, union_all(written).dropna(), expected)
+        return [accepted, refused]
+
+    with scratch_scope():
+        pairs = run_concurrently(warehouse.spark, stage, tables)
     warehouse.publish(*(snapshot for pair in pairs for snapshot in pair))
 
 
@@ -88,23 +98,35 @@ def check_settings(warehouse: Warehouse, delivery: str) -> None:
         raise SettingsError(f"the warehouse {warehouse.root} must lie outside the delivery")
 
 
+def _listing(warehouse: Warehouse, delivery: str, spec: TableSpec) -> DataFrame:
+    """A row per file, so that those without lines are accounted for too."""
+    names = table_files(warehouse.spark, delivery, spec)
+    files = [(name, not is_readable(name)) for name in names]
+    return literal_table(warehouse.spark, files, "file_name string, unread boolean")
+
+
+def _refusals(lines: DataFrame, files: DataFrame) -> DataFrame:
+    unread = files.where("unread").select("file_name", F.lit(UNREAD_FILE).alias("reason"))
+    return records.rejected_lines(lines).unionByName(unread, allowMissingColumns=True)
+
+
 def _file_report(lines: DataFrame, spec: TableSpec) -> DataFrame:
     verdict = F.col("verdict")
+    is_fault = verdict.isin(records.INVALID, records.REPEATED_KEY) | F.col("unread")
     return (
         lines.groupBy(F.lit(spec.name).alias("target_table"), "file_name")
         .agg(
             F.count_if(verdict != records.HEADER).alias("n_lines"),
             F.count_if(verdict == records.INVALID).alias("n_invalid"),
             F.count_if(verdict == records.REPEATED_KEY).alias("n_repeated_keys"),
+            (F.count_if(is_fault) == 0).alias("loaded"),
         )
-        .withColumn("loaded", F.col("n_invalid") + F.col("n_repeated_keys") == 0)
         .withColumn("n_loaded", F.when(F.col("loaded"), F.col("n_lines")).otherwise(0))
     )
 
 
-def _verify_count(warehouse: Warehouse, staged: Sequence[Snapshot], expected: DataFrame) -> None:
-    """Compare the rows read back from staged tables with the sum of a column of counts."""
-    written = union_all(warehouse.read_snapshot(table).select(F.lit(1)) for table in staged)
-    balance = written.toDF("n").union(expected.toDF("n").select(-F.col("n")))
+def _verify_count(spec: TableSpec, written: DataFrame, expected: DataFrame) -> None:
+    """Compare the number of rows read back with the sum of a column of counts."""
+    balance = written.select(F.lit(1).alias("n")).union(expected.toDF("n").select(-F.col("n")))
     if surplus := balance.agg(F.sum("n")).first()[0]:
-        raise IntegrityError(f"{staged[0].table}: the written row count is off by {surplus:+}")
+        raise IntegrityError(f"{spec.name}: the written row count is off by {surplus:+}")

@@ -2,8 +2,14 @@
 
 A delivery is a folder with ``<table>.csv``, or a ``<table>/`` folder of CSV files, for each raw
 table. It may also be archived as one Parquet table of numbered lines (``landing_lines``).
+
+A file is read if its name ends in ``.csv`` or ``.txt``, in any case, with an optional ``.gz`` or
+``.bz2``. Backups and uploads in progress are not, nor is any path that Spark treats as hidden
+because a part of it starts with ``_`` or ``.``. ``is_readable`` tells them apart for the reports.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +29,34 @@ _SHORT_NAMES = {
     "api_endpoints": "endpoints",
     "calendar_days": "dates",
 }
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True, "pathGlobFilter": "*.{csv,txt}*"}
+_TEXT_OPTIONS = {
+    "lineSep": "\n",
+    "recursiveFileLookup": True,
+    "pathGlobFilter": "*.{[cC][sS][vV],[tT][xX][tT]}{,.gz,.bz2}",
+}
+_READABLE = re.compile(r"(?:[^_./][^/]*/)*[^_./][^/]*\.(?i:csv|txt)(?:\.gz|\.bz2)?")
+# What writers leave beside their data.
+_BOOKKEEPING = re.compile(r"(?:.*/)?(?:_SUCCESS|\.[^/]*\.crc)")
+
+
+def landed_files(spark: SparkSession, folder: str) -> list[str]:
+    """Every file in a folder, whether or not it will be read."""
+    names = Location(spark, folder).files()
+    return sorted(name for name in names if not _BOOKKEEPING.fullmatch(name))
+
+
+def table_files(spark: SparkSession, delivery: str, spec: TableSpec) -> list[str]:
+    """The files of a delivery that are meant for one table. An archive has none."""
+    if delivery.endswith(".parquet"):
+        return []
+    stems = (spec.name, _SHORT_NAMES.get(spec.name))
+    names = landed_files(spark, delivery)
+    return [name for name in names if re.split("[./]", name.lstrip("_.").lower())[0] in stems]
+
+
+def is_readable(file_name: str) -> bool:
+    """Whether a load or a stream reads the file at this relative path."""
+    return bool(_READABLE.fullmatch(file_name))
 
 
 def read_lines(spark: SparkSession, delivery: str, spec: TableSpec) -> DataFrame:
@@ -32,8 +65,8 @@ def read_lines(spark: SparkSession, delivery: str, spec: TableSpec) -> DataFrame
         archive = spark.read.schema(LANDING_LINES.schema).parquet(delivery)
         return archive.where(F.col("target_table") == spec.name).drop("target_table")
 
-    stems = (spec.name, _SHORT_NAMES.get(spec.name))
-    names = [name for name in Location(spark, delivery).children() if name.split(".")[0] in stems]
+    readable = filter(is_readable, table_files(spark, delivery, spec))
+    names = sorted({name.partition("/")[0] for name in readable})
     if not names:
         return literal_table(spark, [], LANDING_LINES.schema).drop("target_table")
     text = spark.read.options(**_TEXT_OPTIONS).text([f"{delivery}/{name}" for name in names])

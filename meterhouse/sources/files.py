@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Hadoop can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,18 @@ class Location:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files(self) -> Iterator[str]:
+        """The path of every file below a folder, hidden ones included, relative to the folder."""
+        folders = [(self._path, "")]
+        while folders:
+            folder, prefix = folders.pop()
+            for status in self._fs.listStatus(folder):
+                name = prefix + status.getPath().getName()
+                if status.isDirectory():
+                    folders.append((status.getPath(), f"{name}/"))
+                else:
+                    yield name
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

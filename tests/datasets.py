@@ -164,6 +164,13 @@ def request_line(**fields: str) -> str:
     return ",".join((dict(zip(schemas.API_REQUESTS.columns, usual)) | fields).values())
 
 
+def stray_files() -> dict[str, list[str]]:
+    """Request files under all sorts of names, with one valid line each, and two empty ones."""
+    names = ["a.csv", "B.CSV", "_c.csv", "d.csv.bak", "a.csv.tmp", "e.csv.gz"]
+    filled = {name: ["header", request_line(request_id=name)] for name in names}
+    return filled | {"z.csv": [], "_SUCCESS": []}
+
+
 def awkward_files() -> dict[str, list[str]]:
     """A delivery whose lines are deliberately corrupt in many ways."""
     headers = {spec.name: ",".join(spec.columns) for spec in schemas.RAW_TABLES}

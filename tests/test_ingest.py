@@ -14,7 +14,14 @@ from meterhouse.sources.deliveries import read_delivery
 from meterhouse.sources.schemas import API_MODELS, API_REQUESTS, RAW_TABLES, REQUEST_EVENTS
 from meterhouse.sources.tables import RawTables, literal_table, read_table
 from tests.compare import assert_same_table, rows_of, run_sql
-from tests.datasets import awkward_files, clean_tables, request_line, write_files, write_tables
+from tests.datasets import (
+    awkward_files,
+    clean_tables,
+    request_line,
+    stray_files,
+    write_files,
+    write_tables,
+)
 
 # Corrupt or unusual fields, made up for the test, and the value or fault that each must give.
 FIELDS = [
@@ -59,6 +66,24 @@ def test_a_folder_loads_like_its_archive(spark, warehouse, tmp_path, awkward_dir
     assert not any(spec.drift(warehouse.read(spec.name).schema) for spec in RAW_TABLES)
 
 
+def test_every_file_is_loaded_or_reported(warehouse, tmp_path):
+    write_files(tmp_path / "in" / "api_requests", stray_files())
+    delivery = write_files(tmp_path / "in", {"Endpoints.CSV": ["header", "/a,v1,f"], "notes.md": []})
+    unread = [f"api_requests/{name}" for name in ("_c.csv", "a.csv.tmp", "d.csv.bak")]
+    read = ["Endpoints.CSV", *(f"api_requests/{name}" for name in ("B.CSV", "a.csv", "e.csv.gz"))]
+
+    report = load.load_whole_files(warehouse, delivery).collect()
+    outcomes = dict.fromkeys(read, (True, 1)) | dict.fromkeys(unread, (False, 0))
+    outcomes["api_requests/z.csv"] = (True, 0)
+    assert {row.file_name: (row.loaded, row.n_loaded) for row in report} == outcomes
+
+    load.load_valid_lines(warehouse, delivery, [API_REQUESTS])
+    assert warehouse.read("api_requests").count() == 3
+    for table in (load.REFUSED_LINES, "api_requests_quarantine"):
+        refusals = warehouse.read(table).select("file_name", "reason")
+        assert rows_of(refusals) == [(name, load.UNREAD_FILE) for name in unread]
+
+
 def test_a_folder_reads_as_numbered_lines(spark, tmp_path, awkward_dir):
     lines = read_delivery(spark, write_files(tmp_path, awkward_files()))
     archived = run_sql("FROM landing_lines WHERE target_table <> 'invoices'", awkward_dir)
