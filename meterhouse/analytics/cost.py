@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.domain import TIER_NAMES
-from meterhouse.functions.aggregates import once_per, sums, total_usd
+from meterhouse.functions.aggregates import named, once_per, sums, total_usd
 from meterhouse.functions.keys import month_of_date_key
 from meterhouse.marts.dimensions import company_dimension
 from meterhouse.marts.mart import Mart
+from meterhouse.operators.sizing import fits_broadcast
 
 _CUBE_AXES = ["industry", "billing_tier", "region", "model_family"]
 
@@ -29,10 +30,14 @@ def by_user_industry(star: Mart) -> DataFrame:
 
 def by_company_industry(snowflake: Mart) -> DataFrame:
     """Requests and cost by the industry of each user's company."""
-    companies = snowflake.totals("company_key", **_measures()).join(
-        snowflake.companies, "company_key"
-    )
-    return companies.groupBy("industry").agg(*_rolled_up())
+    users = snowflake.users.select("user_key", "company_key")
+    companies = snowflake.companies.select("company_key", "industry")
+    if fits_broadcast(users) and fits_broadcast(companies):
+        facts = snowflake.requests.join(F.broadcast(users), "user_key")
+        facts = facts.join(F.broadcast(companies), "company_key")
+        return _answer(facts.groupBy("industry").agg(*named(_measures())), "industry")
+    per_company = snowflake.totals("company_key", **_measures()).join(companies, "company_key")
+    return per_company.groupBy("industry").agg(*_rolled_up())
 
 
 def industry_reattribution(star: Mart) -> DataFrame:

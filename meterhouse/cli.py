@@ -3,6 +3,7 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from itertools import filterfalse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,14 @@ from meterhouse.functions.randomness import DEFAULT_SEED
 from meterhouse.ingest.catalog import read_catalog
 from meterhouse.ingest.records import constraint_violations
 from meterhouse.marts.mart import stored_star
-from meterhouse.plans import build, end_to_end, export, forecast, load, merge
+from meterhouse.plans import build, end_to_end, export, forecast, load, merge, pricing
 from meterhouse.quality.headers import header_drift
 from meterhouse.queries import AREAS, all_queries, queries_of
 from meterhouse.session import get_session
-from meterhouse.sources.deliveries import read_delivery, watch_lines
+from meterhouse.sources.deliveries import is_readable, landed_files, read_delivery, watch_lines
 from meterhouse.sources.schemas import FORECAST_SCENARIOS, REQUEST_EVENTS, USER_CHANGES
 from meterhouse.sources.scratch import settle
-from meterhouse.sources.tables import RawTables
+from meterhouse.sources.tables import RawTables, literal_table
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming import alerts, ingest, usage
 from meterhouse.streaming.feed import read_feed
@@ -93,6 +94,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, args.warehouse)
     outcome = build.build_checked(warehouse, _raw_tables(warehouse, args), gate=not args.force)
     _show(outcome.report.where("not passed"), args)
+    _show(warehouse.read(build.QUALITY_OFFENDERS), args)
     return 0 if outcome.passed else EXIT_CHECKS_FAILED
 
 
@@ -107,14 +109,26 @@ def _costs(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Apply account changes and gateway events to the published star mart."""
+    """Apply account changes and gateway events to both published marts."""
+    feeds = [
+        spec.enforce(spark.read.parquet(path)) if path else literal_table(spark, [], spec.schema)
+        for spec, path in ((USER_CHANGES, args.user_changes), (REQUEST_EVENTS, args.events))
+    ]
+    merge.refresh_marts(Warehouse(spark, args.warehouse), *feeds)
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bill both published marts again under an edited catalog, and sum up the adjustments."""
+    warehouse, catalog = Warehouse(spark, args.warehouse), read_catalog(spark, args.catalog)
+    adjustments = pricing.restate_prices(warehouse, _raw_tables(warehouse, args), catalog)
+    _show(adjustments.groupBy("model_id", "reason").sum("adjustment_usd"), args)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the small files that merges and streams have added into their tables."""
     warehouse = Warehouse(spark, args.warehouse)
-    if args.user_changes:
-        changes = USER_CHANGES.enforce(spark.read.parquet(args.user_changes))
-        merge.merge_user_changes(warehouse, changes)
-    if args.events:
-        events = REQUEST_EVENTS.enforce(spark.read.parquet(args.events))
-        merge.merge_request_events(warehouse, events)
+    for table in warehouse.tables:
+        warehouse.compact(table)
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -140,6 +154,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job on a folder in which files land."""
     sink = WarehouseSink(Warehouse(spark, args.warehouse), args.interval)
     if args.job == "csv":
+        for name in filterfalse(is_readable, landed_files(spark, args.source)):
+            print(f"meterhouse: {name} is not read under this name", file=sys.stderr)
         ingest.load_request_files(watch_lines(spark, args.source, args.files_per_batch), sink)
     else:
         events = read_feed(spark, args.source, args.files_per_batch)

@@ -11,6 +11,11 @@ def token_cost(
     return F.col("tokens_input") * F.col(input_price) + F.col("tokens_output") * F.col(output_price)
 
 
+def billed_cost() -> Column:
+    """``token_cost`` rounded once, to a millionth of a dollar."""
+    return F.round(token_cost(), 6).cast("decimal(18,6)")
+
+
 def total_tokens() -> Column:
     """Input plus output tokens, widened so that the sum cannot overflow."""
     return F.col("tokens_input").cast("bigint") + F.col("tokens_output")

@@ -1,17 +1,19 @@
 """Screening and pricing the gateway's request events, which arrive at least once and unchecked."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.cases import first_null
-from meterhouse.functions.requests import token_cost, total_tokens
+from meterhouse.functions.requests import billed_cost, total_tokens
 from meterhouse.ingest.catalog import PRICES
 from meterhouse.operators.joins import join_lookup
-from meterhouse.quality.orphans import with_missing_parents
+from meterhouse.quality.orphans import PARENTS, with_missing_parents
 from meterhouse.sources.schemas import REQUEST_EVENTS
 from meterhouse.sources.scratch import materialize
+from meterhouse.sources.spec import TableSpec
 from meterhouse.sources.tables import RawTables
 
 
@@ -28,10 +30,7 @@ def with_prices(rows: DataFrame, models: DataFrame, spread_by: str) -> DataFrame
     Failed calls are billed like any other. The cost on an unknown model is null, never zero.
     """
     prices = models.select("model_id", *PRICES)
-    billed = {
-        "tokens_total": total_tokens(),
-        "cost_usd": F.round(token_cost(), 6).cast("decimal(18,6)"),
-    }
+    billed = {"tokens_total": total_tokens(), "cost_usd": billed_cost()}
     priced = join_lookup(rows, prices, "model_id", "left", spread_by=spread_by)
     return priced.withColumns(billed).drop(*PRICES)
 
@@ -49,11 +48,13 @@ def price_events(events: DataFrame, models: DataFrame) -> Screened:
     )
 
 
-def screen_events(events: DataFrame, raw: RawTables) -> Screened:
-    """Accept, once each, the events that are complete and match all four dimensions."""
+def screen_events(
+    events: DataFrame, raw: RawTables, parents: Sequence[TableSpec] = PARENTS
+) -> Screened:
+    """Accept, once each, the events that are complete and match every one of ``parents``."""
     first_missing = F.get("missing_parents", 0)
     reason = F.coalesce(first_null(events.columns), F.concat(F.lit("not_in_"), first_missing))
-    checked = with_missing_parents(events.distinct(), raw, spread_by="event_id")
+    checked = with_missing_parents(events.distinct(), raw, "event_id", parents)
     screened = materialize(checked.withColumn("reason", reason).drop("missing_parents"))
     passed = F.col("reason").isNull()
     return Screened(

@@ -1,12 +1,13 @@
 """The fact table, which has the same shape in both marts."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from meterhouse.functions.keys import date_key, surrogate_key
-from meterhouse.marts.specs import STAR_FACT
-from meterhouse.operators.joins import join_lookup, keep_known
+from meterhouse.marts.specs import HELD_FACTS, STAR_FACT
+from meterhouse.operators.joins import flag_unknown, join_lookup, keep_known
+from meterhouse.sources.spec import TableSpec
 
 
 def request_facts(requests: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -15,8 +16,26 @@ def request_facts(requests: DataFrame, dimensions: Mapping[str, DataFrame]) -> D
     A request that any dimension lacks is left out; ``quality.orphans`` lists those. The user's key
     is hashed on the spot, so the large user dimension only has to say who exists.
     """
+    known = keep_known(requests, dimensions["user_key"], "user_id", spread_by="request_id")
+    return _keyed(known, dimensions)
+
+
+def facts_without_account(requests: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows that ``request_facts`` leaves out only because their user is unknown."""
     users = dimensions["user_key"]
-    facts = keep_known(requests, users, "user_id", spread_by="request_id").withColumns(
+    flagged = flag_unknown(requests, users, "user_id", "is_stray", spread_by="request_id")
+    return _keyed(flagged.where("is_stray"), dimensions)
+
+
+def facts_for(spec: TableSpec, requests: DataFrame, table: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows of one of the three fact tables, from dimensions that ``table`` opens by name."""
+    parents = {**STAR_FACT.foreign_keys, **spec.foreign_keys}
+    select = facts_without_account if spec.name == HELD_FACTS.name else request_facts
+    return select(requests, {key: table(name) for key, name in parents.items()})
+
+
+def _keyed(requests: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    facts = requests.withColumns(
         {"user_key": surrogate_key("user_id"), "date_key": date_key("request_timestamp")}
     )
     lookups = {

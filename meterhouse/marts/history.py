@@ -14,18 +14,18 @@ CLOSED = "(closed)"
 UNKNOWN = "(unknown)"
 
 
-def tier_changes(changes: DataFrame) -> DataFrame:
-    """The tier that each user took at each instant; null where the account closed.
-
-    Incomplete messages are ignored, and of several at one instant the highest id counts.
-    """
+def usable_tier_changes(changes: DataFrame) -> DataFrame:
+    """The complete messages, with a null ``billing_tier`` where the account closed."""
     usable = changes.dropna(subset=["user_id", "changed_at", "is_deleted"]).where(
         F.col("is_deleted") | F.col("billing_tier").isNotNull()
     )
-    tier = F.when(~F.col("is_deleted"), F.col("billing_tier"))
-    return usable.groupBy("user_id", "changed_at").agg(
-        F.max_by(tier, "change_id").alias("billing_tier")
-    )
+    return usable.withColumn("billing_tier", F.when(~F.col("is_deleted"), F.col("billing_tier")))
+
+
+def tier_changes(changes: DataFrame) -> DataFrame:
+    """The tier that each user took at each instant, at which the highest message id counts."""
+    latest = F.max_by("billing_tier", "change_id").alias("billing_tier")
+    return usable_tier_changes(changes).groupBy("user_id", "changed_at").agg(latest)
 
 
 def tier_periods(users: DataFrame, changes: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """A mart as reports see it: either stored tables, or a view straight over the raw tables.
 
 The user dimension grows with the data and one user may own a third of the facts, so reports
-aggregate the facts first and meet the users afterwards.
+aggregate the facts first and meet the users afterwards, unless the users fit a broadcast.
 """
 
 from collections.abc import Callable
@@ -15,8 +15,8 @@ from meterhouse.functions.aggregates import named, sums
 from meterhouse.functions.keys import date_key
 from meterhouse.marts import specs
 from meterhouse.marts.dimensions import company_dimension, normalised_user_dimension
-from meterhouse.operators.joins import keep_known
-from meterhouse.operators.sizing import broadcast_if_small
+from meterhouse.operators.joins import join_lookup, keep_known
+from meterhouse.operators.sizing import broadcast_if_small, fits_broadcast
 from meterhouse.sources.tables import RawTables, literal_table
 from meterhouse.sources.warehouse import Warehouse
 
@@ -58,6 +58,10 @@ class Mart:
         own_keys = [key for key in keys if key in self.requests.columns]
         if self.users_matched and len(own_keys) == len(keys):
             return self.requests.groupBy(*keys).agg(*named(measures))
+        users = self.users.select("user_key", *(key for key in keys if key not in own_keys))
+        if fits_broadcast(users):
+            joined = self.requests.join(F.broadcast(users), "user_key")
+            return joined.groupBy(*keys).agg(*named(measures))
         return self.per_user(*own_keys, **measures).groupBy(*keys).agg(*sums(*measures))
 
     def with_models(self, rows: DataFrame) -> DataFrame:
@@ -96,6 +100,24 @@ def stored_snowflake(warehouse: Warehouse) -> Mart:
     return snowflake_of(partial(_published_or_empty, warehouse))
 
 
+def attributed_requests(star: Mart, snowflake: Mart) -> DataFrame:
+    """Each star fact with its user's industry and, if the snowflake has it, its company's."""
+
+    def with_parent(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+        return join_lookup(rows, parent, key, spread_by=rows.columns[0])
+
+    companies = snowflake.companies.select("company_key", F.col("industry").alias("company_industry"))
+    employers = with_parent(snowflake.users, companies, "company_key")
+    by_company = with_parent(snowflake.facts, employers, "user_key")
+    return (
+        star.with_models(with_parent(star.facts, star.users, "user_key"))
+        .join(by_company.select("request_id", "company_industry"), "request_id", "left")
+        .select(
+            "request_id", "user_id", "model_id", "date_key", "cost_usd", "industry", "company_industry"
+        )
+    )
+
+
 def _view(raw: RawTables, users: DataFrame, companies: DataFrame | None = None) -> Mart:
     requests = raw.requests.withColumn("date_key", date_key("request_timestamp"))
     small = {"model_id": raw.models, "endpoint_path": raw.endpoints, "date_key": raw.dates}

@@ -121,6 +121,14 @@ SNOWFLAKE_FACT = replace(
     foreign_keys={**STAR_FACT.foreign_keys, "user_key": DIM_USERS_SNOWFLAKE.name},
 )
 
+# Requests that lack only an account. They wait outside both marts until it arrives or returns.
+HELD_FACTS = replace(
+    STAR_FACT,
+    name="held_requests",
+    foreign_keys={k: table for k, table in STAR_FACT.foreign_keys.items() if k != "user_key"},
+)
+FACTS = (STAR_FACT, SNOWFLAKE_FACT, HELD_FACTS)
+
 SHARED = (DIM_MODELS, DIM_ENDPOINTS, DIM_DATE)
 STAR_TABLES = (*SHARED, DIM_USERS, STAR_FACT)
 SNOWFLAKE_TABLES = (*SHARED, DIM_BILLING_TIERS, DIM_COMPANIES, DIM_USERS_SNOWFLAKE, SNOWFLAKE_FACT)

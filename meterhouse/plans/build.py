@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame
 
 from meterhouse.errors import IntegrityError
 from meterhouse.marts import dimensions, specs
-from meterhouse.marts.facts import request_facts
+from meterhouse.marts.facts import facts_for
 from meterhouse.marts.staging import register_views, staged
-from meterhouse.quality.suite import declared_checks, warehouse_report
+from meterhouse.quality.suite import declared_checks, offending_rows, warehouse_report
 from meterhouse.session import run_concurrently
 from meterhouse.sources.spec import TableSpec
 from meterhouse.sources.tables import RawTables
 from meterhouse.sources.warehouse import Snapshot, Warehouse
 
 QUALITY_REPORT = "quality_report"
+QUALITY_OFFENDERS = "quality_offenders"
 
 _DIMENSIONS: dict[str, Callable[[RawTables], DataFrame]] = {
     specs.DIM_USERS.name: lambda raw: dimensions.user_dimension(raw.users),
@@ -40,6 +41,8 @@ def build_tables(warehouse: Warehouse, raw: RawTables, tables: Sequence[TableSpe
     staging = staged(raw)
     if any(spec.name not in _DIMENSIONS for spec in tables):
         register_views(staging)
+    if specs.STAR_FACT in tables and specs.HELD_FACTS.name in warehouse.tables:
+        tables = [*(spec for spec in tables if spec != specs.HELD_FACTS), specs.HELD_FACTS]
     warehouse.publish(*_stage_tables(warehouse, staging, tables).values())
 
 
@@ -57,18 +60,20 @@ def build_user_hierarchy(warehouse: Warehouse, raw: RawTables) -> None:
 def build_checked(warehouse: Warehouse, raw: RawTables, gate: bool = True) -> CheckedBuild:
     """Build both marts, run every data check on what was written, and publish the report.
 
-    With ``gate``, the new marts replace the published ones only if every check passed.
+    With ``gate``, the new marts replace the published ones only if every check passed. Either
+    way, ``quality_offenders`` is replaced by the rows behind this build's failed checks.
     """
     staging = staged(raw)
     views = register_views(staging)
-    snapshots = _stage_tables(warehouse, staging, specs.MART_TABLES)
+    snapshots = _stage_tables(warehouse, staging, [*specs.MART_TABLES, specs.HELD_FACTS])
     written = {name: warehouse.read_snapshot(snapshot) for name, snapshot in snapshots.items()}
 
     stored_report = warehouse.stage(QUALITY_REPORT, warehouse_report(views | written))
     report = warehouse.read_snapshot(stored_report)
-    passed = report.where("not passed").isEmpty()
-    warehouse.publish(stored_report, *(snapshots.values() if passed or not gate else ()))
-    return CheckedBuild(report, passed)
+    failed = {(row.table_name, row.check_name) for row in report.where("not passed").collect()}
+    offenders = warehouse.stage(QUALITY_OFFENDERS, offending_rows(views | written, failed))
+    warehouse.publish(stored_report, offenders, *(() if failed and gate else snapshots.values()))
+    return CheckedBuild(report, not failed)
 
 
 def _stage_tables(
@@ -77,15 +82,14 @@ def _stage_tables(
     """Write the dimensions, then the facts from the dimensions as written."""
     snapshots: dict[str, Snapshot] = {}
 
+    def written(name: str) -> DataFrame:
+        return warehouse.read_snapshot(snapshots[name])
+
     def stage(spec: TableSpec) -> Snapshot:
         if spec.name in _DIMENSIONS:
             rows = _DIMENSIONS[spec.name](staging)
         else:
-            parents = {
-                key: warehouse.read_snapshot(snapshots[parent])
-                for key, parent in spec.foreign_keys.items()
-            }
-            rows = request_facts(staging.requests, parents)
+            rows = facts_for(spec, staging.requests, written)
         return warehouse.stage(spec.name, spec.enforce(rows), spec.partition_by)
 
     dimension_tables = [spec for spec in tables if spec.name in _DIMENSIONS]

@@ -1,24 +1,33 @@
-"""Keeping the published star mart current from change feeds, instead of rebuilding it.
+"""Keeping the published marts current from change feeds, instead of rebuilding them.
 
-Both merges remember which message produced each row. Messages may therefore be applied in any
-order, in any batches and any number of times, with the same outcome.
+The merges remember which message produced each row. Messages may therefore be applied in any
+order, in any batches and any number of times, with the same outcome. Facts change by small
+deltas, which ``Warehouse.compact`` folds into the days that they touch.
 """
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, TimestampNTZType
 
+from meterhouse.domain import TIER_NAMES
+from meterhouse.errors import IntegrityError
 from meterhouse.functions.cases import first_null
 from meterhouse.functions.keys import surrogate_key
 from meterhouse.ingest.events import screen_events, with_prices
-from meterhouse.marts.specs import DIM_USERS, DIMENSION_OF, STAR_FACT
+from meterhouse.marts import specs
+from meterhouse.marts.dimensions import company_dimension, normalised_user_dimension
+from meterhouse.marts.specs import DIM_USERS, DIMENSION_OF, HELD_FACTS, SNOWFLAKE_FACT, STAR_FACT
+from meterhouse.operators.joins import flag_unknown, join_lookup, rows_matching
 from meterhouse.operators.sets import latest_per_key
-from meterhouse.operators.sizing import broadcast_if_small, fits_broadcast
-from meterhouse.sources.schemas import API_USERS
-from meterhouse.sources.scratch import materialize, settle
-from meterhouse.sources.tables import RawTables
+from meterhouse.quality.orphans import PARENTS
+from meterhouse.quality.suite import declared_checks
+from meterhouse.session import run_concurrently
+from meterhouse.sources.schemas import API_USERS, REQUEST_EVENTS
+from meterhouse.sources.scratch import materialize, scratch_scope
+from meterhouse.sources.tables import RawTables, literal_table
 from meterhouse.sources.warehouse import Snapshot, Warehouse
 
 REJECTED_EVENTS = "rejected_events"
@@ -42,31 +51,25 @@ _EVENT_VERSION = ["received_at", "event_id"]
 
 
 def merge_request_events(warehouse: Warehouse, events: DataFrame) -> None:
-    """Upsert gateway events into the star fact; those that its dimensions lack are quarantined."""
-    dimensions = RawTables(lambda spec: warehouse.read(DIMENSION_OF[spec.name].name))
-    warehouse.publish(*stage_request_merge(warehouse, events, dimensions))
+    """Upsert gateway events into the star fact; those that its dimensions lack are quarantined.
+
+    Only the days that gain or lose a row are rewritten.
+    """
+    with scratch_scope():
+        warehouse.publish(*stage_request_merge(warehouse, events, _dimensions(warehouse)))
+    warehouse.compact(STAR_FACT.name)
 
 
 def stage_request_merge(warehouse: Warehouse, events: DataFrame, raw: RawTables) -> list[Snapshot]:
-    """Write, without publishing, the fact and quarantine that result from some events.
+    """Write, without publishing, the fact's delta and the quarantine that some events cause.
 
-    Each request takes its latest accepted event. Only the days that gain or lose a row are
-    rewritten; of the others, just the request ids and versions are read.
+    Each request takes its latest accepted event. Of the stored fact, only the files whose range of
+    request ids meets the batch's are read, and none is rewritten.
     """
     accepted, rejected = screen_events(events, raw)
-    stored = warehouse.read(MERGED_FACT.name, MERGED_FACT.schema)
-    changes = materialize(_fact_changes(stored, accepted, raw.models))
-
-    # There are no more of these than the calendar has days.
-    days = changes.select(F.explode(F.array("date_key", "stored_date_key")).alias("day"))
-    touched = [row.day for row in days.dropna().distinct().collect()]
-    superseded = settle(changes.dropna(subset="stored_date_key").select("request_id"))
-    remaining = stored.where(F.col("date_key").isin(touched)).join(
-        broadcast_if_small(superseded), "request_id", "left_anti"
-    )
-    rewritten = MERGED_FACT.enforce(remaining.unionByName(changes.drop("stored_date_key")))
+    changes = materialize(_fact_changes(_all_requests(warehouse), accepted, raw.models))
     return [
-        warehouse.stage_partitions(MERGED_FACT.name, rewritten, "date_key", touched),
+        *_stage_facts(warehouse, changes, {STAR_FACT.name: "true", HELD_FACTS.name: "false"}),
         _stage_quarantine(warehouse, REJECTED_EVENTS, rejected, "event_id"),
     ]
 
@@ -77,7 +80,33 @@ def merged_facts(warehouse: Warehouse) -> DataFrame:
 
 
 def merge_user_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Apply account changes and closures to ``dim_users``, adding ``last_changed_at``.
+    """``refresh_marts`` from account changes alone."""
+    refresh_marts(warehouse, changes, literal_table(warehouse.spark, [], REQUEST_EVENTS.schema))
+
+
+def refresh_marts(warehouse: Warehouse, changes: DataFrame, events: DataFrame) -> None:
+    """Apply account changes and gateway events to every published mart table, as a rebuild would.
+
+    A request without an account, whether that is unknown or closed, waits in ``held_requests``
+    and enters the facts when the account arrives or returns. Nothing is published unless every
+    foreign key of the changed tables is in its dimension.
+    """
+    with scratch_scope():
+        staged = {snapshot.table: snapshot for snapshot in _stage_accounts(warehouse, changes)}
+        if STAR_FACT.name in warehouse.tables:
+            users = warehouse.read_snapshot(staged[DIM_USERS.name])
+            staged |= {facts.table: facts for facts in _stage_requests(warehouse, events, users)}
+    state = warehouse.tables | staged
+    if children := [spec for spec in specs.MART_TABLES if spec.foreign_keys and spec.name in state]:
+        marts = [spec.name for spec in specs.MART_TABLES if spec.name in state]
+        tables = {name: warehouse.read_snapshot(state[name]) for name in marts}
+        if broken := declared_checks(children, tables, ["relationship"]).where("not passed").first():
+            raise IntegrityError(f"{broken.table_name} fails {broken.check_name}")
+    warehouse.publish(*staged.values())
+
+
+def _stage_accounts(warehouse: Warehouse, changes: DataFrame) -> list[Snapshot]:
+    """The user and company dimensions after some changes; ``dim_users`` gains ``last_changed_at``.
 
     Each user's latest change is stored too, closures included, so that an older message that
     arrives in a later batch cannot bring a closed account back.
@@ -101,19 +130,68 @@ def merge_user_changes(warehouse: Warehouse, changes: DataFrame) -> None:
         F.col("changed_at").alias("last_changed_at"),
     )
     unchanged = warehouse.read(DIM_USERS.name, changed.schema).join(winners, "user_id", "left_anti")
-    warehouse.publish(
-        applied,
-        warehouse.stage(DIM_USERS.name, changed.unionByName(unchanged)),
-        _stage_quarantine(warehouse, REJECTED_USER_CHANGES, rejected, "change_id"),
+    users = warehouse.stage(DIM_USERS.name, changed.unionByName(unchanged))
+    accounts = warehouse.read_snapshot(users)
+    derived = {
+        specs.DIM_COMPANIES.name: company_dimension(accounts),
+        specs.DIM_USERS_SNOWFLAKE.name: normalised_user_dimension(accounts),
+    }
+    published = {name: rows for name, rows in derived.items() if name in warehouse.tables}
+    quarantine = _stage_quarantine(warehouse, REJECTED_USER_CHANGES, rejected, "change_id")
+    return [applied, users, *warehouse.stage_all(published), quarantine]
+
+
+def _stage_requests(warehouse: Warehouse, events: DataFrame, users: DataFrame) -> list[Snapshot]:
+    """Deal out again the requests that have a new event, or whose user entered or left a mart."""
+    raw, stored = _dimensions(warehouse), _all_requests(warehouse)
+    accepted, rejected = screen_events(events, raw, [p for p in PARENTS if p is not API_USERS])
+    changes = materialize(_fact_changes(stored, accepted, raw.models))
+
+    has_tier = F.col("billing_tier").isin(*TIER_NAMES)
+    before, after = (rows.select("user_key", has_tier.alias("tiered")) for rows in (raw.users, users))
+    seen_once = before.union(after).groupBy("user_key", "tiered").count().where("count = 1")
+    movers = materialize(seen_once.select("user_key"))
+    moved = (
+        join_lookup(stored, movers, "user_key", "left_semi", spread_by="request_id")
+        .join(changes, "request_id", "left_anti")
+        .withColumn("stored_date_key", F.col("date_key"))
     )
+    touched = materialize(changes.unionByName(moved))
+    for flag, members in {"no_account": users, "no_tier": users.where(has_tier)}.items():
+        touched = flag_unknown(touched, members, "user_key", flag, spread_by="request_id")
+    homes = {STAR_FACT.name: "NOT no_account", SNOWFLAKE_FACT.name: "NOT no_tier"}
+    homes = {name: test for name, test in homes.items() if name in warehouse.tables}
+    return [
+        *_stage_facts(warehouse, touched, homes | {HELD_FACTS.name: "no_account"}),
+        _stage_quarantine(warehouse, REJECTED_EVENTS, rejected, "event_id"),
+    ]
+
+
+def _stage_facts(
+    warehouse: Warehouse, touched: DataFrame, homes: Mapping[str, str]
+) -> list[Snapshot]:
+    """Take requests out of their stored days, and put each into the tables whose test it meets."""
+    removed = touched.select("request_id", F.col("stored_date_key").alias("date_key")).dropna()
+
+    def stage(table: str) -> Snapshot:
+        rows = MERGED_FACT.enforce(touched.where(homes[table]).select(MERGED_FACT.columns))
+        return warehouse.stage_delta(table, rows, ["request_id", "date_key"], removed)
+
+    return run_concurrently(warehouse.spark, stage, homes)
+
+
+def _dimensions(warehouse: Warehouse) -> RawTables:
+    return RawTables(lambda spec: warehouse.read(DIMENSION_OF[spec.name].name))
+
+
+def _all_requests(warehouse: Warehouse) -> DataFrame:
+    facts, held = (warehouse.read(t.name, MERGED_FACT.schema) for t in (STAR_FACT, HELD_FACTS))
+    return facts.union(held)
 
 
 def _fact_changes(stored: DataFrame, accepted: DataFrame, models: DataFrame) -> DataFrame:
     """The fact rows to write, each with the day of the stored row that it replaces."""
-    # A small batch picks its rows out of the fact during the scan, so the fact is not shuffled.
-    if fits_broadcast(ids := accepted.select("request_id")):
-        stored = stored.join(F.broadcast(ids), "request_id", "left_semi")
-    current = stored.select(
+    current = rows_matching(stored, accepted, "request_id").select(
         "request_id",
         F.col("date_key").alias("stored_date_key"),
         F.col("merge_action").alias("stored_action"),
@@ -140,5 +218,5 @@ def _fact_changes(stored: DataFrame, accepted: DataFrame, models: DataFrame) ->
 
 def _stage_quarantine(warehouse: Warehouse, table: str, rejected: DataFrame, key: str) -> Snapshot:
     """Add the rejected messages that the quarantine does not hold yet."""
-    held = warehouse.read(table, rejected.schema)
+    held = rows_matching(warehouse.read(table, rejected.schema), rejected, key)
     return warehouse.stage_append(table, rejected.join(held, key, "left_anti"))

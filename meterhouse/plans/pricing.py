@@ -1,11 +1,27 @@
-"""Publishing the price list, and the events priced from it."""
+"""Publishing the price list, the events priced from it, and the facts restated under it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from meterhouse.ingest.catalog import price_list, unlisted_lines
+from meterhouse.errors import IntegrityError
+from meterhouse.functions.requests import billed_cost
+from meterhouse.ingest.catalog import PRICES, price_list, unlisted_lines
 from meterhouse.ingest.events import price_events
+from meterhouse.marts import specs
+from meterhouse.marts.dimensions import model_dimension
+from meterhouse.marts.facts import facts_for
+from meterhouse.marts.mart import snowflake_of, star_of
+from meterhouse.operators.joins import join_lookup, rows_matching
+from meterhouse.plans.merge import MERGED_FACT
+from meterhouse.quality.reconcile import cost_mismatches
+from meterhouse.session import run_concurrently
 from meterhouse.sources.schemas import API_MODELS
-from meterhouse.sources.warehouse import Warehouse
+from meterhouse.sources.scratch import materialize, scratch_scope, settle
+from meterhouse.sources.spec import TableSpec
+from meterhouse.sources.tables import RawTables
+from meterhouse.sources.warehouse import Snapshot, Warehouse
+
+PRICE_ADJUSTMENTS = "price_adjustments"
 
 
 def publish_price_list(warehouse: Warehouse, catalog: DataFrame) -> DataFrame:
@@ -24,3 +40,81 @@ def publish_priced_events(warehouse: Warehouse, events: DataFrame, models: DataF
     priced, unpriced = price_events(events, models)
     warehouse.replace_all({"priced_events": priced, "unpriced_events": unpriced})
     return warehouse.read("priced_events")
+
+
+def restate_prices(warehouse: Warehouse, raw: RawTables, catalog: DataFrame) -> DataFrame:
+    """Carry an edited catalog into both published marts, and return ``price_adjustments``.
+
+    Stored facts are billed again, those of delisted models go, and raw requests of newly listed
+    models come in. Every request whose cost changes adds an adjustment, so the old total plus the
+    adjustments is the new total, and applying the same catalog twice adds none.
+    """
+    listed = specs.DIM_MODELS.enforce(model_dimension(price_list(catalog)))
+    state = warehouse.tables | {specs.DIM_MODELS.name: warehouse.stage(specs.DIM_MODELS.name, listed)}
+
+    def table(name: str) -> DataFrame:
+        return warehouse.read_snapshot(state[name]) if name in state else warehouse.read(name)
+
+    old_models, new_models = warehouse.read(specs.DIM_MODELS.name), table(specs.DIM_MODELS.name)
+
+    def restate(spec: TableSpec) -> list[Snapshot]:
+        stored = warehouse.read(spec.name, MERGED_FACT.schema)
+        parents = {specs.DIM_MODELS.name: newly_listed}
+        admitted = materialize(facts_for(spec, raw.requests, lambda n: parents.get(n) or table(n)))
+        corrected = rows_matching(stored, admitted, "request_id")
+        costed = (
+            stored.withColumn("old_cost_usd", F.col("cost_usd"))
+            .unionByName(admitted.join(corrected, "request_id", "left_anti"), True)
+            .transform(join_lookup, prices, "model_key", spread_by="request_id")
+            .withColumn("cost_usd", billed_cost())
+        )
+        restated = costed.dropna(subset="cost_usd").select(MERGED_FACT.columns)
+        staged = [warehouse.stage(spec.name, MERGED_FACT.enforce(restated), spec.partition_by)]
+        if spec == specs.STAR_FACT:
+            adjustments = _adjustments(costed, table(specs.DIM_USERS.name))
+            staged.append(warehouse.stage_append(PRICE_ADJUSTMENTS, adjustments))
+        return staged
+
+    with scratch_scope():
+        prices = settle(_price_changes(old_models, new_models))
+        newly_listed = prices.where("is_new")
+        facts = [spec for spec in specs.FACTS if spec.name in warehouse.tables]
+        for staged in run_concurrently(warehouse.spark, restate, facts):
+            state |= {snapshot.table: snapshot for snapshot in staged}
+    if wrong := cost_mismatches(star_of(table)).union(cost_mismatches(snowflake_of(table))).first():
+        raise IntegrityError(f"the restated cost of {wrong.request_id} does not match its prices")
+    warehouse.publish(*(new for name, new in state.items() if new != warehouse.tables.get(name)))
+    return warehouse.read(PRICE_ADJUSTMENTS)
+
+
+def _price_changes(old_models: DataFrame, new_models: DataFrame) -> DataFrame:
+    """Every model of either list with its new prices, which are null if it was delisted."""
+    keys = ["model_key", "model_id"]
+    old = old_models.select(*keys, F.struct(*PRICES).alias("old_prices"))
+    return new_models.join(old, keys, "full").select(
+        *keys,
+        *PRICES,
+        F.isnull("old_prices").alias("is_new"),
+        (F.col("old_prices") != F.struct(*PRICES)).alias("is_repriced"),
+    )
+
+
+def _adjustments(costed: DataFrame, users: DataFrame) -> DataFrame:
+    old, new = F.col("old_cost_usd"), F.col("cost_usd")
+    reason = (
+        F.when(new.isNull(), "dropped")
+        .when(old.isNull(), "added")
+        .when(F.col("is_repriced"), "repriced")
+        .otherwise("corrected")
+    )
+    changed, names = costed.where(~old.eqNullSafe(new)), users.select("user_key", "user_id")
+    return join_lookup(changed, names, "user_key", spread_by="request_id").select(
+        "request_id",
+        "user_id",
+        "model_id",
+        "date_key",
+        reason.alias("reason"),
+        old,
+        new.alias("new_cost_usd"),
+        (F.zeroifnull(new) - F.zeroifnull(old)).cast("decimal(19,6)").alias("adjustment_usd"),
+    )

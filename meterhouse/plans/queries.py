@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterhouse.ingest.catalog import catalog_in
 from meterhouse.marts import specs
+from meterhouse.marts.mart import attributed_requests, stored_snowflake, stored_star
 from meterhouse.operators.joins import join_lookup
-from meterhouse.plans import build, end_to_end, export, load, merge
+from meterhouse.plans import build, end_to_end, export, load, merge, pricing
 from meterhouse.sources.schemas import API_REQUESTS, LANDING_LINES, REQUEST_EVENTS, USER_CHANGES
 from meterhouse.sources.scratch import scratch_folder
 from meterhouse.sources.spec import TableSpec
@@ -61,6 +63,13 @@ def warehouse_build_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     return failed.select("table_name", "check_name", "n_failures")
 
 
+def quality_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both marts behind the quality gate and return the rows behind every failed check."""
+    warehouse = Warehouse.temporary(spark)
+    build.build_checked(warehouse, RawTables.read_as_stored(spark, data_dir))
+    return warehouse.read(build.QUALITY_OFFENDERS)
+
+
 def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the landed files through both marts to the three cost questions."""
     delivery = table_path(data_dir, LANDING_LINES)
@@ -92,6 +101,22 @@ def dim_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(specs.DIM_USERS.name)
 
 
+def marts_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both marts, apply account changes and events to them, and return the star's facts."""
+    warehouse = _built(spark, data_dir, *specs.MART_TABLES, specs.HELD_FACTS)
+    feeds = (read_table(spark, data_dir, spec) for spec in (USER_CHANGES, REQUEST_EVENTS))
+    merge.refresh_marts(warehouse, *feeds)
+    return attributed_requests(stored_star(warehouse), stored_snowflake(warehouse))
+
+
+def price_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build both marts, restate them under the catalog's prices, and return every adjustment."""
+    warehouse, raw = _built(spark, data_dir, *specs.MART_TABLES), RawTables.read(spark, data_dir)
+    adjustments = pricing.restate_prices(warehouse, raw, catalog_in(spark, data_dir))
+    as_billed = adjustments["old_cost_usd"].cast(API_REQUESTS.types["cost_usd"])
+    return adjustments.withColumn("old_cost_usd", as_billed)
+
+
 def _built(spark: SparkSession, data_dir: str, *tables: TableSpec) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
     build.build_tables(warehouse, RawTables.read_as_stored(spark, data_dir), tables)

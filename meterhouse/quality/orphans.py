@@ -1,5 +1,7 @@
 """What joins to the dimensions would silently drop or multiply."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,18 +11,21 @@ from meterhouse.functions.keys import date_key
 from meterhouse.operators.joins import flag_unknown
 from meterhouse.operators.sets import union_labelled
 from meterhouse.sources.schemas import API_ENDPOINTS, API_MODELS, API_USERS, CALENDAR_DAYS
+from meterhouse.sources.spec import TableSpec
 from meterhouse.sources.tables import RawTables
 
-_PARENTS = (API_USERS, API_MODELS, API_ENDPOINTS, CALENDAR_DAYS)
+PARENTS = (API_USERS, API_MODELS, API_ENDPOINTS, CALENDAR_DAYS)
 
 
-def with_missing_parents(requests: DataFrame, raw: RawTables, spread_by: str) -> DataFrame:
+def with_missing_parents(
+    requests: DataFrame, raw: RawTables, spread_by: str, parents: Sequence[TableSpec] = PARENTS
+) -> DataFrame:
     """Add ``date_key``, and ``missing_parents``: the raw tables that lack a request's value."""
     flagged = dated = requests.withColumn("date_key", date_key("request_timestamp"))
-    for parent in _PARENTS:
+    for parent in parents:
         known = raw.open(parent)
         flagged = flag_unknown(flagged, known, parent.key, parent.name, spread_by=spread_by)
-    names = F.concat_ws(",", *(F.when(F.col(parent.name), parent.name) for parent in _PARENTS))
+    names = F.concat_ws(",", *(F.when(F.col(parent.name), parent.name) for parent in parents))
     missing = F.when(names != "", F.split(names, ","))
     return flagged.select(*dated.columns, missing.alias("missing_parents"))
 
@@ -30,7 +35,7 @@ def broken_links(raw: RawTables) -> DataFrame:
 
     The marts' own foreign keys always hold, because their inner joins discard these requests.
     """
-    values = {parent.name: F.col(parent.key).cast("string") for parent in _PARENTS}
+    values = {parent.name: F.col(parent.key).cast("string") for parent in PARENTS}
     return (
         with_missing_parents(raw.requests, raw, spread_by="request_id")
         .withColumn("parent_table", F.explode("missing_parents"))

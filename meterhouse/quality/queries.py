@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.ingest.catalog import catalog_in
-from meterhouse.marts.mart import snowflake_view, star_view
+from meterhouse.marts.mart import star_view, stored_snowflake, stored_star
+from meterhouse.marts.specs import MART_TABLES
 from meterhouse.operators.sets import union_labelled
+from meterhouse.plans.build import build_tables
 from meterhouse.quality import checks, distributions, freshness, headers, orphans, reconcile
 from meterhouse.sources.schemas import (
     API_REQUESTS,
@@ -15,6 +17,7 @@ from meterhouse.sources.schemas import (
     USER_CHANGES,
 )
 from meterhouse.sources.tables import RawTables, read_table
+from meterhouse.sources.warehouse import Warehouse
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +76,10 @@ def reconcile_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row if the star and snowflake marts disagree on requests or cost."""
-    raw = RawTables.read(spark, data_dir)
-    return reconcile.mart_disagreement(star_view(raw), snowflake_view(raw))
+    """Build both marts, and return one row if their facts disagree on requests or cost."""
+    warehouse = Warehouse.temporary(spark)
+    build_tables(warehouse, RawTables.read(spark, data_dir), MART_TABLES)
+    return reconcile.mart_disagreement(stored_star(warehouse), stored_snowflake(warehouse))
 
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

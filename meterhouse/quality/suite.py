@@ -5,7 +5,7 @@ scan, and all tables share the same two aggregations.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,13 +15,18 @@ from pyspark.sql.types import TimestampNTZType
 from meterhouse.functions.cases import any_of
 from meterhouse.marts import specs
 from meterhouse.marts.mart import snowflake_of, star_of
+from meterhouse.operators.joins import join_lookup
 from meterhouse.operators.sets import union_all
 from meterhouse.quality.reconcile import cost_mismatches, mart_disagreement
+from meterhouse.sources.scratch import materialize
 from meterhouse.sources.spec import TableSpec
 from meterhouse.sources.tables import literal_table
 
 KINDS = ("not_null", "accepted", "unique", "relationship")
 
+_DECLARED = (*specs.STAGING.values(), *specs.MART_TABLES)
+_OFFENDERS = "table_name string, check_name string, row_key string, bad_value string"
+
 
 class Check(NamedTuple):
     """One rule on one column."""
@@ -60,8 +65,37 @@ def warehouse_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, failures in reconciliations.items()
     )
-    declared = declared_checks([*specs.STAGING.values(), *specs.MART_TABLES], tables)
-    return union_all([declared, *outcomes])
+    return union_all([declared_checks(_DECLARED, tables), *outcomes])
+
+
+def offending_rows(
+    tables: Mapping[str, DataFrame], failed: Collection[tuple[str, str]]
+) -> DataFrame:
+    """The natural key and bad value of every row behind some failed (table, check) pairs.
+
+    Only tables that failed are read again, and their row-by-row rules share one scan.
+    """
+    fact = specs.STAR_FACT.name
+    found = [literal_table(tables[fact].sparkSession, [], _OFFENDERS)]
+    for spec in _DECLARED:
+        rows, broken = tables[spec.name], []
+        for check in (check for check in _checks_of(spec) if (spec.name, check.name) in failed):
+            offence = _offence(spec, check.name, F.col(check.column))
+            if check.kind in ("not_null", "accepted"):
+                broken.append((_breaks(check), offence))
+            else:
+                found.append(_with_bad_key(check, tables).select(F.inline(F.array(offence))))
+        if broken:
+            offences = F.array_compact(F.array(*(F.when(*case) for case in broken)))
+            found.append(rows.where(any_of(test for test, _ in broken)).select(F.inline(offences)))
+
+    lost = tables[fact].join(tables[specs.SNOWFLAKE_FACT.name], "request_id", "left_anti")
+    mispriced = cost_mismatches(star_of(tables.__getitem__))
+    reconciliations = [("cost_reconciles", mispriced, F.col("cost_usd")), ("marts_agree", lost, None)]
+    for name, rows, value in reconciliations:
+        if (fact, name) in failed:
+            found.append(rows.select(F.inline(F.array(_offence(specs.STAR_FACT, name, value)))))
+    return union_all(found)
 
 
 def declared_checks(
@@ -95,6 +129,34 @@ def _checks_of(spec: TableSpec) -> list[Check]:
     return [Check(spec, kind, name) for kind, names in zip(KINDS, columns) for name in names]
 
 
+def _breaks(check: Check) -> Column:
+    value = F.col(check.column)
+    if check.kind == "not_null":
+        return value.isNull()
+    return ~value.isin(*check.spec.accepted[check.column])
+
+
+def _offence(spec: TableSpec, check_name: str, value: Column | None) -> Column:
+    return F.struct(
+        F.lit(spec.name).alias("table_name"),
+        F.lit(check_name).alias("check_name"),
+        F.col([*spec.also_unique, spec.key][0]).cast("string").alias("row_key"),
+        F.lit(value).cast("string").alias("bad_value"),
+    )
+
+
+def _with_bad_key(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows whose key is repeated, or whose foreign key has no parent."""
+    spec, kind, column = check
+    rows = tables[spec.name]
+    values = rows.groupBy(column).count()
+    if kind == "unique":
+        bad = values.where("count > 1")
+    else:
+        bad = values.join(tables[spec.foreign_keys[column]], column, "left_anti")
+    return join_lookup(rows, materialize(bad), column, "left_semi", spread_by=spec.key)
+
+
 def _row_findings(
     checks: Mapping[int, Check], tables: Mapping[str, DataFrame]
 ) -> Iterator[DataFrame]:
@@ -104,11 +166,8 @@ def _row_findings(
     """
     rules: dict[tuple[str, bool], dict[int, Column]] = defaultdict(dict)
     for number, check in checks.items():
-        scan, value = (check.spec.name, check.in_statistics), F.col(check.column)
-        if check.kind == "not_null":
-            rules[scan][number] = value.isNull()
-        elif check.kind == "accepted":
-            rules[scan][number] = ~value.isin(*check.spec.accepted[check.column])
+        if check.kind in ("not_null", "accepted"):
+            rules[check.spec.name, check.in_statistics][number] = _breaks(check)
     for (table, _), broken in rules.items():
         numbers = F.array(*(F.when(is_broken, number) for number, is_broken in broken.items()))
         offending = tables[table].where(any_of(broken.values()))

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from meterhouse import plain_sql
 from meterhouse.analytics import cost, dashboard, usage
 from meterhouse.errors import IntegrityError, SchemaDriftError
+from meterhouse.ingest.catalog import catalog_in
 from meterhouse.marts import dimensions, specs
 from meterhouse.marts.calendar import calendar_covering
-from meterhouse.marts.mart import stored_star
-from meterhouse.plans import build, merge
+from meterhouse.marts.mart import attributed_requests, stored_snowflake, stored_star
+from meterhouse.plans import build, end_to_end, merge, pricing
 from meterhouse.quality.checks import orphaned_rows
+from meterhouse.quality.queries import reconcile_marts
 from meterhouse.quality.suite import KINDS, declared_checks
 from meterhouse.sources.schemas import REQUEST_EVENTS, USER_CHANGES
 from meterhouse.sources.tables import RawTables, literal_table, read_table
@@ -46,6 +48,8 @@ def test_the_gate_publishes_clean_marts_and_keeps_them_when_a_check_fails(spark,
     assert not build.build_checked(warehouse, overbilled).passed
     failures = warehouse.read(build.QUALITY_REPORT).where("not passed")
     assert rows_of(failures) == [("fct_api_requests", "cost_reconciles", 1, False)]
+    offenders = warehouse.read(build.QUALITY_OFFENDERS)
+    assert rows_of(offenders) == [("fct_api_requests", "cost_reconciles", "r1", "0.002252")]
     assert published.items() <= warehouse.tables.items()
 
 
@@ -179,3 +183,73 @@ def test_account_changes_merge_alike_in_any_order(spark, warehouse, awkward_dir)
     assert_same_table(warehouse.read(specs.DIM_USERS.name), expected)
     rejected = warehouse.read(merge.REJECTED_USER_CHANGES).collect()
     assert len({row.change_id for row in rejected}) == len(rejected) > 0
+
+
+def test_a_blocked_build_names_repeated_null_and_orphaned_keys(warehouse, clean, monkeypatch):
+    complete = dimensions.company_dimension
+    monkeypatch.setattr(dimensions, "company_dimension", lambda users: complete(users).limit(0))
+    unflagged = "if(request_id = 'r5', NULL, safety_flag)"
+    twin = "if(request_id = 'r1', 'r0', request_id)"
+    broken = altered(clean, "api_requests", request_id=twin, safety_flag=unflagged)
+    assert not build.build_checked(warehouse, broken).passed
+
+    company = hashlib.md5(b"Harbour Works").hexdigest()
+    expected = [("dim_users_sf", "relationship_company_key", f"u{n}", company) for n in range(3)]
+    for table in ("fct_api_requests", "fct_api_requests_sf", "stg_api_requests"):
+        expected += [(table, "not_null_safety_flag", "r5", None)]
+        expected += [(table, "unique_request_id", "r0", "r0")] * 2
+    assert rows_of(warehouse.read(build.QUALITY_OFFENDERS)) == expected
+
+
+def test_reconciliation_sees_a_fan_out_in_one_fact(spark, tmp_path, monkeypatch):
+    sound = build.facts_for
+
+    def multiplying(spec, *inputs):
+        facts = sound(spec, *inputs)
+        return facts.union(facts) if spec == specs.SNOWFLAKE_FACT else facts
+
+    monkeypatch.setattr(build, "facts_for", multiplying)
+    (found,) = reconcile_marts(spark, write_tables(tmp_path, clean_tables())).collect()
+    assert (found.star_rows, found.snowflake_rows) == (12, 24)
+
+
+def test_a_closed_account_leaves_every_answer_and_may_return(spark, warehouse, clean):
+    def requests_after(change_id: int, is_deleted: bool) -> list[int]:
+        state = ("Pro", "Harbour Works", "Media", date(2025, 1, 1), "eu-west")
+        change = (change_id, "u1", datetime(2026, 2, change_id), is_deleted, *state)
+        merge.merge_user_changes(warehouse, literal_table(spark, [change], USER_CHANGES.schema))
+        answers = end_to_end.cost_questions(warehouse).groupBy("question").sum("n_requests")
+        return [total for _, total in answers.collect()]
+
+    build.build_tables(warehouse, clean, specs.MART_TABLES)
+    question = cost.by_company_industry(stored_snowflake(warehouse))
+    assert question._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+    assert requests_after(1, is_deleted=True) == [8, 8, 8]
+    assert requests_after(2, is_deleted=False) == [12, 12, 12]
+
+
+def test_both_marts_refresh_alike_in_any_batches(spark, warehouse, awkward_dir):
+    changes, events = (read_table(spark, awkward_dir, feed) for feed in (USER_CHANGES, REQUEST_EVENTS))
+    tables = [*specs.MART_TABLES, specs.HELD_FACTS]
+    build.build_tables(warehouse, RawTables.read(spark, awkward_dir), tables)
+    merge.refresh_marts(warehouse, changes.where("is_deleted"), events.where("event_id % 2 = 0"))
+    merge.refresh_marts(warehouse, changes, events)
+
+    found = attributed_requests(stored_star(warehouse), stored_snowflake(warehouse))
+    assert_same_table(found, run_sql(plain_sql.statement("marts_incremental_refresh"), awkward_dir))
+
+
+def test_adjustments_bridge_the_totals_and_a_second_restatement_adds_none(
+    spark, warehouse, clean, awkward_dir
+):
+    def totals() -> list:
+        facts = (warehouse.read(spec.name) for spec in (specs.STAR_FACT, specs.SNOWFLAKE_FACT))
+        return [rows.agg(F.sum("cost_usd")).first()[0] for rows in facts]
+
+    unbilled = altered(clean, "api_requests", cost_usd="cast(0.5 AS decimal(12,6))")
+    build.build_tables(warehouse, unbilled, [*specs.MART_TABLES, specs.HELD_FACTS])
+    adjustments = pricing.restate_prices(warehouse, unbilled, catalog_in(spark, awkward_dir))
+    restated = totals()
+    assert restated == [6 + sum(row.adjustment_usd for row in adjustments.collect())] * 2
+    again = pricing.restate_prices(warehouse, unbilled, catalog_in(spark, awkward_dir))
+    assert rows_of(again) == rows_of(adjustments) != [] and totals() == restated
