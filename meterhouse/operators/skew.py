@@ -1,9 +1,5 @@
-"""Finding the values that would overfill a task, and thinning them out before a shuffle."""
+"""Finding the values that would overfill a task."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +23,3 @@ def hot_hashes(rows: DataFrame, key_hash: Column, min_rows: int = 1) -> list[int
     top = F.call_function("approx_top_k", key_hash, F.lit(tasks), F.lit(20 * tasks))
     n_rows, frequent = rows.agg(F.count("*"), top).first()
     return [value for value, count in frequent if count >= max(min_rows, n_rows / (2 * tasks))]
-
-
-def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one row per whole-number ``key`` within each Arrow batch, without a shuffle.
-
-    Unlike ``distinct`` on a table, deduplicating a stream has no map-side step, so a flood of
-    copies of one message would all travel to one task. This supplies that step.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return rows.mapInArrow(thin, rows.schema)

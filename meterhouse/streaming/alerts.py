@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 
 from meterhouse.analytics.reliability import is_unhealthy
 from meterhouse.domain import RATE_LIMITS
-from meterhouse.functions.aggregates import total_usd
+from meterhouse.functions.aggregates import sums, total_usd
 from meterhouse.functions.cases import mapped
+from meterhouse.functions.clock import MINUTE, period_start, seconds
 from meterhouse.functions.keys import date_key, month_key
 from meterhouse.functions.requests import is_server_error
 from meterhouse.ingest.events import with_prices
+from meterhouse.operators.joins import rows_matching
 from meterhouse.operators.ordered import scan_in_blocks, split_timelines
-from meterhouse.sources.scratch import materialize, settle
-from meterhouse.sources.warehouse import Snapshot
-from meterhouse.streaming import feed
-from meterhouse.streaming.sink import WarehouseSink, stage_upsert
+from meterhouse.operators.sizing import broadcast_if_small
+from meterhouse.sources.scratch import materialize
+from meterhouse.sources.warehouse import Snapshot, Warehouse
+from meterhouse.streaming.feed import is_on_time
+from meterhouse.streaming.ledger import LedgerEntry, distinct_values, filed_under
+from meterhouse.streaming.sink import WarehouseSink, add_to_daily_sums
 
 ERROR_ALERTS = "error_rate_alerts"
 RATE_ALERTS = "rate_limit_alerts"
@@ -25,6 +29,10 @@ SPEND_ALERTS = "spend_alerts"
 MONTHLY_SPEND = "monthly_spend"
 SPEND_THRESHOLDS_USD = (Decimal("0.1"), Decimal(1), Decimal(10), Decimal(100))
 
+_ERROR_WINDOWS = "error_rate_windows"
+_MINUTE_REQUESTS = "rate_limit_requests"
+_CHARGES = "spend_charges"
+_QUARTER = 15 * MINUTE
 _ACCOUNT_MONTH = ["user_id", "month_key"]
 _ARRIVAL = ["received_at", "event_id"]
 
@@ -34,21 +42,26 @@ def error_rate_alerts(events: DataFrame, sink: WarehouseSink) -> None:
 
     An alert appears as soon as its window qualifies, and is withdrawn if late successes dilute it.
     """
-    needed = ["model_id", "http_status"]
-    windows = (
-        feed.on_time_once(events.dropna(subset=needed), *needed)
-        .groupBy("model_id", F.window("event_time", "60 minutes", "15 minutes"))
-        .agg(F.count("*").alias("n_events"), F.count_if(is_server_error()).alias("n_errors"))
-        .select("model_id", feed.window_start().alias("window_start"), "n_events", "n_errors")
-        .withColumn("error_rate", F.col("n_errors") / F.col("n_events"))
-        .withColumn("date_key", date_key("window_start"))
-    )
+    warehouse = sink.warehouse
+    starts = F.array(*(F.col("quarter") - seconds(back * _QUARTER) for back in range(4)))
 
-    def stage(changed: DataFrame) -> list[Snapshot]:
-        keys, alarming = ["model_id", "window_start"], is_unhealthy("n_events", "n_errors")
-        return [stage_upsert(sink.warehouse, ERROR_ALERTS, changed, keys, "date_key", alarming)]
+    def stage(batch: DataFrame) -> list[Snapshot]:
+        added = (
+            batch.groupBy("model_id", period_start("request_timestamp", _QUARTER).alias("quarter"))
+            .agg(F.count("*").alias("n_events"), F.count_if(is_server_error()).alias("n_errors"))
+            .select("model_id", F.explode(starts).alias("window_start"), "n_events", "n_errors")
+            .withColumn("date_key", date_key("window_start"))
+        )
+        summed, days = add_to_daily_sums(warehouse, _ERROR_WINDOWS, added, added.columns[:2])
+        windows = warehouse.stage_partitions(_ERROR_WINDOWS, summed, "date_key", days)
+        rate = (F.col("n_errors") / F.col("n_events")).alias("error_rate")
+        alarming = summed.where(is_unhealthy("n_events", "n_errors"))
+        alarming = alarming.select(*added.columns[:-1], rate, "date_key")
+        return [windows, warehouse.stage_partitions(ERROR_ALERTS, alarming, "date_key", days)]
 
-    sink.publish(ERROR_ALERTS, windows, stage)
+    needed = ["model_id", "request_timestamp", "http_status"]
+    usable = events.where(is_on_time()).dropna(subset=needed)
+    sink.publish_events(ERROR_ALERTS, usable, needed, stage)
 
 
 def rate_limit_alerts(events: DataFrame, sink: WarehouseSink, users: DataFrame) -> None:
@@ -56,29 +69,33 @@ def rate_limit_alerts(events: DataFrame, sink: WarehouseSink, users: DataFrame)
 
     Counting each request id once per minute absorbs corrections and redeliveries alike.
     """
-    needed = ["user_id", "request_id"]
-    busy_minutes = (
-        feed.on_time(events.dropna(subset=needed), *needed)
-        .select(*needed, F.window("event_time", "1 minute"))
-        .distinct()
-        .groupBy("user_id", "window")
-        .agg(F.count("*").alias("n_requests"))
-        .where(F.col("n_requests") > min(RATE_LIMITS.values()))
-        .select("user_id", feed.window_start().alias("minute_start"), "n_requests")
-    )
+    warehouse, minute = sink.warehouse, ["user_id", "minute_start"]
 
-    def stage(changed: DataFrame) -> list[Snapshot]:
-        alerts = settle(
-            changed.join(users, "user_id")
+    def stage(batch: DataFrame) -> list[Snapshot]:
+        entry = LedgerEntry(warehouse, _MINUTE_REQUESTS, batch, batch.columns, "minute_start")
+        busy_minutes = materialize(
+            entry.fresh.select(*minute, F.lit(1).alias("n_fresh"))
+            .union(entry.known.select(*minute, F.lit(0)))
+            .groupBy(minute)
+            .agg(F.count("*").alias("n_requests"), *sums("n_fresh"))
+            .where((F.col("n_fresh") > 0) & (F.col("n_requests") > min(RATE_LIMITS.values())))
+        )
+        alerts = (
+            busy_minutes.join(rows_matching(users, busy_minutes, "user_id"), "user_id")
             .withColumn("rate_limit_rpm", mapped("billing_tier", RATE_LIMITS))
             .where("n_requests > rate_limit_rpm")
-            .select("user_id", "minute_start", "billing_tier", "rate_limit_rpm", "n_requests")
+            .select(*minute, "billing_tier", "rate_limit_rpm", "n_requests")
             .withColumn("date_key", date_key("minute_start"))
         )
-        keys = ["user_id", "minute_start"]
-        return [stage_upsert(sink.warehouse, RATE_ALERTS, alerts, keys, "date_key")]
+        return [entry.stage(), warehouse.stage_delta(RATE_ALERTS, alerts, [*minute, "date_key"])]
 
-    sink.publish(RATE_ALERTS, busy_minutes, stage)
+    requests = (
+        events.where(is_on_time())
+        .withColumn("minute_start", period_start("request_timestamp", MINUTE))
+        .select(*minute, "request_id")
+        .dropna()
+    )
+    sink.publish(RATE_ALERTS, requests, stage, prepare=lambda batch: batch.distinct())
 
 
 def spend_alerts(
@@ -91,8 +108,12 @@ def spend_alerts(
 
     Totals live in the table ``monthly_spend`` rather than in per-user state, which would take all
     of a busy user's events through one task. They enter each batch as opening balances.
+
+    Events count in order of arrival, whatever the order of their files. If one lands behind later
+    ones, only those are counted again, and an alert that named one of them is corrected in place.
     """
-    warehouse = sink.warehouse
+    warehouse, arrival = sink.warehouse, F.struct(*_ARRIVAL)
+    is_later = arrival > F.col("since")
 
     def stage(batch: DataFrame) -> list[Snapshot]:
         charges = materialize(
@@ -100,21 +121,44 @@ def spend_alerts(
             .dropna(subset="cost_usd")
             .select(*_ACCOUNT_MONTH, *_ARRIVAL, F.col("cost_usd").alias("spend_usd"))
         )
-        months = [row.month_key for row in charges.select("month_key").distinct().collect()]
+        months = distinct_values(charges, "month_key")
+        accounts = materialize(charges.groupBy(_ACCOUNT_MONTH).agg(F.min(arrival).alias("since")))
+
+        def of_accounts(stored: DataFrame) -> DataFrame:
+            return stored.join(broadcast_if_small(accounts), _ACCOUNT_MONTH)
+
         balances = warehouse.read_partitions(MONTHLY_SPEND, _balances(charges).schema, months)
-        ledger = charges.unionByName(balances, allowMissingColumns=True)
+        balances = of_accounts(balances).drop("since")
+        later = of_accounts(_charges_since(warehouse, charges)).where(is_later)
+        later = later.select(charges.columns)
+        opening = _balances(balances.union(later.select(*_ACCOUNT_MONTH, -F.col("spend_usd"))))
+        ledger = materialize(charges.union(later).unionByName(opening, allowMissingColumns=True))
 
         crossings = _first_crossings(ledger, thresholds)
-        sent = warehouse.read(SPEND_ALERTS, crossings.schema).where(F.col("month_key").isin(months))
-        unsent = crossings.join(sent, [*_ACCOUNT_MONTH, "threshold_usd"], "left_anti")
+        key = ["user_id", "threshold_usd", "month_key"]
+        sent = of_accounts(warehouse.read_partitions(SPEND_ALERTS, crossings.schema, months))
+        due = crossings.join(sent.where(~is_later), key, "left_anti").select(crossings.columns)
+        closing = _balances(charges.unionByName(balances, allowMissingColumns=True))
+        filed = charges.select("*", *filed_under("received_at"))
         return [
-            warehouse.stage_partitions(MONTHLY_SPEND, _balances(ledger), "month_key", months),
-            warehouse.stage_append(SPEND_ALERTS, unsent),
+            warehouse.stage_append(_CHARGES, filed, "date_key"),
+            warehouse.stage_delta(MONTHLY_SPEND, closing, _ACCOUNT_MONTH),
+            warehouse.stage_delta(SPEND_ALERTS, due, key, removed=sent.where(is_later)),
         ]
 
     needed = [*_ACCOUNT_MONTH, "model_id", "tokens_input", "tokens_output"]
     billable = events.withColumn("month_key", month_key("request_timestamp")).dropna(subset=needed)
-    sink.publish(SPEND_ALERTS, feed.first_deliveries(billable, *needed), stage)
+    sink.publish_events(SPEND_ALERTS, billable, needed, stage)
+
+
+def _charges_since(warehouse: Warehouse, charges: DataFrame) -> DataFrame:
+    """The stored charges from the first hour of some new ones onwards."""
+    filed = charges.select("*", *filed_under("received_at"))
+    stored_days = warehouse.partitions(_CHARGES)
+    first_hour = filed.agg(F.min("hour_key")).first()[0] if stored_days else None
+    days = [day for day in stored_days if first_hour and day >= first_hour // 100]
+    stored = warehouse.read_partitions(_CHARGES, filed.schema, days)
+    return stored.where(F.col("hour_key") >= first_hour)
 
 
 def _balances(ledger: DataFrame) -> DataFrame:

@@ -1,68 +1,24 @@
-"""The gateway's feed as a stream: Parquet files that land in order of ``received_at``."""
-
-from collections.abc import Sequence
+"""The gateway's feed as a stream: Parquet files that land in any order, with any repeats."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.domain import MAX_DELIVERY_DELAY_SECONDS
-from meterhouse.functions.clock import DAY, HOUR, epoch_seconds, from_epoch_seconds, seconds
-from meterhouse.operators.skew import drop_nearby_copies
+from meterhouse.functions.clock import seconds
 from meterhouse.sources.schemas import REQUEST_EVENTS
 
-# How far out of ``received_at`` order files may land without an event being missed.
-LANDING_SLACK_SECONDS = HOUR
-# A watermark starts at 1970 and would discard events from a gateway whose clock was never set.
-# Event time therefore runs exactly 2,000 years ahead, which shows only in progress reports.
-_EVENT_TIME_OFFSET = 730_485 * DAY
+BATCH_BYTES = 8 << 30
 
 
 def read_feed(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Stream the event files in a folder under their declared schema."""
+    """Stream the event files in a folder under their declared schema, in batches of bounded size."""
     reader = spark.readStream.schema(REQUEST_EVENTS.schema).option("recursiveFileLookup", True)
     if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(path)
-
-
-def first_deliveries(events: DataFrame, *columns: str) -> DataFrame:
-    """``event_id``, ``received_at`` and some columns of each event once, however late its request.
-
-    A redelivery repeats the time of first arrival. It is therefore either still in the state or
-    behind the watermark, and the state holds only the last hour of ids.
-    """
-    return (
-        _watermarked(events, "received_at", LANDING_SLACK_SECONDS, columns)
-        .dropDuplicates(["event_id", "event_time"])
-        .drop("event_time")
-    )
+        return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
 
 
 def is_on_time() -> Column:
     """Whether an event arrived within a day of its request, and not before it."""
     delay = F.col("received_at") - F.col("request_timestamp")
     return delay.between(seconds(0), seconds(MAX_DELIVERY_DELAY_SECONDS)).eqNullSafe(True)
-
-
-def on_time(events: DataFrame, *columns: str) -> DataFrame:
-    """On-time events, with the request's time as ``event_time`` and a watermark that drops none."""
-    delay = MAX_DELIVERY_DELAY_SECONDS + LANDING_SLACK_SECONDS
-    return _watermarked(events.where(is_on_time()), "request_timestamp", delay, columns)
-
-
-def on_time_once(events: DataFrame, *columns: str) -> DataFrame:
-    """``on_time`` without redeliveries."""
-    return on_time(events, *columns).dropDuplicates(["event_id", "event_time"])
-
-
-def window_start() -> Column:
-    """The start of an event-time ``window``, as a zone-less timestamp again."""
-    return from_epoch_seconds(F.unix_seconds("window.start") - _EVENT_TIME_OFFSET)
-
-
-def _watermarked(events: DataFrame, time: str, delay: int, columns: Sequence[str]) -> DataFrame:
-    return (
-        drop_nearby_copies(events.select("event_id", time, *columns), "event_id")
-        .withColumn("event_time", F.timestamp_seconds(epoch_seconds(time) + _EVENT_TIME_OFFSET))
-        .withWatermark("event_time", f"{delay} seconds")
-    )

@@ -1,6 +1,6 @@
 """Continuous loading: landing CSV files into the raw table, and gateway events into the fact."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.aggregates import total_usd
@@ -35,12 +35,12 @@ def load_request_files(lines: DataFrame, sink: WarehouseSink) -> None:
     sink.publish("request_files", lines, stage, prepare=parse)
 
 
-def file_summary(warehouse: Warehouse, by: Column | str = "file_name") -> DataFrame:
+def file_summary(warehouse: Warehouse) -> DataFrame:
     """What is stored of each file: lines loaded and quarantined, cost and time span."""
     schema = API_REQUESTS.schema.add("file_name", "string")
     loaded = warehouse.read(API_REQUESTS.name, schema)
     lines = loaded.union(warehouse.read(REQUEST_QUARANTINE, schema))
-    return lines.groupBy(by).agg(
+    return lines.groupBy("file_name").agg(
         F.count("request_id").alias("n_loaded"),
         F.count_if(F.isnull("request_id")).alias("n_quarantined"),
         total_usd(F.zeroifnull("cost_usd")).alias("loaded_cost_usd"),
@@ -54,7 +54,7 @@ def ingest_facts(events: DataFrame, sink: WarehouseSink, raw: RawTables) -> None
 
     The merge compares event versions with the stored rows, so it needs no streaming state and
     accepts events however late, often or out of order they come. Each batch sees the accounts and
-    prices of its own time.
+    prices of its own time, and writes only the requests that it changes.
     """
 
     def stage(batch: DataFrame) -> list[Snapshot]:

@@ -4,59 +4,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from meterhouse.functions.clock import HOUR, period_number
-from meterhouse.operators.sizing import estimated_bytes, partitions_for
-from meterhouse.sources.files import Location
-from meterhouse.sources.schemas import REQUEST_EVENTS
-from meterhouse.sources.scratch import scratch_folder
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming.feed import read_feed
 from meterhouse.streaming.sink import WarehouseSink
 
-MAX_SINGLE_BATCH_BYTES = 1 << 30
-
 
 def replay(
     warehouse: Warehouse,
     archive: str,
     start_job: Callable[[DataFrame, WarehouseSink], None],
-    batch_seconds: int | None = None,
+    max_files_per_batch: int | None = None,
 ) -> None:
-    """Feed archived events to a job in the order in which they first arrived.
-
-    Each micro-batch covers ``batch_seconds`` of arrivals. By default a small archive is one
-    batch, and a large one goes hour by hour, so that watermarks keep the state small. The hours
-    pass through scratch space, so an interrupted backfill starts again in a fresh warehouse.
-    """
-    spark = warehouse.spark
-    events = spark.read.schema(REQUEST_EVENTS.schema).parquet(archive)
-    settings = {"spark.sql.shuffle.partitions": str(partitions_for(events))}
-
-    if batch_seconds is None and estimated_bytes(events) <= MAX_SINGLE_BATCH_BYTES:
-        # A file stream accepts a single file only in the guise of a pattern.
-        parent, _, name = archive.rstrip("/").rpartition("/")
-        sink = WarehouseSink(warehouse, settings=settings)
-        start_job(read_feed(spark, f"{parent or '.'}/{{{name}}}"), sink)
-        sink.wait()
-        return
-
-    feed = scratch_folder(spark, "feed")
-    periods = _split_by_arrival(events, batch_seconds or HOUR)
-    sink = WarehouseSink(warehouse, interval="100 milliseconds", settings=settings)
-    try:
-        start_job(read_feed(spark, feed), sink)
-        for number, period in enumerate(periods):
-            period.move_to(Location(spark, f"{feed}/{number}"))
-            sink.catch_up()
-    finally:
-        sink.stop()
-
-
-def _split_by_arrival(events: DataFrame, batch_seconds: int) -> list[Location]:
-    """Write a scratch folder for each period of arrivals, and list them in time order."""
-    spark = events.sparkSession
-    root = f"{scratch_folder(spark, 'replay')}/periods"
-    periods = events.withColumn("period", period_number("received_at", batch_seconds))
-    periods.hint("rebalance", "period").write.partitionBy("period").parquet(root)
-    names = sorted(Location(spark, root).children(), key=lambda name: int(name.partition("=")[2]))
-    return [Location(spark, f"{root}/{name}") for name in names]
+    """Feed an archived file or folder to a job. Calling it again resumes an interrupted run."""
+    # A file stream accepts a single file only in the guise of a pattern.
+    parent, _, name = archive.rstrip("/").rpartition("/")
+    events = read_feed(warehouse.spark, f"{parent or '.'}/{{{name}}}", max_files_per_batch)
+    sink = WarehouseSink(warehouse)
+    start_job(events, sink)
+    sink.wait()

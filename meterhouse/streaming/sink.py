@@ -1,52 +1,38 @@
 """Writing streams to a warehouse exactly once."""
 
-import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.errors import IntegrityError
-from meterhouse.session import overriding
+from meterhouse.session import run_concurrently
 from meterhouse.sources.files import Location
 from meterhouse.sources.scratch import materialize, scratch_scope
 from meterhouse.sources.warehouse import Snapshot, Warehouse
+from meterhouse.streaming.ledger import LedgerEntry, distinct_values
 
 StageBatch = Callable[[DataFrame], Sequence[Snapshot]]
 
-# Unless the session says otherwise, state lives on disk rather than on the executors' heaps.
-# Sinks emit updates as they happen, so a batch without data would have nothing to write.
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-# A stream copies the session's settings as it starts, so streams start one at a time.
-_STARTING = threading.Lock()
+COMPACT_EVERY = 60
 
 
 class WarehouseSink:
     """Where a streaming job keeps its tables and checkpoints, and how often it runs.
 
     With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped. Without one, it
-    works through what has landed and ends. Either way, starting it again resumes it.
-    ``settings`` are Spark settings for the job's streams alone.
+    works through what has landed and ends. Either way, starting it again resumes it. Batches only
+    add small files, which are folded together once in ``compact_every`` batches.
     """
 
     def __init__(
-        self,
-        warehouse: Warehouse,
-        interval: str | None = None,
-        settings: Mapping[str, str] | None = None,
+        self, warehouse: Warehouse, interval: str | None = None, compact_every: int = COMPACT_EVERY
     ):
         self.warehouse = warehouse
         self.queries: list[StreamingQuery] = []
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        conf = warehouse.spark.conf
-        self._settings = {name: conf.get(name, value) for name, value in _STREAM_DEFAULTS.items()}
-        self._settings |= settings or {}
+        self._compact_every = compact_every
 
     def publish(
         self,
@@ -58,27 +44,44 @@ class WarehouseSink:
         """Start publishing the tables that ``stage_batch`` makes of each micro-batch.
 
         The batch's number is published with them, so a batch that Spark repeats after a failure
-        is recognised and skipped. Each batch is written out first, after ``prepare`` if given:
-        the stream's state then advances once, however often the rows are read.
+        is recognised and skipped. Each batch is written out first, after ``prepare`` if given, so
+        that its files are read once.
         """
         warehouse = self.warehouse
-        checkpoint = Location(warehouse.spark, self._checkpoint(name))
-        if name in warehouse.progress and not checkpoint.exists():
-            raise IntegrityError(f"{name} cannot resume without its checkpoint {checkpoint.uri()}")
+        checkpoint = f"{warehouse.root}/_checkpoints/{name}"
+        if name in warehouse.progress and not Location(warehouse.spark, checkpoint).exists():
+            raise IntegrityError(f"{name} cannot resume without its checkpoint {checkpoint}")
 
         def handle(batch: DataFrame, number: int) -> None:
+            warehouse.refresh()
+            if number <= warehouse.progress.get(name, -1):
+                return
             with scratch_scope():
                 rows = materialize(prepare(batch) if prepare else batch, reader=warehouse.spark)
-                warehouse.refresh()
-                if number > warehouse.progress.get(name, -1):
-                    warehouse.publish(*stage_batch(rows), progress={name: number})
+                warehouse.publish(*(staged := stage_batch(rows)), progress={name: number})
+            if (number + 1) % self._compact_every == 0:
+                for snapshot in staged:
+                    warehouse.compact(snapshot.table)
+
+        writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+        self.queries.append(writer.trigger(**self._trigger).start())
+
+    def publish_events(
+        self, name: str, events: DataFrame, columns: Sequence[str], stage_batch: StageBatch
+    ) -> None:
+        """``publish`` for gateway events, each of which ``stage_batch`` sees exactly once.
+
+        It gets their ``event_id``, ``received_at`` and ``columns``.
+        """
 
-        self._start(name, stream.writeStream.outputMode("update").foreachBatch(handle))
+        def stage(batch: DataFrame) -> list[Snapshot]:
+            entry = LedgerEntry(self.warehouse, f"{name}_events", batch, ["event_id"], "received_at")
+            steps = [lambda: stage_batch(entry.fresh), entry.stage]
+            tables, ledger = run_concurrently(self.warehouse.spark, lambda step: step(), steps)
+            return [*tables, ledger]
 
-    def append_files(self, name: str, stream: DataFrame) -> None:
-        """Start appending a stream to the plain Parquet folder ``<root>/<name>``."""
-        path = f"{self.warehouse.root}/{name}"
-        self._start(name, stream.writeStream.format("parquet").option("path", path))
+        needed = events.select(*dict.fromkeys(["event_id", "received_at", *columns]))
+        self.publish(name, needed, stage, prepare=lambda batch: batch.distinct())
 
     def wait(self) -> None:
         """Block until every stream has ended. If one fails, stop the others and raise its error."""
@@ -89,40 +92,21 @@ class WarehouseSink:
         finally:
             self.stop()
 
-    def catch_up(self) -> None:
-        """Block until every stream has published all that has landed so far."""
-        for query in self.queries:
-            query.processAllAvailable()
-
     def stop(self) -> None:
         """Stop every stream. A batch that is cut short is repeated on the next start."""
         for query in self.queries:
             query.stop()
 
-    def _checkpoint(self, name: str) -> str:
-        return f"{self.warehouse.root}/_checkpoints/{name}"
-
-    def _start(self, name: str, writer: DataStreamWriter) -> None:
-        writer = writer.option("checkpointLocation", self._checkpoint(name))
-        with _STARTING, overriding(self.warehouse.spark, self._settings):
-            self.queries.append(writer.trigger(**self._trigger).start())
-
 
-def stage_upsert(
-    warehouse: Warehouse,
-    table: str,
-    updates: DataFrame,
-    keys: Sequence[str],
-    period: str,
-    keep: Column | None = None,
-) -> Snapshot:
-    """Replace or add rows by key, rewriting only the partitions that the updates fall in.
+def add_to_daily_sums(
+    warehouse: Warehouse, table: str, partial: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, list[int]]:
+    """A table's rows with partial sums added, on the days (``date_key``) that these fall in.
 
-    ``period`` is a day or month column that the keys determine. An update that fails ``keep``
-    removes its stored row instead.
+    It suits tables with few rows a day, since those days are then rewritten whole.
     """
-    touched = [row[period] for row in updates.select(period).distinct().collect()]
-    stored = warehouse.read_partitions(table, updates.schema, touched)
-    kept = updates if keep is None else updates.where(keep)
-    merged = kept.unionByName(stored.join(updates, list(keys), "left_anti"))
-    return warehouse.stage_partitions(table, merged, period, touched)
+    days = distinct_values(partial, "date_key")
+    measures = [column for column in partial.schema if column.name not in (*keys, "date_key")]
+    totals = [F.sum(column.name).cast(column.dataType).alias(column.name) for column in measures]
+    both = partial.union(warehouse.read_partitions(table, partial.schema, days))
+    return both.groupBy(*keys, "date_key").agg(*totals).select(partial.columns), days

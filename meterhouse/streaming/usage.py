@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from meterhouse.forecasting.calibration import observed_inputs
 from meterhouse.functions.aggregates import named, sums
-from meterhouse.functions.clock import MINUTE, day_of, period_number, seconds
+from meterhouse.functions.clock import HOUR, MINUTE, day_of, period_number, period_start, seconds
 from meterhouse.functions.keys import date_key
 from meterhouse.functions.requests import is_failure, token_cost, total_tokens
 from meterhouse.ingest.catalog import PRICES
-from meterhouse.operators.sizing import broadcast_if_small
+from meterhouse.operators.joins import join_lookup, rows_matching
 from meterhouse.sources.scratch import materialize
 from meterhouse.sources.warehouse import Snapshot
-from meterhouse.streaming import feed
-from meterhouse.streaming.sink import WarehouseSink, stage_upsert
+from meterhouse.streaming.feed import is_on_time
+from meterhouse.streaming.sink import WarehouseSink, add_to_daily_sums
 
 HOURLY_USAGE = "hourly_model_usage"
 SET_ASIDE_EVENTS = "set_aside_events"
@@ -29,45 +29,46 @@ _TOKENS = ["tokens_input", "tokens_output"]
 def hourly_model_usage(events: DataFrame, sink: WarehouseSink, models: DataFrame) -> None:
     """Keep events, errors, tokens and cost per model and hour.
 
-    Events that are not on time, or name no known model, go to the folder ``set_aside_events``.
+    Events that are not on time, or name no known model, go to the table ``set_aside_events``.
     """
-    prices = broadcast_if_small(models.select("model_id", *PRICES))
+    warehouse, prices = sink.warehouse, models.select("model_id", *PRICES)
+    reason = F.when(~is_on_time(), "not_on_time").when(F.isnull(PRICES[0]), "unknown_model")
     measures = {"n_events": F.count("*"), "n_errors": F.count_if(is_failure())}
-    priceable = events.fillna(0, _TOKENS).join(prices, "model_id", "left_semi")
-    hours = (
-        feed.on_time_once(priceable, "model_id", "http_status", *_TOKENS)
-        .groupBy(F.window("event_time", "1 hour"), "model_id")
-        .agg(*named(measures), *sums(*_TOKENS))
-        .select(feed.window_start().alias("hour_start"), "model_id", *measures, *_TOKENS)
-    )
 
-    def stage(changed: DataFrame) -> list[Snapshot]:
-        priced = changed.join(prices, "model_id").select(
-            *changed.columns,
-            token_cost().cast("decimal(32,10)").alias("cost_usd"),
-            date_key("hour_start").alias("date_key"),
+    def stage(batch: DataFrame) -> list[Snapshot]:
+        judged = join_lookup(batch, prices, "model_id", "left", spread_by="event_id")
+        added = (
+            judged.where(reason.isNull())
+            .fillna(0, _TOKENS)
+            .withColumn("hour_start", period_start("request_timestamp", HOUR))
+            .groupBy("hour_start", "model_id", *PRICES)
+            .agg(*named(measures), *sums(*_TOKENS))
+            .withColumn("cost_usd", token_cost().cast("decimal(32,10)"))
+            .withColumn("date_key", date_key("hour_start"))
+            .drop(*PRICES)
         )
-        keys = ["hour_start", "model_id"]
-        return [stage_upsert(sink.warehouse, HOURLY_USAGE, priced, keys, "date_key")]
+        hours, days = add_to_daily_sums(warehouse, HOURLY_USAGE, added, ["hour_start", "model_id"])
+        unused = judged.select(*batch.columns, reason.alias("reason")).dropna(subset="reason")
+        return [
+            warehouse.stage_partitions(HOURLY_USAGE, hours, "date_key", days),
+            warehouse.stage_append(SET_ASIDE_EVENTS, unused),
+        ]
 
-    reason = F.when(~feed.is_on_time(), "not_on_time").when(F.isnull(PRICES[0]), "unknown_model")
-    unused = events.join(prices, "model_id", "left").select(*events.columns, reason.alias("reason"))
-    sink.publish(HOURLY_USAGE, hours, stage)
-    sink.append_files(SET_ASIDE_EVENTS, unused.dropna(subset="reason"))
+    sink.publish_events(HOURLY_USAGE, events, events.columns, stage)
 
 
 def user_sessions(events: DataFrame, sink: WarehouseSink, gap: int = SESSION_GAP_SECONDS) -> None:
     """Keep each user's sessions, open ones included; a pause of over ``gap`` seconds ends one.
 
     Events within one gap-long slot always share a session, so they are summed per slot first and
-    even the busiest user has few rows to order. Only stored sessions that end late enough to
-    touch a new event are reopened.
+    even the busiest user has few rows to order. Only those of a user's stored sessions that lie
+    within reach of the user's new events are reopened; all others stay in their files.
     """
     warehouse = sink.warehouse
 
     def stage(batch: DataFrame) -> list[Snapshot]:
         at = F.col("request_timestamp")
-        slots = (
+        slots = materialize(
             batch.groupBy("user_id", period_number("request_timestamp", gap).alias("slot"))
             .agg(
                 F.min(at).alias("started_at"),
@@ -79,15 +80,26 @@ def user_sessions(events: DataFrame, sink: WarehouseSink, gap: int = SESSION_GAP
             .withColumn("date_key", date_key("ended_at"))
             .drop("slot")
         )
-        reach = batch.agg((F.min(at) - seconds(gap)).alias("reach")).select(date_key("reach"))
-        first_day = reach.first()[0]
-        days = [day for day in warehouse.partitions(SESSIONS) if first_day and day >= first_day]
-        reopened = warehouse.read_partitions(SESSIONS, slots.schema, days)
-        merged = _join_sessions(slots.unionByName(reopened), gap)
-        return [warehouse.stage_partitions(SESSIONS, merged, "date_key", days)]
+        reach = slots.groupBy("user_id").agg(
+            (F.min("started_at") - seconds(gap)).alias("since"),
+            (F.max("ended_at") + seconds(gap)).alias("until"),
+        )
+        stored_days = warehouse.partitions(SESSIONS)
+        first_day = stored_days and reach.agg(F.min(date_key("since"))).first()[0]
+        days = [day for day in stored_days if first_day and day >= first_day]
+        reopened = (
+            rows_matching(warehouse.read_partitions(SESSIONS, slots.schema, days), slots, "user_id")
+            .join(reach, "user_id")
+            .where("ended_at >= since AND started_at <= until")
+            .select(slots.columns)
+        )
+        merged = _join_sessions(slots.union(reopened), gap)
+        key = ["user_id", "started_at", "date_key"]
+        return [warehouse.stage_delta(SESSIONS, merged, key, removed=reopened)]
 
-    attributed = events.dropna(subset="user_id").fillna(0, _TOKENS)
-    sink.publish(SESSIONS, feed.on_time_once(attributed, "user_id", "http_status", *_TOKENS), stage)
+    usable = events.where(is_on_time()).dropna(subset="user_id").fillna(0, _TOKENS)
+    needed = ["user_id", "request_timestamp", "http_status", *_TOKENS]
+    sink.publish_events(SESSIONS, usable, needed, stage)
 
 
 def industry_baselines(events: DataFrame, sink: WarehouseSink, users: DataFrame) -> None:
@@ -103,10 +115,10 @@ def industry_baselines(events: DataFrame, sink: WarehouseSink, users: DataFrame)
         activity = materialize(
             batch.groupBy("user_id", "day")
             .agg(F.count("*").alias("n_requests"), *sums(*_TOKENS))
-            .join(users.select("user_id", "industry"), "user_id")
+            .join(rows_matching(users.select("user_id", "industry"), batch, "user_id"), "user_id")
         )
         arrivals = activity.groupBy("user_id", "industry").agg(F.min("day").alias("day"))
-        seen = warehouse.read(_SEEN_USERS, arrivals.schema)
+        seen = rows_matching(warehouse.read(_SEEN_USERS, arrivals.schema), activity, "user_id")
         newcomers = materialize(arrivals.join(seen, "user_id", "left_anti"))
         added = (
             activity.unionByName(newcomers.withColumn("n_users", F.lit(1)), True)
@@ -125,7 +137,7 @@ def industry_baselines(events: DataFrame, sink: WarehouseSink, users: DataFrame)
 
     needed = ["user_id", "day", *_TOKENS]
     usable = events.withColumn("day", day_of("request_timestamp")).dropna(subset=needed)
-    sink.publish(BASELINES, feed.first_deliveries(usable, *needed), stage)
+    sink.publish_events(BASELINES, usable, needed, stage)
 
 
 def _join_sessions(pieces: DataFrame, gap: int) -> DataFrame:

@@ -1,10 +1,11 @@
 """Streaming jobs give the batch answer however the feed is cut, repeated or interrupted."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 
 from meterhouse import plain_sql
 from meterhouse.errors import IntegrityError
-from meterhouse.sources.deliveries import watch_lines
+from meterhouse.sources.deliveries import is_readable, landed_files, watch_lines
 from meterhouse.sources.schemas import REQUEST_EVENTS
 from meterhouse.sources.tables import RawTables, literal_table, table_path
 from meterhouse.sources.warehouse import Warehouse
@@ -21,7 +22,7 @@ from meterhouse.streaming.feed import read_feed
 from meterhouse.streaming.replay import replay
 from meterhouse.streaming.sink import WarehouseSink
 from tests.compare import assert_same_table, rows_of, run_sql
-from tests.datasets import awkward_files, write_files
+from tests.datasets import awkward_files, clean_tables, stray_files, write_files, write_tables
 
 # For each job: the table that it keeps, and the job itself given the raw tables.
 JOBS = {
@@ -58,18 +59,16 @@ class CrashingWarehouse(Warehouse):
 class Gateway:
     """Lands events in a feed folder and runs a job over them, from a cold start every time."""
 
-    def __init__(self, spark, folder: Path, job):
-        self.spark, self.job = spark, job
+    def __init__(self, spark, folder: Path, job, compact_every: int = 100):
+        self.spark, self.job, self.compact_every = spark, job, compact_every
         self.feed, self.root = folder / "feed", str(folder / "warehouse")
         self.feed.mkdir()
-        self.state = []
 
     def deliver(self, events: pa.Table, kind: type[Warehouse] = Warehouse) -> Warehouse:
         pq.write_table(events, self.feed / f"{len(list(self.feed.iterdir()))}.parquet")
-        sink = WarehouseSink(kind(self.spark, self.root))
+        sink = WarehouseSink(kind(self.spark, self.root), compact_every=self.compact_every)
         self.job(read_feed(self.spark, str(self.feed)), sink)
         sink.wait()
-        self.state = sink.queries[0].lastProgress.stateOperators
         return sink.warehouse
 
 
@@ -88,22 +87,59 @@ def events_at(spark, received_minute: int, *calls: tuple[int, int]) -> pa.Table:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_survives_batching_redelivery_and_a_crash(spark, tmp_path, medium_dir, name):
+def test_job_survives_disorder_redelivery_a_crash_and_compaction(spark, tmp_path, medium_dir, name):
     table, make_job = JOBS[name]
-    gateway = Gateway(spark, tmp_path, make_job(RawTables.read(spark, medium_dir)))
+    gateway = Gateway(spark, tmp_path, make_job(RawTables.read(spark, medium_dir)), compact_every=3)
     events = pq.read_table(table_path(medium_dir, REQUEST_EVENTS))
-    events = events.sort_by([("received_at", "ascending"), ("event_id", "ascending")])
-    third = events.num_rows // 3
+    events = events.take(np.random.default_rng(0).permutation(events.num_rows))
+    quarter = events.num_rows // 4
 
-    gateway.deliver(events[:third])
+    gateway.deliver(events[:quarter])
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        gateway.deliver(events[third - 50 : 2 * third], CrashingWarehouse)
+        gateway.deliver(events[quarter - 50 : 2 * quarter], CrashingWarehouse)
+    gateway.deliver(events[2 * quarter : 3 * quarter])
     warehouse = gateway.deliver(events)
 
     expected = run_sql(plain_sql.statement(name), medium_dir)
-    assert list(warehouse.progress.values()) == [2] and expected.num_rows > 0
+    assert list(warehouse.progress.values()) == [3] and expected.num_rows > 0
     assert_same_table(warehouse.read(table).select(expected.schema.names), expected)
-    assert all(operator.numRowsRemoved > 0 for operator in gateway.state)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_fact_ingest", "stream_spend_alerts", "stream_user_sessions", "stream_usage_baseline"],
+)
+def test_a_batch_writes_no_more_when_ten_times_as_much_is_stored(spark, tmp_path, name):
+    users = [(f"u{n}", "Pro", "Works", "Legal", date(2025, 1, 1), "eu-west") for n in range(2000)]
+    data_dir = write_tables(tmp_path / "data", clean_tables() | {"api_users": users})
+    gateway = Gateway(spark, tmp_path, JOBS[name][1](RawTables.read(spark, data_dir)))
+
+    def rows_written(numbers: range) -> int:
+        before, at = set(Path(gateway.root).rglob("*.parquet")), datetime(2026, 1, 2)
+        call = ("m-premium", "/v1/chat", at, Decimal(1), 9000, 9000, 200, False)
+        events = [(n, at, f"r{n}", f"u{n}", *call) for n in numbers]
+        gateway.deliver(literal_table(spark, events, REQUEST_EVENTS.schema).toArrow())
+        added = set(Path(gateway.root).rglob("*.parquet")) - before
+        return sum(pq.read_metadata(path).num_rows for path in added)
+
+    batches = [range(100), range(100, 110), range(110, 1100), range(1100, 1110)]
+    _, on_small_state, _, on_large_state = map(rows_written, batches)
+    assert 10 <= on_small_state == on_large_state < 100
+
+
+def test_a_file_ten_minutes_out_of_order_corrects_a_spend_alert(spark, tmp_path):
+    models = RawTables.read(spark, write_tables(tmp_path / "data", clean_tables())).models
+    gateway = Gateway(spark, tmp_path, partial(alerts.spend_alerts, models=models))
+
+    def alerted_after(event_id: int, minute: int, tokens: int) -> list[tuple]:
+        at = datetime(2026, 2, 1, 12, minute)
+        event = (event_id, at, "r", "u", "m-premium", "/", at, Decimal(1), tokens, 0, 200, False)
+        warehouse = gateway.deliver(literal_table(spark, [event], REQUEST_EVENTS.schema).toArrow())
+        return rows_of(warehouse.read(alerts.SPEND_ALERTS).select("event_id"))
+
+    assert alerted_after(2, 20, 10_000) == [(2,)]
+    assert alerted_after(1, 10, 10_000) == [(1,)]
+    assert alerted_after(0, 0, -19_000) == []
 
 
 def test_a_stream_without_its_checkpoint_refuses_to_start_over(spark, tmp_path, warehouse):
@@ -129,16 +165,32 @@ def test_late_successes_withdraw_an_error_alert(spark, tmp_path):
     assert rows_of(calmed.select("window_start")) == [(datetime(2026, 2, 1, 22, 15),)]
 
 
-def test_an_unordered_archive_replays_in_order_of_arrival(spark, warehouse, awkward_dir):
+def test_an_interrupted_replay_resumes(spark, tmp_path, warehouse, awkward_dir):
     job = partial(usage.hourly_model_usage, models=RawTables.read(spark, awkward_dir).models)
-    replay(warehouse, table_path(awkward_dir, REQUEST_EVENTS), job, batch_seconds=60 * 86_400)
+    archive = str(tmp_path / "archive")
+    spark.read.parquet(table_path(awkward_dir, REQUEST_EVENTS)).repartition(3).write.parquet(archive)
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        replay(CrashingWarehouse(spark, warehouse.root), archive, job, max_files_per_batch=1)
+    replay(warehouse, archive, job, max_files_per_batch=1)
 
     expected = run_sql(plain_sql.statement("stream_hourly_model_usage"), awkward_dir)
-    assert warehouse.progress[usage.HOURLY_USAGE] >= 3
+    assert warehouse.progress[usage.HOURLY_USAGE] == 2
     assert_same_table(warehouse.read(usage.HOURLY_USAGE).drop("date_key"), expected)
-    set_aside = spark.read.parquet(f"{warehouse.root}/{usage.SET_ASIDE_EVENTS}")
     n_used = sum(expected["n_events"].to_pylist())
-    assert n_used + set_aside.select("event_id").distinct().count() == 2000
+    assert n_used + warehouse.read(usage.SET_ASIDE_EVENTS).count() == 2000
+
+
+def test_only_finished_csv_files_are_streamed_in(spark, tmp_path, warehouse):
+    folder = write_files(tmp_path / "landing", stray_files() | {"bad.csv": ["header", "not a record"]})
+    sink = WarehouseSink(warehouse)
+    ingest.load_request_files(watch_lines(spark, folder), sink)
+    sink.wait()
+
+    summary = ingest.file_summary(warehouse).select("file_name", "n_loaded", "n_quarantined")
+    loaded = [("B.CSV", 1, 0), ("a.csv", 1, 0), ("bad.csv", 0, 1), ("e.csv.gz", 1, 0)]
+    assert rows_of(summary) == loaded
+    unread = [name for name in landed_files(spark, folder) if not is_readable(name)]
+    assert unread == ["_c.csv", "a.csv.tmp", "d.csv.bak"]
 
 
 def test_each_landed_file_is_loaded_exactly_once(spark, tmp_path, awkward_dir):
