@@ -16,6 +16,11 @@ from meterhouse.operators.segments import SEGMENT, into_segments
 ACTIVITY_SUMS = ("n_requests", "n_users", "tokens_input", "tokens_output")
 
 
+def day_bit() -> Column:
+    """A fact's day of the month as one bit, so that distinct days combine by OR."""
+    return F.expr("shiftleft(1L, cast(date_key % 100 AS int))")
+
+
 def user_activity(mart: Mart, *split_by: str) -> DataFrame:
     """The facts reduced to a row per user, month and ``split_by``, with the user's columns.
 
@@ -28,7 +33,7 @@ def user_activity(mart: Mart, *split_by: str) -> DataFrame:
         n_requests=F.count("*"),
         tokens_input=F.sum("tokens_input"),
         tokens_output=F.sum("tokens_output"),
-        day_bits=F.expr("bit_or(shiftleft(1L, cast(date_key % 100 AS int)))"),
+        day_bits=F.bit_or(day_bit()),
     )
     return activity.withColumn("n_users", once_per("user_key", order=["month_key", *split_by]))
 

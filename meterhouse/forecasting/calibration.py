@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.analytics.usage import ACTIVITY_SUMS, merge_activity, user_activity
+from meterhouse.analytics.usage import ACTIVITY_SUMS, day_bit, merge_activity, user_activity
 from meterhouse.forecasting.assumptions import INPUT_RANGES, TOKEN_STEP
 from meterhouse.functions.aggregates import once_per, sums
 from meterhouse.functions.arithmetic import clamp, divide_half_even
+from meterhouse.functions.keys import month_of_date_key
 from meterhouse.marts.mart import Mart
 from meterhouse.operators.apportion import whole_percents
 from meterhouse.operators.segments import SEGMENT, into_segments
@@ -35,13 +36,16 @@ def observed_inputs() -> dict[str, Column]:
 
 def baselines_by(star: Mart, offered: DataFrame, *attributes: str) -> DataFrame:
     """A baseline for each value of some user attributes, such as ``company_name``."""
-    return _baselines(star, user_activity(star, "model_key"), offered, attributes)
+    monthly = _monthly(user_activity(star, "model_key"), attributes)
+    return _baselines(star, monthly, offered, attributes)
 
 
 def segment_baselines(star: Mart, offered: DataFrame, **attributes: str) -> DataFrame:
     """The overall baseline, and one for each value of each ``segment_type=attribute`` given."""
+    if not attributes:
+        return _baselines(star, into_segments(_overall_activity(star)), offered, SEGMENT)
     activity = into_segments(user_activity(star, "model_key"), **attributes)
-    return _baselines(star, activity, offered, SEGMENT)
+    return _baselines(star, _monthly(activity, SEGMENT), offered, SEGMENT)
 
 
 def mix_as_text() -> Column:
@@ -58,7 +62,35 @@ def user_model_mix(star: Mart, offered: DataFrame) -> DataFrame:
     return mix.select("user_id", "model_id", "n_requests", "pct")
 
 
-def _baselines(star: Mart, activity: DataFrame, offered: DataFrame, by: Sequence[str]) -> DataFrame:
+def _monthly(activity: DataFrame, by: Sequence[str]) -> DataFrame:
+    return merge_activity(activity, [*by, "model_key"]).repartition(*by)
+
+
+def _overall_activity(star: Mart) -> DataFrame:
+    """``_monthly`` for all users together, without a window over them.
+
+    One pass groups the facts by user, to count the users, and by model and month. What is left is
+    so small that the later steps share one partition, and need no further shuffle.
+    """
+    cell, is_user = ["model_key", "month_key"], F.isnull("model_key")
+    totals = [*sums("n_requests", "tokens_input", "tokens_output"), F.expr("bit_or(day_bits) day_bits")]
+    facts = star.facts.withColumns(
+        {"month_key": month_of_date_key(), "day_bits": day_bit(), "n_requests": F.lit(1)}
+    )
+    n_users = F.max(F.when(is_user, F.col("n_groups"))).over(Window.partitionBy())
+    return (
+        facts.groupingSets([["user_key"], cell], "user_key", *cell)
+        .agg(*totals)
+        .groupBy(cell)
+        .agg(*totals, F.count("*").alias("n_groups"))
+        .coalesce(1)
+        .withColumn("is_user", is_user)
+        .withColumn("n_users", n_users * once_per("is_user", order=cell))
+        .where("NOT is_user")
+    )
+
+
+def _baselines(star: Mart, monthly: DataFrame, offered: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row of inputs per group that has traffic on a model on offer.
 
     Rates and sizes cover all of a group's traffic, but its mix only the models on offer. Both come
@@ -70,9 +102,8 @@ def _baselines(star: Mart, activity: DataFrame, offered: DataFrame, by: Sequence
     totals = sums(*ACTIVITY_SUMS, "n_days")
     flags = broadcast_if_small(offered.select("model_id", F.lit(True).alias("on_offer")))
     per_model = (
-        star.with_models(merge_activity(activity, [*by, "model_key"]))
+        star.with_models(monthly)
         .join(flags, "model_id", "left")
-        .repartition(*by)
         .withColumn("n_days", days * once_per(*month, order=["model_id"]))
         .groupBy(*by, "model_id", "on_offer")
         .agg(*totals)
