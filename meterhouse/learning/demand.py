@@ -10,8 +10,10 @@ from meterhouse.functions.clock import HOUR, days_since, midnight, seconds
 from meterhouse.learning.linear import shrunk_mean
 
 _RECENT_HOURS = 28 * 24
-# How many requests it takes before a weekday's, or the recent weeks', own level counts for half.
+# How many requests it takes before an hour's, a weekday's or the recent level counts for half.
 _PRIOR_REQUESTS = 2000
+# An hour busier than this share of its like is a burst, and counts only up to that level.
+_BURST_QUANTILE = 0.95
 
 
 def forecast_hourly_demand(
@@ -19,8 +21,9 @@ def forecast_hourly_demand(
 ) -> DataFrame:
     """Learn from ``start`` until ``cut_off``, and predict every hour of the days that follow.
 
-    An hour's usual load is the median of that hour on working days or on weekends, which one
-    burst or outage cannot move. Its weekday and the level of the last four weeks then adjust it.
+    A forecast is the region's mean load times the share of that hour on working days or weekends.
+    A region with little traffic borrows that share from all regions together. Bursts are capped,
+    and the weekday and the level of the last four weeks adjust the result.
     After the first aggregation, a region has one row per hour, whatever its traffic.
     """
     known_hours = (cut_off - start).days * 24
@@ -32,8 +35,12 @@ def forecast_hourly_demand(
     )
     weekday = F.weekday("hour_start")
     region = Window.partitionBy("region")
-    alike = Window.partitionBy("region", weekday >= 5, F.hour("hour_start"))
-    capped = F.when(is_known, F.least("seen", F.percentile("seen", 0.95).over(alike)))
+    slot = [weekday >= 5, F.hour("hour_start")]
+    alike, pooled = Window.partitionBy("region", *slot), Window.partitionBy(*slot)
+    ceiling = F.greatest(F.percentile("seen", _BURST_QUANTILE).over(alike), F.lit(1))
+    capped = F.when(is_known, F.least("seen", ceiling))
+    flat = F.when(is_known, F.col("mean_load"))
+    pooled_shape = F.try_divide(F.sum("capped").over(pooled), F.sum(flat).over(pooled))
 
     def level(during: Column, among: WindowSpec) -> Column:
         """Traffic relative to what the same hours normally carry, bursts being capped."""
@@ -41,12 +48,14 @@ def forecast_hourly_demand(
         normal = F.sum(F.when(during, F.col("normal"))).over(among)
         return shrunk_mean(carried, normal, 1.0, _PRIOR_REQUESTS)
 
+    is_recent = is_known & (F.col("hour") >= known_hours - _RECENT_HOURS)
     weekday_level = level(is_known, Window.partitionBy("region", weekday))
-    recent_level = level(is_known & (F.col("hour") >= known_hours - _RECENT_HOURS), region)
-    predicted = F.round(F.zeroifnull("usual") * weekday_level * recent_level, 6)
+    adjustment = level(is_known, alike) * weekday_level * level(is_recent, region)
+    predicted = F.round(F.col("normal") * adjustment, 6)
     return (
-        series.withColumns({"usual": F.median("seen").over(alike), "capped": capped})
-        .withColumn("normal", F.avg("capped").over(alike))
+        series.withColumn("capped", capped)
+        .withColumn("mean_load", F.avg("capped").over(region))
+        .withColumn("normal", F.col("mean_load") * F.coalesce(pooled_shape, F.lit(1)))
         .withColumns({"predicted_requests": predicted, "n_seen": F.sum("seen").over(region)})
         .where(~is_known & (F.col("n_seen") > 0))
         .select("region", "hour_start", "actual_requests", "predicted_requests")

@@ -2,23 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.cases import mapped
-from meterhouse.session import run_concurrently
 from meterhouse.sources.scratch import materialize
 
 _MEANS = ("tokens_input", "tokens_output", "latency_ms")
 _FEATURES = ("volume", *_MEANS)
 
-# Centres are fitted to users pooled in cells this many to a standard deviation, so the fit's size
-# levels off as users grow. A fixed layout of the cells makes the seeded starts repeatable.
-_CELLS_PER_DEVIATION = 16
-_CELL_PARTITIONS = 8
-_SEEDS = (1, 2, 3)
+# The fit starts from the best of several k-means++ runs on this many users, picked by hash.
+_SEED_USERS = 5000
+_STARTS = 8
+# It then runs over all users until no centre moves further than this many standard deviations.
+_TOLERANCE = 0.01
+_MAX_PASSES = 50
 
 
 def usage_segments(requests: DataFrame, segments: int = 5) -> DataFrame:
@@ -52,31 +51,40 @@ def _standardised(profiles: DataFrame) -> DataFrame:
 
 
 def _fit_centres(points: DataFrame, count: int) -> list[list[float]]:
-    """The best of a few k-means runs."""
-    snapped = (
-        (F.rint(F.col(name) * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION).alias(name)
-        for name in _FEATURES
-    )
-    pooled = (
-        points.groupBy(*snapped)
-        .count()
-        .repartition(_CELL_PARTITIONS, *_FEATURES)
-        .sortWithinPartitions(*_FEATURES)
-    )
-    cells = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(pooled)
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=count, seed=seed, weightCol="count", tol=0.01).fit(cells)
-
-    cells.persist()
-    try:
-        if cells.count() == 0:
-            return [[0.0] * len(_FEATURES)]
-        runs = run_concurrently(points.sparkSession, fit, _SEEDS)
-    finally:
-        cells.unpersist()
-    best = min(runs, key=lambda model: round(model.summary.trainingCost, 3))
-    return [centre.tolist() for centre in best.clusterCenters()]
+    """Lloyd's k-means over every user, one aggregation per pass.
+
+    Sums are decimal and so exact, which makes the centres the same under any partitioning.
+    """
+    seeds = points.orderBy(F.xxhash64("user_id"), "user_id").select(*_FEATURES).take(_SEED_USERS)
+    if not seeds:
+        return [[0.0] * len(_FEATURES)]
+    starts = (_local_start(np.array(seeds), count, seed) for seed in range(_STARTS))
+    _, centres = min(starts, key=lambda start: start[0])
+    means = F.array(*(F.avg(F.col(name).cast("decimal(18,12)")) for name in _FEATURES))
+    for _ in range(_MAX_PASSES):
+        previous = centres.copy()
+        for cluster, mean in points.groupBy(_nearest(centres.tolist())).agg(means).collect():
+            centres[cluster - 1] = mean
+        if np.abs(centres - previous).max() <= _TOLERANCE:
+            break
+    return centres.tolist()
+
+
+def _local_start(sample: np.ndarray, count: int, seed: int) -> tuple[float, np.ndarray]:
+    """The cost and centres of one seeded k-means++ run on a sample."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+
+    random = np.random.default_rng(seed)
+    centres = random.choice(sample, 1)
+    while len(centres) < count and (far := distances(centres).min(axis=1)).any():
+        centres = np.vstack([centres, random.choice(sample, p=far / far.sum())])
+    for _ in range(_MAX_PASSES // 2):
+        nearest = distances(centres).argmin(axis=1)
+        for cluster in np.unique(nearest):
+            centres[cluster] = sample[nearest == cluster].mean(axis=0)
+    return distances(centres).min(axis=1).sum(), centres
 
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
