@@ -74,6 +74,13 @@ _SIGNUP_DAYS = 3 * 365 + 1
 _CANDIDATE_TIMES_PER_REQUEST = 3
 
 
+def load_test(raw: RawTables, catalog: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Made-up traffic as large as the real: real accounts and endpoints, the planned models."""
+    popularity = raw.requests.groupBy("endpoint_path").agg(F.count("*").alias("weight"))
+    endpoints = settle(popularity.join(raw.endpoints, "endpoint_path"))
+    return synthetic_requests(raw.users, catalog, endpoints, raw.requests.count(), seed=seed)
+
+
 def generate_tables(
     catalog: DataFrame,
     n_requests: int = 500_000,

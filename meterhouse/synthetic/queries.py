@@ -1,13 +1,11 @@
-"""Resampling and synthesis over a folder of input tables."""
+"""Resampling over a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterhouse.functions.randomness import DEFAULT_SEED, Draws
 from meterhouse.ingest.catalog import catalog_in, traffic_weights
-from meterhouse.sources.scratch import settle
 from meterhouse.sources.tables import RawTables
-from meterhouse.synthetic import generate, resampling
+from meterhouse.synthetic import resampling
 
 
 def assign_weighted_category(
@@ -32,12 +30,3 @@ def sample_weighted_seasonal(
     """A third of the requests, favouring busy hours and weekdays, numbered in time order."""
     requests = RawTables.read(spark, data_dir).requests.select("request_id", "request_timestamp")
     return resampling.seasonal_sample(requests, requests.count() // 3, "request_id", seed)
-
-
-def generate_requests(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """A load test as large as the real traffic: real accounts and endpoints, the planned models."""
-    raw = RawTables.read(spark, data_dir)
-    popularity = raw.requests.groupBy("endpoint_path").agg(F.count("*").alias("weight"))
-    endpoints = settle(popularity.join(raw.endpoints, "endpoint_path"))
-    catalog, n_requests = catalog_in(spark, data_dir), raw.requests.count()
-    return generate.synthetic_requests(raw.users, catalog, endpoints, n_requests, seed=seed)

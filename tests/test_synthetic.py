@@ -90,7 +90,8 @@ def test_generated_telemetry_meets_every_statistical_bound(spark, small_dir):
 
 
 def test_a_load_test_is_as_large_as_the_real_traffic(spark, small_dir):
-    made = queries.generate_requests(spark, small_dir).toPandas()
+    raw = RawTables.read(spark, small_dir)
+    made = generate.load_test(raw, catalog_in(spark, small_dir)).toPandas()
     assert made.request_id.nunique() == len(made) == len(pandas_table(small_dir, "api_requests"))
     assert made.user_id.isin(pandas_table(small_dir, "api_users").user_id).all()
     assert made.endpoint_path.isin(pandas_table(small_dir, "api_endpoints").endpoint_path).all()
