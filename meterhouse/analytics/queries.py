@@ -6,17 +6,20 @@ from meterhouse.analytics import (
     company_names,
     cost,
     dashboard,
+    drift,
     engagement,
     profile,
     reliability,
     retries,
+    revenue,
     sketches,
     spend,
     usage,
 )
 from meterhouse.ingest.catalog import catalog_in
 from meterhouse.marts.mart import snowflake_view, star_view
-from meterhouse.sources.tables import RawTables
+from meterhouse.sources.schemas import USER_CHANGES
+from meterhouse.sources.tables import RawTables, read_table
 from meterhouse.sources.warehouse import Warehouse
 
 
@@ -83,6 +86,17 @@ def catalog_price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend.price_drift(raw.requests, raw.models, catalog_in(spark, data_dir))
 
 
+def recurring_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in subscription revenue: new, upgraded, downgraded and lost accounts."""
+    raw = RawTables.read(spark, data_dir)
+    return revenue.revenue_bridge(raw.users, read_table(spark, data_dir, USER_CHANGES), raw.dates)
+
+
+def traffic_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model's latency and token distributions moved since the week before."""
+    return drift.weekly_drift(RawTables.read(spark, data_dir).requests)
+
+
 def usage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, users, active days and mean tokens: overall, per industry and per company."""
     return usage.usage_stats(star_view(RawTables.read(spark, data_dir)))

@@ -1,9 +1,10 @@
-"""Every query against its plain SQL, and the shape of every query's final plan."""
+"""Every query against its plain SQL, and the shape of every plan that it writes or returns."""
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from meterhouse import plain_sql
+from meterhouse.operators.sizing import BROADCAST_LIMIT_SETTING
 from meterhouse.queries import all_queries
 from meterhouse.session import overriding
 from tests.compare import assert_same_table, run_sql
@@ -25,9 +26,16 @@ def check_against_sql(spark, name: str, data_dir: str) -> DataFrame:
 
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
-def test_query_matches_plain_sql(spark, request, folder, name):
-    plan = final_plan(check_against_sql(spark, name, request.getfixturevalue(folder)))
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+def test_query_matches_plain_sql(spark, request, monkeypatch, folder, name):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        plans.append(final_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    plans.append(final_plan(check_against_sql(spark, name, request.getfixturevalue(folder))))
+    assert not [step for step in UNSCALABLE_STEPS for plan in plans if step in plan]
 
 
 @pytest.mark.parametrize(
@@ -63,9 +71,11 @@ def test_query_when_one_instant_holds_most_rows(spark, flooded_dir, name):
         "check_join_fanout",
         "cost_cube",
         "reconcile_marts",
+        "recurring_revenue_bridge",
         "scenario_table",
         "spend_concentration",
         "stream_user_sessions",
+        "traffic_drift",
         "usage_stats",
     ],
 )
@@ -83,3 +93,11 @@ def test_cost_question_reads_only_the_columns_it_needs(spark, small_dir):
     scans = [line for line in final_plan(result).splitlines() if "FileScan" in line]
     assert len(scans) == 5
     assert not [scan for scan in scans if "tokens_input" in scan or "company_name" in scan]
+
+
+@pytest.mark.parametrize("name", ["cost_by_model", "cost_by_industry_star"])
+def test_cost_question_shuffles_by_user_only_if_users_are_too_many(spark, small_dir, name):
+    plan = final_plan(QUERIES[name](spark, small_dir))
+    assert plan.count("hashpartitioning") == 1 and "hashpartitioning(user_key" not in plan
+    with overriding(spark, {BROADCAST_LIMIT_SETTING: "-1"}):
+        assert "hashpartitioning(user_key" in final_plan(check_against_sql(spark, name, small_dir))
