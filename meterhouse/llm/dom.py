@@ -42,7 +42,7 @@ _GROUP_OF = {tag: n for n, tags in enumerate(TAG_GROUPS.values()) for tag in tag
 _HINT_OF = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
 _UNSEEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "video"}
 _UNSEEN |= {"audio", "canvas", "button", "select", "textarea", "label"}
-_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"}
+_VOID = set("area base br col embed hr img input link meta source track wbr".split())
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("td", "th", "tr")}
 _CLOSES |= {"td": ("td", "th"), "th": ("td", "th")}
@@ -95,12 +95,16 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     prose = forest.of_children((forest.chars - forest.linked).clip(0))
     prose_rank = prose / (np.maximum.reduceat(prose, forest.roots)[forest.page] + 1)
     titles, articles = forest.below(forest.is_a("title")), forest.below(forest.is_a("article"))
+    beside_title = forest.of_children(forest.is_a("title"))[parent]
     titles_before = np.cumsum(forest.is_a("title"))
     _, alike, n_alike = np.unique(parent << 20 | forest.style, False, True, True)
     n_alike = np.where(forest.is_a("paragraph") | (n_nodes == 1), 1, n_alike[alike])
     # A class such as "has-sidebar" on an element around the headline describes the page, not it.
     is_wrapper = (titles > 0) & (forest.below(forest.is_a("paragraph")) > 0)
     is_wrapper &= ~forest.is_a("frame") | (page_share > 0.9)
+    # The outermost element around a node that has no headline: the page region that it is part of.
+    region = forest.above(np.arange(len(ones)) * ((titles == 0) & (titles[parent] > 0)))
+    region = region.astype(np.int64)
     features = {
         "depth": forest.depth,
         "chars": chars,
@@ -123,11 +127,17 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         "n_siblings": forest.of_children(ones)[parent],
         "n_alike_siblings": n_alike,
         "sibling_paragraphs": forest.of_children(forest.is_a("paragraph"))[parent],
-        "sibling_title": forest.of_children(forest.is_a("title"))[parent],
+        "sibling_title": beside_title,
         "sibling_share": chars / (chars[parent] + 1),
         "sibling_prose_rank": prose_rank[parent],
         "sibling_link_share": link_share[parent],
         "parent_page_share": page_share[parent],
+        "parent_alike_siblings": n_alike[parent],
+        "parent_first_chars": chars[np.minimum(parent + 1, len(ones) - 1)],
+        "region_share": np.where(region, page_share[region], -1),
+        "region_link_share": np.where(region, link_share[region], -1),
+        "region_holds_densest": np.where(region, forest.below(prose_rank > 0.95)[region], -1),
+        "region_beside_title": np.where(region, beside_title[region], -1),
     }
     features |= {f"is_{group}": forest.is_a(group) for group in TAG_GROUPS}
     for bit, hint in enumerate(HINTS):

@@ -5,7 +5,7 @@ nodes in which every kept node's parent is kept too, so a fluent paragraph canno
 rejected comment section. Pages are processed where they lie, without a shuffle.
 """
 
-from itertools import compress, pairwise
+from itertools import compress, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from meterhouse.llm.layouts import labelled_layouts
 # The classifier is fitted on at most this many pages of at most this size, plus made-up layouts.
 MAX_TRAINING_PAGES = 200
 MAX_TRAINING_PAGE_BYTES = 128 << 10
-N_LAYOUTS = 700
+N_LAYOUTS = 900
 
 _BATCH_BYTES = 1 << 20
 
@@ -80,8 +80,8 @@ def main_texts(pages: list[str], model: BoostedTrees) -> list[str]:
     forest = Forest(pages)
     log_odds = model.log_odds(_matrix(node_features(forest))) * (forest.below(forest.chars) > 0)
     kept = (decode_tree(forest.parent, log_odds) & (forest.chars > 0)).tolist()
-    extents = pairwise([*forest.roots, len(kept)])
-    return [" ".join(compress(forest.texts[start:stop], kept[start:stop])) for start, stop in extents]
+    extents = starmap(slice, pairwise([*forest.roots, len(kept)]))
+    return [" ".join(compress(forest.texts[nodes], kept[nodes])) for nodes in extents]
 
 
 def decode_tree(parents: np.ndarray, log_odds: np.ndarray) -> np.ndarray:

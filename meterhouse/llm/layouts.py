@@ -21,8 +21,9 @@ def labelled_layouts(n_pages: int, seed: int = 0) -> list[str]:
 class _Layout:
     def __init__(self, random: Random):
         self.random = random
-        self.dialect = random.choices(["semantic", "classes", "opaque"], [4, 3, 3])[0]
-        self.paragraph_tag = random.choices(["p", "div"], [9, 1])[0]
+        self.dialect = random.choices(["semantic", "classes", "opaque"], [3, 3, 4])[0]
+        self.is_bare = random.random() < 0.3
+        self.paragraph_tag = random.choices(["p", "div", "span"], [7, 2, 1])[0]
 
     def page(self) -> str:
         if self.random.random() < 0.06:
@@ -37,24 +38,38 @@ class _Layout:
         bottom = [(0.2, self.form), (0.2, self.notice), (0.9, self.footer)]
         before, after = ("".join(self.maybe(*part) for part in parts) for parts in (top, bottom))
         page = self.wrapped(before + self.wrapped("".join(around)) + after)
+        if self.random.random() < 0.08:
+            page = f"<table><tr><td>{before}<tr><td>{'<td>'.join(around)}<tr><td>{after}</table>"
         return self.element("body", f"<form>{page}</form>" if self.random.random() < 0.04 else page)
 
     def article(self) -> str:
         usual = [lambda: self.paragraphs(1, 3), self.heading, self.listing, self.quote, self.table]
-        intruding = [self.advert, self.sidebar, self.form] if self.dialect != "opaque" else []
-        kinds, weights = usual + intruding, [12, 2, 1, 1, 0.5] + [0.6] * len(intruding)
+        clutter = [self.advert, self.sidebar, self.form, self.notice, self.menu]
+        intruding = clutter if self.dialect != "opaque" else []
+        kinds, weights = usual + intruding, [12, 2, 1, 1, 0.5] + [0.5] * len(intruding)
         parts = self.random.choices(kinds, weights, k=self.random.choice([0, 1, 3, 5, 9]))
-        body = self.paragraphs(1, 2) + "".join(make() for make in parts)
+        blocks = [self.paragraphs(1, 2), *(make() for make in parts)]
+        if self.random.random() < 0.45:
+            blocks = [self.paragraphs(1, 1) for _ in range(self.random.choice([1, 2, 3, 5, 8, 20]))]
+        if intruding and self.random.random() < 0.4:
+            blocks.insert(self.random.randint(0, len(blocks)), self.random.choice(intruding)())
+        if self.random.random() < 0.25:
+            tag, name = self.random.choice(["div", "section"]), self.maybe(0.5, lambda: "part")
+            blocks = [self.element(tag, block, name) for block in blocks]
+        body = "".join(blocks)
         if self.random.random() < 0.3:
             body = self.element(self.random.choice(["div", "section"]), body, self.name("content"))
-        title = self.maybe(0.9, lambda: self.element(self.title_tag(), self.words(1, 14)))
+        title = self.maybe(0.85, self.title)
         if self.dialect == "semantic" and self.random.random() < 0.2:
             title = self.element("header", title)
-        tail = self.maybe(0.15, self.comments) + self.maybe(0.1, self.footer) if intruding else ""
-        return self.region("content", title + body + tail, main=True)
+        body += self.maybe(0.15, self.comments) + self.maybe(0.1, self.footer) if intruding else ""
+        if self.random.random() < 0.1:
+            return title + self.region("content", body, main=True)
+        return self.region("content", title + body, main=True)
 
-    def title_tag(self) -> str:
-        return self.random.choices(["h1", "h2"], [9, 1])[0]
+    def title(self) -> str:
+        tag = self.random.choices(["h1", "h2"], [9, 1])[0]
+        return self.element(tag, self.words(1, 14), main=True)
 
     def paragraphs(self, fewest: int, most: int) -> str:
         def paragraph() -> str:
@@ -94,8 +109,14 @@ class _Layout:
         return self.region("footer", self.maybe(0.5, self.links) + self.blurb(30))
 
     def sidebar(self) -> str:
-        teaser = self.maybe(0.5, lambda: self.blurb(50))
-        return self.region("sidebar", self.maybe(0.6, self.heading) + self.links() + teaser)
+        tag = self.random.choice(["div", "li", "article" if self.dialect == "semantic" else "div"])
+
+        def teaser() -> str:
+            return self.element(tag, self.element("h3", self.link()) + self.blurb(25))
+
+        entries = [self.links() + self.maybe(0.5, lambda: self.blurb(50)), self.blurb(40)]
+        entries.append(self.several(2, 4, teaser))
+        return self.region("sidebar", self.maybe(0.6, self.heading) + self.random.choice(entries))
 
     def advert(self) -> str:
         return self.region("advert", self.blurb(30) + self.maybe(0.4, self.link))
@@ -104,20 +125,24 @@ class _Layout:
         return self.region("notice", self.blurb(45) + self.maybe(0.6, self.link))
 
     def form(self) -> str:
+        if self.random.random() < 0.4:
+            return self.element("div", self.links(), self.name("form"), main=False)
         return self.element("form", self.blurb(20) + "<input><button>go</button>", main=False)
 
     def comments(self) -> str:
         tag, name = self.random.choice(["div", "div", "li", "article"]), self.name("comments")
         name = name if self.random.random() < 0.6 else ""
+        signature = self.random.choice([self.link, lambda: self.words(1, 5), lambda: ""])
 
         def comment() -> str:
-            author = self.maybe(0.8, lambda: self.element("div", self.link() + self.words(0, 4)))
+            author = self.element("div", signature())
             return self.element(tag, author + self.paragraphs(1, 2), name)
 
         return self.region("comments", self.maybe(0.7, self.heading) + self.several(1, 6, comment))
 
     def blurb(self, most: int) -> str:
-        text = self.words(2, most if self.dialect == "opaque" else most * self.random.choice([1, 4]))
+        stretch = 1 if self.dialect == "opaque" else self.random.choice([1, 4])
+        text = self.words(2, most * stretch)
         return text if self.random.random() < 0.5 else self.element("p", text)
 
     def link(self) -> str:
@@ -134,10 +159,13 @@ class _Layout:
 
     def name(self, hint: str) -> str:
         if self.dialect == "opaque":
-            return f"x{self.random.randrange(999)}"
+            return "" if self.is_bare else f"x{self.random.randrange(999)}"
         return self.random.choice(HINTS[hint].split())
 
     def region(self, hint: str, inner: str, main: bool = False) -> str:
+        if hint == "content" and self.random.random() < 0.2:
+            tags = ["div", "section", "td", *["main"] * (self.dialect != "opaque")]
+            return self.element(self.random.choice(tags), inner, main=main)
         if self.dialect == "semantic" and hint in _SEMANTIC_TAGS:
             return self.element(_SEMANTIC_TAGS[hint], inner, main=main)
         return self.element("div", inner, self.name(hint), main)

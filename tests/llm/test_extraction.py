@@ -14,12 +14,14 @@ from tests.llm.corpus import bag, stored_rows, with_clashing_columns
 
 # Made-up pages, in which all clutter says "junk".
 STORY, JUNK = ("A sentence of the story. " * 12).strip(), "Some junk that reads well. " * 9
-BODY = f"<h1>Title</h1><p>{STORY}<p>Short &amp; <b>bo</b>ld<br>end<script>junk</script>.<p>{STORY}</p>"
+BODY = f"<h1>Title</h1><p>{STORY}<p>Short &amp; <b>bo</b>ld<br>end<script>junk</script>."
+BODY += f"<p>{STORY}</p>"
 MAIN_TEXT = f"Title {STORY} Short & bold end. {STORY}"
 LINKS = "<ul>" + "<li><a href='/'>junk</a>" * 5 + "</ul>"
 LAYOUTS = [
     f"<header><p>junk</p><nav>{LINKS}</nav></header><main><article>{BODY}<aside>{JUNK}</aside>"
-    f"</article><section id='comments'>{f'<article><p>{JUNK * 3}</p></article>' * 3}</section></main>",
+    f"</article><section id='comments'>{f'<article><p>{JUNK * 3}</p></article>' * 3}</section>"
+    "</main>",
     f"<div class='cookieBanner'>{JUNK}</div><div class='wrap has-sidebar'><div class='post'>{BODY}"
     f"<div class='ad-slot'>junk</div></div><div class='sidebar'><p>{JUNK}</p></div></div>",
     f"<div class='a1'>{LINKS}</div><div class='b2'>{BODY}</div><div class='c3'>junk junk</div>",
@@ -73,8 +75,8 @@ def test_decoding_finds_the_best_consistent_choice():
 def test_odd_pages(spark, model):
     deep = f"<article>{'<div>' * 3000}{BODY}"
     long = f"<article><h1>Title</h1>{f'<p>{STORY}</i></span>' * 5000}"
-    rows = [(None, None, None), (1, "u", ""), (1, "u", "<![bad[ x ]]><script>junk"), (2, None, deep)]
-    rows += [(3, "u", long), (3, "u", long)]
+    rows = [(None, None, None), (1, "u", ""), (1, "u", "<![bad[ x ]]><script>junk")]
+    rows += [(2, None, deep), (3, "u", long), (3, "u", long)]
     texts = ["", "", "", MAIN_TEXT, *[" ".join(["Title", *[STORY] * 5000])] * 2]
     found = extraction.extract_main_text(pages(spark, rows), model)
     expected = [(page_id, url, text, "clash") for (page_id, url, _), text in zip(rows, texts)]
