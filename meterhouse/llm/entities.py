@@ -18,7 +18,7 @@ _UNQUOTED = r"""[^\s"']"""
 # After a colon, which prose uses too, only a value with a digit counts as a credential.
 _ASSIGNED = rf"""["']? ?(?:= ?["']?|: ?["']?(?={_UNQUOTED}{{0,64}}\d))"""
 
-# In order of precedence. None has a capturing group.
+# In order of precedence. None has a capturing group, or needs text beyond its own match.
 DETECTORS = (
     Detector(
         "email",
@@ -29,7 +29,7 @@ DETECTORS = (
     Detector(
         "secret",
         f"(?i:password|passwd|pwd|secret|token|api[_-]?key){_ASSIGNED}",
-        rf"(?={_UNQUOTED}{{6}}){_UNQUOTED}*[\p{{L}}\p{{N}}]",
+        rf"{_UNQUOTED}{{5,}}[\p{{L}}\p{{N}}]",
     ),
     Detector("secret", "AKIA|ASIA", "[A-Z0-9]{16}"),
     Detector("secret", "gh[pousr]_|sk-|xox[abprs]-", r"[\w-]{19,}[A-Za-z0-9]"),

@@ -7,13 +7,13 @@ corpus. Everything is a built-in Spark expression; only documents with a mention
 
 import hashlib
 import hmac
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.errors import SettingsError
+from meterhouse.functions.cases import first_match
 from meterhouse.llm.columns import free_name, let, positions, row_key, total
 from meterhouse.llm.entities import ALPHABETS, DETECTORS, GIVEN_NAMES, SURNAME, TITLES, Detector
 from meterhouse.operators.joins import join_lookup
@@ -25,10 +25,11 @@ SAME_FORMAT_ATTEMPTS = 6
 _ENTITY = ["kind", "issuer", "value"]
 _SYMBOL = r"[\p{L}\p{N}]"
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+"
+_TITLE = "|".join(TITLES.split())
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
 _FULL_NAME = (
-    rf"(?={_CAPITALISED}\.? \p{{Lu}})(?:(?:{'|'.join(TITLES.split())})\.?|{_GIVEN})"
-    rf"(?: (?:{_GIVEN})){{0,2}} {_CAPITALISED}(?:-{_CAPITALISED})?"
+    rf"(?={_CAPITALISED}\.? \p{{Lu}})(?:(?:(?:{_TITLE})\.? ){{1,3}}|(?:{_GIVEN}) )"
+    rf"(?:(?:{_GIVEN}) ){{0,2}}{_CAPITALISED}(?:-{_CAPITALISED})?"
 )
 _IDENTIFIER = "|".join(f"(?:{d.before})(?:{d.private})(?:{d.after})" for d in DETECTORS)
 
@@ -64,8 +65,8 @@ def pseudonymise(
         .groupBy(F.col("row").alias(row))
         .agg(in_order["text"].alias(added))
     )
-    gaps = F.split(text, _mention_pattern(text))
-    rewritten = private.join(replacements, row).withColumn(text_col, _interleave(gaps, F.col(added)))
+    new_text = F.coalesce(_interleave(F.split(text, _mention_pattern(text)), F.col(added)), text)
+    rewritten = private.join(replacements, row, "left").withColumn(text_col, new_text)
     result = docs.where(~is_private).unionByName(rewritten.drop(row), allowMissingColumns=True)
     if count_col:
         result = result.withColumn(count_col, F.zeroifnull(F.array_size(added)).cast("long"))
@@ -203,7 +204,8 @@ def _candidate(key: str, attempt: int) -> Column:
 
         address = F.array_join(F.transform(F.split(value, r"\."), octet).cast("array<string>"), ".")
         if surplus:
-            address = F.concat_ws(":", F.lit("2001:db8"), F.transform(positions(F.lit(6)), hex_group))
+            groups = F.transform(positions(F.lit(6)), hex_group)
+            address = F.concat_ws(":", F.lit("2001:db8"), groups)
         symbols = F.transform(shape, redraw)
         return F.when(kind == "ipv4", address).otherwise(let(symbols, _with_check_digits))
 
@@ -213,8 +215,9 @@ def _candidate(key: str, attempt: int) -> Column:
 def _alphabet(symbol: Column, place: Column, is_hex: Column) -> Column:
     """The characters that may stand in for one character of an entity."""
     opens_number = F.col("kind").isin("phone", "ssn") & (place == 0)
-    choice = F.when(opens_number, "234578").when(is_hex & symbol.between("a", "f"), "abcdef")
-    return reduce(lambda c, entry: c.when(symbol.rlike(entry[0]), entry[1]), ALPHABETS.items(), choice)
+    special = [(opens_number, "234578"), (is_hex & symbol.between("a", "f"), "abcdef")]
+    usual = [(symbol.rlike(members), letters) for members, letters in ALPHABETS.items()]
+    return first_match(special + usual)
 
 
 def _with_check_digits(symbols: Column) -> Column:
