@@ -114,7 +114,7 @@ def train(
     """Count every n-gram up to ``order`` in all texts, and store the counts in a filter.
 
     Counts are summed per batch before the shuffle, so frequent n-grams crowd no shard. A null
-    text is an end alone, repeated rows count each time, and no rows give a model that knows nothing.
+    text is an end alone, repeated rows count each time, and no rows give an empty model.
     """
     if order < 1 or bits_per_entry < 4:
         raise SettingsError("the order must be at least 1, and an entry needs at least 4 bits")
@@ -147,7 +147,8 @@ def train(
     is_unigrams = F.col("shard") < shape.n_shards
     summed = [F.when(is_unigrams, F.col(column)) for column in ("n_seen", "n_distinct")]
     *totals, n_bytes = shards.agg(*(F.zeroifnull(F.sum(c)) for c in [*summed, "n_bytes"])).first()
-    return BloomModel(Shape(order, shape.n_shards, *totals), shards.select("shard", "bits"), n_bytes)
+    trained = Shape(order, shape.n_shards, *totals)
+    return BloomModel(trained, shards.select("shard", "bits"), n_bytes)
 
 
 def score(

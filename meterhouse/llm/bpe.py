@@ -99,6 +99,7 @@ def encode(
     The ids are an array or, if ``packed``, little-endian unsigned 32-bit integers in one binary
     value. A null text has no tokens, and texts and words of any length are encoded whole. Null
     or repeated ids are carried along, other columns are ignored, and no rows give no rows.
+    What the pattern counts as a letter follows the Unicode version of the ``regex`` package.
     """
     context = docs.sparkSession.sparkContext
     vocabulary = context.broadcast((ranks, _merge_table(ranks)))
@@ -118,7 +119,8 @@ def encode(
                 n_tokens = np.diff(bounds).astype(np.int64)
                 yield pa.record_batch({"id": batch["id"], "n_tokens": n_tokens, "ids": column})
 
-    texts = docs.select(F.col(id_col).alias("id"), text_or_empty(text_col).alias("text"))
+    text = F.make_valid_utf8(text_or_empty(text_col))
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"))
     added = StructType.fromDDL(f"n_tokens long, ids {'binary' if packed else 'array<int>'}")
     # The larger a partition, the fewer of its words are new to it.
     n_partitions = max(context.defaultParallelism, estimated_bytes(docs) // _PARTITION_BYTES)

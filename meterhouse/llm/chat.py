@@ -22,7 +22,7 @@ HISTORY_TOKENS = 256
 BLOCK_TURNS = 512
 
 BEGIN, END = "<s>", "</s>"
-# Each usual role's marker: a user's turn is [INST]text[/INST]. Others are [ROLE]role[MSG]text[/MSG].
+# The usual roles' markers, as in [INST]text[/INST]. Any other turn is [ROLE]role[MSG]text[/MSG].
 MARKERS = {"system": "SYS", "user": "INST", "assistant": "RESP"}
 
 _MARKER_TOKENS = 2

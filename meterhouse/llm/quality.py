@@ -88,7 +88,10 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
 def keep_passing(
     docs: DataFrame, policy: Policy = CURRENT_POLICY, text_col: str = "text"
 ) -> DataFrame:
-    """The rows that a policy keeps, unchanged. They travel with their ledger rows, unshuffled."""
+    """The rows that a policy keeps, unchanged. They travel with their ledger rows, unshuffled.
+
+    Each row is judged by its text alone, and a null text is too short. An empty table stays empty.
+    """
     row = free_name(docs, "row")
     ledger = rule_ledger(docs.select(F.struct("*").alias(row), text_col), row, text_col)
     return apply_policy(ledger, policy).where("kept").select(f"{row}.*")

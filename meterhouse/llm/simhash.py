@@ -102,7 +102,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, unchanged: that with the lowest id, null ids coming last.
 
-    Rows that share an id are told apart by their texts, and a repeated row is kept once.
+    Rows that share an id are told apart by their texts, and a repeated row is kept once. Null and
+    blank texts form one group. Other columns pass through, and an empty table stays empty.
     """
     key = free_name(docs, "key")
     keyed = docs.withColumn(key, row_key(id_col, text_col))

@@ -17,7 +17,7 @@ def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:
     Two suffixes share a pointer exactly if their first ``depth`` bytes agree; those shorter than
     that have no meaningful one. The method is the bucket-pointer refinement of Schürmann and Stoye
     (2007). Buckets of equal q-grams are refined by sorting on the pointer found some bytes later.
-    Each refinement updates the pointers that the next one sorts on, and so nearly doubles the depth.
+    Each refinement updates the pointers that the next sorts on, and so nearly doubles the depth.
     """
     pointers = np.zeros(len(data) + depth, np.int32)
 

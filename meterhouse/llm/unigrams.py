@@ -21,7 +21,7 @@ _END = b"\n"
 
 
 def tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of each text's words, A to Z lower-cased, and its end; and each text's count."""
+    """64-bit hashes of the words, A to Z lower-cased, and end of each text; and their counts."""
     hashed = [
         np.fromiter(map(xxhash.xxh3_64_intdigest, [*text.lower().split(), _END]), np.uint64)
         for text in texts.to_pylist()

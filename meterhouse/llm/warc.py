@@ -192,7 +192,7 @@ def summarise_records(chunks: DataFrame) -> DataFrame:
     measured = F.struct("running_bytes", "running_digest", "source_id")
     last = chunks.where("is_last").select(*HEADERS, "payload_digest", measured.alias("own"))
     records = materialize(last)
-    responses = records.groupBy(F.col("record_id").alias("refers_to")).agg(F.max("own").alias("its"))
+    responses = records.groupBy("record_id").agg(F.max("own")).toDF("refers_to", "its")
     wanted = materialize(responses.join(records.select("refers_to").distinct(), "refers_to"))
     revisits = records.where("refers_to IS NOT NULL")
     resolved = join_lookup(revisits, wanted, "refers_to", "left", spread_by="record_id")

@@ -18,9 +18,8 @@ failure_bits replacements doc variant spans shard score content payload block tu
 
 def prose(random: Random, n_words: int) -> str:
     """Lower-case words that are unlikely to repeat."""
-    return " ".join(
-        "".join(random.choices("bcdfglmnprstaeiouéß", k=random.randint(3, 9))) for _ in range(n_words)
-    )
+    words = (random.choices("bcdfglmnprstaeiouéß", k=random.randint(3, 9)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def documents(spark: SparkSession, rows) -> DataFrame:

@@ -1,5 +1,6 @@
 import hashlib
 import struct
+import unicodedata
 from random import Random
 
 import pytest
@@ -34,9 +35,11 @@ def test_digests_match_tiktoken(spark, small_dir, ranks):
 
 def test_odd_texts_and_very_long_words(spark, ranks):
     random = Random(0)
-    points = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    # Whether a recently assigned character is a letter depends on each library's Unicode version.
+    points = [c for c in map(chr, range(0x110000)) if unicodedata.category(c) not in ("Cn", "Cs")]
     texts = [None, "", " ", "it's  \n\n they'RE\x00\x1c \x85", "<|endoftext|>", " " + "a" * 50_001]
-    texts += ["x" + "ha" * 9000, "=" * 7000, " " * 999 + "x", "".join(random.choices("etaoin", k=9000))]
+    texts += ["x" + "ha" * 9000, "=" * 7000, " " * 999 + "x"]
+    texts += ["".join(random.choices("etaoin", k=9000))]
     texts += ["".join(random.choices("的一是不了人我在有他", k=3000))]
     texts += ["".join(f"a{point}1 {point}'s" for point in points[:0x3100] + points[0x3100::37])]
     rows = [*enumerate(texts), (None, "no id"), (3, "same id"), (3, "same id")]
@@ -58,6 +61,7 @@ def test_ranks_in_any_order_contract_the_leftmost_lowest_pair(spark):
 
 def test_unknown_ids_decode_to_null_and_no_rows_to_no_rows(spark, ranks):
     given = [(0, None), (1, []), (2, [ranks[b"a"], 999_999]), (3, [None]), (4, [ranks[b"a"]])]
-    decoded = bpe.decode(literal_table(spark, given, "id int, token_ids array<int>").coalesce(1), ranks)
+    encoded = literal_table(spark, given, "id int, token_ids array<int>")
+    decoded = bpe.decode(encoded.coalesce(1), ranks)
     assert [row.decoded for row in decoded.collect()] == [b"", b"", None, None, b"a"]
     assert bpe.encode(documents(spark, []), ranks).collect() == []

@@ -10,8 +10,8 @@ from meterhouse.sources.tables import literal_table
 from tests.llm.corpus import bag, plan_of, with_clashing_columns
 
 # All chat turns in this file are made up for the tests.
-PIECES = ["</s>", "<s>", "[INST]", "[/INST]", "[/RESP]", "[\\SYS]", "[ROLE]", "[MSG]", "\\", "[", "<"]
-PIECES += ["/s>", "INST]", "%s", "$1", "😀", "\n", " word"]
+PIECES = ["</s>", "<s>", "[INST]", "[/INST]", "[/RESP]", "[\\SYS]", "[ROLE]", "[MSG]", "\\"]
+PIECES += ["[", "<", "/s>", "INST]", "%s", "$1", "😀", "\n", " word"]
 
 
 def turns(spark, rows):
@@ -56,7 +56,8 @@ def test_hostile_and_odd_turns_read_back_within_the_budget(spark, block_turns):
     for number in range(1, 300):
         role = random.choice(["user", "assistant", "assistant", "system", "[MSG]tool", None])
         text = "".join(random.choices(PIECES, k=random.randrange(6)))
-        rows.append((random.choice([1, 1, 3, None]), random.choice([number] * 9 + [5, None]), role, text))
+        turn = random.choice([number] * 9 + [5, None])
+        rows.append((random.choice([1, 1, 3, None]), turn, role, text))
     rows += rows[-9:]
     windows = chat.format_windows(turns(spark, rows), 120, 40, block_turns=block_turns)
     assert bag(row[:5] for row in chat.read_back(windows).collect()) == bag(expected_audit(rows))

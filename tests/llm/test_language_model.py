@@ -1,6 +1,7 @@
 import math
 import zlib
 from collections import Counter
+from itertools import accumulate
 from random import Random
 
 import numpy as np
@@ -44,8 +45,8 @@ def plain_scorer(training: list[str], order: int):
 
 def walk(random: Random, n_words: int) -> str:
     """A text in which each word has only three possible successors."""
-    state = 0
-    return " ".join(f"w{(state := (7 * state + random.randrange(3)) % 200)}" for _ in range(n_words))
+    steps = (random.randrange(3) for _ in range(n_words))
+    return " ".join(f"w{n}" for n in accumulate(steps, lambda at, step: (7 * at + step) % 200))
 
 
 def test_base_scores_are_exact(spark, small_dir):

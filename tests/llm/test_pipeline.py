@@ -26,7 +26,8 @@ def folder_with(spark, tmp_path, texts) -> str:
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
-    data_dir, docs = folder_with(spark, tmp_path, []), with_clashing_columns(as_documents(spark, TEXTS))
+    data_dir = folder_with(spark, tmp_path, [])
+    docs = with_clashing_columns(as_documents(spark, TEXTS))
     survivors = [[1, 1, 2, 6, 7, None], [1, 6, 7, None], [1, 7, None], [1, 7, None]]
     for (_, stage), expected in zip(corpus_pipeline.STAGES, survivors):
         columns, docs = docs.dtypes, materialize(stage(spark, docs, data_dir))

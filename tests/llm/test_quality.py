@@ -50,7 +50,8 @@ def test_each_rule_sets_its_own_bit(ledger):
 def test_policies_and_ablations_need_only_the_bits(ledger):
     bits = ledger.select("failure_bits", "n_words")
     changes = quality.policy_changes(bits, [quality.BASE_POLICY, quality.CURRENT_POLICY])
-    assert bag(changes.drop("n_words")) == bag([(False, False, 2), (True, False, 4), (True, True, 5)])
+    expected = [(False, False, 2), (True, False, 4), (True, True, 5)]
+    assert bag(changes.drop("n_words")) == bag(expected)
     regained = dict(quality.ablations(bits).select("rule", "n_docs_regained").collect())
     assert regained == {rule: rule in quality.CURRENT_POLICY.fatal for rule in quality.RULES}
     with pytest.raises(SettingsError):

@@ -26,10 +26,10 @@ def plain_removal(texts: list[str | None], width: int) -> list[tuple[list, bytes
 
 def test_the_corpus_matches_a_set_of_all_windows(spark, medium_dir):
     ids, texts = zip(*sorted(stored_rows(medium_dir, "documents", "doc_id", "text")))
-    expected = [
-        (i, size := len(text.encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for i, text, (spans, kept) in zip(ids, texts, plain_removal(texts, 100))
-    ]
+    expected = []
+    for doc_id, text, (spans, kept) in zip(ids, texts, plain_removal(texts, 100)):
+        size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, size, size - len(kept), len(spans), digest))
     assert bag(queries.repeated_substrings(spark, medium_dir)) == bag(expected)
 
 
@@ -43,11 +43,11 @@ def test_boundaries_overlaps_and_crowded_anchors(spark, width, crowded_runs):
     for _ in range(60):
         start = random.randrange(300)
         texts.append(prose(random, 9) + passage[start : start + random.randint(90, 160)] + "ü")
-    found = substring_dedup.remove_repeats(
-        documents(spark, list(enumerate(texts))[::-1]), width, crowded_runs=crowded_runs, runs_per_shard=900
-    )
-    rows = found.orderBy("doc_id").collect()
-    assert [(list(map(tuple, row.removed)), row.kept) for row in rows] == plain_removal(texts, width)
+    docs = documents(spark, list(enumerate(texts))[::-1])
+    sharding = {"crowded_runs": crowded_runs, "runs_per_shard": 900}
+    rows = substring_dedup.remove_repeats(docs, width, **sharding).orderBy("doc_id").collect()
+    found = [(list(map(tuple, row.removed)), row.kept) for row in rows]
+    assert found == plain_removal(texts, width)
 
 
 def test_odd_ids(spark):

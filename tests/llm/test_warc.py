@@ -18,8 +18,8 @@ PAGES = [(1, "http://a.example/", LARGE), (9, None, LARGE), (4, "http://b.exampl
 PAGES += [(2, "http://c.example/\r\nWARC-Type: x", None), (3, "", ""), (-5, "u", "é" * 500)]
 PAGES += [(6, "u", "é" * 500), (7, "u", "x" * 999), (8, "u", "x" * 999)]
 PAGES += [(10, "u", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n")]
-FOREIGN = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: a\r\n b\r\nContent-Length: 5\r\n\r\n"
-FOREIGN += b"hello\r\n\r\n"
+FOREIGN = b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI: a\r\n b\r\n"
+FOREIGN += b"Content-Length: 5\r\n\r\nhello\r\n\r\n"
 
 
 def chunks_of(spark, pages):
@@ -29,7 +29,8 @@ def chunks_of(spark, pages):
 
 @pytest.mark.parametrize("pages", [PAGES, []])
 def test_round_trip_matches_plain_sql(spark, tmp_path, pages):
-    literal_table(spark, pages, SCHEMAS["pages"]).coalesce(2).write.parquet(f"{tmp_path}/pages.parquet")
+    table = literal_table(spark, pages, SCHEMAS["pages"])
+    table.coalesce(2).write.parquet(f"{tmp_path}/pages.parquet")
     expected = run_sql(plain_sql.statement("archived_pages"), str(tmp_path))
     assert_same_table(queries.warc_round_trip(spark, str(tmp_path)), expected)
 
@@ -53,7 +54,8 @@ def test_null_and_repeated_ids_and_leftover_files(spark, tmp_path):
     manifest = warc.write_archives(chunks_of(spark, pages), str(tmp_path), in_order=True)
     records = warc.summarise_records(warc.read_chunks(manifest))
     expected = [(None, "revisit", "1", True), *[("1", "response", None, True)] * 3]
-    assert bag(records.select("source_id", "record_type", "refers_to_source", "intact")) == bag(expected)
+    found = records.select("source_id", "record_type", "refers_to_source", "intact")
+    assert bag(found) == bag(expected)
 
 
 def test_foreign_archives_are_read_up_to_their_damage(spark, tmp_path):
@@ -63,7 +65,7 @@ def test_foreign_archives_are_read_up_to_their_damage(spark, tmp_path):
     (tmp_path / "junk.warc").write_bytes(b"not an archive")
     rows = warc.read_chunks(warc.find_archives(spark, str(tmp_path))).collect()
     found = [(row.archive.rpartition("/")[2], row.url, row.data, bool(row.error)) for row in rows]
-    expected = [(name, "a b", b"hello", False) for name in ("plain.warc", "plain.warc", "cut.warc.gz")]
+    expected = [(name, "a b", b"hello", False) for name in ["plain.warc"] * 2 + ["cut.warc.gz"]]
     expected += [(name, None, None, True) for name in ("cut.warc.gz", "junk.warc")]
     assert bag(found) == bag(expected)
 
