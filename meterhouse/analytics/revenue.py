@@ -25,7 +25,8 @@ def revenue_bridge(users: DataFrame, changes: DataFrame, dates: DataFrame) -> Da
         "downgrade_usd": F.when((after > 0) & (after < before), before - after),
         "lost_usd": F.when(after == 0, before),
     }
-    net = {"net_usd": after - before, "net_paying": (after > 0).cast("int") - (before > 0).cast("int")}
+    starts_paying = (after > 0).cast("int") - (before > 0).cast("int")
+    net = {"net_usd": after - before, "net_paying": starts_paying}
     totals = {name: F.zeroifnull(F.sum(value)) for name, value in (movements | net).items()}
     calendar = dates.select(month_of_date_key().alias("month_key"), F.lit(True).alias("reported"))
     so_far = Window.orderBy("month_key")
@@ -45,7 +46,7 @@ def revenue_bridge(users: DataFrame, changes: DataFrame, dates: DataFrame) -> Da
 def _month_end_fees(users: DataFrame, changes: DataFrame) -> DataFrame:
     """Each account's fee before and after every month in which it signed up or changed.
 
-    A signup has no ``changed_at`` and so sorts first: any change, even an earlier one, overrides it.
+    A signup has no ``changed_at`` and so sorts first: even an earlier change overrides it.
     """
     signups = users.select("user_id", "billing_tier", month_key("signup_date").alias("month_key"))
     moves = usable_tier_changes(changes).withColumn("month_key", month_key("changed_at"))

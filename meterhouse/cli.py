@@ -214,6 +214,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_run, needs="delivery warehouse")
     command(_costs, needs="warehouse")
     command(_merge, needs="warehouse", accepts="events user-changes")
+    command(_restate, needs="warehouse catalog", accepts="data")
+    command(_compact, needs="warehouse")
     projection = command(_forecast, needs="warehouse catalog", accepts="scenarios")
     projection.add_argument("--presets", action="store_true", help="add the standard scenarios")
     projection.add_argument("--months", type=int, default=DEFAULT_OUTLOOK.months)

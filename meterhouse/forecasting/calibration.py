@@ -73,7 +73,8 @@ def _overall_activity(star: Mart) -> DataFrame:
     so small that the later steps share one partition, and need no further shuffle.
     """
     cell, is_user = ["model_key", "month_key"], F.isnull("model_key")
-    totals = [*sums("n_requests", "tokens_input", "tokens_output"), F.expr("bit_or(day_bits) day_bits")]
+    days = F.bit_or("day_bits").alias("day_bits")
+    totals = [*sums("n_requests", "tokens_input", "tokens_output"), days]
     facts = star.facts.withColumns(
         {"month_key": month_of_date_key(), "day_bits": day_bit(), "n_requests": F.lit(1)}
     )

@@ -106,15 +106,14 @@ def attributed_requests(star: Mart, snowflake: Mart) -> DataFrame:
     def with_parent(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
         return join_lookup(rows, parent, key, spread_by=rows.columns[0])
 
-    companies = snowflake.companies.select("company_key", F.col("industry").alias("company_industry"))
+    shown = ["request_id", "user_id", "model_id", "date_key", "cost_usd", "industry"]
+    companies = snowflake.companies.withColumnRenamed("industry", "company_industry")
     employers = with_parent(snowflake.users, companies, "company_key")
     by_company = with_parent(snowflake.facts, employers, "user_key")
     return (
         star.with_models(with_parent(star.facts, star.users, "user_key"))
         .join(by_company.select("request_id", "company_industry"), "request_id", "left")
-        .select(
-            "request_id", "user_id", "model_id", "date_key", "cost_usd", "industry", "company_industry"
-        )
+        .select(*shown, "company_industry")
     )
 
 

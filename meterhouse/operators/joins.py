@@ -69,7 +69,7 @@ def rows_matching(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def _key_ranges(wanted: DataFrame, key: str) -> list[tuple]:
-    """The least and greatest key under each prefix, for the longest prefixes that are few enough."""
+    """The least and greatest key under each prefix, taking the longest that are few enough."""
     text = F.col(key).cast("string")
     prefixes = [*(F.left(text, F.length(text) - cut) for cut in (0, 2, 3, 4, 6, 8)), F.lit("")]
     counts = wanted.agg(*map(F.approx_count_distinct, prefixes)).first()

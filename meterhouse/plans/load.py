@@ -67,16 +67,16 @@ def load_valid_lines(
 
     def stage(spec: TableSpec) -> list[Snapshot]:
         lines = records.screen_lines(read_lines(warehouse.spark, delivery, spec), spec)
-        accepted, refused = warehouse.stage_all(
+        staged = warehouse.stage_all(
             {
                 spec.name: records.accepted_rows(lines, spec),
                 f"{spec.name}_quarantine": _refusals(lines, _listing(warehouse, delivery, spec)),
             }
         )
-        written = (warehouse.read_snapshot(table).select("line_no") for table in (accepted, refused))
+        written = (warehouse.read_snapshot(table).select("line_no") for table in staged)
         expected = lines.select((F.col("line_no") != 1).cast("int"))
         _verify_count(spec, union_all(written).dropna(), expected)
-        return [accepted, refused]
+        return staged
 
     with scratch_scope():
         pairs = run_concurrently(warehouse.spark, stage, tables)

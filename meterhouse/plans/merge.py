@@ -100,7 +100,8 @@ def refresh_marts(warehouse: Warehouse, changes: DataFrame, events: DataFrame) -
     if children := [spec for spec in specs.MART_TABLES if spec.foreign_keys and spec.name in state]:
         marts = [spec.name for spec in specs.MART_TABLES if spec.name in state]
         tables = {name: warehouse.read_snapshot(state[name]) for name in marts}
-        if broken := declared_checks(children, tables, ["relationship"]).where("not passed").first():
+        checks = declared_checks(children, tables, kinds=["relationship"])
+        if broken := checks.where("not passed").first():
             raise IntegrityError(f"{broken.table_name} fails {broken.check_name}")
     warehouse.publish(*staged.values())
 
@@ -148,8 +149,8 @@ def _stage_requests(warehouse: Warehouse, events: DataFrame, users: DataFrame) -
     changes = materialize(_fact_changes(stored, accepted, raw.models))
 
     has_tier = F.col("billing_tier").isin(*TIER_NAMES)
-    before, after = (rows.select("user_key", has_tier.alias("tiered")) for rows in (raw.users, users))
-    seen_once = before.union(after).groupBy("user_key", "tiered").count().where("count = 1")
+    before_and_after = raw.users.unionByName(users, allowMissingColumns=True)
+    seen_once = before_and_after.groupBy("user_key", has_tier).count().where("count = 1")
     movers = materialize(seen_once.select("user_key"))
     moved = (
         join_lookup(stored, movers, "user_key", "left_semi", spread_by="request_id")

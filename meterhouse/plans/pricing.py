@@ -50,7 +50,8 @@ def restate_prices(warehouse: Warehouse, raw: RawTables, catalog: DataFrame) ->
     adjustments is the new total, and applying the same catalog twice adds none.
     """
     listed = specs.DIM_MODELS.enforce(model_dimension(price_list(catalog)))
-    state = warehouse.tables | {specs.DIM_MODELS.name: warehouse.stage(specs.DIM_MODELS.name, listed)}
+    models = warehouse.stage(specs.DIM_MODELS.name, listed)
+    state = warehouse.tables | {models.table: models}
 
     def table(name: str) -> DataFrame:
         return warehouse.read_snapshot(state[name]) if name in state else warehouse.read(name)

@@ -91,8 +91,8 @@ def offending_rows(
 
     lost = tables[fact].join(tables[specs.SNOWFLAKE_FACT.name], "request_id", "left_anti")
     mispriced = cost_mismatches(star_of(tables.__getitem__))
-    reconciliations = [("cost_reconciles", mispriced, F.col("cost_usd")), ("marts_agree", lost, None)]
-    for name, rows, value in reconciliations:
+    reconciled = [("cost_reconciles", mispriced, F.col("cost_usd")), ("marts_agree", lost, None)]
+    for name, rows, value in reconciled:
         if (fact, name) in failed:
             found.append(rows.select(F.inline(F.array(_offence(specs.STAR_FACT, name, value)))))
     return union_all(found)

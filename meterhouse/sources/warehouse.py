@@ -130,7 +130,7 @@ class Warehouse:
     ) -> Snapshot:
         """Write rows that replace or add to a table by ``key``, leaving all stored files alone.
 
-        The key's last column partitions the table. Keys in ``removed`` go, unless ``rows`` has them.
+        The key's last column partitions the table. Keys in ``removed`` go, unless they return.
         """
         current, partition_by = self._current(table, rows.schema), key[-1]
         if not self._folders(table):

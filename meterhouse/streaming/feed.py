@@ -11,7 +11,7 @@ BATCH_BYTES = 8 << 30
 
 
 def read_feed(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """Stream the event files in a folder under their declared schema, in batches of bounded size."""
+    """Stream the event files in a folder under their declared schema, in bounded batches."""
     reader = spark.readStream.schema(REQUEST_EVENTS.schema).option("recursiveFileLookup", True)
     if max_files_per_batch:
         return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(path)

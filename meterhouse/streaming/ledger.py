@@ -40,7 +40,7 @@ class LedgerEntry:
 
 
 def filed_under(time: str) -> list[Column]:
-    """The day that partitions a ledger, and the hour (yyyymmddhh) by which its files are skipped."""
+    """The day that partitions a ledger, and the hour (yyyymmddhh) by which files are skipped."""
     day = date_key(time)
     return [(day * 100 + F.hour(time)).alias("hour_key"), day.alias("date_key")]
 

@@ -75,7 +75,7 @@ class WarehouseSink:
         """
 
         def stage(batch: DataFrame) -> list[Snapshot]:
-            entry = LedgerEntry(self.warehouse, f"{name}_events", batch, ["event_id"], "received_at")
+            entry = LedgerEntry(self.warehouse, f"{name}_seen", batch, ["event_id"], "received_at")
             steps = [lambda: stage_batch(entry.fresh), entry.stage]
             tables, ledger = run_concurrently(self.warehouse.spark, lambda step: step(), steps)
             return [*tables, ledger]

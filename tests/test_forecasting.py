@@ -104,7 +104,8 @@ def test_observed_inputs_snap_halves_to_even_and_stay_in_range(spark):
 
 def test_scenarios_are_shuffled_only_for_a_very_large_catalog(spark, catalog):
     mixes = ([("small", 25), ("m-premium", 50), ("small", 25)], [("small", 99), ("unknown", 1)])
-    saved, offered = scenarios(spark, *({"model_mix": mix} for mix in mixes)), active_models(catalog)
+    saved = scenarios(spark, *({"model_mix": mix} for mix in mixes))
+    offered = active_models(catalog)
     fillers = [(f"m{n}", "x", Decimal(0), Decimal(0), None) for n in range(MAX_INLINE_MODELS)]
     extended = offered.union(literal_table(spark, fillers, offered.schema))
     usual, joined = (projection.monthly_forecast(saved, models) for models in (offered, extended))
@@ -115,7 +116,7 @@ def test_scenarios_are_shuffled_only_for_a_very_large_catalog(spark, catalog):
 def test_break_even_of_a_doubling_service(spark, catalog):
     # A user costs 0.15 and pays 1.15, so 200, 400, 800 and 1,600 users earn -570, -370, 30, 830.
     outlook = Outlook(months=5, monthly_user_growth=Decimal(2), overhead_step=Decimal(1))
-    saved = scenarios(spark, {"revenue_per_user_month": Decimal("1.15")}, {"revenue_per_user_month": 0})
+    saved = scenarios(spark, *({"revenue_per_user_month": usd} for usd in (Decimal("1.15"), 0)))
     price = pytest.approx(0.15 + 5 * 770 / 6200)
     assert rows_of(reports.break_even(saved, active_models(catalog), outlook)) == [
         (0, 3, 5, 940.0, price),

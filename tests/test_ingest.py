@@ -68,7 +68,7 @@ def test_a_folder_loads_like_its_archive(spark, warehouse, tmp_path, awkward_dir
 
 def test_every_file_is_loaded_or_reported(warehouse, tmp_path):
     write_files(tmp_path / "in" / "api_requests", stray_files())
-    delivery = write_files(tmp_path / "in", {"Endpoints.CSV": ["header", "/a,v1,f"], "notes.md": []})
+    delivery = write_files(tmp_path / "in", {"Endpoints.CSV": ["header", "/a,v1,f"], "note.md": []})
     unread = [f"api_requests/{name}" for name in ("_c.csv", "a.csv.tmp", "d.csv.bak")]
     read = ["Endpoints.CSV", *(f"api_requests/{name}" for name in ("B.CSV", "a.csv", "e.csv.gz"))]
 

@@ -35,14 +35,16 @@ def test_cost_change_splits_into_volume_mix_and_size(report):
 
 
 def test_only_exact_copies_are_refunded(report):
-    calls = [*[(JANUARY, "m-fast", 7, 2)] * 3, (JANUARY, "m-fast", 8, 2), (FEBRUARY, "m-fast", 7, 2)]
+    calls = [(JANUARY, "m-fast", 7, 2)] * 3
+    calls += [(JANUARY, "m-fast", 8, 2), (FEBRUARY, "m-fast", 7, 2)]
     assert report(queries.duplicate_billing, calls) == [("r0", "u0", "m-fast", JANUARY, 3, 4)]
 
 
 def test_drift_compares_only_adjacent_weeks(report):
     sunday, monday = datetime(2026, 1, 11, 23, 59), datetime(2026, 1, 12)
     calls = [(sunday, "m", tokens, 0) for tokens in (-5, 10, 10, 9000)]
-    calls += [(monday, "m", 10, 0), (monday, "m", 9500, 0), (FEBRUARY, "m", 1, 0), (monday, "M", 1, 0)]
+    calls += [(monday, "m", 10, 0), (monday, "m", 9500, 0)]
+    calls += [(FEBRUARY, "m", 1, 0), (monday, "M", 1, 0)]
     distances = {"latency_ms": 0.0, "tokens_input": 0.5, "tokens_output": 0.0}
     expected = [("m", monday.date(), measure, 2, 4, far) for measure, far in distances.items()]
     assert report(queries.traffic_drift, calls) == expected

@@ -168,7 +168,8 @@ def test_late_successes_withdraw_an_error_alert(spark, tmp_path):
 def test_an_interrupted_replay_resumes(spark, tmp_path, warehouse, awkward_dir):
     job = partial(usage.hourly_model_usage, models=RawTables.read(spark, awkward_dir).models)
     archive = str(tmp_path / "archive")
-    spark.read.parquet(table_path(awkward_dir, REQUEST_EVENTS)).repartition(3).write.parquet(archive)
+    events = spark.read.parquet(table_path(awkward_dir, REQUEST_EVENTS))
+    events.repartition(3).write.parquet(archive)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         replay(CrashingWarehouse(spark, warehouse.root), archive, job, max_files_per_batch=1)
     replay(warehouse, archive, job, max_files_per_batch=1)
@@ -181,7 +182,7 @@ def test_an_interrupted_replay_resumes(spark, tmp_path, warehouse, awkward_dir):
 
 
 def test_only_finished_csv_files_are_streamed_in(spark, tmp_path, warehouse):
-    folder = write_files(tmp_path / "landing", stray_files() | {"bad.csv": ["header", "not a record"]})
+    folder = write_files(tmp_path / "landing", stray_files() | {"bad.csv": ["header", "no record"]})
     sink = WarehouseSink(warehouse)
     ingest.load_request_files(watch_lines(spark, folder), sink)
     sink.wait()
