@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.errors import SettingsError
 from meterhouse.llm.arrays import Batches, bounded
-from meterhouse.llm.columns import free_name, row_key, utf8
+from meterhouse.llm.columns import free_name, positions, row_key, utf8
 from meterhouse.llm.pigeonhole import N_BITS, SearchPlan, bucket_keys, plan_search
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.joins import join_lookup
@@ -116,7 +116,8 @@ def hamming_links(distinct: DataFrame, max_distance: int, tile_size: int = TILE_
     """Edges that connect exactly those values of ``fingerprint`` that chains of links connect.
 
     Each batch of verified links is reduced to a spanning forest before it leaves its task, so a
-    dense group yields about as many edges as it has members.
+    dense group yields about as many edges as it has members. A retried task may pick another
+    forest, so the edges are written out before anything shuffles them.
     """
     distinct = distinct.select("fingerprint")
     plan = plan_search(distinct, max_distance)
@@ -140,14 +141,16 @@ def hamming_links(distinct: DataFrame, max_distance: int, tile_size: int = TILE_
         return (other < own) & (F.bit_count(other.bitwiseXOR(own)) <= max_distance)
 
     probes = distinct.mapInArrow(probe, "fingerprint long, bucket long")
-    hits = probes.join(_tiles(distinct, plan.partitions, tile_size), "bucket")
+    hits = _candidates(probes, distinct, plan.partitions, tile_size)
     hits = hits.where(F.exists("members", is_near))
     neighbours = hits.select("fingerprint", F.filter("members", is_near).alias("neighbours"))
-    return neighbours.mapInArrow(_spanning_forests, "node long, root long")
+    return materialize(neighbours.mapInArrow(_spanning_forests, "node long, root long"))
 
 
-def _tiles(distinct: DataFrame, partitions: list[list[int]], tile_size: int) -> DataFrame:
-    """``bucket`` and up to about ``tile_size`` of its ``members``, in as many rows as it needs."""
+def _candidates(
+    probes: DataFrame, distinct: DataFrame, partitions: list[list[int]], tile_size: int
+) -> DataFrame:
+    """Each probe beside the ``members`` of its bucket, one tile of them per row and join key."""
 
     def file_away(batches: Batches) -> Batches:
         for batch in batches:
@@ -159,12 +162,14 @@ def _tiles(distinct: DataFrame, partitions: list[list[int]], tile_size: int) ->
     filed = distinct.mapInArrow(file_away, "fingerprint long, bucket long")
     sizes = filed.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
     crowded = materialize(sizes.where("n_tiles > 1"))
-    tile = F.pmod(F.xxhash64("fingerprint"), "n_tiles").alias("tile")
-    return (
-        join_lookup(filed, crowded, "bucket", "left", spread_by="fingerprint")
-        .groupBy("bucket", tile)
-        .agg(F.collect_list("fingerprint").alias("members"))
+    filed, probes = (
+        join_lookup(rows, crowded, "bucket", "left", spread_by="fingerprint").fillna({"n_tiles": 1})
+        for rows in (filed, probes)
     )
+    own_tile = F.pmod(F.xxhash64("fingerprint"), "n_tiles").alias("tile")
+    tiles = filed.groupBy("bucket", own_tile).agg(F.collect_list("fingerprint").alias("members"))
+    every_tile = F.explode(positions(F.col("n_tiles")))
+    return probes.withColumn("tile", every_tile).join(tiles, ["bucket", "tile"])
 
 
 def _spanning_forests(batches: Batches) -> Batches:
