@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from meterhouse.llm.arrays import Batches, bounded, offsets_of
 from meterhouse.llm.columns import free_name, row_key, utf8
 from meterhouse.llm.templates import NAME, UNIT, Canonicaliser, Tokens
+from meterhouse.operators.joins import join_lookup
 from meterhouse.operators.sizing import broadcast_if_small
 from meterhouse.sources.scratch import materialize
 
@@ -63,6 +64,9 @@ def find_leaks(
     items = materialize(items.where(F.size("kinds") == F.least("n_tokens", F.lit(matching.window))))
     in_use = dict(items.groupBy(F.size("kinds")).count().collect())
     passages = _windows(docs, id_col, text_col, list(in_use), _sieve(items, sum(in_use.values())))
+    window = F.struct("hash", "templated").alias("window")
+    passages = materialize(passages).select(window, F.struct("*").alias("doc"))
+    items = items.select(window, F.struct("*").alias("item"))
 
     def aligned_token(kind: Column, offset: Column) -> Column:
         return F.struct(
@@ -79,13 +83,12 @@ def find_leaks(
     needed = F.least(F.lit(matching.min_tokens), F.col("n_tokens") * matching.min_share)
     changed = F.filter(tokens, lambda token: token["asked"] != token["found"])
     return (
-        passages.alias("doc")
-        .join(broadcast_if_small(items).alias("item"), ["hash", "templated"])
+        join_lookup(passages, items, "window", spread_by="doc.id")
         .select(
             F.col("doc.id"),
             F.col("item.id").alias("item_id"),
             F.col("item.n_tokens"),
-            "templated",
+            F.col("item.templated"),
             (F.col("doc.start") - F.col("item.start")).alias("shift"),
             F.explode(F.transform("item.kinds", aligned_token)).alias("token"),
         )
