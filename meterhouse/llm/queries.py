@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterhouse.llm import (
     bloom_lm,
     bpe,
+    chat,
     decontamination,
     extraction,
     pii,
@@ -106,3 +107,8 @@ def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_corpus_table(spark, data_dir, "pages")
     extracted = extraction.extract_main_text(pages, extraction.train_extractor(pages))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as formatted windows within the token budget, with their loss masks."""
+    return chat.format_windows(read_corpus_table(spark, data_dir, "conversations"))

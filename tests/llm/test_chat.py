@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterhouse.llm import chat
+from meterhouse.llm.__main__ import main
 from meterhouse.sources.tables import literal_table
-from tests.llm.corpus import bag, plan_of, with_clashing_columns
+from tests.llm.corpus import bag, plan_of, stored_rows, with_clashing_columns
 
 # All chat turns in this file are made up for the tests.
 PIECES = ["</s>", "<s>", "[INST]", "[/INST]", "[/RESP]", "[\\SYS]", "[ROLE]", "[MSG]", "\\"]
@@ -71,5 +72,14 @@ def test_hostile_and_odd_turns_read_back_within_the_budget(spark, block_turns):
     assert sum(map(bool, recalled)) > 0.8 * len(ours) > 8
 
 
+def test_windows_written_from_the_command_line_read_back(spark, tmp_path, small_dir, monkeypatch):
+    line = f"llm training_windows --data {small_dir} --output {tmp_path}/windows"
+    monkeypatch.setattr("sys.argv", line.split())
+    main()
+    audit = chat.read_back(spark.read.parquet(f"{tmp_path}/windows")).collect()
+    rows = stored_rows(small_dir, "conversations", "conv_id", "turn", "role", "text")
+    assert bag(row[:5] for row in audit) == bag(expected_audit(rows))
+
+
 def test_no_turns_give_no_windows(spark):
     assert chat.read_back(chat.format_windows(turns(spark, []))).collect() == []
