@@ -100,15 +100,18 @@ class Warehouse:
         """The values by which a published table is partitioned."""
         return set(map(_partition_of, self._folders(table)))
 
-    def stage(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Snapshot:
-        """Write rows that will replace a table whole once they are published."""
+    def stage(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, *, order: Sequence = ()
+    ) -> Snapshot:
+        """Write rows that will replace a table whole; ``order`` sorts the files of partitions."""
         build = f"build={new_build_id()}"
         path = f"{self.root}/{table}/{build}"
         if partition_by is None:
             rows.write.parquet(path)
             return Snapshot(table, rows.schema.jsonValue(), [build])
         # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+        dealt = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *order)
+        dealt.write.partitionBy(partition_by).parquet(path)
         folders = [f"{build}/{name}" for name in Location(self.spark, path).children()]
         return Snapshot(table, rows.schema.jsonValue(), folders, partition_by)
 
@@ -145,8 +148,11 @@ class Warehouse:
     def stage_partitions(
         self, table: str, rows: DataFrame, partition_by: str, replaced: Collection[int]
     ) -> Snapshot:
-        """Write the new content of some partitions; the others keep their files."""
-        written = self.stage(table, rows, partition_by)
+        """Write the new content of some partitions; the others keep their files.
+
+        The rows are sorted by their first column, so that lookups on it can skip most of them.
+        """
+        written = self.stage(table, rows, partition_by, order=rows.columns[:1])
         kept = _only(self._current(table, rows.schema), self.partitions(table) - set(replaced))
         return replace(kept, folders=kept.folders + written.folders, partition_by=partition_by)
 
@@ -174,7 +180,7 @@ class Warehouse:
                 rows = self.read_snapshot(_only(stored, scattered))
                 self.publish(self.stage_partitions(table, rows, stored.partition_by, scattered))
         elif len(stored.folders) > 1:
-            self.replace(table, rows.hint("rebalance"))
+            self.replace(table, rows.orderBy(rows.columns[0]))
 
     def unused_builds(self) -> list[str]:
         """Build folders that no published table reads, for a retention policy to deal with."""

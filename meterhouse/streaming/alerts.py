@@ -139,7 +139,7 @@ def spend_alerts(
         sent = of_accounts(warehouse.read_partitions(SPEND_ALERTS, crossings.schema, months))
         due = crossings.join(sent.where(~is_later), key, "left_anti").select(crossings.columns)
         closing = _balances(charges.unionByName(balances, allowMissingColumns=True))
-        filed = charges.select("*", *filed_under("received_at"))
+        filed = charges.select(*filed_under("received_at"), "*")
         return [
             warehouse.stage_append(_CHARGES, filed, "date_key"),
             warehouse.stage_delta(MONTHLY_SPEND, closing, _ACCOUNT_MONTH),
@@ -153,7 +153,7 @@ def spend_alerts(
 
 def _charges_since(warehouse: Warehouse, charges: DataFrame) -> DataFrame:
     """The stored charges from the first hour of some new ones onwards."""
-    filed = charges.select("*", *filed_under("received_at"))
+    filed = charges.select(*filed_under("received_at"), "*")
     stored_days = warehouse.partitions(_CHARGES)
     first_hour = filed.agg(F.min("hour_key")).first()[0] if stored_days else None
     days = [day for day in stored_days if first_hour and day >= first_hour // 100]

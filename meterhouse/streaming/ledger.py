@@ -24,7 +24,7 @@ class LedgerEntry:
         self, warehouse: Warehouse, table: str, batch: DataFrame, keys: Sequence[str], time: str
     ):
         self._warehouse, self._table = warehouse, table
-        self._recorded = [*keys, *filed_under(time)]
+        self._recorded = [*filed_under(time), *keys]
         entries = batch.select(self._recorded)
         hours = distinct_values(entries, "hour_key") if table in warehouse.tables else []
         days = warehouse.read_partitions(table, entries.schema, {hour // 100 for hour in hours})
