@@ -33,6 +33,7 @@ from meterhouse.llm.arrays import (
 from meterhouse.llm.columns import utf8
 from meterhouse.llm.suffixes import Q, anchored_runs, bucket_pointers
 from meterhouse.operators.joins import join_lookup
+from meterhouse.session import overriding
 from meterhouse.sources.scratch import materialize
 
 MIN_LENGTH = 100
@@ -42,11 +43,14 @@ RUNS_PER_SHARD = 1 << 13
 
 _TEXT_BYTES_PER_SHARD = 16 << 20
 _BATCH_BYTES = 8 << 20
+_CROWDED = -1
 _DOC = ["doc", "variant"]
 _PLACE = [*_DOC, "start"]
-# How a run is packed for the first shuffle.
-_RUN_TYPES = {"anchor": "i8", "doc": "i8", "variant": "i4", "start": "i4", "n_windows": "i1"}
-_RUNS = "anchor long, doc long, variant int, start int, n_windows byte"
+# How a run is packed for the first shuffle. Half of its anchor picks the shard, and half travels.
+_RUN_TYPES = {"anchor": "i4", "doc": "i8", "variant": "i4", "start": "i4", "n_windows": "i1"}
+# Shuffle files otherwise stay on the executors until some later garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_RUNS = "anchor int, doc long, variant int, start int, n_windows byte"
 _SPANS = "doc long, variant int, start long, stop long"
 
 
@@ -76,13 +80,16 @@ def remove_repeats(
         F.hash(utf8(text_col)).alias("variant"),
         utf8(text_col).alias("text"),
     )
-    shared = materialize(_shared_runs(texts, min_length))
+    with overriding(docs.sparkSession, _FREE_SHUFFLE_FILES):
+        shared = materialize(_shared_runs(texts, min_length))
     n_shards = shared.count() // runs_per_shard + 1
     sizes = shared.groupBy("anchor").agg((F.count("*") > crowded_runs).alias("crowded"))
+    home = F.pmod(F.xxhash64("anchor"), F.lit(n_shards))
     runs = (
         join_lookup(shared, materialize(sizes.where("crowded")), "anchor", "left", spread_by="doc")
+        .withColumn("shard", F.when(F.col("crowded"), _CROWDED).otherwise(home).cast("int"))
         .groupBy(*_DOC)
-        .agg(F.collect_list(F.struct("anchor", "start", "n_windows", "crowded")).alias("runs"))
+        .agg(F.collect_list(F.struct("shard", "start", "n_windows")).alias("runs"))
     )
 
     def deal(batches: Batches) -> Batches:
@@ -119,7 +126,7 @@ def _shared_runs(texts: DataFrame, width: int) -> DataFrame:
             anchors = mix(anchors)
             seen = pa.array(anchors).dictionary_encode().indices.to_numpy()
             is_first = run_starts(np.maximum.accumulate(seen))
-            shards = np.where(is_first, anchors, mix(np.arange(len(seen)))) % n_shards
+            shards = np.where(is_first, anchors >> 32, mix(np.arange(len(seen)))) % n_shards
             values = [anchors, *(batch[name].to_numpy()[rows] for name in _DOC), starts, sizes]
             typed = {name: v.astype(kind) for (name, kind), v in zip(_RUN_TYPES.items(), values)}
             yield packed_by_shard(shards, **typed, recurs=np.bincount(seen)[seen] > 1)
@@ -130,7 +137,8 @@ def _shared_runs(texts: DataFrame, width: int) -> DataFrame:
         return runs.filter(unpack(rows["recurs"], "?")[0] | (np.bincount(seen)[seen] > 1))
 
     packed = ", ".join(f"{name} binary" for name in [*_RUN_TYPES, "recurs"])
-    anchored = texts.mapInArrow(anchor, f"shard long, {packed}")
+    # Sorted, a retried task cuts the same batches, and so sends every run to the same shard again.
+    anchored = texts.sortWithinPartitions(*_DOC).mapInArrow(anchor, f"shard long, {packed}")
     return anchored.groupBy("shard").applyInArrow(keep_recurring, _RUNS)
 
 
@@ -147,16 +155,15 @@ def _dealt_stretches(batch: pa.RecordBatch, width: int, n_shards: int) -> pa.Tab
             "start": starts,
             "stop": stops,
             "stretch": pa.array([texts[row][start:stop] for row, start, stop in cut], pa.binary()),
-            "shard": runs.field("anchor").to_numpy() % n_shards,
-            "crowded": runs.field("crowded").fill_null(False),
+            "shard": runs.field("shard").cast(pa.int64()),
         }
     )
     firsts, copies = _split_copies(stretches)
     spans = _merged(copies)
     spans = spans.append_column("shard", [(mix(spans["doc"].to_numpy()) % n_shards).astype("i8")])
-    windows = _single_windows(firsts.filter(firsts["crowded"]), width, n_shards)
-    usual = firsts.filter(pc.invert(firsts["crowded"])).drop_columns("crowded")
-    return pa.concat_tables([usual, windows, spans], promote_options="default")
+    is_crowded = firsts["shard"].to_numpy() == _CROWDED
+    windows = _single_windows(firsts.filter(is_crowded), width, n_shards)
+    return pa.concat_tables([firsts.filter(~is_crowded), windows, spans], promote_options="default")
 
 
 def _single_windows(stretches: pa.Table, width: int, n_shards: int) -> pa.Table:
