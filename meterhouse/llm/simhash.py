@@ -18,6 +18,7 @@ from meterhouse.llm.columns import free_name, positions, row_key, utf8
 from meterhouse.llm.pigeonhole import N_BITS, SearchPlan, bucket_keys, plan_search
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.joins import join_lookup
+from meterhouse.operators.sizing import broadcast_if_small
 from meterhouse.sources.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -108,8 +109,13 @@ def drop_near_duplicates(
     key = free_name(docs, "key")
     keyed = docs.withColumn(key, row_key(id_col, text_col))
     groups = near_duplicate_groups(keyed, shingle_words, max_distance, key, text_col)
-    leaders = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return keyed.dropDuplicates([key]).join(leaders, key, "left_semi").drop(key)
+    leads = (F.col(key) == F.col("component_id")).alias("leads")
+    surplus = materialize(groups.groupBy(key, leads).count().where("count > 1 OR NOT leads"))
+    kept = keyed.join(broadcast_if_small(surplus.select(key)), key, "left_anti")
+    if not (repeated := surplus.where("leads").select(key)).isEmpty():
+        copies = keyed.join(broadcast_if_small(materialize(repeated)), key, "left_semi")
+        kept = kept.union(copies.dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def hamming_links(distinct: DataFrame, max_distance: int, tile_size: int = TILE_SIZE) -> DataFrame:
