@@ -14,7 +14,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,10 +21,9 @@ from pyspark.sql.types import StructType
 from meterhouse.errors import SettingsError
 from meterhouse.llm.arrays import Batches, bounded, count_up, offsets_of, pack, unpack
 from meterhouse.llm.columns import text_or_empty
+from meterhouse.llm.splitting import SPLIT_PATTERN, WordSplitter
 from meterhouse.operators.sizing import estimated_bytes
 
-# How byte-level vocabularies customarily cut a text into words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The largest rank file that is copied to every executor.
 MAX_VOCABULARY_BYTES = 64 << 20
 
@@ -99,18 +97,17 @@ def encode(
     The ids are an array or, if ``packed``, little-endian unsigned 32-bit integers in one binary
     value. A null text has no tokens, and texts and words of any length are encoded whole. Null
     or repeated ids are carried along, other columns are ignored, and no rows give no rows.
-    What the pattern counts as a letter follows the Unicode version of the ``regex`` package.
+    What the pattern counts as a letter or digit follows tiktoken's Unicode version.
     """
     context = docs.sparkSession.sparkContext
     vocabulary = context.broadcast((ranks, _merge_table(ranks)))
+    splitter = WordSplitter(pattern)
 
     def encode_partition(batches: Batches) -> Batches:
-        split = regex.compile(pattern).findall
         with _connect(vocabulary.value[0]) as connection:
             encoder = WordEncoder(connection, *vocabulary.value)
             for batch in bounded(batches, "text", _BATCH_BYTES):
-                texts = batch["text"].to_pylist()
-                words = pa.array(map(split, texts), pa.list_(pa.binary()), size=len(texts))
+                words = splitter.split(batch["text"])
                 distinct = words.flatten().dictionary_encode()
                 spelled = encoder.encode(distinct.dictionary).take(distinct.indices)
                 bounds = spelled.offsets.take(words.offsets).to_numpy()

@@ -1,6 +1,5 @@
 import hashlib
 import struct
-import unicodedata
 from random import Random
 
 import pytest
@@ -35,8 +34,7 @@ def test_digests_match_tiktoken(spark, small_dir, ranks):
 
 def test_odd_texts_and_very_long_words(spark, ranks):
     random = Random(0)
-    # Whether a recently assigned character is a letter depends on each library's Unicode version.
-    points = [c for c in map(chr, range(0x110000)) if unicodedata.category(c) not in ("Cn", "Cs")]
+    points = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
     texts = [None, "", " ", "it's  \n\n they'RE\x00\x1c \x85", "<|endoftext|>", " " + "a" * 50_001]
     texts += ["x" + "ha" * 9000, "=" * 7000, " " * 999 + "x"]
     texts += ["".join(random.choices("etaoin", k=9000))]
@@ -49,6 +47,17 @@ def test_odd_texts_and_very_long_words(spark, ranks):
     assert bag((row.doc_id, tuple(row.token_ids), row.decoded) for row in found) == bag(expected)
 
 
+def test_every_code_point_splits_as_in_tiktoken(spark):
+    # These merges join a character to the "a" or "1" before it just when the two share a word.
+    pairs = [bytes([first, second]) for first in b"a1" for second in range(256)]
+    ranks = {token: rank for rank, token in enumerate([*map(int.to_bytes, range(256)), *pairs])}
+    points = [chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000]
+    texts = ["".join(f"\na{c}\n1{c}" for c in points[start::64]) for start in range(64)]
+    found = bpe.encode(documents(spark, texts), ranks, packed=True).orderBy("doc_id").collect()
+    expected = (struct.pack(f"<{len(ids)}I", *ids) for ids in map(encoder_for(ranks), texts))
+    assert [row.token_ids == ids for row, ids in zip(found, expected)] == [True] * len(texts)
+
+
 def test_ranks_in_any_order_contract_the_leftmost_lowest_pair(spark):
     random = Random(1)
     tokens = sorted({bytes(random.choices(b"ab", k=random.randint(2, 6))) for _ in range(60)})
