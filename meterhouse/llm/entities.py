@@ -12,20 +12,28 @@ class Detector(NamedTuple):
     after: str = ""
 
 
+# A letter or digit that would continue a word. Thai, kana, Han and Hangul touch the addresses and
+# numbers beside them without a space, so they do not count.
+WORD_SYMBOL = r"[\p{L}\p{N}&&[^\u0E00-\u0E7F\u3040-\u9FFF\uAC00-\uD7AF]]"
+CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+"
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX_GROUP = "[0-9a-fA-F]{1,4}"
 _UNQUOTED = r"""[^\s"']"""
 # After a colon, which prose uses too, only a value with a digit counts as a credential.
 _ASSIGNED = rf"""["']? ?(?:= ?["']?|: ?["']?(?={_UNQUOTED}{{0,64}}\d))"""
+_MAILBOX = rf"{WORD_SYMBOL}[{WORD_SYMBOL}._%+-]{{0,63}}+"
+_HOST = r"[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){0,8}"
+# Words for kinds of street: those that follow its name, and those that precede it.
+_STREET_AFTER = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Terrace"
+_STREET_BEFORE = "[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]alle|[Aa]venida"
+_STREET_ARTICLE = "(?:de la |de los |del |des |de |du )?"
+_STREET_NAME = f"{CAPITALISED}(?:[ -]{CAPITALISED}){{0,2}}"
 
 # In order of precedence. None has a capturing group, or needs text beyond its own match.
 DETECTORS = (
-    Detector(
-        "email",
-        "",
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){0,8}",
-        r"\.\p{L}{2,24}",
-    ),
+    Detector("email", "", f"{_MAILBOX}@{_HOST}", r"\.\p{L}{2,24}"),
+    Detector("email", "", rf"[\p{{L}}&&[^{WORD_SYMBOL}]]{{1,16}}+@{_HOST}", r"\.\p{L}{2,24}"),
     Detector(
         "secret",
         f"(?i:password|passwd|pwd|secret|token|api[_-]?key){_ASSIGNED}",
@@ -42,6 +50,9 @@ DETECTORS = (
     Detector("phone", r"(?:\+1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"),
     Detector("phone", r"\+\d{1,3}[ .-]", r"\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}"),
     Detector("phone", r"\+(?:[17]|\d\d)", r"\d{7,12}"),
+    Detector("street", "", rf"\d{{1,5}} {_STREET_NAME}", f" (?:{_STREET_AFTER})"),
+    Detector("street", rf"\d{{1,4}},? (?:{_STREET_BEFORE}) {_STREET_ARTICLE}", _STREET_NAME),
+    Detector("street", f"(?:{_STREET_BEFORE}) {_STREET_ARTICLE}", rf"{_STREET_NAME},? \d{{1,4}}"),
 )
 
 # Endings that mark a surname's gender stay, so relatives also keep a common stem.
@@ -51,6 +62,9 @@ SURNAME = Detector(
 
 # Forms of address that announce a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra"
+# What may stand between a given name and the stem of a surname.
+PARTICLES = "van von der den de del la le da di dos bin al"
+SURNAME_PREFIXES = "Mc Mac Fitz De Di Le O' O’ D' D’ d' d’ al-"
 
 # Common given names by script and gender. Names that are also everyday words are left out.
 GIVEN_NAMES = {

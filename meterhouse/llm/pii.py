@@ -15,7 +15,18 @@ from pyspark.sql import functions as F
 from meterhouse.errors import SettingsError
 from meterhouse.functions.cases import first_match
 from meterhouse.llm.columns import free_name, let, positions, row_key, total
-from meterhouse.llm.entities import ALPHABETS, DETECTORS, GIVEN_NAMES, SURNAME, TITLES, Detector
+from meterhouse.llm.entities import (
+    ALPHABETS,
+    CAPITALISED,
+    DETECTORS,
+    GIVEN_NAMES,
+    PARTICLES,
+    SURNAME,
+    SURNAME_PREFIXES,
+    TITLES,
+    WORD_SYMBOL,
+    Detector,
+)
 from meterhouse.operators.joins import join_lookup
 from meterhouse.sources.scratch import materialize
 
@@ -24,12 +35,14 @@ SAME_FORMAT_ATTEMPTS = 6
 
 _ENTITY = ["kind", "issuer", "value"]
 _SYMBOL = r"[\p{L}\p{N}]"
-_CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+"
 _TITLE = "|".join(TITLES.split())
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
+_PARTICLES = f"(?:(?:{'|'.join(PARTICLES.split())}) ){{0,2}}"
+_FAMILY_NAME = f"{_PARTICLES}(?:{'|'.join(SURNAME_PREFIXES.split())})?{CAPITALISED}"
 _FULL_NAME = (
-    rf"(?={_CAPITALISED}\.? \p{{Lu}})(?:(?:(?:{_TITLE})\.? ){{1,3}}|(?:{_GIVEN}) )"
-    rf"(?:(?:{_GIVEN}) ){{0,2}}{_CAPITALISED}(?:-{_CAPITALISED})?"
+    rf"(?={CAPITALISED}\.? (?:\p{{Lu}}|{_FAMILY_NAME}))"
+    rf"(?:(?:(?:{_TITLE})\.? ){{1,3}}|(?:{_GIVEN}) )"
+    rf"(?:(?:{_GIVEN}) ){{0,2}}(?:\p{{Lu}}\. ){{0,2}}{_FAMILY_NAME}(?:-{CAPITALISED})?"
 )
 _IDENTIFIER = "|".join(f"(?:{d.before})(?:{d.private})(?:{d.after})" for d in DETECTORS)
 
@@ -43,9 +56,10 @@ def pseudonymise(
 ) -> DataFrame:
     """Every row, with surrogates in its text and their number in ``count_col``, if one is named.
 
-    It replaces e-mail and IP addresses, phone, card, bank account and social security numbers,
-    credentials and names. A name is a title or listed given name followed by a capitalised word;
-    its words are then also replaced where they stand alone in the same text.
+    It replaces e-mail, IP and street addresses, phone, card, bank account and social security
+    numbers, credentials and names. A name is a title or listed given name followed by a capitalised
+    word, perhaps after initials or particles, which stay. Its words are then also replaced where
+    they stand alone in the same text.
 
     The same key and corpus give the same result. Texts without a mention, null and empty ones
     included, stay as they are. Rows with a null or repeated id are each rewritten, other columns
@@ -122,13 +136,13 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _whole(pattern: str) -> str:
-    return f"(?<!{_SYMBOL})(?:{pattern})(?!{_SYMBOL})"
+    return f"(?<!{WORD_SYMBOL})(?:{pattern})(?!{WORD_SYMBOL})"
 
 
 def _mention_pattern(text: Column) -> Column:
     """Matches every identifier, and each word of the full names that this text holds."""
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(_whole(_FULL_NAME)), 0), " ")
-    words = F.regexp_extract_all(full_names, F.lit(r"\p{L}+"), 0)
+    words = F.regexp_extract_all(full_names, F.lit(r"\p{Lu}\p{L}+"), 0)
     choices = F.array_prepend(F.array_except(words, F.lit(TITLES.split())), _IDENTIFIER)
     return F.format_string(_whole("%s"), F.array_join(choices, "|"))
 
@@ -214,7 +228,8 @@ def _candidate(key: str, attempt: int) -> Column:
 
 def _alphabet(symbol: Column, place: Column, is_hex: Column) -> Column:
     """The characters that may stand in for one character of an entity."""
-    opens_number = F.col("kind").isin("phone", "ssn") & (place == 0)
+    opens_number = F.col("kind").isin("phone", "ssn", "street") & (place == 0)
+    opens_number &= symbol.between("0", "9")
     special = [(opens_number, "234578"), (is_hex & symbol.between("a", "f"), "abcdef")]
     usual = [(symbol.rlike(members), letters) for members, letters in ALPHABETS.items()]
     return first_match(special + usual)
