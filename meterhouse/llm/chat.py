@@ -61,7 +61,8 @@ def format_windows(
     ``text`` is the formatted window. ``loss_spans`` and ``fresh_start``, where the repeated part
     ends, count code points from 0. A prompt stays with its answer if the two fit a window. No turn
     is ever cut: one that is too long gets a window of its own, marked ``over_budget``. Each block
-    of turn numbers begins a new window, so they should count up in small steps.
+    of turn numbers begins a new window, so they should count up in small steps. ``n_blocks`` counts
+    a conversation's blocks, and ``conversation`` wraps its id as a key that is never null.
 
     Rows are taken by turn, null turns last, ties by role and text; repeated rows are all kept.
     Null texts and roles are empty, rows without a ``conv_id`` form one conversation, other columns
@@ -82,6 +83,7 @@ def format_windows(
     blocks = (
         _gather(rows, count_tokens)
         .join(_carried_over(rows, history, count_tokens), _BLOCK, "left")
+        .fillna({"n_blocks": 1})
         .withColumn("system", F.when(is_continued, F.col("system")).otherwise(_system_turn()))
         .withColumn("cuts", once(_cuts(room, history, is_continued)))
     )
@@ -104,37 +106,52 @@ def read_turns(text: Column) -> Column:
 def read_back(windows: DataFrame) -> DataFrame:
     """Per conversation, counts and digests of the turns and targets that its windows spell out.
 
-    This audits the formatter from its output alone. A digest needs its conversation in one piece,
-    so unlike formatting, the audit suits only conversations that fit a task.
+    This audits the formatter from its output alone. A conversation of one block is digested where
+    it was formatted, so only the texts of longer ones move again. A digest needs its conversation
+    in one piece, so unlike formatting, the audit suits only conversations that fit a task.
     """
     text = F.col("text")
     fresh = read_turns(F.substr(text, F.col("fresh_start") + 1))
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     targets = F.transform("loss_spans", lambda s: unescape(F.substr(text, s.start + 1, s.length)))
     part = F.struct(
-        "block",
         "window_no",
         F.array_join(lines, "").alias("turns"),
         F.array_join(targets, "").alias("loss"),
     )
-    loss = F.array_join("parts.loss", "")
-    return (
+    blocks = (
         windows.withColumn("turns", once(fresh))
-        .groupBy("conv_id")
+        .groupBy(*_BLOCK, "n_blocks")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
             F.sort_array(F.collect_list(part)).alias("parts"),
             F.sum(F.length(text)).alias("formatted_chars"),
+            F.count("*").alias("n_windows"),
         )
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-            F.length(loss).cast("long").alias("loss_chars"),
-            F.sha2(loss, 256).alias("loss_sha256"),
-            "formatted_chars",
-            F.size("parts").cast("long").alias("n_windows"),
+    )
+    return _digest_blocks(blocks)
+
+
+def _digest_blocks(blocks: DataFrame) -> DataFrame:
+    """Add up the blocks of each conversation, and digest their ``parts`` in order."""
+    turns, loss = F.array_join("parts.turns", ""), F.array_join("parts.loss", "")
+    digests = F.struct(
+        F.sha2(turns, 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+    )
+    is_whole = F.col("n_blocks") == 1
+    part = F.struct("block", turns.alias("turns"), loss.alias("loss"))
+    return (
+        blocks.withColumns({"digests": F.when(is_whole, digests), "part": F.when(~is_whole, part)})
+        .groupBy("conversation.conv_id")
+        .agg(
+            *(F.sum(count).alias(count) for count in ("n_turns", "formatted_chars", "n_windows")),
+            F.first("digests").alias("digests"),
+            F.sort_array(F.collect_list("part")).alias("parts"),
         )
+        .withColumn("digests", once(F.coalesce("digests", digests)))
+        .select("conv_id", "n_turns", "digests.*", "formatted_chars", "n_windows")
     )
 
 
@@ -173,7 +190,7 @@ def _system_turn() -> Column:
 
 
 def _carried_over(rows: DataFrame, history: int, count_tokens: Callable) -> DataFrame:
-    """For every block but a conversation's first: the ``system`` turn and the ``earlier`` turns."""
+    """Per block of a long conversation: its ``system`` turn, ``earlier`` turns and ``n_blocks``."""
     extents = rows.groupBy("conversation").agg((F.min("block") < F.max("block")).alias("is_long"))
     long = materialize(extents.where("is_long").select("conversation"))
     blocks = _gather(join_lookup(rows, long, "conversation", spread_by="block"), count_tokens)
@@ -185,6 +202,7 @@ def _carried_over(rows: DataFrame, history: int, count_tokens: Callable) -> Data
         *_BLOCK,
         F.first(_system_turn()).over(across).alias("system"),
         F.lag(rebased).over(across).alias("earlier"),
+        F.count("*").over(Window.partitionBy("conversation")).alias("n_blocks"),
     )
 
 
@@ -223,7 +241,8 @@ def _spans(blocks: DataFrame, room: int, history: int, is_continued: Column) ->
             F.filter("turns", lambda turn: turn.start.between(start, stop - 1)).alias("fresh"),
         )
 
-    return blocks.select(*_BLOCK, F.inline(F.transform(F.slice(cuts, 1, F.size(cuts) - 1), span)))
+    starts = F.slice(cuts, 1, F.size(cuts) - 1)
+    return blocks.select(*_BLOCK, "n_blocks", F.inline(F.transform(starts, span)))
 
 
 def _render(spans: DataFrame, budget: int) -> DataFrame:
@@ -247,4 +266,6 @@ def _render(spans: DataFrame, budget: int) -> DataFrame:
         "fresh_start",
         n_tokens.alias("n_tokens"),
         (n_tokens > budget).alias("over_budget"),
+        "n_blocks",
+        "conversation",
     )

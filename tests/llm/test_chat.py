@@ -81,5 +81,11 @@ def test_windows_written_from_the_command_line_read_back(spark, tmp_path, small_
     assert bag(row[:5] for row in audit) == bag(expected_audit(rows))
 
 
+def test_reading_back_reuses_the_partitions_of_the_formatter(spark, no_broadcasts):
+    windows = chat.format_windows(turns(spark, [(number, 0, "user", "hi") for number in range(9)]))
+    before, after = (plan_of(rows).count("Exchange") for rows in (windows, chat.read_back(windows)))
+    assert after == before + 1
+
+
 def test_no_turns_give_no_windows(spark):
     assert chat.read_back(chat.format_windows(turns(spark, []))).collect() == []
