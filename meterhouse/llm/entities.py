@@ -44,7 +44,7 @@ DETECTORS = (
     Detector("ipv4", r"(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}", r"(?!\.\d)"),
     Detector("ipv6", "", f"(?:{_HEX_GROUP}:){{7}}{_HEX_GROUP}"),
     Detector("ipv6", "", f"(?:{_HEX_GROUP}:){{2,6}}(?::{_HEX_GROUP}){{1,5}}"),
-    Detector("card", "[1-9]", r"\d{3}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})"),
+    Detector("card", r"\d", r"\d{3}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})"),
     Detector("iban", "[A-Z]{2}", r"\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?"),
     Detector("ssn", "", r"\d{3}-\d{2}-\d{4}"),
     Detector("phone", r"(?:\+1[ .-]?)?", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"),
