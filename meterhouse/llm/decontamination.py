@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,7 @@ _BATCH_BYTES = 256 << 10
 # that overfills it only lets more windows through.
 _MAX_SIEVE_BITS = 1 << 28
 _SIEVE_BITS_PER_WINDOW = 256
+_PAIR = ["id", "item_id", "n_tokens", "templated"]
 _WINDOW_COLUMNS = (
     "hash long, templated boolean, start long, n_tokens long, "
     "kinds array<tinyint>, fillers array<long>"
@@ -38,13 +39,15 @@ class Matching:
     """How much of an item a document must hold, in tokens.
 
     A leak aligns ``min_tokens`` in runs of at least ``window``, or ``min_share`` of a shorter
-    item. An item below ``min_item_tokens`` cannot be told from ordinary text, and never matches.
+    item. Runs count together even if up to ``max_drift`` tokens were added or removed between them.
+    An item below ``min_item_tokens`` cannot be told from ordinary text, and never matches.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_share: float = 0.8
     min_item_tokens: int = 5
+    max_drift: int = 8
 
 
 def find_leaks(
@@ -76,13 +79,7 @@ def find_leaks(
             F.col("doc.fillers")[offset].alias("found"),
         )
 
-    tokens = F.col("tokens")
-    slots = F.filter(tokens, lambda token: token["kind"].isin(NAME, UNIT))
-    n_pairs = F.size(F.array_distinct(F.arrays_zip(slots["asked"], slots["found"])))
-    n_fillers = F.least(*(F.size(F.array_distinct(slots[side])) for side in ("asked", "found")))
-    needed = F.least(F.lit(matching.min_tokens), F.col("n_tokens") * matching.min_share)
-    changed = F.filter(tokens, lambda token: token["asked"] != token["found"])
-    return (
+    alignments = (
         join_lookup(passages, items, "window", spread_by="doc.id")
         .select(
             F.col("doc.id"),
@@ -92,12 +89,10 @@ def find_leaks(
             (F.col("doc.start") - F.col("item.start")).alias("shift"),
             F.explode(F.transform("item.kinds", aligned_token)).alias("token"),
         )
-        .groupBy("id", "item_id", "n_tokens", "templated", "shift")
+        .groupBy(*_PAIR, "shift")
         .agg(F.collect_set("token").alias("tokens"))
-        .where((F.size(tokens) >= needed) & (n_pairs == n_fillers))
-        .select("id", "item_id", F.size(tokens), F.size(changed))
-        .toDF(id_col, "item_id", "n_matched", "n_changed")
     )
+    return _leaks_among(alignments, matching).toDF(id_col, "item_id", "n_matched", "n_changed")
 
 
 def contamination_report(
@@ -139,6 +134,30 @@ def drop_contaminated(
     return keyed.join(broadcast_if_small(leaky), key, "left_anti").drop(key)
 
 
+def _leaks_among(alignments: DataFrame, matching: Matching) -> DataFrame:
+    """The alignments that are long and consistent, once short ones have joined their neighbours."""
+    tokens, shift = F.col("tokens"), F.col("shift")
+    n_matched = F.size(F.array_distinct(tokens["place"]))
+    needed = F.least(F.lit(matching.min_tokens), F.col("n_tokens") * matching.min_share)
+    by_shift = Window.partitionBy(*_PAIR).orderBy("is_short", "shift")
+    continues = F.col("is_short") & F.lag("is_short", default=False).over(by_shift)
+    continues &= shift - F.lag(shift).over(by_shift) <= matching.max_drift
+
+    slots = F.filter(tokens, lambda token: token["kind"].isin(NAME, UNIT))
+    n_pairs = F.size(F.array_distinct(F.arrays_zip(slots["asked"], slots["found"])))
+    n_fillers = F.least(*(F.size(F.array_distinct(slots[side])) for side in ("asked", "found")))
+    changed = F.filter(tokens, lambda token: token["asked"] != token["found"])
+    return (
+        alignments.withColumn("is_short", n_matched < needed)
+        .withColumn("opens", ~continues)
+        .withColumn("chain", F.count_if("opens").over(by_shift))
+        .groupBy(*_PAIR, "chain")
+        .agg(F.flatten(F.collect_list(tokens)).alias("tokens"))
+        .where((n_matched >= needed) & (n_pairs == n_fillers))
+        .select("id", "item_id", n_matched, F.size(F.array_distinct(changed["place"])))
+    )
+
+
 def _sieve(items: DataFrame, n_windows: int) -> Callable[[np.ndarray], np.ndarray]:
     """A Bloom filter with two probes, as a function from hashes to the places of those it holds."""
     n_bits = min(_MAX_SIEVE_BITS, _SIEVE_BITS_PER_WINDOW << n_windows.bit_length())

@@ -56,6 +56,21 @@ def test_new_parameters_are_caught_only_if_they_are_consistent(spark, no_broadca
     assert found == [(n_changed is not None, n_changed) for n_changed in cases.values()]
 
 
+def test_a_few_added_or_removed_words_do_not_hide_an_item(spark):
+    first = "{} buys {} red apples at the old market today"
+    second = "and then {} gives {} of them to a friend"
+    item = f"{first.format('Tom', 9)} quite happily {second.format('Tom', 4)}"
+    cases = {
+        f"{first.format('Raj', 7)} {second.format('Raj', 2)}": 20,
+        f"{first.format('Raj', 7)} just as it opens {second.format('Raj', 2)}": 20,
+        f"{first.format('Raj', 7)} {second.format('Omar', 2)}": None,
+        f"{first.format('Raj', 7)} {prose(Random(0), 50)} {second.format('Raj', 2)}": None,
+        f"{first.format('Raj', 7)} " * 5: None,
+    }
+    report = decontamination.contamination_report(documents(spark, cases), benchmark(spark, item))
+    assert [row.n_matched for row in report.orderBy("doc_id").collect()] == list(cases.values())
+
+
 def test_odd_rows_are_each_judged_by_their_own_text(spark):
     clean = [(1, None), (2, ""), (None, "yes"), (3, "1 2 3 4 5 6 7 8 9"), (4, "fine"), (4, "fine")]
     docs = documents(spark, [*clean, (None, ASKED), (4, ASKED), (4, ASKED)])
