@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterable
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -15,13 +16,15 @@ HINTS = {
     "content": "article main content entry post story text prose",
     "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar",
     "header": "header masthead topbar logo hdr",
-    "footer": "footer contentinfo copyright colophon foot ftr",
+    "footer": "footer contentinfo copyright colophon foot ftr legal",
     "sidebar": "aside sidebar side complementary widget related recommended popular trending rail",
     "notice": "dialog cookie cookies consent gdpr notice alert modal popup newsletter subscribe",
     "advert": "ad ads advert adverts advertisement adsbygoogle sponsor sponsored promo banner",
     "form": "form search login signup share sharing social",
-    "comments": "comment comments reply replies discussion responses",
+    "comments": "comment comments reply replies discussion responses feedback",
 }
+# Words that names join to a hint without any separator, as in "commentlist" or "sitefooter".
+HINT_AFFIXES = "area bar block body bottom box left list main page right section site top user wrap"
 # Groups of tags that play the same part.
 TAG_GROUPS = {
     "run": "#text",
@@ -40,6 +43,12 @@ TAG_GROUPS = {
 
 _GROUP_OF = {tag: n for n, tags in enumerate(TAG_GROUPS.values()) for tag in tags.split()}
 _HINT_OF = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
+_HINT_OF = {
+    compound: hint
+    for word, hint in _HINT_OF.items()
+    for affix in HINT_AFFIXES.split()
+    for compound in (affix + word, word + affix)
+} | _HINT_OF
 _UNSEEN = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "video"}
 _UNSEEN |= {"audio", "canvas", "button", "select", "textarea", "label"}
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -47,6 +56,8 @@ _VOID = set("area base br col embed hr img input link meta source track wbr".spl
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("td", "th", "tr")}
 _CLOSES |= {"td": ("td", "th"), "th": ("td", "th")}
 _ATTRIBUTE_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Classes such as "has-comments" or "tag-social" say what an element has, not what it is.
+_STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|is|tag|category)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _PARENT, _END, _DEPTH, _GROUP, _HINTS, _STYLE, _LABEL, _LINKED = range(8)
 
@@ -99,9 +110,15 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     titles_before = np.cumsum(forest.is_a("title"))
     _, alike, n_alike = np.unique(parent << 20 | forest.style, False, True, True)
     n_alike = np.where(forest.is_a("paragraph") | (n_nodes == 1), 1, n_alike[alike])
-    # A class such as "has-sidebar" on an element around the headline describes the page, not it.
+    # A class such as "sidebar-on" on an element around the headline describes the page, not it.
     is_wrapper = (titles > 0) & (forest.below(forest.is_a("paragraph")) > 0)
     is_wrapper &= ~forest.is_a("frame") | (page_share > 0.9)
+    within_clutter = forest.above((forest.hints > 1) & ~is_wrapper)
+    # Text that is neither linked nor named as clutter: long comments must not dwarf a short article.
+    plain = (forest.chars - forest.linked) * (within_clutter == 0)
+    plain_chars, plain_prose = forest.below(plain), forest.of_children(plain)
+    plain_rank = plain_prose / (np.maximum.reduceat(plain_prose, forest.roots)[forest.page] + 1)
+    content_chars = forest.below(plain * (forest.above(forest.hints & 1) > 0))
     # The outermost element around a node that has no headline: the page region that it is part of.
     region = forest.above(np.arange(len(ones)) * ((titles == 0) & (titles[parent] > 0)))
     region = region.astype(np.int64)
@@ -122,7 +139,12 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         "within_article": forest.above(forest.is_a("article")),
         "within_titled_article": forest.above(forest.is_a("article") & (titles > 0)),
         "within_repeated": forest.above((n_alike > 1) & (titles == 0)),
-        "within_clutter": forest.above((forest.hints > 1) & ~is_wrapper),
+        "within_clutter": within_clutter,
+        "plain_chars": plain_chars,
+        "plain_share": plain_chars / (plain_chars[root] + 1),
+        "within_plainest": forest.above(plain_rank > 0.95),
+        "content_share": content_chars / (plain_chars + 1),
+        "page_content_share": content_chars[root] / (plain_chars[root] + 1),
         "steps_from_title": forest.above(titles == 0),
         "n_siblings": forest.of_children(ones)[parent],
         "n_alike_siblings": n_alike,
@@ -213,8 +235,7 @@ class _TreeBuilder(HTMLParser):
         hints, style, label = _HINT_OF.get(tag, 0), _GROUP_OF[tag], above[_LABEL]
         if attributes:
             named = " ".join(attributes.get(name) or "" for name in ("id", "class", "role"))
-            for word in _ATTRIBUTE_WORDS.findall(named if tag != "body" else ""):
-                hints |= _HINT_OF.get(word.lower(), 0)
+            hints |= _hints_in(named) if tag != "body" else 0
             style += len(TAG_GROUPS) * (sum((attributes.get("class") or "").encode()) % 65521)
             label = {"yes": 1, "no": 0}.get(attributes.get(LABEL_ATTRIBUTE), label)
         end = len(self._nodes) + 1
@@ -230,6 +251,12 @@ class _TreeBuilder(HTMLParser):
         self._pending, self._linked = [], 0
 
 
+@lru_cache(maxsize=4096)
+def _hints_in(names: str) -> int:
+    words = _ATTRIBUTE_WORDS.findall(_STATE_CLASS.sub("", names))
+    return sum({_HINT_OF.get(word.lower(), 0) for word in words})
+
+
 def _is_hidden(tag: str, attributes: dict[str, str | None]) -> bool:
     """Pages often hide their whole body until a script has run, which does not count."""
     hides = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")

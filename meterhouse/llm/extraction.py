@@ -22,7 +22,7 @@ from meterhouse.llm.layouts import labelled_layouts
 # The classifier is fitted on at most this many pages of at most this size, plus made-up layouts.
 MAX_TRAINING_PAGES = 200
 MAX_TRAINING_PAGE_BYTES = 128 << 10
-N_LAYOUTS = 900
+N_LAYOUTS = 1800
 
 _BATCH_BYTES = 1 << 20
 

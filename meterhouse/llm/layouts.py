@@ -10,7 +10,7 @@ from meterhouse.llm.dom import HINTS, LABEL_ATTRIBUTE
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
 _SEMANTIC_TAGS |= {"content": "article", "form": "form"}
-_WRAPPER_CLASSES = ["container", "page", "site-content", "has-sidebar", "layout with-ads", "row"]
+_WRAPPER_CLASSES = ["container", "page", "site-content", "sidebar-on", "layout ads-shown", "row"]
 
 
 def labelled_layouts(n_pages: int, seed: int = 0) -> list[str]:
@@ -59,10 +59,13 @@ class _Layout:
         body = "".join(blocks)
         if self.random.random() < 0.3:
             body = self.element(self.random.choice(["div", "section"]), body, self.name("content"))
-        title = self.maybe(0.85, self.title)
+        title = self.maybe(0.6, self.title)
         if self.dialect == "semantic" and self.random.random() < 0.2:
             title = self.element("header", title)
         body += self.maybe(0.15, self.comments) + self.maybe(0.1, self.footer) if intruding else ""
+        if intruding and self.random.random() < 0.08:
+            loose = self.several(1, 9, lambda: self.element("p", self.words(3, 120), main=True))
+            return title + loose
         if self.random.random() < 0.1:
             return title + self.region("content", body, main=True)
         return self.region("content", title + body, main=True)

@@ -55,6 +55,19 @@ def test_hand_written_layouts(model, number):
     assert extraction.main_texts([LAYOUTS[number]], model) == [MAIN_TEXT]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        f"<nav>{LINKS}</nav><article class='post tag-social has-comments'>%s</article>",
+        f"<div class='cookiebar'>{JUNK}</div><div class='maincontent'>%s</div>"
+        f"<div class='commentlist'>{f'<p>{JUNK * 2}</p>' * 4}</div>",
+        f"<div role='main'>%s</div><div role='complementary'><p>{JUNK * 3}</p></div>",
+    ],
+)
+def test_a_short_article_without_a_headline(model, layout):
+    assert extraction.main_texts([layout % f"<p>{STORY}</p>"], model) == [STORY]
+
+
 def test_held_out_layouts(model):
     unseen = labelled_layouts(300, seed=1)
     forests = [Forest([page]) for page in unseen]
