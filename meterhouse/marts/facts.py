@@ -10,28 +10,39 @@ from meterhouse.operators.joins import flag_unknown, join_lookup, keep_known
 from meterhouse.sources.spec import TableSpec
 
 
-def request_facts(requests: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def request_facts(
+    requests: DataFrame, dimensions: Mapping[str, DataFrame], callers: DataFrame | None = None
+) -> DataFrame:
     """Swap each request's natural keys for those of four dimensions, given by key name.
 
     A request that any dimension lacks is left out; ``quality.orphans`` lists those. The user's key
-    is hashed on the spot, so the large user dimension only has to say who exists.
+    is hashed on the spot, so the large user dimension only has to say who exists. ``callers``,
+    the requests' distinct user ids, lets several facts share one pass over those.
     """
-    known = keep_known(requests, dimensions["user_key"], "user_id", spread_by="request_id")
+    users = dimensions["user_key"]
+    known = keep_known(requests, users, "user_id", spread_by="request_id", keys=callers)
     return _keyed(known, dimensions)
 
 
-def facts_without_account(requests: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def facts_without_account(
+    requests: DataFrame, dimensions: Mapping[str, DataFrame], callers: DataFrame | None = None
+) -> DataFrame:
     """The rows that ``request_facts`` leaves out only because their user is unknown."""
     users = dimensions["user_key"]
-    flagged = flag_unknown(requests, users, "user_id", "is_stray", spread_by="request_id")
-    return _keyed(flagged.where("is_stray"), dimensions)
+    marked = flag_unknown(requests, users, "user_id", "stray", spread_by="request_id", keys=callers)
+    return _keyed(marked.where("stray"), dimensions)
 
 
-def facts_for(spec: TableSpec, requests: DataFrame, table: Callable[[str], DataFrame]) -> DataFrame:
+def facts_for(
+    spec: TableSpec,
+    requests: DataFrame,
+    table: Callable[[str], DataFrame],
+    callers: DataFrame | None = None,
+) -> DataFrame:
     """The rows of one of the three fact tables, from dimensions that ``table`` opens by name."""
     parents = {**STAR_FACT.foreign_keys, **spec.foreign_keys}
     select = facts_without_account if spec.name == HELD_FACTS.name else request_facts
-    return select(requests, {key: table(name) for key, name in parents.items()})
+    return select(requests, {key: table(name) for key, name in parents.items()}, callers)
 
 
 def _keyed(requests: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

@@ -34,24 +34,33 @@ def join_lookup(
     return rows.withColumn("_salt", salt).join(replicated, [key, "_salt"], how).drop("_salt")
 
 
-def keep_known(rows: DataFrame, parent: DataFrame, key: str, *, spread_by: str) -> DataFrame:
+def keep_known(
+    rows: DataFrame, parent: DataFrame, key: str, *, spread_by: str, keys: DataFrame | None = None
+) -> DataFrame:
     """A semi join for foreign keys, which mostly match.
 
     Against a large parent, only the distinct keys are shuffled. The few that it lacks are then
     removed where the rows lie, so the rows themselves normally need no shuffle at any scale.
+    Pass the rows' distinct ``keys`` if they are at hand, to save the pass that finds them.
     """
     if fits_broadcast(parent.select(key)):
         return rows.join(F.broadcast(parent.select(key)), key, "left_semi")
-    strays = _unknown_keys(rows, parent, key)
+    strays = _unknown_keys(keys or rows, parent, key)
     return join_lookup(rows.dropna(subset=key), strays, key, "left_anti", spread_by=spread_by)
 
 
 def flag_unknown(
-    rows: DataFrame, parent: DataFrame, key: str, flag: str, *, spread_by: str
+    rows: DataFrame,
+    parent: DataFrame,
+    key: str,
+    flag: str,
+    *,
+    spread_by: str,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Like ``keep_known`` for a parent with unique keys, but marking the other rows instead."""
     lists_known = fits_broadcast(parent.select(key))
-    listed = parent.select(key) if lists_known else _unknown_keys(rows, parent, key)
+    listed = parent.select(key) if lists_known else _unknown_keys(keys or rows, parent, key)
     marked = join_lookup(rows, listed.withColumn(flag, F.lit(1)), key, "left", spread_by=spread_by)
     return marked.withColumn(flag, F.isnull(key) | (F.isnull(flag) == lists_known))
 

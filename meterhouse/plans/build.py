@@ -9,8 +9,10 @@ from meterhouse.errors import IntegrityError
 from meterhouse.marts import dimensions, specs
 from meterhouse.marts.facts import facts_for
 from meterhouse.marts.staging import register_views, staged
+from meterhouse.operators.sizing import fits_broadcast
 from meterhouse.quality.suite import declared_checks, offending_rows, warehouse_report
 from meterhouse.session import run_concurrently
+from meterhouse.sources.scratch import materialize, scratch_scope
 from meterhouse.sources.spec import TableSpec
 from meterhouse.sources.tables import RawTables
 from meterhouse.sources.warehouse import Snapshot, Warehouse
@@ -79,7 +81,10 @@ def build_checked(warehouse: Warehouse, raw: RawTables, gate: bool = True) -> Ch
 def _stage_tables(
     warehouse: Warehouse, staging: RawTables, tables: Sequence[TableSpec]
 ) -> dict[str, Snapshot]:
-    """Write the dimensions, then the facts from the dimensions as written."""
+    """Write the dimensions, then the facts from the dimensions as written.
+
+    If the users are too many to broadcast, those who made requests are listed once for all facts.
+    """
     snapshots: dict[str, Snapshot] = {}
 
     def written(name: str) -> DataFrame:
@@ -89,12 +94,16 @@ def _stage_tables(
         if spec.name in _DIMENSIONS:
             rows = _DIMENSIONS[spec.name](staging)
         else:
-            rows = facts_for(spec, staging.requests, written)
+            rows = facts_for(spec, staging.requests, written, callers)
         return warehouse.stage(spec.name, spec.enforce(rows), spec.partition_by)
 
     dimension_tables = [spec for spec in tables if spec.name in _DIMENSIONS]
     fact_tables = [spec for spec in tables if spec.name not in _DIMENSIONS]
-    for layer in (dimension_tables, fact_tables):
-        for snapshot in run_concurrently(warehouse.spark, stage, layer):
-            snapshots[snapshot.table] = snapshot
+    with scratch_scope():
+        callers = None
+        if len(fact_tables) > 1 and not fits_broadcast(staging.users.select("user_id")):
+            callers = materialize(staging.requests.select("user_id").distinct())
+        for layer in (dimension_tables, fact_tables):
+            for snapshot in run_concurrently(warehouse.spark, stage, layer):
+                snapshots[snapshot.table] = snapshot
     return snapshots

@@ -40,7 +40,13 @@ def test_query_matches_plain_sql(spark, request, monkeypatch, folder, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["star_mart_build", "check_relationships", "cost_by_industry_snowflake", "company_forecast"],
+    [
+        "check_relationships",
+        "company_forecast",
+        "cost_by_industry_snowflake",
+        "marts_incremental_refresh",
+        "star_mart_build",
+    ],
 )
 def test_query_needs_no_broadcast(spark, awkward_dir, no_broadcasts, name):
     assert "Broadcast" not in final_plan(check_against_sql(spark, name, awkward_dir))
