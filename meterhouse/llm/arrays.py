@@ -1,6 +1,6 @@
 """Small numpy and Arrow helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -88,3 +88,14 @@ def packed_by_shard(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch
     bounds = run_bounds(shards)
     packed = {name: pack(values[order], bounds) for name, values in columns.items()}
     return pa.record_batch({"shard": shards[bounds[:-1]].astype(np.int64), **packed})
+
+
+def releasing(task: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """Make a task hand freed memory back when it ends, as its worker idles through later stages."""
+
+    def run(batches: Batches) -> Batches:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run

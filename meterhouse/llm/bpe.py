@@ -6,7 +6,7 @@ Decoding joins ids to their bytes and concatenates them in order. Neither shuffl
 """
 
 import base64
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.errors import SettingsError
-from meterhouse.llm.arrays import Batches, bounded, count_up, offsets_of, pack, unpack
+from meterhouse.llm.arrays import Batches, bounded, count_up, offsets_of, pack, releasing, unpack
 from meterhouse.llm.columns import text_or_empty
 from meterhouse.llm.splitting import SPLIT_PATTERN, WordSplitter
 from meterhouse.operators.sizing import estimated_bytes
@@ -89,6 +89,7 @@ def encode(
     pattern: str = SPLIT_PATTERN,
     *,
     packed: bool = False,
+    decoded: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -98,6 +99,8 @@ def encode(
     value. A null text has no tokens, and texts and words of any length are encoded whole. Null
     or repeated ids are carried along, other columns are ignored, and no rows give no rows.
     What the pattern counts as a letter or digit follows tiktoken's Unicode version.
+
+    With ``decoded``, the ids are also decoded as by ``decode``, but in the same Python worker.
     """
     context = docs.sparkSession.sparkContext
     vocabulary = context.broadcast((ranks, _merge_table(ranks)))
@@ -114,16 +117,19 @@ def encode(
                 ids = spelled.flatten().to_numpy().astype("<i4", copy=False)
                 column = pack(ids, bounds) if packed else pa.ListArray.from_arrays(bounds, ids)
                 n_tokens = np.diff(bounds).astype(np.int64)
-                yield pa.record_batch({"id": batch["id"], "n_tokens": n_tokens, "ids": column})
+                rows = pa.record_batch([batch["id"], n_tokens, column], names=schema.names[:3])
+                yield from _with_decoded(connection, [rows], "token_ids") if decoded else [rows]
 
     text = F.make_valid_utf8(text_or_empty(text_col))
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text"))
-    added = StructType.fromDDL(f"n_tokens long, ids {'binary' if packed else 'array<int>'}")
+    added = StructType.fromDDL(f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}")
+    if decoded:
+        added.add("decoded", "binary")
     # The larger a partition, the fewer of its words are new to it.
     n_partitions = max(context.defaultParallelism, estimated_bytes(docs) // _PARTITION_BYTES)
     merged = texts.coalesce(min(n_partitions, 2**31 - 1))
-    encoded = merged.mapInArrow(encode_partition, StructType([texts.schema["id"], *added]))
-    return encoded.toDF(id_col, "n_tokens", "token_ids")
+    schema = StructType([texts.schema["id"], *added])
+    return merged.mapInArrow(releasing(encode_partition), schema).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_ids") -> DataFrame:
@@ -136,13 +142,10 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_id
 
     def decode_partition(batches: Batches) -> Batches:
         with _connect(vocabulary.value) as connection:
-            filled = (b.append_column("decoded", _as_packed(b[ids_col])) for b in batches)
-            for batch in bounded(filled, "decoded", _BATCH_BYTES // 2):
-                decoded = _decode_ids(connection, *unpack(batch["decoded"], "<i4"))
-                yield batch.set_column(batch.num_columns - 1, "decoded", decoded)
+            yield from _with_decoded(connection, batches, ids_col)
 
     schema = StructType([*encoded.schema, *StructType.fromDDL("decoded binary")])
-    return encoded.mapInArrow(decode_partition, schema)
+    return encoded.mapInArrow(releasing(decode_partition), schema)
 
 
 class WordEncoder:
@@ -267,6 +270,13 @@ def _run(connection, sql: str, **tables: pa.Table) -> pa.Table:
     return pa.table(connection.sql(sql))
 
 
+def _with_decoded(connection, batches: Iterable[pa.RecordBatch], ids_col: str) -> Batches:
+    filled = (batch.append_column("decoded", _as_packed(batch[ids_col])) for batch in batches)
+    for batch in bounded(filled, "decoded", _BATCH_BYTES // 2):
+        decoded = _decode_ids(connection, *unpack(batch["decoded"], "<i4"))
+        yield batch.set_column(batch.num_columns - 1, "decoded", decoded)
+
+
 def _as_packed(ids: pa.Array) -> pa.Array:
     if not pa.types.is_list(ids.type):
         return ids

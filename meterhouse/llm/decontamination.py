@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterhouse.llm.arrays import Batches, bounded, offsets_of
+from meterhouse.llm.arrays import Batches, bounded, offsets_of, releasing
 from meterhouse.llm.columns import free_name, row_key, utf8
 from meterhouse.llm.templates import NAME, UNIT, Canonicaliser, Tokens
 from meterhouse.operators.joins import join_lookup
@@ -203,7 +203,7 @@ def _windows(
 
     texts = rows.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
     schema = StructType([texts.schema["id"], *StructType.fromDDL(_WINDOW_COLUMNS)])
-    return texts.mapInArrow(cut, schema)
+    return texts.mapInArrow(releasing(cut), schema)
 
 
 def _window_rows(

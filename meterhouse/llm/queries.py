@@ -40,8 +40,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of what they decode to."""
     ranks = bpe.read_ranks(rank_file())
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), ranks, packed=True)
-    return bpe.decode(encoded, ranks).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return bpe.encode(docs, ranks, packed=True, decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

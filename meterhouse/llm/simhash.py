@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.errors import SettingsError
-from meterhouse.llm.arrays import Batches, bounded
+from meterhouse.llm.arrays import Batches, bounded, releasing
 from meterhouse.llm.columns import free_name, positions, row_key, utf8
 from meterhouse.llm.pigeonhole import N_BITS, SearchPlan, bucket_keys, plan_search
 from meterhouse.operators.components import connected_components
@@ -59,7 +59,7 @@ def fingerprints(
 
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
     schema = texts.select("id", F.lit(0).cast("long").alias("fingerprint")).schema
-    return texts.mapInArrow(compute, schema).withColumnRenamed("id", id_col)
+    return texts.mapInArrow(releasing(compute), schema).withColumnRenamed("id", id_col)
 
 
 def near_duplicate_groups(
@@ -146,7 +146,7 @@ def hamming_links(distinct: DataFrame, max_distance: int, tile_size: int = TILE_
         own = F.col("fingerprint")
         return (other < own) & (F.bit_count(other.bitwiseXOR(own)) <= max_distance)
 
-    probes = distinct.mapInArrow(probe, "fingerprint long, bucket long")
+    probes = distinct.mapInArrow(releasing(probe), "fingerprint long, bucket long")
     hits = _candidates(probes, distinct, plan.partitions, tile_size)
     hits = hits.where(F.exists("members", is_near))
     neighbours = hits.select("fingerprint", F.filter("members", is_near).alias("neighbours"))
