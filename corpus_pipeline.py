@@ -38,9 +38,10 @@ def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's packed token ids, none for a null text, and whether they decode to its text."""
     ranks = bpe.read_ranks(rank_file())
     source = F.struct("doc_id", F.sha2(utf8("text"), 256).alias("digest")).alias("source")
-    encoded = bpe.encode(docs.select(source, "text"), ranks, packed=True, id_col="source")
+    texts = docs.select(source, "text")
+    encoded = bpe.encode(texts, ranks, packed=True, decoded=True, id_col="source")
     round_trips = (F.sha2("decoded", 256) == F.col("source.digest")).alias("round_trips")
-    return bpe.decode(encoded, ranks).select("source.doc_id", "n_tokens", "token_ids", round_trips)
+    return encoded.select("source.doc_id", "n_tokens", "token_ids", round_trips)
 
 
 STAGES = [
