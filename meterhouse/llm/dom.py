@@ -114,7 +114,7 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     is_wrapper = (titles > 0) & (forest.below(forest.is_a("paragraph")) > 0)
     is_wrapper &= ~forest.is_a("frame") | (page_share > 0.9)
     within_clutter = forest.above((forest.hints > 1) & ~is_wrapper)
-    # Text that is neither linked nor named as clutter: long comments must not dwarf a short article.
+    # Text outside links and named clutter, so that long comments do not dwarf a short article.
     plain = (forest.chars - forest.linked) * (within_clutter == 0)
     plain_chars, plain_prose = forest.below(plain), forest.of_children(plain)
     plain_rank = plain_prose / (np.maximum.reduceat(plain_prose, forest.roots)[forest.page] + 1)
