@@ -27,9 +27,10 @@ from meterhouse.operators.sizing import estimated_bytes
 # The largest rank file that is copied to every executor.
 MAX_VOCABULARY_BYTES = 64 << 20
 
-_BATCH_BYTES = 1 << 20
+_BATCH_BYTES = 1536 << 10
+_DECODED_ID_BYTES = 1 << 20
 _PARTITION_BYTES = 128 << 20
-_CONTRACTED_BYTES = 128 << 10
+_CONTRACTED_BYTES = 192 << 10
 _REMEMBERED_WORDS = 1_000_000
 # Contraction takes time quadratic in a word's length, so longer words are encoded in segments.
 _SEGMENT_BYTES = 64
@@ -272,7 +273,7 @@ def _run(connection, sql: str, **tables: pa.Table) -> pa.Table:
 
 def _with_decoded(connection, batches: Iterable[pa.RecordBatch], ids_col: str) -> Batches:
     filled = (batch.append_column("decoded", _as_packed(batch[ids_col])) for batch in batches)
-    for batch in bounded(filled, "decoded", _BATCH_BYTES):
+    for batch in bounded(filled, "decoded", _DECODED_ID_BYTES):
         decoded = _decode_ids(connection, *unpack(batch["decoded"], "<i4"))
         yield batch.set_column(batch.num_columns - 1, "decoded", decoded)
 
