@@ -7,11 +7,14 @@ follows new versions sooner than tiktoken, so the characters in between are read
 from functools import cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
 
+from meterhouse.llm.arrays import offsets_of, pack, unpack
+
 # How byte-level vocabularies customarily cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -27,7 +30,28 @@ class WordSplitter:
         self._too_new = _unknown_to_tiktoken() + _UNASSIGNED
 
     def split(self, texts: pa.Array) -> pa.ListArray:
-        """The words of each text, in UTF-8."""
+        """The words of each text, in UTF-8.
+
+        Under the customary pattern, most words can be told by their bytes alone. The pattern then
+        runs only over what lies between them, once for each distinct piece.
+        """
+        if self._pattern.pattern != SPLIT_PATTERN:
+            return self._matches(texts)
+        data, lengths = unpack(texts, "u1")
+        edges = offsets_of(lengths)
+        is_cut = _certain_cuts(data, edges)
+        cuts = np.flatnonzero(is_cut)
+        unsure = np.flatnonzero(~_is_plain_word(data, cuts[:-1]))
+        pieces = pack(data, cuts).take(unsure).dictionary_encode()
+        words = self._matches(pieces.dictionary.cast(pa.string())).take(pieces.indices)
+
+        starts = offsets_of(pc.binary_length(words.flatten()).to_numpy())
+        shifts = cuts[unsure] - starts[words.offsets.to_numpy()[:-1]]
+        is_cut[starts[:-1] + shifts[pc.list_parent_indices(words).to_numpy()]] = True
+        cuts = np.flatnonzero(is_cut)
+        return pa.ListArray.from_arrays(np.searchsorted(cuts, edges), pack(data, cuts))
+
+    def _matches(self, texts: pa.Array) -> pa.ListArray:
         is_affected = pc.match_substring_regex(texts, f"[{self._too_new}]").to_pylist()
         words = (
             self._split_masked(text) if affected else self._pattern.findall(text)
@@ -40,6 +64,34 @@ class WordSplitter:
         return [text[word.start() : word.end()] for word in self._pattern.finditer(masked)]
 
 
+def _is_ascii_letter(data: np.ndarray) -> np.ndarray:
+    lowered = data | 0x20
+    return (lowered >= ord("a")) & (lowered <= ord("z"))
+
+
+def _certain_cuts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Marks the byte offsets at which ``SPLIT_PATTERN`` cuts, whatever else surrounds them.
+
+    They lie between texts, before a space that an ASCII letter follows, and between such a letter
+    and any other kind of ASCII character.
+    """
+    is_letter = _is_ascii_letter(data)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & is_letter[1:]
+    # The letter after a text's last space belongs to the next text.
+    is_cut[edges - 1] = False
+    is_cut[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    is_cut[edges] = True
+    return is_cut
+
+
+def _is_plain_word(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether each piece holds only ASCII letters, but for a space at its start."""
+    fits = _is_ascii_letter(data)
+    fits[starts] |= data[starts] == ord(" ")
+    return np.logical_and.reduceat(fits, starts)
+
+
 @cache
 def _masking(characters: str) -> dict[int, str]:
     return dict.fromkeys(map(ord, characters), _UNASSIGNED)
