@@ -90,12 +90,17 @@ def packed_by_shard(shards: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch
     return pa.record_batch({"shard": shards[bounds[:-1]].astype(np.int64), **packed})
 
 
+def release_freed_memory() -> None:
+    """Hand back to the system what Arrow's allocator and the C library's keep for reuse."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def releasing(task: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
     """Make a task hand freed memory back when it ends, as its worker idles through later stages."""
 
     def run(batches: Batches) -> Batches:
         yield from task(batches)
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        release_freed_memory()
 
     return run

@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterhouse.errors import SettingsError
-from meterhouse.llm.arrays import Batches, bounded, count_up, offsets_of, pack, releasing, unpack
+from meterhouse.llm.arrays import (
+    Batches,
+    bounded,
+    count_up,
+    offsets_of,
+    pack,
+    release_freed_memory,
+    releasing,
+    unpack,
+)
 from meterhouse.llm.columns import text_or_empty
 from meterhouse.llm.splitting import SPLIT_PATTERN, WordSplitter
 from meterhouse.operators.sizing import estimated_bytes
@@ -120,6 +129,8 @@ def encode(
                 n_tokens = np.diff(bounds).astype(np.int64)
                 rows = pa.record_batch([batch["id"], n_tokens, column], names=schema.names[:3])
                 yield from _with_decoded(connection, [rows], "token_ids") if decoded else [rows]
+                # Arrow, numpy and DuckDB cannot reuse what the others have freed.
+                release_freed_memory()
 
     text = F.make_valid_utf8(text_or_empty(text_col))
     texts = docs.select(F.col(id_col).alias("id"), text.alias("text"))
