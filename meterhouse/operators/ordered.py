@@ -84,18 +84,20 @@ def scan_in_blocks(
     return rows.join(carry_ins, group).withColumns(scanned).drop("_block")
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 by a unique ordering, with one range shuffle.
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Number all rows, or those of each key, from 1 by a unique ordering, with one range shuffle.
 
     The ranges come from a sample and may differ between evaluations, so the sorted rows are
     written out before their positions are used.
     """
     ranged = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+        rows.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
         .withColumns({"_run": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    return number_runs(ranged, [], name)
+    return number_runs(ranged, keys, name)
 
 
 def number_runs(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -96,6 +96,13 @@ def test_rows_are_numbered_across_partitions(spark, skewed):
     assert_same_table(numbered, skewed.withColumn("n", F.count("*").over(Window.orderBy(*order))))
 
 
+def test_each_key_is_numbered_from_one(spark, skewed):
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = number_rows(skewed, ["id"], "n", keys=["key"])
+    expected = skewed.withColumn("n", F.count("*").over(Window.partitionBy("key").orderBy("id")))
+    assert_same_table(numbered.select(expected.columns), expected)
+
+
 @pytest.mark.parametrize("block_width", [1, 7, 10_000])
 def test_quantiles_equal_numpy(spark, block_width):
     rng = random.Random(3)
