@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from meterhouse.errors import SettingsError
 from meterhouse.llm.columns import once, text_or_empty
 from meterhouse.operators.joins import join_lookup
+from meterhouse.operators.ordered import number_rows
 from meterhouse.sources.scratch import materialize
 
 BUDGET_TOKENS = 1024
 HISTORY_TOKENS = 256
-# Turns are gathered in blocks of this many turn numbers, so no task holds a long conversation.
+# Turns are gathered in blocks of at most this many, so no task holds a long conversation.
 BLOCK_TURNS = 512
 
 BEGIN, END = "<s>", "</s>"
@@ -61,7 +62,7 @@ def format_windows(
     ``text`` is the formatted window. ``loss_spans`` and ``fresh_start``, where the repeated part
     ends, count code points from 0. A prompt stays with its answer if the two fit a window. No turn
     is ever cut: one that is too long gets a window of its own, marked ``over_budget``. Each block
-    of turn numbers begins a new window, so they should count up in small steps. ``n_blocks`` counts
+    of up to ``block_turns`` turns begins a new window, whatever their numbers. ``n_blocks`` counts
     a conversation's blocks, and ``conversation`` wraps its id as a key that is never null.
 
     Rows are taken by turn, null turns last, ties by role and text; repeated rows are all kept.
@@ -70,19 +71,18 @@ def format_windows(
     """
     if not 0 <= history < budget or block_turns < 1:
         raise SettingsError("the history must be below the budget, and a block hold a turn")
-    place = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
-        F.call_function("div", place, F.lit(block_turns)).alias("block"),
-        place.alias("place"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("place"),
         text_or_empty("role").alias("role"),
         text_or_empty("text").alias("text"),
     )
+    rows, long = _in_blocks(rows, block_turns)
     room = budget - _MARKER_TOKENS
     is_continued = F.col("earlier").isNotNull()
     blocks = (
         _gather(rows, count_tokens)
-        .join(_carried_over(rows, history, count_tokens), _BLOCK, "left")
+        .join(_carried_over(rows, long, history, count_tokens), _BLOCK, "left")
         .fillna({"n_blocks": 1})
         .withColumn("system", F.when(is_continued, F.col("system")).otherwise(_system_turn()))
         .withColumn("cuts", once(_cuts(room, history, is_continued)))
@@ -155,6 +155,35 @@ def _digest_blocks(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _in_blocks(rows: DataFrame, block_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The rows, each with its ``block``, and the conversations that fill more than one.
+
+    Turn numbers that count up one by one give the blocks as they are. Only conversations whose
+    numbers tie or leap too much for that are sorted, across many tasks, and cut by rank.
+    """
+
+    def block_of(position: Column) -> Column:
+        return F.call_function("div", position, F.lit(block_turns))
+
+    rows = rows.withColumn("block", block_of(F.col("place")))
+    n_needed = F.ceil(F.sum("count") / block_turns)
+    is_uneven = (F.max("count") > block_turns) | (F.count("*") > n_needed)
+    sizes = rows.groupBy(*_BLOCK).count().groupBy("conversation")
+    shapes = sizes.agg((n_needed > 1).alias("is_long"), is_uneven.alias("is_uneven"))
+    shapes = materialize(shapes.where("is_long OR is_uneven"))
+    long, uneven = (shapes.where(flag).select("conversation") for flag in ("is_long", "is_uneven"))
+    if uneven.isEmpty():
+        return rows, long
+
+    settled = join_lookup(rows, uneven, "conversation", "left_anti", spread_by="text")
+    pending = join_lookup(rows, uneven, "conversation", "left_semi", spread_by="text")
+    # A serial number lets the sort divide even the copies of one row.
+    pending = materialize(pending.withColumn("serial", F.monotonically_increasing_id()))
+    ranked = number_rows(pending, ["place", "role", "text", "serial"], "rank", ["conversation"])
+    ranked = ranked.withColumn("block", block_of(F.col("rank") - 1))
+    return settled.union(ranked.select(settled.columns)), long
+
+
 def _gather(rows: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
     """Each block's ``turns`` in order, marked up, with prefix sums of tokens and characters."""
     role, text = F.col("role"), escape(F.col("text"))
@@ -189,10 +218,10 @@ def _system_turn() -> Column:
     return F.when(first.role == "system", first)
 
 
-def _carried_over(rows: DataFrame, history: int, count_tokens: Callable) -> DataFrame:
+def _carried_over(
+    rows: DataFrame, long: DataFrame, history: int, count_tokens: Callable[[Column], Column]
+) -> DataFrame:
     """Per block of a long conversation: its ``system`` turn, ``earlier`` turns and ``n_blocks``."""
-    extents = rows.groupBy("conversation").agg((F.min("block") < F.max("block")).alias("is_long"))
-    long = materialize(extents.where("is_long").select("conversation"))
     blocks = _gather(join_lookup(rows, long, "conversation", spread_by="block"), count_tokens)
     end = F.col("end")
     tail = F.filter("turns", lambda turn: turn.start >= end - history)

@@ -72,6 +72,24 @@ def test_hostile_and_odd_turns_read_back_within_the_budget(spark, block_turns):
     assert sum(map(bool, recalled)) > 0.8 * len(ours) > 8
 
 
+def test_turn_numbers_that_leap_give_the_same_windows(spark):
+    said = [(("user", "assistant")[number % 2], f"text {number}") for number in range(25)]
+    steps = {1: 1, 2: 1_000_003, None: 4}
+    rows = [(i, n * step, *turn) for i, step in steps.items() for n, turn in enumerate(said)]
+    windows = chat.format_windows(turns(spark, rows), 40, 8, block_turns=10)
+    found = windows.orderBy("block", "window_no").drop("conversation").collect()
+    dense, *sparse = ([row[1:] for row in found if row.conv_id == i] for i in steps)
+    assert sparse == [dense, dense] and 3 < len(dense) < 10
+
+
+def test_rows_tied_on_one_turn_never_overfill_a_block(spark):
+    rows = [(1, 3, "assistant", "again")] * 95 + [(None, None, "user", f"{n}") for n in range(42)]
+    windows = chat.format_windows(turns(spark, rows), history=0, block_turns=10)
+    sizes = windows.select("conv_id", F.size(chat.read_turns(F.col("text"))))
+    assert bag(sizes) == {(1, 10): 9, (1, 5): 1, (None, 10): 4, (None, 2): 1}
+    assert bag(row[:5] for row in chat.read_back(windows).collect()) == bag(expected_audit(rows))
+
+
 def test_windows_written_from_the_command_line_read_back(spark, tmp_path, small_dir, monkeypatch):
     line = f"llm training_windows --data {small_dir} --output {tmp_path}/windows"
     monkeypatch.setattr("sys.argv", line.split())
