@@ -65,6 +65,11 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr
 # What may stand between a given name and the stem of a surname.
 PARTICLES = "van von der den de del la le da di dos bin al"
 SURNAME_PREFIXES = "Mc Mac Fitz De Di Le O' O’ D' D’ d' d’ al-"
+# Capitalised words that often follow a name without being part of it.
+AFTER_NAMES = """
+The This That These There An And But If In On At For From To With It He She They We You His Her
+Monday Tuesday Wednesday Thursday Friday Saturday Sunday Email Phone Tel Address
+"""
 
 # Common given names by script and gender. Names that are also everyday words are left out.
 GIVEN_NAMES = {
@@ -93,6 +98,7 @@ ALPHABETS = {
     r"\p{IsCyrillic}": "бвгдзклмнпрстфхш",
     "[αάεέηήιίοόυύωώ]": "αεηιο",
     r"\p{IsGreek}": "βγδζθκλμνπρτφχ",
+    r"\p{IsArmenian}": "աբգդեզիլկմնոպստր",
     "[٠-٩]": "٠١٢٣٤٥٦٧٨٩",
     r"\p{IsArabic}": "بتجحدرسعفقكلمن",
     r"\p{IsHebrew}": "בגדזחטלמנסקרשת",

@@ -7,6 +7,7 @@ corpus. Everything is a built-in Spark expression; only documents with a mention
 
 import hashlib
 import hmac
+from collections.abc import Mapping
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,7 @@ from meterhouse.errors import SettingsError
 from meterhouse.functions.cases import first_match
 from meterhouse.llm.columns import free_name, let, positions, row_key, total
 from meterhouse.llm.entities import (
+    AFTER_NAMES,
     ALPHABETS,
     CAPITALISED,
     DETECTORS,
@@ -36,16 +38,13 @@ SAME_FORMAT_ATTEMPTS = 6
 _ENTITY = ["kind", "issuer", "value"]
 _SYMBOL = r"[\p{L}\p{N}]"
 _TITLE = "|".join(TITLES.split())
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
 _PARTICLES = f"(?:(?:{'|'.join(PARTICLES.split())}) ){{0,2}}"
 _FAMILY_NAME = f"{_PARTICLES}(?:{'|'.join(SURNAME_PREFIXES.split())})?{CAPITALISED}"
-_FULL_NAME = (
-    rf"(?={CAPITALISED}\.? (?:\p{{Lu}}|{_FAMILY_NAME}))"
-    rf"(?:(?:(?:{_TITLE})\.? ){{1,3}}|(?:{_GIVEN}) )"
-    rf"(?:(?:{_GIVEN}) ){{0,2}}(?:\p{{Lu}}\. ){{0,2}}{_FAMILY_NAME}(?:-{CAPITALISED})?"
-)
 _IDENTIFIER = "|".join(f"(?:{d.before})(?:{d.private})(?:{d.after})" for d in DETECTORS)
 
+# Names, separated by white space, for each script and gender.
+GivenNames = Mapping[tuple[str, str], str]
+
 
 def pseudonymise(
     docs: DataFrame,
@@ -53,13 +52,14 @@ def pseudonymise(
     id_col: str = "doc_id",
     text_col: str = "text",
     count_col: str | None = "n_replaced",
+    given_names: GivenNames = GIVEN_NAMES,
 ) -> DataFrame:
     """Every row, with surrogates in its text and their number in ``count_col``, if one is named.
 
     It replaces e-mail, IP and street addresses, phone, card, bank account and social security
-    numbers, credentials and names. A name is a title or listed given name followed by a capitalised
-    word, perhaps after initials or particles, which stay. Its words are then also replaced where
-    they stand alone in the same text.
+    numbers, credentials and names. A name is a title or one of ``given_names`` followed by up to
+    three capitalised words, perhaps after initials or particles, which stay. Its words are then
+    also replaced where they stand alone in the same text.
 
     The same key and corpus give the same result. Texts without a mention, null and empty ones
     included, stay as they are. Rows with a null or repeated id are each rewritten, other columns
@@ -67,11 +67,13 @@ def pseudonymise(
     """
     row, added = free_name(docs, "row"), free_name(docs, "replacements")
     text = F.col(text_col)
-    is_private = F.coalesce(text.rlike(_whole(f"{_IDENTIFIER}|{_FULL_NAME}")), F.lit(False))
+    any_mention = _whole(f"{_IDENTIFIER}|{_full_name(given_names)}")
+    is_private = F.coalesce(text.rlike(any_mention), F.lit(False))
     private = materialize(docs.where(is_private).withColumn(row, row_key(id_col, text_col)))
 
-    mentions = materialize(find_mentions(private, row, text_col).withColumnRenamed(row, "row"))
-    surrogates = assign_surrogates(mentions.select("entity.*"), key)
+    mentions = find_mentions(private, row, text_col, given_names)
+    mentions = materialize(mentions.withColumnRenamed(row, "row"))
+    surrogates = assign_surrogates(mentions.select("entity.*"), key, given_names)
     by_entity = surrogates.select(F.struct(*_ENTITY).alias("entity"), "surrogate")
     in_order = F.sort_array(F.collect_set(F.struct("place", _replacement().alias("text"))))
     replacements = (
@@ -79,7 +81,8 @@ def pseudonymise(
         .groupBy(F.col("row").alias(row))
         .agg(in_order["text"].alias(added))
     )
-    new_text = F.coalesce(_interleave(F.split(text, _mention_pattern(text)), F.col(added)), text)
+    gaps = F.split(text, _mention_pattern(text, given_names))
+    new_text = F.coalesce(_interleave(gaps, F.col(added)), text)
     rewritten = private.join(replacements, row, "left").withColumn(text_col, new_text)
     result = docs.where(~is_private).unionByName(rewritten.drop(row), allowMissingColumns=True)
     if count_col:
@@ -87,11 +90,17 @@ def pseudonymise(
     return result.drop(added)
 
 
-def find_mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_mentions(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    given_names: GivenNames = GIVEN_NAMES,
+) -> DataFrame:
     """A row per mention: the id, its ``place`` in the text, its three parts and its ``entity``."""
     text, kind, private = F.col(text_col), F.col("kind"), F.col("private")
-    found = F.regexp_extract_all(text, _mention_pattern(text), 0)
-    parts = F.coalesce(*map(_parts, (*DETECTORS, Detector("given_name", "", _GIVEN), SURNAME)))
+    found = F.regexp_extract_all(text, _mention_pattern(text, given_names), 0)
+    given_name = Detector("given_name", "", _any_given(given_names))
+    parts = F.coalesce(*map(_parts, (*DETECTORS, given_name, SURNAME)))
     is_exact = kind.isin("secret", "ipv4", "given_name")
     entity = F.struct(
         kind,
@@ -106,7 +115,9 @@ def find_mentions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
 
 
-def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
+def assign_surrogates(
+    entities: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES
+) -> DataFrame:
     """``kind``, ``issuer``, ``value`` and ``surrogate`` of each distinct entity.
 
     Each draws a candidate from the key. A candidate that equals a real value, an assigned
@@ -118,7 +129,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         raise SettingsError("surrogates need a secret key")
     entities = materialize(entities.select(*_ENTITY).distinct())
     is_given = F.col("kind") == "given_name"
-    assigned = entities.where(is_given).withColumn("surrogate", _name_cycle(key)[F.col("value")])
+    next_name = _name_cycle(key, given_names)[F.col("value")]
+    assigned = entities.where(is_given).withColumn("surrogate", next_name)
     pending = entities.where(~is_given)
     real = F.when(F.col("kind") == "ipv4", F.col("value")).otherwise(_folded(F.col("value")))
     reserved = pending.withColumn("surrogate", real)
@@ -139,10 +151,33 @@ def _whole(pattern: str) -> str:
     return f"(?<!{WORD_SYMBOL})(?:{pattern})(?!{WORD_SYMBOL})"
 
 
-def _mention_pattern(text: Column) -> Column:
+def _any_given(given_names: GivenNames) -> str:
+    groups = [names.split() for names in given_names.values()]
+    names = [name for group in groups for name in group]
+    if min(map(len, groups), default=0) < 2 or len(set(names)) < len(names):
+        raise SettingsError("list two or more given names for each script and gender, each once")
+    if misfits := [name for name in names if not (name.isalpha() and name.istitle())]:
+        raise SettingsError(f"a given name must be one capitalised word: {misfits}")
+    return "|".join(names)
+
+
+def _full_name(given_names: GivenNames) -> str:
+    """Matches a name up to its last word, and stops short of another name straight behind it."""
+    given = _any_given(given_names)
+    word = rf"(?:\p{{Lu}}\. ){{0,2}}{_FAMILY_NAME}(?:-{CAPITALISED})?"
+    beyond = rf"(?:{_TITLE}|{given})\.? (?:\p{{Lu}}|{_FAMILY_NAME})"
+    beyond += "|" + _whole("|".join(AFTER_NAMES.split()))
+    return (
+        rf"(?={CAPITALISED}\.? (?:\p{{Lu}}|{_FAMILY_NAME}))"
+        rf"(?:(?:(?:{_TITLE})\.? ){{1,3}}|(?:{given}) )"
+        rf"(?:(?:{given}) ){{0,2}}{word}(?: (?!{beyond}){word}){{0,2}}"
+    )
+
+
+def _mention_pattern(text: Column, given_names: GivenNames) -> Column:
     """Matches every identifier, and each word of the full names that this text holds."""
-    full_names = F.array_join(F.regexp_extract_all(text, F.lit(_whole(_FULL_NAME)), 0), " ")
-    words = F.regexp_extract_all(full_names, F.lit(r"\p{Lu}\p{L}+"), 0)
+    full_names = F.regexp_extract_all(text, F.lit(_whole(_full_name(given_names))), 0)
+    words = F.regexp_extract_all(F.array_join(full_names, " "), F.lit(r"\p{Lu}\p{L}+"), 0)
     choices = F.array_prepend(F.array_except(words, F.lit(TITLES.split())), _IDENTIFIER)
     return F.format_string(_whole("%s"), F.array_join(choices, "|"))
 
@@ -184,8 +219,9 @@ def _keyed(key: str, message: str) -> str:
     return hmac.new(key.encode(), message.encode(), hashlib.sha256).hexdigest()
 
 
-def _name_cycle(key: str) -> Column:
-    cycles = [sorted(names.split(), key=lambda n: _keyed(key, n)) for names in GIVEN_NAMES.values()]
+def _name_cycle(key: str, given_names: GivenNames) -> Column:
+    groups = map(str.split, given_names.values())
+    cycles = [sorted(names, key=lambda name: _keyed(key, name)) for names in groups]
     steps = (f"{old}:{new}" for names in cycles for old, new in zip(names, names[1:] + names[:1]))
     return F.str_to_map(F.lit(",".join(steps)))
 
