@@ -9,6 +9,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -56,6 +57,8 @@ _BATCH_BYTES = 4 << 20
 _MAX_HEAD_BYTES = 1 << 20
 _GZIP_LEVEL, _GZIP_FORMAT = 3, 31
 _LINE_BREAKS = {ord("\r"): "%0D", ord("\n"): "%0A"}
+_LENGTH = re.compile("[0-9]{1,18}")
+_BASE32_SHA1 = re.compile("[a-z2-7]{32}")
 
 
 def page_records(
@@ -163,8 +166,9 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
     """The chunk table of the archives in a ``path`` column.
 
     ``running_bytes`` and ``running_digest`` (SHA-1) cover the payload up to and including each
-    chunk; ``payload_digest`` is what the header claims. A damaged archive gives its chunks up to
-    the damage, then one row that has only ``archive`` and ``error``.
+    chunk; ``payload_digest`` is what the header claims. Each damaged stretch gives one row that
+    has only ``archive`` and ``error``. Reading goes on at the next record, unless the archive is
+    cut short or its compression is broken.
     """
     schema = StructType.fromDDL(_READ_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
@@ -243,20 +247,30 @@ def _read_archive(uri: str, chunk_bytes: int) -> Iterator[dict]:
         is_compressed = source.peek(2).startswith(b"\x1f\x8b")
         stream = gzip.GzipFile(fileobj=source) if is_compressed else source
         try:
-            while line := stream.readline(_MAX_HEAD_BYTES):
-                if line.startswith(b"WARC/"):
-                    yield from _read_record(stream, chunk_bytes, uri)
-                elif line.strip():
-                    raise ValueError("a record does not begin with its version")
-        except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as damage:
+            yield from _read_records(stream, chunk_bytes, uri)
+        except (EOFError, gzip.BadGzipFile, zlib.error) as damage:
             yield {"archive": uri, "error": str(damage)}
 
 
-def _read_record(stream: BinaryIO, chunk_bytes: int, archive: str) -> Iterator[dict]:
-    fields = _parse_fields(_head_lines(stream, _MAX_HEAD_BYTES))
+def _read_records(stream: BinaryIO, chunk_bytes: int, archive: str) -> Iterator[dict]:
+    """Every record's chunks. The lines that lie outside any readable record are skipped."""
+    is_skipping = False
+    while line := stream.readline(_MAX_HEAD_BYTES):
+        if line.startswith(b"WARC/"):
+            fields = _parse_fields(_head_lines(stream, _MAX_HEAD_BYTES))
+            if is_skipping := not _LENGTH.fullmatch(fields.get("content-length", "")):
+                yield {"archive": archive, "error": "a record has no length"}
+            else:
+                yield from _read_record(stream, fields, chunk_bytes, archive)
+        elif line.strip() and not is_skipping:
+            is_skipping = True
+            yield {"archive": archive, "error": "a record does not begin with its version"}
+
+
+def _read_record(
+    stream: BinaryIO, fields: dict[str, str], chunk_bytes: int, archive: str
+) -> Iterator[dict]:
     record = {column: fields.get(name.lower()) for column, name in HEADERS.items()}
-    if not fields.get("content-length", "").isdecimal():
-        raise ValueError("a record has no length")
     size, http_head = int(fields["content-length"]), b""
     if fields.get("content-type", "").startswith("application/http"):
         http_head = b"".join(_head_lines(stream, min(size, _MAX_HEAD_BYTES)))
@@ -297,4 +311,4 @@ def _sha1_hex(labelled: str) -> str | None:
     algorithm, _, digits = labelled.lower().partition(":")
     if algorithm != "sha1":
         return None
-    return base64.b32decode(digits, casefold=True).hex() if len(digits) == 32 else digits
+    return base64.b32decode(digits.upper()).hex() if _BASE32_SHA1.fullmatch(digits) else digits

@@ -73,3 +73,15 @@ def test_foreign_archives_are_read_up_to_their_damage(spark, tmp_path):
 def test_a_record_with_a_missing_chunk_is_refused(spark, tmp_path):
     with pytest.raises(PythonException, match="do not add up"):
         warc.write_archives(chunks_of(spark, PAGES[:1]).where("chunk_no != 2"), str(tmp_path))
+
+
+def test_reading_goes_on_behind_a_broken_record(spark, tmp_path):
+    # Deliberately corrupted for the test: stray lines, no length, and a digest that is not base 32.
+    no_length = FOREIGN.replace(b"Content-Length: 5", b"Content-Length: five")
+    bad_digest = FOREIGN.replace(b"warc-", b"WARC-Payload-Digest: sha1:%b\r\nwarc-" % (b"!" * 32))
+    records = [FOREIGN, b"stray\r\nlines\r\n", FOREIGN, no_length, bad_digest, FOREIGN]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    chunks = warc.read_chunks(warc.find_archives(spark, str(tmp_path)))
+    found = [bool(row.error) or row.data for row in chunks.collect()]
+    assert found == [b"hello", True, b"hello", True, b"hello", b"hello"]
+    assert bag(warc.summarise_records(chunks).select("intact")) == bag([(False,), *[(None,)] * 3])
