@@ -59,6 +59,8 @@ _ATTRIBUTE_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-comments" or "tag-social" say what an element has, not what it is.
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|is|tag|category)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Python refuses numbers of thousands of digits. Any of eight lies beyond Unicode just as well.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _PARENT, _END, _DEPTH, _GROUP, _HINTS, _STYLE, _LABEL, _LINKED = range(8)
 
 
@@ -184,7 +186,7 @@ class _TreeBuilder(HTMLParser):
 
     def read(self, page: str) -> None:
         # Marked sections are comments to a browser, and unknown ones would stop the parser.
-        self.feed(page.replace("<![", "<! ["))
+        self.feed(_LONG_REFERENCE.sub(r"&#\1", page.replace("<![", "<! [")))
         self.close()
         while self._stack:
             self._pop()

@@ -99,3 +99,10 @@ def test_odd_pages(spark, model):
 def test_no_pages(spark):
     model = extraction.train_extractor(pages(spark, []), n_layouts=20)
     assert extraction.extract_main_text(pages(spark, []), model).collect() == []
+
+
+def test_character_references_of_any_length_are_decoded():
+    # Deliberately malformed for the test: more digits than Python turns into an integer.
+    padded, huge = f"&#{'0' * 5000}233;", f"&#{'9' * 5000};"
+    forest = Forest([f'<p title="{huge}">caf{padded} {huge} &#x{"f" * 5000}; &#00000000;</p>'])
+    assert forest.texts[-1] == "café \ufffd \ufffd \ufffd"
