@@ -105,7 +105,10 @@ def number_runs(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     earlier = Window.partitionBy(*keys).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum(F.count("*")).over(earlier), F.lit(0))
     shifts = rows.groupBy(*keys, "_run").agg((rows_before + 1 - F.min("_id")).alias("_shift"))
-    shifted = rows.join(broadcast_if_small(settle(shifts)), [*keys, "_run"])
+    # Inside a struct, a null key matches itself.
+    run = F.struct(*keys, "_run")
+    shifts = settle(shifts.select(run.alias("_run"), "_shift"))
+    shifted = rows.withColumn("_run", run).join(broadcast_if_small(shifts), "_run")
     return shifted.withColumn(name, F.col("_id") + F.col("_shift")).drop("_run", "_id", "_shift")
 
 
