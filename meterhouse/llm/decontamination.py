@@ -1,23 +1,26 @@
 """Finding benchmark items in training documents, even with other numbers, names and units.
 
-Both sides become templates, and their windows meet in a hash join. Windows that put an item at
-the same place in a document form an alignment. It counts as a leak if it is long enough and its
-slots are consistent: names and units must correspond one to one, while numbers may change freely.
-Windows are also joined word for word, since a copy in another case has no capitals to go by.
+Both sides become templates, and their windows meet in a hash join. A shared window is only a seed:
+it says where to lay the whole item over the document. That alignment is a leak if it is long enough
+and its slots are consistent: names and units must correspond one to one, while numbers may change
+freely. Texts are also aligned word for word, since a copy in another case has no capitals to go by.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterhouse.llm.arrays import Batches, bounded, offsets_of, releasing
+from meterhouse.llm.alignment import Matching, leaks, seeds
+from meterhouse.llm.arrays import Batches, bounded, offsets_of, releasing, run_bounds
 from meterhouse.llm.columns import free_name, row_key, utf8
-from meterhouse.llm.templates import NAME, UNIT, Canonicaliser, Tokens
+from meterhouse.llm.templates import Canonicaliser, Tokens
 from meterhouse.operators.joins import join_lookup
 from meterhouse.operators.sizing import broadcast_if_small
 from meterhouse.sources.scratch import materialize
@@ -27,27 +30,20 @@ _BATCH_BYTES = 256 << 10
 # that overfills it only lets more windows through.
 _MAX_SIEVE_BITS = 1 << 28
 _SIEVE_BITS_PER_WINDOW = 256
-_PAIR = ["id", "item_id", "n_tokens", "templated"]
-_WINDOW_COLUMNS = (
-    "hash long, templated boolean, start long, n_tokens long, "
-    "kinds array<tinyint>, fillers array<long>"
+_STRETCH = pa.schema(
+    {
+        "templated": pa.bool_(),
+        "kinds": pa.list_(pa.int8()),
+        "fillers": pa.list_(pa.int64()),
+        "starts": pa.list_(pa.int64()),
+        "hashes": pa.list_(pa.int64()),
+    }
 )
+_MEASURES = pa.schema({"n_matched": pa.int32(), "n_changed": pa.int32()})
 
-
-@dataclass(frozen=True)
-class Matching:
-    """How much of an item a document must hold, in tokens.
-
-    A leak aligns ``min_tokens`` in runs of at least ``window``, or ``min_share`` of a shorter
-    item. Runs count together even if up to ``max_drift`` tokens were added or removed between them.
-    An item below ``min_item_tokens`` cannot be told from ordinary text, and never matches.
-    """
-
-    window: int = 8
-    min_tokens: int = 13
-    min_share: float = 0.8
-    min_item_tokens: int = 5
-    max_drift: int = 8
+_Sieve = Callable[[np.ndarray], np.ndarray]
+# Stretches of one text each, with the starts and hashes of the windows by which they are joined.
+_Stretches = Iterator[tuple[Tokens, np.ndarray, np.ndarray]]
 
 
 def find_leaks(
@@ -62,37 +58,17 @@ def find_leaks(
     It has the id, ``item_id``, ``n_matched`` tokens, and ``n_changed`` slots with another value.
     Null and empty texts, on either side, match nothing.
     """
-    widths = range(min(matching.min_item_tokens, matching.window), matching.window + 1)
-    items = _windows(benchmark, "item_id", "text", widths)
-    items = materialize(items.where(F.size("kinds") == F.least("n_tokens", F.lit(matching.window))))
-    in_use = dict(items.groupBy(F.size("kinds")).count().collect())
-    passages = _windows(docs, id_col, text_col, list(in_use), _sieve(items, sum(in_use.values())))
-    window = F.struct("hash", "templated").alias("window")
-    passages = materialize(passages).select(window, F.struct("*").alias("doc"))
-    items = items.select(window, F.struct("*").alias("item"))
-
-    def aligned_token(kind: Column, offset: Column) -> Column:
-        return F.struct(
-            (F.col("item.start") + offset).alias("place"),
-            kind.alias("kind"),
-            F.col("item.fillers")[offset].alias("asked"),
-            F.col("doc.fillers")[offset].alias("found"),
-        )
-
-    alignments = (
-        join_lookup(passages, items, "window", spread_by="doc.id")
-        .select(
-            F.col("doc.id"),
-            F.col("item.id").alias("item_id"),
-            F.col("item.n_tokens"),
-            F.col("item.templated"),
-            (F.col("doc.start") - F.col("item.start")).alias("shift"),
-            F.explode(F.transform("item.kinds", aligned_token)).alias("token"),
-        )
-        .groupBy(*_PAIR, "shift")
-        .agg(F.collect_set("token").alias("tokens"))
+    items = _stretches(benchmark, "item_id", "text", partial(_items, matching=matching))
+    n_seeds = dict(items.groupBy(F.size("kinds")).agg(F.sum(F.size("hashes"))).collect())
+    around_seeds = partial(
+        _passages,
+        widths=sorted(set(map(matching.width, n_seeds))),
+        sieve=_sieve(items.select(F.explode("hashes").alias("hash")), sum(n_seeds.values())),
+        reach=max(n_seeds, default=0) + matching.max_drift,
     )
-    return _leaks_among(alignments, matching).toDF(id_col, "item_id", "n_matched", "n_changed")
+    passages = _stretches(docs, id_col, text_col, around_seeds)
+    found = _leaks_among(_candidates(passages, items, matching.max_drift), matching)
+    return found.toDF(id_col, "item_id", "n_matched", "n_changed")
 
 
 def contamination_report(
@@ -134,31 +110,64 @@ def drop_contaminated(
     return keyed.join(broadcast_if_small(leaky), key, "left_anti").drop(key)
 
 
-def _leaks_among(alignments: DataFrame, matching: Matching) -> DataFrame:
-    """The alignments that are long and consistent, once short ones have joined their neighbours."""
-    tokens, shift = F.col("tokens"), F.col("shift")
-    n_matched = F.size(F.array_distinct(tokens["place"]))
-    needed = F.least(F.lit(matching.min_tokens), F.col("n_tokens") * matching.min_share)
-    by_shift = Window.partitionBy(*_PAIR).orderBy("is_short", "shift")
-    continues = F.col("is_short") & F.lag("is_short", default=False).over(by_shift)
-    continues &= shift - F.lag(shift).over(by_shift) <= matching.max_drift
+def _candidates(passages: DataFrame, items: DataFrame, max_drift: int) -> DataFrame:
+    """A row per group of neighbouring ``shifts``, with the item and the tokens that it may span."""
+
+    def windows(stretches: DataFrame, side: str) -> DataFrame:
+        each = stretches.select("serial", "templated", F.inline(F.arrays_zip("starts", "hashes")))
+        window = F.struct("hashes", "templated")
+        return each.select(window, "serial", "starts").toDF("window", side, f"{side}_start")
 
-    slots = F.filter(tokens, lambda token: token["kind"].isin(NAME, UNIT))
-    n_pairs = F.size(F.array_distinct(F.arrays_zip(slots["asked"], slots["found"])))
-    n_fillers = F.least(*(F.size(F.array_distinct(slots[side])) for side in ("asked", "found")))
-    changed = F.filter(tokens, lambda token: token["asked"] != token["found"])
+    shift, shifts = F.col("shift"), F.col("shifts")
+    by_shift = Window.partitionBy("passage", "item").orderBy("shift")
+    shared = join_lookup(
+        windows(passages, "passage"), windows(items, "item"), "window", spread_by="passage"
+    )
+    groups = (
+        shared.groupBy("passage", "item")
+        .agg(F.collect_set(F.col("passage_start") - F.col("item_start")).alias("shifts"))
+        .select("passage", "item", F.explode(shifts).alias("shift"))
+        .withColumn("opens", shift - F.lag(shift).over(by_shift) > max_drift)
+        .withColumn("group", F.count_if("opens").over(by_shift))
+        .groupBy("passage", "item", "group")
+        .agg(F.sort_array(F.collect_list(shift)).alias("shifts"))
+    )
+    asked = items.select("serial", "id", "kinds", "fillers")
+    asked = asked.toDF("item", "item_id", "item_kinds", "item_fillers")
+    first = F.greatest(shifts[0] - max_drift, F.lit(0))
+    length = F.array_max(shifts) + F.size("item_kinds") + max_drift - first
+    span = (first + 1).cast("int"), length.cast("int")
     return (
-        alignments.withColumn("is_short", n_matched < needed)
-        .withColumn("opens", ~continues)
-        .withColumn("chain", F.count_if("opens").over(by_shift))
-        .groupBy(*_PAIR, "chain")
-        .agg(F.flatten(F.collect_list(tokens)).alias("tokens"))
-        .where((n_matched >= needed) & (n_pairs == n_fillers))
-        .select("id", "item_id", n_matched, F.size(F.array_distinct(changed["place"])))
+        join_lookup(groups, asked, "item", spread_by="passage")
+        .join(passages.withColumnRenamed("serial", "passage"), "passage")
+        .select(
+            "id",
+            *asked.columns[1:],
+            *(F.slice(name, *span).alias(name) for name in ("kinds", "fillers")),
+            F.transform(shifts, lambda shift: shift - first).alias("shifts"),
+        )
     )
 
 
-def _sieve(items: DataFrame, n_windows: int) -> Callable[[np.ndarray], np.ndarray]:
+def _leaks_among(candidates: DataFrame, matching: Matching) -> DataFrame:
+    """The alignments that prove long and consistent over the whole of their item."""
+
+    def verify(batches: Batches) -> Batches:
+        for batch in batches:
+            items = _tokens_per_row(batch["item_kinds"], batch["item_fillers"])
+            passages = _tokens_per_row(batch["kinds"], batch["fillers"])
+            found = [
+                (row, *measures)
+                for row, candidate in enumerate(zip(items, passages, batch["shifts"].to_pylist()))
+                for measures in leaks(*candidate, matching)
+            ]
+            yield from _beside(batch.select(["id", "item_id"]), found, _MEASURES)
+
+    schema = StructType([*candidates.select("id", "item_id").schema, *from_arrow_schema(_MEASURES)])
+    return candidates.mapInArrow(releasing(verify), schema)
+
+
+def _sieve(items: DataFrame, n_windows: int) -> _Sieve:
     """A Bloom filter with two probes, as a function from hashes to the places of those it holds."""
     n_bits = min(_MAX_SIEVE_BITS, _SIEVE_BITS_PER_WINDOW << n_windows.bit_length())
     halves = F.array(F.col("hash"), F.shiftrightunsigned("hash", 32))
@@ -182,50 +191,70 @@ def _sieve(items: DataFrame, n_windows: int) -> Callable[[np.ndarray], np.ndarra
     return passing
 
 
-def _windows(
-    rows: DataFrame,
-    id_col: str,
-    text_col: str,
-    widths: Sequence[int],
-    sieve: Callable[[np.ndarray], np.ndarray] | None = None,
+def _items(tokens: Tokens, matching: Matching) -> _Stretches:
+    """Each text whole, with its seeds."""
+    for start, stop in pairwise(run_bounds(tokens.row).tolist()):
+        if stop - start >= min(matching.min_item_tokens, matching.window):
+            item = tokens[start:stop]
+            yield item, *seeds(item, matching.width(stop - start))
+
+
+def _passages(tokens: Tokens, widths: Sequence[int], sieve: _Sieve, reach: int) -> _Stretches:
+    """What lies within ``reach`` tokens of the windows that pass the sieve."""
+    passed = []
+    for width in widths:
+        starts, hashes = tokens.windows(width)
+        if (kept := sieve(hashes)).size:
+            passed.append((starts[kept], hashes[kept]))
+    if not passed:
+        return
+    starts, hashes = map(np.concatenate, zip(*passed))
+    order = np.argsort(starts)
+    starts, hashes = starts[order], hashes[order]
+    rows = tokens.row[starts]
+    firsts = np.maximum(starts - reach, np.searchsorted(tokens.row, rows))
+    stops = np.minimum(starts + reach, np.searchsorted(tokens.row, rows, "right"))
+    breaks = np.flatnonzero(firsts[1:] >= stops[:-1]) + 1
+    for low, high in pairwise([0, *breaks, len(starts)]):
+        first = firsts[low]
+        yield tokens[first : stops[high - 1]], starts[low:high] - first, hashes[low:high]
+
+
+def _stretches(
+    rows: DataFrame, id_col: str, text_col: str, choose: Callable[[Tokens], _Stretches]
 ) -> DataFrame:
-    """The verbatim and template windows of all texts, with the tokens that fill them."""
+    """The chosen stretches of all texts, verbatim and as templates, stored under a ``serial``."""
 
     def cut(batches: Batches) -> Batches:
         canonicaliser = Canonicaliser()
         for batch in bounded(batches, "text", _BATCH_BYTES):
             texts = [text.decode(errors="replace") for text in batch["text"].to_pylist()]
+            found = []
             for templated, tokens in zip((False, True), canonicaliser.read(texts)):
-                for width in widths:
-                    starts, hashes = tokens.windows(width)
-                    kept = sieve(hashes) if sieve else slice(None)
-                    yield _window_rows(batch, tokens, templated, width, starts[kept], hashes[kept])
+                for part, starts, hashes in choose(tokens):
+                    content = part.kind.view(np.int8), part.value.view(np.int64)
+                    found.append((part.row[0], templated, *content, starts, hashes.view(np.int64)))
+            yield from _beside(batch.select(["id"]), found, _STRETCH)
 
     texts = rows.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
-    schema = StructType([texts.schema["id"], *StructType.fromDDL(_WINDOW_COLUMNS)])
-    return texts.mapInArrow(releasing(cut), schema)
-
-
-def _window_rows(
-    batch: pa.RecordBatch,
-    tokens: Tokens,
-    templated: bool,
-    width: int,
-    starts: np.ndarray,
-    hashes: np.ndarray,
-) -> pa.RecordBatch:
-    lengths = np.bincount(tokens.row, minlength=batch.num_rows)
-    rows = tokens.row[starts]
-    covered = (starts[:, None] + np.arange(width)).ravel()
-    bounds = np.arange(len(starts) + 1, dtype=np.int32) * width
-    return pa.record_batch(
-        {
-            "id": batch["id"].take(rows),
-            "hash": hashes.view(np.int64),
-            "templated": np.full(len(starts), templated),
-            "start": starts - offsets_of(lengths)[rows],
-            "n_tokens": lengths[rows],
-            "kinds": pa.ListArray.from_arrays(bounds, tokens.kind[covered].view(np.int8)),
-            "fillers": pa.ListArray.from_arrays(bounds, tokens.value[covered].view(np.int64)),
-        }
+    schema = StructType([texts.schema["id"], *from_arrow_schema(_STRETCH)])
+    stretches = texts.mapInArrow(releasing(cut), schema)
+    return materialize(stretches.withColumn("serial", F.monotonically_increasing_id()))
+
+
+def _tokens_per_row(kinds: pa.ListArray, fillers: pa.ListArray) -> Iterator[Tokens]:
+    lengths = kinds.value_lengths().to_numpy()
+    tokens = Tokens(
+        np.repeat(np.arange(len(lengths)), lengths),
+        kinds.flatten().to_numpy().view(np.uint8),
+        fillers.flatten().to_numpy().view(np.uint64),
     )
+    return (tokens[start:stop] for start, stop in pairwise(offsets_of(lengths)))
+
+
+def _beside(keys: pa.RecordBatch, found: Sequence[tuple], schema: pa.Schema) -> Batches:
+    """Tuples of a row number and values, as the keys of that row followed by the values."""
+    if found:
+        rows, *columns = zip(*found)
+        values = [pa.array(column, field.type) for column, field in zip(columns, schema)]
+        yield pa.record_batch(keys.take([*rows]).columns + values, keys.schema.names + schema.names)

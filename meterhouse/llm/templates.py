@@ -1,6 +1,7 @@
 """Turning a batch of texts into hashed tokens, and tokens into templates with typed slots."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -43,21 +44,22 @@ class Tokens:
     kind: np.ndarray
     value: np.ndarray
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The start and hash of each window within a text, a slot standing for its kind alone.
+    def __getitem__(self, part: slice) -> "Tokens":
+        return Tokens(self.row[part], self.kind[part], self.value[part])
 
-        A window that is two thirds slots says too little to identify anything, and is left out.
-        """
+    @cached_property
+    def canonical(self) -> np.ndarray:
+        """What tokens are compared by: a literal's value, and a slot's kind alone."""
+        return np.where(self.kind == LITERAL, self.value, self.kind)
+
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and hash of each window of canonical tokens within a text."""
         n_windows = max(len(self.row) - width + 1, 0)
-        is_literal = self.kind == LITERAL
-        canonical = np.where(is_literal, self.value, self.kind)
         hashes = np.zeros(n_windows, np.uint64)
         for shift in range(width):
             hashes *= GOLDEN
-            hashes += canonical[shift : shift + n_windows]
-        literals = offsets_of(is_literal)
-        telling = 3 * (literals[width:] - literals[:n_windows]) > width
-        starts = np.flatnonzero(telling & (self.row[:n_windows] == self.row[width - 1 :]))
+            hashes += self.canonical[shift : shift + n_windows]
+        starts = np.flatnonzero(self.row[:n_windows] == self.row[width - 1 :])
         return starts, mix(hashes[starts])
 
 

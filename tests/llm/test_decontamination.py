@@ -12,6 +12,7 @@ QUESTION = (
 )
 ASKED = QUESTION.format("Tom", "Anna", 3, 5, "miles")
 SHORT = "Name the longest river of the world"
+DENSE = "Tom has 3 dollars, Anna has 5 dollars, Raj has 7 dollars. Who has the most?"
 
 
 def benchmark(spark, *texts):
@@ -24,6 +25,13 @@ def ngrams(text: str, n: int) -> set[tuple]:
     return set(zip(*(words[shift:] for shift in range(n))))
 
 
+def measures(spark, texts, *items) -> list[tuple | None]:
+    docs = documents(spark, [f"Some words before. {text} and after" for text in texts])
+    report = decontamination.contamination_report(docs, benchmark(spark, *items))
+    rows = report.orderBy("doc_id").collect()
+    return [(row.n_matched, row.n_changed) if row.contaminated else None for row in rows]
+
+
 def test_flags_lie_between_long_and_short_plain_overlaps(spark, medium_dir):
     items = [text for (text,) in stored_rows(medium_dir, "benchmark", "text")]
     docs = stored_rows(medium_dir, "documents", "doc_id", "text")
@@ -71,6 +79,24 @@ def test_a_few_added_or_removed_words_do_not_hide_an_item(spark):
     assert [row.n_matched for row in report.orderBy("doc_id").collect()] == list(cases.values())
 
 
+def test_stretches_dense_in_slots_count_towards_a_leak(spark):
+    ledger = "Tom ran 3 miles, Anna ran 5 miles, Raj ran 7 miles"
+    numbers = ", ".join(map(str, range(20)))
+    cases = {
+        DENSE.replace("5", "6"): (16, 1),
+        "Li has 1 euros, Omar has 2 euros, Eva has 4 euros. Who has the most?": (16, 9),
+        "Li has 1 euros, Li has 2 euros, Eva has 4 euros. Who has the most?": None,
+        "Li has 1 hours, Omar has 2 euros, Eva has 4 euros. Who has the most?": None,
+        "Li ran 1 km, Omar ran 2 km, Eva ran 4 km": (12, 9),
+        "Li ran 1 km, Omar ran 2 km, Li ran 4 km": None,
+        "Li ran 1 km, Omar ran 2 km": None,
+        numbers: (20, 0),
+        "a list of " + ", ".join(map(str, range(50, 90))): None,
+    }
+    items = DENSE, ledger, numbers, f"what is the mean and what is the median of {numbers}"
+    assert measures(spark, cases, *items) == list(cases.values())
+
+
 def test_odd_rows_are_each_judged_by_their_own_text(spark):
     clean = [(1, None), (2, ""), (None, "yes"), (3, "1 2 3 4 5 6 7 8 9"), (4, "fine"), (4, "fine")]
     docs = documents(spark, [*clean, (None, ASKED), (4, ASKED), (4, ASKED)])
