@@ -1,7 +1,9 @@
 """Laying a whole benchmark item over a passage, at the shifts that shared windows suggest."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -13,8 +15,9 @@ from meterhouse.llm.templates import LITERAL, NAME, UNIT, Tokens
 class Matching:
     """How much of an item a document must hold, in tokens.
 
-    A leak aligns ``min_tokens`` in runs of at least ``window``, or ``min_share`` of a shorter
-    item. Runs count together even if up to ``max_drift`` tokens were added or removed between them.
+    A leak aligns ``min_tokens``, or ``min_share`` of a shorter item, starting from runs of at least
+    ``width``. These count together even if up to ``max_drift`` tokens were added or removed between
+    them. Shorter runs beside them count too, as long as they hold a token for each edit on the way.
     Runs that are mostly slots throughout must hold ``min_share`` of the item and of its words.
     An item below ``min_item_tokens`` cannot be told from ordinary text, and never matches.
     """
@@ -26,8 +29,12 @@ class Matching:
     max_drift: int = 8
 
     def width(self, n_tokens: int) -> int:
-        """The width of the windows by which an item of this length is looked for."""
-        return min(n_tokens, self.window)
+        """The width of the windows by which an item of this length is looked for.
+
+        An edit leaves half of an item intact, so half is enough unless that is too short to tell.
+        """
+        half = n_tokens // 2
+        return min(half if half >= self.min_item_tokens else n_tokens, self.window)
 
 
 @dataclass(frozen=True)
@@ -38,14 +45,30 @@ class _Alignment:
     is_telling: bool
 
 
+class _Path(NamedTuple):
+    """An alignment so far: its merit, its last pair of equal tokens, and what led up to those."""
+
+    score: int
+    n_equal: int
+    asked: int
+    found: int
+    earlier: "_Path | None"
+
+    def edited(self, n_edits: int = 1) -> "_Path":
+        return _Path(self.score - n_edits, *self[1:])
+
+
+_MERIT = attrgetter("score", "n_equal")
+
+
 def seeds(item: Tokens, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The start and hash of an item's telling windows, or of its others if it has none.
+    """The start and hash of an item's telling windows, and its others if one edit can break those.
 
     One kind of slot over and over would fit any list, so such a window is never a seed.
     """
     starts, hashes = item.windows(width)
     chosen = _telling(item, width)
-    if not chosen.any():
+    if not chosen.any() or np.ptp(starts[chosen]) < width:
         chosen |= np.ptp(sliding_window_view(item.kind, width), axis=1) > 0
     return starts[chosen], hashes[chosen]
 
@@ -102,8 +125,58 @@ def _joined(chain: Sequence[_Alignment]) -> _Alignment:
 def _verified(
     item: Tokens, passage: Tokens, runs: _Alignment, matching: Matching
 ) -> _Alignment | None:
-    """The runs, if they are long enough and consistent."""
-    return runs if _is_long(item, runs, matching) and _is_consistent(item, passage, runs) else None
+    """The runs with the shorter ones around them, or else alone, if that makes a leak."""
+    if runs.spots:
+        for aligned in (_extended(item, passage, runs, matching.max_drift), runs):
+            if _is_long(item, aligned, matching) and _is_consistent(item, passage, aligned):
+                return aligned
+    return None
+
+
+def _extended(item: Tokens, passage: Tokens, runs: _Alignment, max_drift: int) -> _Alignment:
+    """Carry each run on in both directions, over the tokens that are not aligned yet."""
+    spots = dict(runs.spots)
+    for place, spot in runs.spots.items():
+        for step in (-1, 1):
+            if place + step not in spots:
+                places = _free(place, step, len(item.kind), spots)
+                free = _free(spot, step, len(passage.kind), spots.values())
+                free = free[: len(places) + max_drift]
+                sides = item.canonical[places].tolist(), passage.canonical[free].tolist()
+                spots |= {places[i]: free[j] for i, j in _best_path(*sides, max_drift)}
+    return _Alignment(spots, runs.is_telling)
+
+
+def _free(origin: int, step: int, n_tokens: int, taken: Iterable[int]) -> range:
+    """The positions to one side of ``origin``, up to the next that is taken or the text's end."""
+    beyond = (end for end in (-1, n_tokens, *taken) if (end - origin) * step > 0)
+    return range(origin + step, min(beyond, key=lambda end: end * step), step)
+
+
+def _best_path(asked: list[int], found: list[int], max_drift: int) -> Iterator[tuple[int, int]]:
+    """The equal tokens along the best alignment of two sequences that starts at their fronts.
+
+    An equal token gains a point, and a replaced, added or removed one costs a point, so that common
+    words which agree by chance are left out. A path ends once it is over ``max_drift`` in debt.
+    """
+    best = _Path(0, 0, -1, -1, None)
+    ends = {-1: best}
+    for i, token in enumerate(asked):
+        before, ends = ends, {}
+        if i == 0:
+            before = {j: best.edited(j + 1) for j in range(-1, min(max_drift, len(found)))}
+        for j in range(max(i - max_drift, -1), min(i + max_drift + 1, len(found))):
+            diagonal = before.get(j - 1)
+            paths = [path.edited() for path in (diagonal, before.get(j), ends.get(j - 1)) if path]
+            if diagonal and token == found[j]:
+                paths.append(_Path(diagonal.score + 1, diagonal.n_equal + 1, i, j, diagonal))
+            if paths and (path := max(paths, key=_MERIT)).score >= -max_drift:
+                ends[j], best = path, max(best, path, key=_MERIT)
+        if not ends:
+            break
+    while best.earlier:
+        yield best.asked, best.found
+        best = best.earlier
 
 
 def _is_long(item: Tokens, aligned: _Alignment, matching: Matching) -> bool:

@@ -97,6 +97,19 @@ def test_stretches_dense_in_slots_count_towards_a_leak(spark):
     assert measures(spark, cases, *items) == list(cases.values())
 
 
+def test_one_edit_anywhere_does_not_hide_a_short_item(spark):
+    items = [prose(Random(n_words), n_words).split() for n_words in (10, 15, 20)]
+    cases = {"Li has 1 euros, Omar has 2 euros, Eva has 4 euros. Which has the most?": (15, 9)}
+    for words in items:
+        for place in range(len(words)):
+            for edit, n_lost in ((["other"], 1), ([], 1), (["other", words[place]], 0)):
+                text = " ".join(words[:place] + edit + words[place + 1 :])
+                cases[text] = (len(words) - n_lost, 0)
+    scattered = [word if n < 8 or n % 5 > 2 else "other" for n, word in enumerate(items[-1])]
+    cases[" ".join(scattered)] = None
+    assert measures(spark, cases, DENSE, *map(" ".join, items)) == list(cases.values())
+
+
 def test_odd_rows_are_each_judged_by_their_own_text(spark):
     clean = [(1, None), (2, ""), (None, "yes"), (3, "1 2 3 4 5 6 7 8 9"), (4, "fine"), (4, "fine")]
     docs = documents(spark, [*clean, (None, ASKED), (4, ASKED), (4, ASKED)])
