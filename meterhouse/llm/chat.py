@@ -46,8 +46,14 @@ def unescape(text: Column) -> Column:
 
 
 def estimate_tokens(text: Column) -> Column:
-    """About a subword tokenizer's count: a token per four letters or digits, and per other mark."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]{1,4}|\S"))
+    """A cautious estimate of a byte-level tokenizer's count.
+
+    Up to four ASCII letters or digits, with one space before them, are a token. Everything else,
+    white space included, costs a token per byte, which no such tokenizer exceeds. Random letters
+    and digits can still take more; ``F.octet_length`` is a strict bound for any text.
+    """
+    pieces = F.regexp_count(text, F.lit(r"(?s) ?[A-Za-z0-9]{1,4}|."))
+    return pieces + F.octet_length(text) - F.length(text)
 
 
 def format_windows(

@@ -5,10 +5,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from meterhouse.llm import chat
+from meterhouse.llm import bpe, chat
 from meterhouse.llm.__main__ import main
+from meterhouse.llm.tables import rank_file
 from meterhouse.sources.tables import literal_table
 from tests.llm.corpus import bag, plan_of, stored_rows, with_clashing_columns
+from tests.llm.test_bpe import encoder_for
 
 # All chat turns in this file are made up for the tests.
 PIECES = ["</s>", "<s>", "[INST]", "[/INST]", "[/RESP]", "[\\SYS]", "[ROLE]", "[MSG]", "\\"]
@@ -72,6 +74,18 @@ def test_hostile_and_odd_turns_read_back_within_the_budget(spark, block_turns):
     assert sum(map(bool, recalled)) > 0.8 * len(ours) > 8
 
 
+def test_other_scripts_and_indented_code_fit_the_budget_in_real_tokens(spark):
+    encode = encoder_for(bpe.read_ranks(rank_file()))
+    texts = ["今天的天气很好我们去公园散步" * 5, "きょうはさんぽにいきます" * 6, "\t \t \t \t x\n" * 20]
+    rows = [(i, n, "user", text) for i, text in enumerate(texts) for n in range(40)]
+    rows.append((3, 0, "user", texts[0] * 30))
+    windows = chat.format_windows(turns(spark, rows))
+    for row in windows.withColumn("said", chat.read_turns(F.col("text"))).collect():
+        n_real = sum(len(encode(turn.text)) for turn in row.said)
+        assert n_real <= row.n_tokens
+        assert row.over_budget == (n_real > chat.BUDGET_TOKENS) == (row.conv_id == 3)
+
+
 def test_turn_numbers_that_leap_give_the_same_windows(spark):
     said = [(("user", "assistant")[number % 2], f"text {number}") for number in range(25)]
     steps = {1: 1, 2: 1_000_003, None: 4}
