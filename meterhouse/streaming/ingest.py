@@ -1,5 +1,7 @@
 """Continuous loading: landing CSV files into the raw table, and gateway events into the fact."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,13 @@ from meterhouse.streaming.sink import WarehouseSink
 REQUEST_QUARANTINE = f"{API_REQUESTS.name}_quarantine"
 
 
-def load_request_files(lines: DataFrame, sink: WarehouseSink) -> None:
+def load_request_files(
+    lines: DataFrame, sink: WarehouseSink, locate: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
     """Append each landed file's valid lines to ``api_requests`` and the rest to its quarantine.
 
-    ``lines`` comes from ``deliveries.watch_lines``. Keys are not checked across files.
+    ``lines`` comes from ``deliveries.watch_lines``. Keys are not checked across files. If files
+    land in parts, each with a header, ``locate`` restores ``file_name`` and ``line_no``.
     """
 
     def parse(batch: DataFrame) -> DataFrame:
@@ -26,6 +31,7 @@ def load_request_files(lines: DataFrame, sink: WarehouseSink) -> None:
 
     def stage(parsed: DataFrame) -> list[Snapshot]:
         classified = records.with_verdicts(with_line_numbers(parsed))
+        classified = locate(classified) if locate else classified
         append = sink.warehouse.stage_append
         return [
             append(API_REQUESTS.name, records.accepted_rows(classified, API_REQUESTS)),
