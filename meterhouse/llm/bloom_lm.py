@@ -29,12 +29,14 @@ from meterhouse.llm.arrays import (
     offsets_of,
     pack,
     packed_by_shard,
+    releasing,
     run_bounds,
+    run_starts,
     unpack,
 )
 from meterhouse.llm.columns import utf8
-from meterhouse.llm.unigrams import BATCH_BYTES, SMOOTHING, smoothed_total, tokenise
-from meterhouse.sources.scratch import materialize
+from meterhouse.llm.unigrams import BATCH_BYTES, SMOOTHING, small_batches, smoothed_total, tokenise
+from meterhouse.sources.scratch import WIDE_ROWS, Relay, materialize
 
 ORDER = 2
 # With this many bits per insertion, about one probe in a hundred is a false positive.
@@ -138,12 +140,13 @@ def train(
         sizes = {"n_distinct": [len(totals)], "n_seen": [int(totals.sum())]}
         return pa.table({"shard": rows["shard"][:1], "bits": [bits], **sizes})
 
-    shards = materialize(
-        texts.mapInArrow(count_batches, "shard long, prints binary, counts binary")
+    filled = (
+        texts.mapInArrow(releasing(count_batches), "shard long, prints binary, counts binary")
         .groupBy("shard")
         .applyInArrow(fill_shard, "shard long, bits binary, n_distinct long, n_seen long")
-        .withColumn("n_bytes", F.length("bits"))
     )
+    with small_batches(docs):
+        shards = materialize(filled.withColumn("n_bytes", F.length("bits")), options=WIDE_ROWS)
     is_unigrams = F.col("shard") < shape.n_shards
     summed = [F.when(is_unigrams, F.col(column)) for column in ("n_seen", "n_distinct")]
     *totals, n_bytes = shards.agg(*(F.zeroifnull(F.sum(c)) for c in [*summed, "n_bytes"])).first()
@@ -165,8 +168,12 @@ def score(
     """
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
     schema = StructType([texts.schema["id"]]).add("score", "double")
-    scorer = _score_in_place if model.n_bytes <= max_broadcast_bytes else _score_at_shards
-    return scorer(texts, model, schema).toDF(id_col, "score")
+    with small_batches(docs):
+        if model.n_bytes <= max_broadcast_bytes:
+            scores = _score_in_place(texts, model, schema)
+        else:
+            scores = Relay(texts).advance(lambda rows: _score_at_shards(rows, model, schema))
+    return scores.toDF(id_col, "score")
 
 
 def fill_filter(prints: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> np.ndarray:
@@ -225,57 +232,73 @@ def _score_in_place(texts: DataFrame, model: BloomModel, schema: StructType) ->
             scores = shape.log_probabilities(*tokenise(batch["text"]), levels_of)
             yield pa.record_batch({"id": batch["id"], "score": scores})
 
-    return texts.mapInArrow(score_batches, schema)
+    scores = materialize(texts.mapInArrow(releasing(score_batches), schema))
+    shared.destroy()
+    return scores
 
 
 def _score_at_shards(texts: DataFrame, model: BloomModel, schema: StructType) -> DataFrame:
-    """Store the tokens in parcels, ask the shards about each parcel's n-grams, and score it."""
+    """Store the tokens in parcels, ask the shards about each parcel's n-grams, and score it.
+
+    A question is a fingerprint and its answer one byte, which the parcel recognises by its place.
+    A task holds one shard, or one parcel with its answers, at a time.
+    """
     shape = model.shape
 
     def wrap(batches: Batches) -> Batches:
         for batch in bounded(batches, "text", BATCH_BYTES // 2):
             tokens, lengths = tokenise(batch["text"])
+            encoded = pa.array(tokens).dictionary_encode()
+            distinct = encoded.dictionary.to_numpy()
+            codes = encoded.indices.to_numpy().astype(np.min_scalar_type(len(distinct)))
             ids = pa.ListArray.from_arrays([0, batch.num_rows], batch["id"])
-            packed = {"tokens": [tokens.tobytes()], "lengths": [lengths.tobytes()]}
-            yield pa.record_batch({"ids": ids, **packed})
+            packed = {"distinct": distinct, "codes": codes, "lengths": lengths}
+            yield pa.record_batch({"ids": ids, **{k: [v.tobytes()] for k, v in packed.items()}})
 
-    def opened(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        for row in bounded(batches, "tokens", 1):
-            yield row, unpack(row["tokens"], "i8")[0], unpack(row["lengths"], "i8")[0]
+    def opened(parcel: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A parcel's tokens, their number in each text, and its distinct n-grams in order."""
+        distinct, lengths = (unpack(parcel[name], "i8")[0] for name in ("distinct", "lengths"))
+        tokens = distinct[unpack(parcel["codes"], np.min_scalar_type(len(distinct)).name)[0]]
+        keys = np.sort(np.concatenate(list(shape.ngram_keys(tokens, lengths))))
+        return tokens, lengths, keys[run_starts(keys)]
 
     def ask(batches: Batches) -> Batches:
-        for row, tokens, lengths in opened(batches):
-            keys = np.unique(np.concatenate(list(shape.ngram_keys(tokens, lengths))))
-            asked = packed_by_shard(keys >> 32, keys=keys)
-            yield asked.append_column("parcel", pa.repeat(row["parcel"][0], asked.num_rows))
-
-    def score_parcels(batches: Batches) -> Batches:
-        for row, tokens, lengths in opened(batches):
-            keys, _ = unpack(row["keys"].flatten(), "i8")
-            levels, _ = unpack(row["levels"].flatten(), "u1")
-            scores = shape.log_probabilities(tokens, lengths, lambda k: look_up(keys, levels, k))
-            yield pa.record_batch({"id": row["ids"].flatten(), "score": scores})
-
-    wrapped = StructType([StructField("ids", ArrayType(schema["id"].dataType))])
-    parcels = texts.mapInArrow(wrap, wrapped.add("tokens", "binary").add("lengths", "binary"))
-    parcels = materialize(parcels.withColumn("parcel", F.monotonically_increasing_id()))
+        for parcel in bounded(batches, "codes", 1):
+            *_, keys = opened(parcel)
+            asked = packed_by_shard(keys >> 32, prints=keys.astype("u4"))
+            yield asked.append_column("parcel", pa.repeat(parcel["parcel"][0], asked.num_rows))
+
+    def score_parcel(parcel: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, lengths, keys = opened(parcel)
+        answered = np.isin(keys >> 32, answers["shard"].to_numpy())
+        levels = np.zeros(len(keys), np.uint8)
+        levels[answered] = unpack(answers.sort_by("shard")["levels"], "u1")[0]
+        scores = shape.log_probabilities(tokens, lengths, lambda k: look_up(keys, levels, k))
+        return pa.table({"id": parcel["ids"].combine_chunks().flatten(), "score": scores})
+
+    ids = StructField("ids", ArrayType(schema["id"].dataType))
+    contents = StructType.fromDDL("`distinct` binary, codes binary, lengths binary")
+    parcels = texts.mapInArrow(releasing(wrap), StructType([ids, *contents]))
+    parcels = parcels.withColumn("parcel", F.monotonically_increasing_id())
+    parcels = materialize(parcels, options=WIDE_ROWS)
     answers = (
-        parcels.mapInArrow(ask, "shard long, keys binary, parcel long")
+        parcels.drop("ids")
+        .mapInArrow(releasing(ask), "shard long, prints binary, parcel long")
         .unionByName(model.shards, allowMissingColumns=True)
         .repartition("shard")
         .sortWithinPartitions("shard", F.isnull("bits"))
-        .mapInArrow(_answer, "parcel long, shard long, keys binary, levels binary")
-        .groupBy("parcel")
-        .agg(F.sort_array(F.collect_list(F.struct("shard", "keys", "levels"))).alias("found"))
-        .select("parcel", "found.keys", "found.levels")
+        .mapInArrow(releasing(_answer), "parcel long, shard long, levels binary")
     )
-    return parcels.join(answers, "parcel", "left").mapInArrow(score_parcels, schema)
+    both = parcels.groupBy("parcel").cogroup(answers.groupBy("parcel"))
+    # Once stored, every field of an id is nullable, and Arrow's types must match exactly.
+    stored_id = StructField("id", parcels.schema["ids"].dataType.elementType)
+    return both.applyInArrow(score_parcel, StructType([stored_id, schema["score"]]))
 
 
 def _answer(batches: Batches) -> Batches:
     """Answer questions that come sorted by shard, each shard's bits before its questions."""
     loaded, words = None, None
-    for batch in batches:
+    for batch in bounded(batches, "prints", BATCH_BYTES // 4):
         for start, stop in pairwise(run_bounds(batch["shard"].to_numpy())):
             rows = batch.slice(start, stop - start)
             shard = rows["shard"][0].as_py()
@@ -283,8 +306,8 @@ def _answer(batches: Batches) -> Batches:
                 loaded, words = shard, np.frombuffer(rows["bits"][0].as_py(), np.uint64)
                 rows = rows.slice(1)
             if shard == loaded:
-                keys, n_keys = unpack(rows["keys"], "i8")
-                extents = np.zeros_like(keys), np.full_like(keys, len(words))
-                levels = read_levels(words, *extents, keys.astype("u4"))
-                answered = rows.select(["parcel", "shard", "keys"])
-                yield answered.append_column("levels", pack(levels, offsets_of(n_keys)))
+                prints, n_prints = unpack(rows["prints"], "u4")
+                extents = np.zeros(len(prints), np.int64), np.full(len(prints), len(words))
+                levels = read_levels(words, *extents, prints)
+                answered = rows.select(["parcel", "shard"])
+                yield answered.append_column("levels", pack(levels, offsets_of(n_prints)))

@@ -1,5 +1,7 @@
 """Words as hashed tokens, and the exact unigram model that other models are measured against."""
 
+from contextlib import AbstractContextManager
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -7,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from meterhouse.llm.arrays import Batches, bounded, look_up
+from meterhouse.llm.arrays import Batches, bounded, look_up, releasing
+from meterhouse.session import overriding
 from meterhouse.llm.columns import utf8
 from meterhouse.sources.scratch import materialize
 
@@ -20,6 +23,18 @@ MAX_COMMON_TOKENS = 1 << 22
 _END = b"\n"
 
 
+def small_batches(docs: DataFrame) -> AbstractContextManager:
+    """Jobs inside this block read texts, and pass rows to Python, a few megabytes at a time.
+
+    A batch is held several times over, mostly outside the heap, where Spark cannot spill it.
+    """
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BATCH_BYTES),
+        "spark.sql.parquet.columnarReaderBatchSize": "256",
+    }
+    return overriding(docs.sparkSession, settings)
+
+
 def tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the words, A to Z lower-cased, and end of each text; and their counts."""
     hashed = [
@@ -38,13 +53,14 @@ def count_tokens(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """A stored table of every ``token`` and its count ``n``."""
 
     def count_batches(batches: Batches) -> Batches:
-        for batch in bounded(batches, "text", 4 * BATCH_BYTES):
+        for batch in bounded(batches, "text", 2 * BATCH_BYTES):
             tokens, counts = np.unique(tokenise(batch["text"])[0], return_counts=True)
             yield pa.record_batch({"token": tokens, "n": counts})
 
     texts = docs.select(utf8(text_col).alias("text"))
-    partial = texts.mapInArrow(count_batches, "token long, n long")
-    return materialize(partial.groupBy("token").agg(F.sum("n").alias("n")))
+    partial = texts.mapInArrow(releasing(count_batches), "token long, n long")
+    with small_batches(docs):
+        return materialize(partial.groupBy("token").agg(F.sum("n").alias("n")))
 
 
 def unigram_scores(
@@ -85,8 +101,10 @@ def unigram_scores(
 
     texts = docs.select(F.col(id_col).alias("id"), utf8(text_col).alias("text"))
     added = StructType.fromDDL("n_tokens long, n_common long, gain double, rare array<long>")
-    scored = texts.mapInArrow(score_common, StructType([texts.schema["id"], *added]))
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    scored = texts.mapInArrow(releasing(score_common), StructType([texts.schema["id"], *added]))
+    with small_batches(docs):
+        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    shared.destroy()
     rare = (
         scored.select("row", F.explode("rare").alias("token"))
         .join(vocabulary, "token")

@@ -5,9 +5,11 @@ from itertools import accumulate
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from meterhouse.llm import bloom_lm, queries, unigrams
+from meterhouse.llm.columns import row_key
 from tests.llm.corpus import bag, documents, stored_rows
 
 
@@ -91,6 +93,44 @@ def test_both_plans_give_the_scores_of_a_plain_trigram_model(spark):
     assert len(found) == len(rows) and dict(found)[0] > dict(found)[1] / 3
 
 
+def test_texts_reach_python_in_small_batches(spark, monkeypatch):
+    cut, limit = unigrams.bounded, 3 * unigrams.BATCH_BYTES
+
+    def checked(batches, column, max_bytes):
+        for batch in batches:
+            if batch.nbytes > limit:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from cut([batch], column, max_bytes)
+
+    for module in (unigrams, bloom_lm):
+        monkeypatch.setattr(module, "bounded", checked)
+    docs = spark.range(0, 2000, 1, 1).selectExpr("id AS doc_id", "repeat('a', 10000) AS text")
+    settings = spark.conf.getAll
+    assert unigrams.unigram_scores(docs, unigrams.count_tokens(docs)).count() == 2000
+    assert bloom_lm.score(docs, bloom_lm.train(docs)).count() == 2000
+    assert spark.conf.getAll == settings
+
+
+def test_many_parcels_are_read_a_few_at_a_time_and_score_alike(spark, monkeypatch):
+    store, row_groups = bloom_lm.materialize, []
+
+    def measured(rows, **arguments):
+        stored = store(rows, **arguments)
+        for footer in map(pq.read_metadata, stored.inputFiles()):
+            row_groups.extend(map(footer.row_group, range(footer.num_row_groups)))
+        return stored
+
+    monkeypatch.setattr(bloom_lm, "materialize", measured)
+    text = "array_join(transform(sequence(1, 1000), n -> hash(id, n) % 500000), ' ') AS text"
+    docs = spark.range(0, 2500, 1, 1).selectExpr("id AS doc_id", text)
+    docs = docs.withColumn("key", row_key("doc_id", "text"))
+    # With so many shards, some stay empty and answer nothing.
+    model = bloom_lm.train(docs.limit(1).selectExpr("left(text, 400) AS text"), shard_text_bytes=10)
+    at_shards = bloom_lm.score(docs, model, "key", max_broadcast_bytes=0)
+    assert dict(at_shards.collect()) == dict(bloom_lm.score(docs, model, "key").collect())
+    assert max(group.total_byte_size for group in row_groups) < 12 << 20
+
+
 def test_empty_tables(spark):
     nothing, docs = documents(spark, []), documents(spark, ["a b"])
     model = bloom_lm.train(nothing)
