@@ -156,7 +156,11 @@ def hamming_links(distinct: DataFrame, max_distance: int, tile_size: int = TILE_
 def _candidates(
     probes: DataFrame, distinct: DataFrame, partitions: list[list[int]], tile_size: int
 ) -> DataFrame:
-    """Each probe beside the ``members`` of its bucket, one tile of them per row and join key."""
+    """Each probe beside the ``members`` of its bucket, one tile of them per row and join key.
+
+    The join is always a shuffle. Spark takes either side to be as small as ``distinct``, though
+    a fingerprint has dozens of probes, and would gather them all on the driver to broadcast them.
+    """
 
     def file_away(batches: Batches) -> Batches:
         for batch in batches:
@@ -175,7 +179,7 @@ def _candidates(
     own_tile = F.pmod(F.xxhash64("fingerprint"), "n_tiles").alias("tile")
     tiles = filed.groupBy("bucket", own_tile).agg(F.collect_list("fingerprint").alias("members"))
     every_tile = F.explode(positions(F.col("n_tiles")))
-    return probes.withColumn("tile", every_tile).join(tiles, ["bucket", "tile"])
+    return probes.withColumn("tile", every_tile).join(tiles.hint("merge"), ["bucket", "tile"])
 
 
 def _spanning_forests(batches: Batches) -> Batches:

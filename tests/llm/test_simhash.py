@@ -59,6 +59,20 @@ def test_no_link_is_lost_in_crowded_buckets(spark, max_distance):
     assert components(values, edges) == components(values, links)
 
 
+def test_probes_and_buckets_are_never_broadcast(spark, monkeypatch):
+    store, plans = simhash.materialize, []
+
+    def explained(rows):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows)
+
+    monkeypatch.setattr(simhash, "materialize", explained)
+    distinct = store(spark.range(400).selectExpr("xxhash64(id div 2) ^ (id % 2) AS fingerprint"))
+    assert simhash.hamming_links(distinct, 4).count() >= 200
+    assert set(re.findall(r"(\w+Join)\S* \[bucket#\w+, \S*tile", plans[-1])) == {"SortMergeJoin"}
+
+
 def test_thresholds_are_the_cheapest_that_add_up():
     costs = [np.cumsum(np.random.default_rng(seed).random((6, 20)) ** 4, 0) for seed in range(3)]
     units = pigeonhole.allocate(costs)
