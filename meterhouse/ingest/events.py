@@ -12,7 +12,7 @@ from meterhouse.ingest.catalog import PRICES
 from meterhouse.operators.joins import join_lookup
 from meterhouse.quality.orphans import PARENTS, with_missing_parents
 from meterhouse.sources.schemas import REQUEST_EVENTS
-from meterhouse.sources.scratch import materialize
+from meterhouse.sources.scratch import DENSE, materialize
 from meterhouse.sources.spec import TableSpec
 from meterhouse.sources.tables import RawTables
 
@@ -51,15 +51,18 @@ def price_events(events: DataFrame, models: DataFrame) -> Screened:
 def screen_events(
     events: DataFrame, raw: RawTables, parents: Sequence[TableSpec] = PARENTS
 ) -> Screened:
-    """Accept, once each, the events that are complete and match every one of ``parents``."""
+    """Accept, once each, the events that are complete and match every one of ``parents``.
+
+    Copies are dropped as the events are read, so a caller that aggregates them shuffles only once.
+    """
     first_missing = F.get("missing_parents", 0)
     reason = F.coalesce(first_null(events.columns), F.concat(F.lit("not_in_"), first_missing))
-    checked = with_missing_parents(events.distinct(), raw, "event_id", parents)
-    screened = materialize(checked.withColumn("reason", reason).drop("missing_parents"))
+    checked = with_missing_parents(events, raw, "event_id", parents).withColumn("reason", reason)
+    screened = materialize(checked.drop("missing_parents"), options=DENSE)
     passed = F.col("reason").isNull()
     return Screened(
-        screened.where(passed).drop("reason"),
-        _quarantined(screened.where(~passed), F.col("reason")),
+        screened.where(passed).drop("reason").distinct(),
+        _quarantined(screened.where(~passed), F.col("reason")).distinct(),
     )
 
 

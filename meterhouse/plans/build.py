@@ -15,7 +15,7 @@ from meterhouse.session import run_concurrently
 from meterhouse.sources.scratch import materialize, scratch_scope
 from meterhouse.sources.spec import TableSpec
 from meterhouse.sources.tables import RawTables
-from meterhouse.sources.warehouse import Snapshot, Warehouse
+from meterhouse.sources.warehouse import Snapshot, Warehouse, fills_files, sortable_splits
 
 QUALITY_REPORT = "quality_report"
 QUALITY_OFFENDERS = "quality_offenders"
@@ -92,14 +92,14 @@ def _stage_tables(
 
     def stage(spec: TableSpec) -> Snapshot:
         if spec.name in _DIMENSIONS:
-            rows = _DIMENSIONS[spec.name](staging)
-        else:
-            rows = facts_for(spec, staging.requests, written, callers)
-        return warehouse.stage(spec.name, spec.enforce(rows), spec.partition_by)
+            return warehouse.stage(spec.name, spec.enforce(_DIMENSIONS[spec.name](staging)))
+        rows = spec.enforce(facts_for(spec, staging.requests, written, callers))
+        in_place = not fits_broadcast(staging.requests) and fills_files(rows, spec.partition_by)
+        return warehouse.stage(spec.name, rows, spec.partition_by, in_place=in_place)
 
     dimension_tables = [spec for spec in tables if spec.name in _DIMENSIONS]
     fact_tables = [spec for spec in tables if spec.name not in _DIMENSIONS]
-    with scratch_scope():
+    with scratch_scope(), sortable_splits(warehouse.spark):
         callers = None
         if len(fact_tables) > 1 and not fits_broadcast(staging.users.select("user_id")):
             callers = materialize(staging.requests.select("user_id").distinct())

@@ -1,14 +1,14 @@
 """Keeping the published marts current from change feeds, instead of rebuilding them.
 
 The merges remember which message produced each row. Messages may therefore be applied in any
-order, in any batches and any number of times, with the same outcome. Facts change by small
-deltas, which ``Warehouse.compact`` folds into the days that they touch.
+order, in any batches and any number of times, with the same outcome. A refresh rewrites the days
+that it touches. Otherwise facts change by small deltas, which ``Warehouse.compact`` folds in.
 """
 
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, TimestampNTZType
 
@@ -20,15 +20,16 @@ from meterhouse.ingest.events import screen_events, with_prices
 from meterhouse.marts import specs
 from meterhouse.marts.dimensions import company_dimension, normalised_user_dimension
 from meterhouse.marts.specs import DIM_USERS, DIMENSION_OF, HELD_FACTS, SNOWFLAKE_FACT, STAR_FACT
-from meterhouse.operators.joins import flag_unknown, join_lookup, rows_matching
+from meterhouse.operators.joins import flag_unknown, join_lookup, rows_matching, rows_not_matching
 from meterhouse.operators.sets import latest_per_key
+from meterhouse.operators.sizing import fits_broadcast
 from meterhouse.quality.orphans import PARENTS
 from meterhouse.quality.suite import declared_checks
 from meterhouse.session import run_concurrently
 from meterhouse.sources.schemas import API_USERS, REQUEST_EVENTS
-from meterhouse.sources.scratch import materialize, scratch_scope
+from meterhouse.sources.scratch import DENSE, materialize, scratch_scope
 from meterhouse.sources.tables import RawTables, literal_table
-from meterhouse.sources.warehouse import Snapshot, Warehouse
+from meterhouse.sources.warehouse import Snapshot, Warehouse, fills_files, sortable_splits
 
 REJECTED_EVENTS = "rejected_events"
 REJECTED_USER_CHANGES = "rejected_user_changes"
@@ -48,6 +49,7 @@ MERGED_FACT = replace(
     },
 )
 _EVENT_VERSION = ["received_at", "event_id"]
+_FACT_KEY = ["request_id", "date_key"]
 
 
 def merge_request_events(warehouse: Warehouse, events: DataFrame) -> None:
@@ -91,7 +93,7 @@ def refresh_marts(warehouse: Warehouse, changes: DataFrame, events: DataFrame) -
     and enters the facts when the account arrives or returns. Nothing is published unless every
     foreign key of the changed tables is in its dimension.
     """
-    with scratch_scope():
+    with scratch_scope(), sortable_splits(warehouse.spark):
         staged = {snapshot.table: snapshot for snapshot in _stage_accounts(warehouse, changes)}
         if STAR_FACT.name in warehouse.tables:
             users = warehouse.read_snapshot(staged[DIM_USERS.name])
@@ -146,7 +148,7 @@ def _stage_requests(warehouse: Warehouse, events: DataFrame, users: DataFrame) -
     """Deal out again the requests that have a new event, or whose user entered or left a mart."""
     raw, stored = _dimensions(warehouse), _all_requests(warehouse)
     accepted, rejected = screen_events(events, raw, [p for p in PARENTS if p is not API_USERS])
-    changes = materialize(_fact_changes(stored, accepted, raw.models))
+    changes = materialize(_mark_copies(_fact_changes(stored, accepted, raw.models)), options=DENSE)
 
     has_tier = F.col("billing_tier").isin(*TIER_NAMES)
     before_and_after = raw.users.unionByName(users, allowMissingColumns=True)
@@ -157,13 +159,13 @@ def _stage_requests(warehouse: Warehouse, events: DataFrame, users: DataFrame) -
         .join(changes, "request_id", "left_anti")
         .withColumn("stored_date_key", F.col("date_key"))
     )
-    touched = materialize(changes.unionByName(moved))
+    touched = changes.unionByName(materialize(_mark_copies(moved).hint("rebalance", "date_key")))
     for flag, members in {"no_account": users, "no_tier": users.where(has_tier)}.items():
         touched = flag_unknown(touched, members, "user_key", flag, spread_by="request_id")
     homes = {STAR_FACT.name: "NOT no_account", SNOWFLAKE_FACT.name: "NOT no_tier"}
     homes = {name: test for name, test in homes.items() if name in warehouse.tables}
     return [
-        *_stage_facts(warehouse, touched, homes | {HELD_FACTS.name: "no_account"}),
+        *_stage_days(warehouse, touched, homes | {HELD_FACTS.name: "no_account"}),
         _stage_quarantine(warehouse, REJECTED_EVENTS, rejected, "event_id"),
     ]
 
@@ -176,7 +178,45 @@ def _stage_facts(
 
     def stage(table: str) -> Snapshot:
         rows = MERGED_FACT.enforce(touched.where(homes[table]).select(MERGED_FACT.columns))
-        return warehouse.stage_delta(table, rows, ["request_id", "date_key"], removed)
+        return warehouse.stage_delta(table, rows, _FACT_KEY, removed)
+
+    return run_concurrently(warehouse.spark, stage, homes)
+
+
+def _mark_copies(touched: DataFrame) -> DataFrame:
+    """Changed facts, with ``is_copy`` on all but one row of a request that repeats."""
+    versions = Window.partitionBy(*_FACT_KEY, "user_key").orderBy(*map(F.desc, touched.columns))
+    return touched.withColumn("is_copy", F.row_number().over(versions) > 1)
+
+
+def _stage_days(
+    warehouse: Warehouse, touched: DataFrame, homes: Mapping[str, str]
+) -> list[Snapshot]:
+    """Like ``_stage_facts``, but rewriting the days that change, so that readers need no join.
+
+    The facts that stay are copied by the tasks that read them, unless that makes small files.
+    """
+    is_new = F.isnull("stored_date_key")
+    both_days = F.explode(F.array_distinct(F.array("stored_date_key", "date_key")))
+    keys = touched.select("request_id", both_days.alias("date_key"), is_new.alias("is_new"))
+    replaced = materialize(keys.where("NOT is_new").select(_FACT_KEY))
+
+    def stage(table: str) -> Snapshot:
+        added = touched.where(homes[table]).where("NOT is_copy")
+        changed = replaced.select("date_key").union(added.select("date_key")).distinct().collect()
+        days = {day for (day,) in changed} | warehouse.partitions_with_deltas(table)
+        stored, gone = warehouse.read_partitions(table, MERGED_FACT.schema, days), replaced
+        if table == SNOWFLAKE_FACT.name:
+            # Built apart from the star, it may already hold a request that is new to the star.
+            arrivals = materialize(added.where(is_new).select("request_id"), options=DENSE)
+            ahead = rows_matching(stored.select(_FACT_KEY), arrivals, "request_id")
+            gone = gone.union(materialize(ahead))
+        added = MERGED_FACT.enforce(added.select(MERGED_FACT.columns))
+        in_place = not fits_broadcast(stored) and fills_files(stored, "date_key")
+        if in_place and not fills_files(added, "date_key"):
+            added = added.hint("rebalance", "date_key")
+        rows = rows_not_matching(stored, gone, _FACT_KEY).union(added)
+        return warehouse.stage_partitions(table, rows, "date_key", days, in_place=in_place)
 
     return run_concurrently(warehouse.spark, stage, homes)
 
@@ -192,7 +232,7 @@ def _all_requests(warehouse: Warehouse) -> DataFrame:
 
 def _fact_changes(stored: DataFrame, accepted: DataFrame, models: DataFrame) -> DataFrame:
     """The fact rows to write, each with the day of the stored row that it replaces."""
-    current = rows_matching(stored, accepted, "request_id").select(
+    current = rows_matching(stored, accepted.select("request_id").distinct(), "request_id").select(
         "request_id",
         F.col("date_key").alias("stored_date_key"),
         F.col("merge_action").alias("stored_action"),

@@ -8,6 +8,7 @@ existing file is ever overwritten or removed.
 
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,16 @@ from pyspark.sql.types import StructType
 
 from meterhouse.errors import SettingsError
 from meterhouse.operators.sets import latest_per_key
-from meterhouse.session import run_concurrently
+from meterhouse.session import overriding, run_concurrently
 from meterhouse.sources.files import Location
 from meterhouse.sources.releases import ReleaseLog, new_build_id
-from meterhouse.sources.scratch import scratch_folder
+from meterhouse.sources.scratch import DENSE, scratch_folder
 from meterhouse.sources.tables import literal_table
 
+# The most Parquet whose rows one task can sort in memory, and the fewest rows worth a file.
+_MAX_SPLIT_BYTES = 32 << 20
+_MIN_FILE_ROWS = 8192
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -100,18 +105,32 @@ class Warehouse:
         """The values by which a published table is partitioned."""
         return set(map(_partition_of, self._folders(table)))
 
+    def partitions_with_deltas(self, table: str) -> set[int]:
+        """The partitions of a published table whose deltas are not folded in yet."""
+        return set(map(_partition_of, self.tables.get(table, Snapshot(table, {})).deltas))
+
     def stage(
-        self, table: str, rows: DataFrame, partition_by: str | None = None, *, order: Sequence = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        *,
+        order: Sequence = (),
+        in_place: bool = False,
     ) -> Snapshot:
-        """Write rows that will replace a table whole; ``order`` sorts the files of partitions."""
+        """Write rows that will replace a table whole; ``order`` sorts the files of partitions.
+
+        With ``in_place``, each task writes the rows that it has, and none is shuffled.
+        """
         build = f"build={new_build_id()}"
         path = f"{self.root}/{table}/{build}"
         if partition_by is None:
-            rows.write.parquet(path)
+            rows.write.options(**DENSE).parquet(path)
             return Snapshot(table, rows.schema.jsonValue(), [build])
         # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-        dealt = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *order)
-        dealt.write.partitionBy(partition_by).parquet(path)
+        dealt = rows if in_place else rows.hint("rebalance", partition_by)
+        dealt = dealt.sortWithinPartitions(partition_by, *order)
+        dealt.write.options(**DENSE).partitionBy(partition_by).parquet(path)
         folders = [f"{build}/{name}" for name in Location(self.spark, path).children()]
         return Snapshot(table, rows.schema.jsonValue(), folders, partition_by)
 
@@ -146,13 +165,19 @@ class Warehouse:
         return replace(current, partition_by=partition_by, key=list(key), deltas=deltas)
 
     def stage_partitions(
-        self, table: str, rows: DataFrame, partition_by: str, replaced: Collection[int]
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str,
+        replaced: Collection[int],
+        *,
+        in_place: bool = False,
     ) -> Snapshot:
         """Write the new content of some partitions; the others keep their files.
 
         The rows are sorted by their first column, so that lookups on it can skip most of them.
         """
-        written = self.stage(table, rows, partition_by, order=rows.columns[:1])
+        written = self.stage(table, rows, partition_by, order=rows.columns[:1], in_place=in_place)
         kept = _only(self._current(table, rows.schema), self.partitions(table) - set(replaced))
         return replace(kept, folders=kept.folders + written.folders, partition_by=partition_by)
 
@@ -211,6 +236,19 @@ class Warehouse:
         return reader.parquet(*(f"{base}/{name}" for name in folders)).select(schema.names)
 
 
+def fills_files(rows: DataFrame, partition_by: str) -> bool:
+    """Whether tasks hold enough rows of each of their partitions to write them in place."""
+    files = rows.select(F.spark_partition_id().alias("_task"), partition_by)
+    sizes = files.groupBy("_task", partition_by).count()
+    return sizes.agg(F.zeroifnull(F.avg("count"))).first()[0] >= _MIN_FILE_ROWS
+
+
+def sortable_splits(spark: SparkSession) -> AbstractContextManager:
+    """Jobs inside this block read files in pieces that a task can sort without spilling."""
+    size = min(spark._jconf.filesMaxPartitionBytes(), _MAX_SPLIT_BYTES)
+    return overriding(spark, {"spark.sql.files.maxPartitionBytes": str(size)})
+
+
 def _only(snapshot: Snapshot, partitions: Collection[int]) -> Snapshot:
     folders, deltas = (
         [name for name in names if _partition_of(name) in partitions]

@@ -3,6 +3,7 @@
 import hashlib
 from collections import Counter
 from datetime import date, datetime
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,10 +15,13 @@ from meterhouse.ingest.catalog import catalog_in
 from meterhouse.marts import dimensions, specs
 from meterhouse.marts.calendar import calendar_covering
 from meterhouse.marts.mart import attributed_requests, stored_snowflake, stored_star
+from meterhouse.operators.sizing import BROADCAST_LIMIT_SETTING
 from meterhouse.plans import build, end_to_end, merge, pricing
 from meterhouse.quality.checks import orphaned_rows
 from meterhouse.quality.queries import reconcile_marts
 from meterhouse.quality.suite import KINDS, declared_checks
+from meterhouse.session import overriding
+from meterhouse.sources import warehouse as storage
 from meterhouse.sources.schemas import REQUEST_EVENTS, USER_CHANGES
 from meterhouse.sources.tables import RawTables, literal_table, read_table
 from tests.compare import assert_same_table, rows_of, run_sql
@@ -29,6 +33,34 @@ def clean(spark, tmp_path) -> RawTables:
     return RawTables.read(spark, write_tables(tmp_path / "clean", clean_tables()))
 
 
+@pytest.fixture
+def busy(spark, tmp_path) -> RawTables:
+    """The clean tables, with ten thousand requests in place of each."""
+    tables = clean_tables()
+    calls = tables["api_requests"]
+    tables["api_requests"] = [(f"{key}_{n}", *rest) for key, *rest in calls for n in range(10_000)]
+    return RawTables.read(spark, write_tables(tmp_path / "busy", tables))
+
+
+def rows_shuffled(spark, job) -> int:
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for info in jobs for stage in info.stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def correction_of(spark, request_id: str, at: datetime, event_id: int = 1):
+    event = (event_id, at, request_id, "u1", "m-fast", "/v1/chat", at, 1, 5, 1, 200, False)
+    return literal_table(spark, [event], REQUEST_EVENTS.schema)
+
+
 def altered(raw: RawTables, table: str, **columns: str) -> RawTables:
     tables = raw.by_name()
     tables[table] = tables[table].withColumns({name: F.expr(sql) for name, sql in columns.items()})
@@ -240,6 +272,27 @@ def test_both_marts_refresh_alike_in_any_batches(spark, warehouse, awkward_dir):
     assert_same_table(found, run_sql(plain_sql.statement("marts_incremental_refresh"), awkward_dir))
 
 
+def test_building_and_refreshing_leave_unchanged_facts_in_place(spark, warehouse, busy):
+    def job() -> None:
+        build.build_tables(warehouse, busy, specs.MART_TABLES)
+        changes = literal_table(spark, [], USER_CHANGES.schema)
+        merge.refresh_marts(warehouse, changes, correction_of(spark, "r0_0", datetime(2026, 1, 2)))
+
+    # The dimensions fit a broadcast, and the facts do not.
+    with overriding(spark, {BROADCAST_LIMIT_SETTING: "20000"}):
+        assert 0 < rows_shuffled(spark, job) < 5000
+    for spec in (specs.STAR_FACT, specs.SNOWFLAKE_FACT):
+        days = rows_of(warehouse.read(spec.name).groupBy("date_key").count())
+        assert [count for _, count in days] == [39_999, 30_001, 40_000, 10_000]
+
+
+def test_rows_of_mixed_days_are_not_written_in_place(spark):
+    rows = spark.range(0, 100_000, 1, 4)
+    assert storage.fills_files(rows.selectExpr("id div 25000 AS day"), "day")
+    assert not storage.fills_files(rows.selectExpr("id % 4 AS day"), "day")
+    assert not storage.fills_files(rows.limit(0), "id")
+
+
 def test_adjustments_bridge_the_totals_and_a_second_restatement_adds_none(
     spark, warehouse, clean, awkward_dir
 ):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from meterhouse.operators import sampling
+from meterhouse.operators import joins, sampling
 from meterhouse.operators.apportion import whole_percents
 from meterhouse.operators.components import connected_components
 from meterhouse.operators.joins import flag_unknown, join_lookup, keep_known, rows_matching
@@ -175,3 +175,14 @@ def test_a_lookup_pushes_the_ranges_of_its_keys_into_the_scan(spark, tmp_path, n
     found = rows_matching(spark.read.parquet(f"{tmp_path}/stored"), batch, "key")
     assert found.count() == 1001
     assert "Or(And(GreaterThanOrEqual(key" in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("n_words", [1, 64])
+def test_an_anti_join_is_exact_however_full_its_filter(spark, no_broadcasts, monkeypatch, n_words):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", n_words)
+    rows = [(n, n % 700, n % 2) for n in range(2000)] + [(-1, None, 0), (-2, 3, None)]
+    keys = [(n, n % 3) for n in range(500, 900)] * 2
+    stored = literal_table(spark, rows, "value int, id long, day long")
+    batch = literal_table(spark, [*keys, (None, 0), (3, None)], "id int, day long")
+    kept = joins.rows_not_matching(stored, batch, ["id", "day"])
+    assert rows_of(kept) == sorted(row for row in rows if row[1:] not in keys)
