@@ -1,8 +1,8 @@
 """Keeping the published marts current from change feeds, instead of rebuilding them.
 
 The merges remember which message produced each row. Messages may therefore be applied in any
-order, in any batches and any number of times, with the same outcome. A refresh rewrites the days
-that it touches. Otherwise facts change by small deltas, which ``Warehouse.compact`` folds in.
+order, in any batches and any number of times, with the same outcome. Batch jobs rewrite the days
+that they touch. A stream writes small deltas, which ``Warehouse.compact`` folds in later.
 """
 
 from collections.abc import Mapping
@@ -50,6 +50,7 @@ MERGED_FACT = replace(
 )
 _EVENT_VERSION = ["received_at", "event_id"]
 _FACT_KEY = ["request_id", "date_key"]
+_ALL_TO_STAR = {STAR_FACT.name: "true", HELD_FACTS.name: "false"}
 
 
 def merge_request_events(warehouse: Warehouse, events: DataFrame) -> None:
@@ -57,9 +58,14 @@ def merge_request_events(warehouse: Warehouse, events: DataFrame) -> None:
 
     Only the days that gain or lose a row are rewritten.
     """
-    with scratch_scope():
-        warehouse.publish(*stage_request_merge(warehouse, events, _dimensions(warehouse)))
-    warehouse.compact(STAR_FACT.name)
+    raw = _dimensions(warehouse)
+    with scratch_scope(), sortable_splits(warehouse.spark):
+        accepted, rejected = screen_events(events, raw)
+        changes = _mark_copies(_fact_changes(_all_requests(warehouse), accepted, raw.models))
+        warehouse.publish(
+            *_stage_days(warehouse, materialize(changes, options=DENSE), _ALL_TO_STAR),
+            _stage_quarantine(warehouse, REJECTED_EVENTS, rejected, "event_id"),
+        )
 
 
 def stage_request_merge(warehouse: Warehouse, events: DataFrame, raw: RawTables) -> list[Snapshot]:
@@ -71,7 +77,7 @@ def stage_request_merge(warehouse: Warehouse, events: DataFrame, raw: RawTables)
     accepted, rejected = screen_events(events, raw)
     changes = materialize(_fact_changes(_all_requests(warehouse), accepted, raw.models))
     return [
-        *_stage_facts(warehouse, changes, {STAR_FACT.name: "true", HELD_FACTS.name: "false"}),
+        *_stage_facts(warehouse, changes, _ALL_TO_STAR),
         _stage_quarantine(warehouse, REJECTED_EVENTS, rejected, "event_id"),
     ]
 

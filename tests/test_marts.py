@@ -205,6 +205,28 @@ def test_a_correction_moves_a_fact_and_rewrites_only_two_days(spark, warehouse,
     assert rows_of(facts) == [("kept", 110, 11), ("updated", 2**31, 1)]
 
 
+def test_a_merge_writes_each_day_once_and_leaves_unchanged_facts_in_place(
+    spark, warehouse, busy, no_broadcasts
+):
+    build.build_tables(warehouse, busy, specs.STAR_TABLES)
+    events = correction_of(spark, "r0_0", datetime(2026, 1, 2))
+    assert 0 < rows_shuffled(spark, lambda: merge.merge_request_events(warehouse, events)) < 5000
+    assert not [path for path in warehouse.unused_builds() if specs.STAR_FACT.name in path]
+    facts = merge.merged_facts(warehouse).groupBy("merge_action").count()
+    assert rows_of(facts) == [("kept", 119_999), ("updated", 1)]
+
+
+def test_a_merge_folds_in_the_deltas_of_a_stream(spark, warehouse, clean):
+    build.build_tables(warehouse, clean, specs.STAR_TABLES)
+    streamed = correction_of(spark, "r0", datetime(2026, 1, 6))
+    warehouse.publish(*merge.stage_request_merge(warehouse, streamed, clean))
+    merge.merge_request_events(warehouse, correction_of(spark, "r99", datetime(2026, 1, 3), 2))
+
+    assert not warehouse.tables[specs.STAR_FACT.name].deltas
+    facts = merge.merged_facts(warehouse).groupBy("merge_action").count()
+    assert rows_of(facts) == [("inserted", 1), ("kept", 11), ("updated", 1)]
+
+
 def test_account_changes_merge_alike_in_any_order(spark, warehouse, awkward_dir):
     changes = read_table(spark, awkward_dir, USER_CHANGES)
     build.build_tables(warehouse, RawTables.read(spark, awkward_dir), [specs.DIM_USERS])
