@@ -81,29 +81,52 @@ def build_checked(warehouse: Warehouse, raw: RawTables, gate: bool = True) -> Ch
 def _stage_tables(
     warehouse: Warehouse, staging: RawTables, tables: Sequence[TableSpec]
 ) -> dict[str, Snapshot]:
-    """Write the dimensions, then the facts from the dimensions as written.
-
-    If the users are too many to broadcast, those who made requests are listed once for all facts.
-    """
+    """Write the dimensions, then the facts from the dimensions as written."""
     snapshots: dict[str, Snapshot] = {}
 
     def written(name: str) -> DataFrame:
         return warehouse.read_snapshot(snapshots[name])
 
     def stage(spec: TableSpec) -> Snapshot:
-        if spec.name in _DIMENSIONS:
-            return warehouse.stage(spec.name, spec.enforce(_DIMENSIONS[spec.name](staging)))
-        rows = spec.enforce(facts_for(spec, staging.requests, written, callers))
-        in_place = not fits_broadcast(staging.requests) and fills_files(rows, spec.partition_by)
-        return warehouse.stage(spec.name, rows, spec.partition_by, in_place=in_place)
+        return warehouse.stage(spec.name, spec.enforce(_DIMENSIONS[spec.name](staging)))
 
     dimension_tables = [spec for spec in tables if spec.name in _DIMENSIONS]
     fact_tables = [spec for spec in tables if spec.name not in _DIMENSIONS]
     with scratch_scope(), sortable_splits(warehouse.spark):
-        callers = None
-        if len(fact_tables) > 1 and not fits_broadcast(staging.users.select("user_id")):
-            callers = materialize(staging.requests.select("user_id").distinct())
-        for layer in (dimension_tables, fact_tables):
-            for snapshot in run_concurrently(warehouse.spark, stage, layer):
-                snapshots[snapshot.table] = snapshot
+        for snapshot in run_concurrently(warehouse.spark, stage, dimension_tables):
+            snapshots[snapshot.table] = snapshot
+        for snapshot in _stage_facts(warehouse, staging, fact_tables, written):
+            snapshots[snapshot.table] = snapshot
     return snapshots
+
+
+def _stage_facts(
+    warehouse: Warehouse,
+    staging: RawTables,
+    tables: Sequence[TableSpec],
+    dimension: Callable[[str], DataFrame],
+) -> list[Snapshot]:
+    """Write fact tables, which share the passes over the requests that plan their writes.
+
+    If the users are too many to broadcast, those who made requests are listed once. Both marts
+    hold nearly the same facts, so the first one's layout decides for both. Held requests are a
+    remainder of each day, and are always shuffled together.
+    """
+    marts = [spec for spec in tables if spec != specs.HELD_FACTS]
+    users = (dimension(spec.foreign_keys["user_key"]).select("user_id") for spec in marts)
+    callers = None
+    if len(tables) > 1 and not all(map(fits_broadcast, users)):
+        callers = materialize(staging.requests.select("user_id").distinct())
+
+    def select(spec: TableSpec) -> tuple[str, DataFrame]:
+        return spec.name, spec.enforce(facts_for(spec, staging.requests, dimension, callers))
+
+    rows = dict(run_concurrently(warehouse.spark, select, tables))
+    is_large = bool(marts) and not fits_broadcast(staging.requests)
+    lie_by_day = is_large and fills_files(rows[marts[0].name], marts[0].partition_by)
+
+    def stage(spec: TableSpec) -> Snapshot:
+        in_place = lie_by_day and spec in marts
+        return warehouse.stage(spec.name, rows[spec.name], spec.partition_by, in_place=in_place)
+
+    return run_concurrently(warehouse.spark, stage, tables)

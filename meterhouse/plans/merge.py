@@ -8,12 +8,13 @@ that they touch. A stream writes small deltas, which ``Warehouse.compact`` folds
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, TimestampNTZType
 
 from meterhouse.domain import TIER_NAMES
 from meterhouse.errors import IntegrityError
+from meterhouse.functions.aggregates import named
 from meterhouse.functions.cases import first_null
 from meterhouse.functions.keys import surrogate_key
 from meterhouse.ingest.events import screen_events, with_prices
@@ -166,8 +167,13 @@ def _stage_requests(warehouse: Warehouse, events: DataFrame, users: DataFrame) -
         .withColumn("stored_date_key", F.col("date_key"))
     )
     touched = changes.unionByName(materialize(_mark_copies(moved).hint("rebalance", "date_key")))
+    callers = None
+    if not fits_broadcast(users.select("user_key")):
+        callers = materialize(touched.select("user_key").distinct())
     for flag, members in {"no_account": users, "no_tier": users.where(has_tier)}.items():
-        touched = flag_unknown(touched, members, "user_key", flag, spread_by="request_id")
+        touched = flag_unknown(
+            touched, members, "user_key", flag, spread_by="request_id", keys=callers
+        )
     homes = {STAR_FACT.name: "NOT no_account", SNOWFLAKE_FACT.name: "NOT no_tier"}
     homes = {name: test for name, test in homes.items() if name in warehouse.tables}
     return [
@@ -204,29 +210,62 @@ def _stage_days(
     """
     is_new = F.isnull("stored_date_key")
     both_days = F.explode(F.array_distinct(F.array("stored_date_key", "date_key")))
-    keys = touched.select("request_id", both_days.alias("date_key"), is_new.alias("is_new"))
-    replaced = materialize(keys.where("NOT is_new").select(_FACT_KEY))
+    visits = touched.withColumn("date_key", both_days).dropna(subset="date_key")
+    replaced = materialize(visits.where(~is_new).select(_FACT_KEY))
+    enters = {table: F.expr(test) & ~F.col("is_copy") for table, test in homes.items()}
+    days = _changed_days(warehouse, visits, {t: ~is_new | enters[t] for t in homes})
+    old_rows = {t: warehouse.read_partitions(t, MERGED_FACT.schema, days[t]) for t in homes}
+    new_rows = {t: touched.where(enters[t]) for t in homes}
+    layouts = _layouts(old_rows, new_rows)
 
     def stage(table: str) -> Snapshot:
-        added = touched.where(homes[table]).where("NOT is_copy")
-        changed = replaced.select("date_key").union(added.select("date_key")).distinct().collect()
-        days = {day for (day,) in changed} | warehouse.partitions_with_deltas(table)
-        stored, gone = warehouse.read_partitions(table, MERGED_FACT.schema, days), replaced
+        stored, added, gone = old_rows[table], new_rows[table], replaced
         if table == SNOWFLAKE_FACT.name:
             # Built apart from the star, it may already hold a request that is new to the star.
             arrivals = materialize(added.where(is_new).select("request_id"), options=DENSE)
             ahead = rows_matching(stored.select(_FACT_KEY), arrivals, "request_id")
             gone = gone.union(materialize(ahead))
         added = MERGED_FACT.enforce(added.select(MERGED_FACT.columns))
-        in_place = not fits_broadcast(stored) and fills_files(stored, "date_key")
-        if in_place and not fills_files(added, "date_key"):
+        in_place, shuffle_added = layouts[table]
+        if shuffle_added:
             added = added.hint("rebalance", "date_key")
         rows = rows_not_matching(stored, gone, _FACT_KEY).union(added)
-        return warehouse.stage_partitions(table, rows, "date_key", days, in_place=in_place)
+        return warehouse.stage_partitions(table, rows, "date_key", days[table], in_place=in_place)
 
     return run_concurrently(warehouse.spark, stage, homes)
 
 
+def _changed_days(
+    warehouse: Warehouse, rows: DataFrame, changes: Mapping[str, Column]
+) -> dict[str, set[int]]:
+    """Each table's days that have deltas, or a row that meets its test. One pass serves all."""
+    any_change = {table: F.bool_or(test) for table, test in changes.items()}
+    days = rows.groupBy("date_key").agg(*named(any_change)).collect()
+    return {
+        table: warehouse.partitions_with_deltas(table) | {d.date_key for d in days if d[table]}
+        for table in changes
+    }
+
+
+def _layouts(
+    stored: Mapping[str, DataFrame], added: Mapping[str, DataFrame]
+) -> dict[str, tuple[bool, bool]]:
+    """Whether each table is rewritten in place, and whether its added rows are then shuffled.
+
+    Both marts hold nearly the same facts, so the star's answer serves the snowflake too, as long
+    as they lie in equally many files.
+    """
+
+    def measured(table: str) -> tuple[bool, bool]:
+        in_place = not fits_broadcast(stored[table]) and fills_files(stored[table], "date_key")
+        return in_place, in_place and not fills_files(added[table], "date_key")
+
+    star, n_files = measured(STAR_FACT.name), len(stored[STAR_FACT.name].inputFiles())
+    facts = stored.keys() - {HELD_FACTS.name}
+    like_star = {table for table in facts if len(stored[table].inputFiles()) == n_files}
+    return {table: star if table in like_star else measured(table) for table in stored}
+
+
 def _dimensions(warehouse: Warehouse) -> RawTables:
     return RawTables(lambda spec: warehouse.read(DIMENSION_OF[spec.name].name))
 

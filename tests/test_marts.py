@@ -42,7 +42,7 @@ def busy(spark, tmp_path) -> RawTables:
     return RawTables.read(spark, write_tables(tmp_path / "busy", tables))
 
 
-def rows_shuffled(spark, job) -> int:
+def stages_of(spark, job) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -53,7 +53,17 @@ def rows_shuffled(spark, job) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for info in jobs for stage in info.stageIds if tracker.getStageInfo(stage)}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
+
+
+def rows_shuffled(spark, job) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, job))
+
+
+def passes_over(rows, job) -> int:
+    """All that a job reads, in multiples of some rows."""
+    read = sum(stage.inputRecords() for stage in stages_of(rows.sparkSession, job))
+    return round(read / rows.count())
 
 
 def correction_of(spark, request_id: str, at: datetime, event_id: int = 1):
@@ -308,6 +318,48 @@ def test_building_and_refreshing_leave_unchanged_facts_in_place(spark, warehouse
         assert [count for _, count in days] == [39_999, 30_001, 40_000, 10_000]
 
 
+def test_the_fact_tables_share_the_passes_that_plan_their_writes(spark, warehouse, busy):
+    tables = [*specs.MART_TABLES, specs.HELD_FACTS]
+    changes = literal_table(spark, [], USER_CHANGES.schema)
+    events = correction_of(spark, "r0_0", datetime(2026, 1, 1))
+    with overriding(spark, {BROADCAST_LIMIT_SETTING: "20000"}):
+        # One look at the layout, then one pass for each table that is written.
+        assert passes_over(busy.requests, lambda: build.build_tables(warehouse, busy, tables)) == 4
+        # Both facts are checked in full. The changed day is searched, measured and copied twice.
+        day = warehouse.read(specs.STAR_FACT.name).where("date_key = 20260101")
+        assert passes_over(day, lambda: merge.refresh_marts(warehouse, changes, events)) == 10
+
+
+def test_a_refresh_deals_out_odd_events_and_rewrites_only_each_tables_own_days(
+    spark, warehouse, clean, no_broadcasts
+):
+    def event(number: int, request_id: str | None, user_id: str | None, day: int) -> tuple:
+        at = datetime(2026, 1, day)
+        return (number, at, request_id, user_id, "m-fast", "/v1/chat", at, 1, 5, 1, 200, False)
+
+    # Made-up messages: a repeated one, an unknown user, an unknown tier and null keys.
+    events = [event(1, "twice", "u1", 2)] * 2 + [event(2, "stray", "u9", 5)]
+    events += [event(3, "untiered", "u8", 6), event(4, None, "u1", 1), event(5, "r0", None, 1)]
+    state = ("Trial", "Harbour Works", "Media", date(2025, 1, 1), "eu-west")
+    changes = [(1, "u8", datetime(2026, 2, 1), False, *state)] * 2
+    with overriding(spark, {BROADCAST_LIMIT_SETTING: "20000"}):
+        build.build_tables(warehouse, clean, [*specs.MART_TABLES, specs.HELD_FACTS])
+    before = warehouse.tables
+    merge.refresh_marts(
+        warehouse,
+        literal_table(spark, changes, USER_CHANGES.schema),
+        literal_table(spark, events, REQUEST_EVENTS.schema),
+    )
+
+    def outcome(table: str) -> tuple[int, list[str]]:
+        written = set(warehouse.tables[table].folders) - set(before[table].folders)
+        return warehouse.read(table).count(), sorted(folder[-2:] for folder in written)
+
+    expected = [(14, ["02", "06"]), (13, ["02"]), (1, ["05"])]
+    assert [outcome(spec.name) for spec in specs.FACTS] == expected
+    assert warehouse.read(merge.REJECTED_EVENTS).count() == 2
+
+
 def test_rows_of_mixed_days_are_not_written_in_place(spark):
     rows = spark.range(0, 100_000, 1, 4)
     assert storage.fills_files(rows.selectExpr("id div 25000 AS day"), "day")
