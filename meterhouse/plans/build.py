@@ -10,9 +10,9 @@ from meterhouse.marts import dimensions, specs
 from meterhouse.marts.facts import facts_for
 from meterhouse.marts.staging import register_views, staged
 from meterhouse.operators.sizing import fits_broadcast
-from meterhouse.quality.suite import declared_checks, offending_rows, warehouse_report
+from meterhouse.quality.suite import declared_checks, offending_rows, row_offences, warehouse_report
 from meterhouse.session import run_concurrently
-from meterhouse.sources.scratch import materialize, scratch_scope
+from meterhouse.sources.scratch import DENSE, materialize, scratch_scope
 from meterhouse.sources.spec import TableSpec
 from meterhouse.sources.tables import RawTables
 from meterhouse.sources.warehouse import Snapshot, Warehouse, fills_files, sortable_splits
@@ -70,10 +70,13 @@ def build_checked(warehouse: Warehouse, raw: RawTables, gate: bool = True) -> Ch
     snapshots = _stage_tables(warehouse, staging, [*specs.MART_TABLES, specs.HELD_FACTS])
     written = {name: warehouse.read_snapshot(snapshot) for name, snapshot in snapshots.items()}
 
-    stored_report = warehouse.stage(QUALITY_REPORT, warehouse_report(views | written))
-    report = warehouse.read_snapshot(stored_report)
-    failed = {(row.table_name, row.check_name) for row in report.where("not passed").collect()}
-    offenders = warehouse.stage(QUALITY_OFFENDERS, offending_rows(views | written, failed))
+    tables = views | written
+    with scratch_scope():
+        offences = materialize(row_offences(tables), options=DENSE)
+        stored_report = warehouse.stage(QUALITY_REPORT, warehouse_report(tables, offences))
+        report = warehouse.read_snapshot(stored_report)
+        failed = {(row.table_name, row.check_name) for row in report.where("not passed").collect()}
+        offenders = warehouse.stage(QUALITY_OFFENDERS, offending_rows(tables, failed, offences))
     warehouse.publish(stored_report, offenders, *(() if failed and gate else snapshots.values()))
     return CheckedBuild(report, not failed)
 

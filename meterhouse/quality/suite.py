@@ -1,11 +1,12 @@
 """Running every check that the table declarations imply, as one query.
 
 Separate checks would scan a fact table some twenty times. Here the checks of one kind share a
-scan, and all tables share the same two aggregations.
+scan, and all tables share the same two aggregations. Rows that are wrong on their own are found
+once, by ``row_offences``, and serve both the report and the list of offenders.
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,6 @@ from meterhouse.sources.tables import literal_table
 KINDS = ("not_null", "accepted", "unique", "relationship")
 
 _DECLARED = (*specs.STAGING.values(), *specs.MART_TABLES)
-_OFFENDERS = "table_name string, check_name string, row_key string, bad_value string"
 
 
 class Check(NamedTuple):
@@ -49,11 +49,25 @@ class Check(NamedTuple):
         )
 
 
-def warehouse_report(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The declared checks on staging and both marts, and the two reconciliations."""
+def row_offences(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The natural key and bad value behind every null, unaccepted value and wrong cost."""
+    checks = (check for spec in _DECLARED for check in _checks_of(spec))
+    wrong_cost = _offence(specs.STAR_FACT, "cost_reconciles", F.col("cost_usd"))
+    mispriced = cost_mismatches(star_of(tables.__getitem__)).select(F.inline(F.array(wrong_cost)))
+    return union_all([*_row_findings(checks, tables), mispriced])
+
+
+def warehouse_report(
+    tables: Mapping[str, DataFrame], offences: DataFrame | None = None
+) -> DataFrame:
+    """The declared checks on staging and both marts, and the two reconciliations.
+
+    Pass the tables' ``row_offences`` if they are at hand, to save the scans that find them.
+    """
+    offences = offences or row_offences(tables)
     star, snowflake = star_of(tables.__getitem__), snowflake_of(tables.__getitem__)
     reconciliations = {
-        "cost_reconciles": cost_mismatches(star),
+        "cost_reconciles": offences.where(F.col("check_name") == "cost_reconciles"),
         "marts_agree": mart_disagreement(star, snowflake),
     }
     outcomes = (
@@ -65,36 +79,30 @@ def warehouse_report(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, failures in reconciliations.items()
     )
-    return union_all([declared_checks(_DECLARED, tables), *outcomes])
+    return union_all([declared_checks(_DECLARED, tables, offences=offences), *outcomes])
 
 
 def offending_rows(
-    tables: Mapping[str, DataFrame], failed: Collection[tuple[str, str]]
+    tables: Mapping[str, DataFrame],
+    failed: Collection[tuple[str, str]],
+    offences: DataFrame | None = None,
 ) -> DataFrame:
     """The natural key and bad value of every row behind some failed (table, check) pairs.
 
-    Only tables that failed are read again, and their row-by-row rules share one scan.
+    Given the tables' ``row_offences``, only failed checks that compare rows read a table again.
     """
-    fact = specs.STAR_FACT.name
-    found = [literal_table(tables[fact].sparkSession, [], _OFFENDERS)]
+    has_failed = F.concat_ws(".", "table_name", "check_name").isin(sorted(map(".".join, failed)))
+    found = [(offences or row_offences(tables)).where(has_failed)]
     for spec in _DECLARED:
-        rows, broken = tables[spec.name], []
-        for check in (check for check in _checks_of(spec) if (spec.name, check.name) in failed):
-            offence = _offence(spec, check.name, F.col(check.column))
-            if check.kind in ("not_null", "accepted"):
-                broken.append((_breaks(check), offence))
-            else:
+        for check in _checks_of(spec):
+            if check.kind in ("unique", "relationship") and (spec.name, check.name) in failed:
+                offence = _offence(spec, check.name, F.col(check.column))
                 found.append(_with_bad_key(check, tables).select(F.inline(F.array(offence))))
-        if broken:
-            offences = F.array_compact(F.array(*(F.when(*case) for case in broken)))
-            found.append(rows.where(any_of(test for test, _ in broken)).select(F.inline(offences)))
-
-    lost = tables[fact].join(tables[specs.SNOWFLAKE_FACT.name], "request_id", "left_anti")
-    mispriced = cost_mismatches(star_of(tables.__getitem__))
-    reconciled = [("cost_reconciles", mispriced, F.col("cost_usd")), ("marts_agree", lost, None)]
-    for name, rows, value in reconciled:
-        if (fact, name) in failed:
-            found.append(rows.select(F.inline(F.array(_offence(specs.STAR_FACT, name, value)))))
+
+    fact = specs.STAR_FACT
+    if (fact.name, "marts_agree") in failed:
+        lost = tables[fact.name].join(tables[specs.SNOWFLAKE_FACT.name], "request_id", "left_anti")
+        found.append(lost.select(F.inline(F.array(_offence(fact, "marts_agree", None)))))
     return union_all(found)
 
 
@@ -102,10 +110,12 @@ def declared_checks(
     declarations: Sequence[TableSpec],
     tables: Mapping[str, DataFrame],
     kinds: Sequence[str] = KINDS,
+    offences: DataFrame | None = None,
 ) -> DataFrame:
     """``table_name``, ``check_name``, ``n_failures`` (offending rows) and ``passed`` per check.
 
-    ``tables`` holds the rows of every declared table, and of any table that they point to.
+    ``tables`` holds the rows of every declared table, and of any table that they point to. Null
+    and unaccepted values are counted from ``offences``, if these were already found.
     """
     every_check = (check for spec in declarations for check in _checks_of(spec))
     checks = dict(enumerate(check for check in every_check if check.kind in kinds))
@@ -114,7 +124,12 @@ def declared_checks(
         [(number, check.spec.name, check.name) for number, check in checks.items()],
         "check_no int, table_name string, check_name string",
     )
-    findings = union_all([*_row_findings(checks, tables), *_key_findings(checks, tables)])
+    numbered = (
+        rows.join(F.broadcast(listing), ["table_name", "check_name"])
+        for rows in ([offences] if offences else _row_findings(checks.values(), tables))
+    )
+    counted = (rows.select("check_no", F.lit(1).alias("n_rows")) for rows in numbered)
+    findings = union_all([*counted, *_key_findings(checks, tables)])
     failures = findings.groupBy("check_no").agg(F.sum("n_rows").alias("n_failures"))
     return listing.join(failures, "check_no", "left").select(
         "table_name",
@@ -157,21 +172,20 @@ def _with_bad_key(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
     return join_lookup(rows, materialize(bad), column, "left_semi", spread_by=spec.key)
 
 
-def _row_findings(
-    checks: Mapping[int, Check], tables: Mapping[str, DataFrame]
-) -> Iterator[DataFrame]:
-    """One finding for each row and rule that the row breaks on its own.
+def _row_findings(checks: Iterable[Check], tables: Mapping[str, DataFrame]) -> Iterator[DataFrame]:
+    """One offence for each row and rule that the row breaks on its own.
 
     Rules that file statistics can answer get a scan to themselves, which skips all clean data.
     """
-    rules: dict[tuple[str, bool], dict[int, Column]] = defaultdict(dict)
-    for number, check in checks.items():
+    rules: dict[tuple[str, bool], list[tuple[Column, Column]]] = defaultdict(list)
+    for check in checks:
         if check.kind in ("not_null", "accepted"):
-            rules[check.spec.name, check.in_statistics][number] = _breaks(check)
+            offence = _offence(check.spec, check.name, F.col(check.column))
+            rules[check.spec.name, check.in_statistics].append((_breaks(check), offence))
     for (table, _), broken in rules.items():
-        numbers = F.array(*(F.when(is_broken, number) for number, is_broken in broken.items()))
-        offending = tables[table].where(any_of(broken.values()))
-        yield offending.select(F.explode(numbers), F.lit(1)).toDF("check_no", "n_rows").dropna()
+        offences = F.array(*(F.when(*case) for case in broken))
+        offending = tables[table].where(any_of(test for test, _ in broken))
+        yield offending.select(F.inline(offences)).dropna(subset="check_name")
 
 
 def _key_findings(

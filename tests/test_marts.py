@@ -265,6 +265,31 @@ def test_a_blocked_build_names_repeated_null_and_orphaned_keys(warehouse, clean,
     assert rows_of(warehouse.read(build.QUALITY_OFFENDERS)) == expected
 
 
+def test_wrong_rows_are_found_once_for_the_report_and_the_offenders(warehouse, busy):
+    status = "cast(if(request_id = 'r1_0', 418, http_status) AS smallint)"
+    dearer = "cast(cost_usd + if(request_id = 'r2_0', 1, 0) AS decimal(12,6))"
+    broken = altered(busy, "api_requests", http_status=status, cost_usd=dearer)
+    # Four passes build, three each test rows and keys, one prices and two compare the marts.
+    assert passes_over(busy.requests, lambda: build.build_checked(warehouse, broken)) <= 13
+    offenders = warehouse.read(build.QUALITY_OFFENDERS).groupBy("check_name", "row_key").count()
+    expected = [("accepted_http_status", "r1_0", 3), ("cost_reconciles", "r2_0", 1)]
+    assert rows_of(offenders) == expected
+
+
+def test_repeated_rows_without_a_key_offend_once_for_each_rule(warehouse, clean):
+    is_odd = "request_id IN ('r1', 'r2')"
+    status = f"cast(if({is_odd}, 418, http_status) AS smallint)"
+    unnamed = f"if({is_odd}, NULL, request_id)"
+    broken = altered(clean, "api_requests", http_status=status, request_id=unnamed)
+    report, _ = build.build_checked(warehouse, broken)
+
+    tables = ("fct_api_requests", "fct_api_requests_sf", "stg_api_requests")
+    failed = [(t, name) for t in tables for name in ("accepted_http_status", "not_null_request_id")]
+    assert rows_of(report.where("not passed")) == [(*check, 2, False) for check in failed]
+    expected = {(t, name, None, "418" if "status" in name else None): 2 for t, name in failed}
+    assert Counter(map(tuple, warehouse.read(build.QUALITY_OFFENDERS).collect())) == expected
+
+
 def test_reconciliation_sees_a_fan_out_in_one_fact(spark, tmp_path, monkeypatch):
     sound = build.facts_for
 
