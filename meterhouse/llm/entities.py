Screen texts cheaply before the full patterns in pii_surrogates

Symptom: pii_surrogates took 943 CPU seconds a GB, nearly all in the JVM, though only 7% of the texts held personal data.
Evidence: The two stages that test every text used 447 of about 480 JVM CPU seconds. Their pattern ran a Unicode word-boundary test at every character and all the detectors at every word.
Fix: Try detectors only where they can match. A first pattern stops only at capitals, digits and a few marks, one of which every mention holds. The full patterns still decide on the texts that pass, and skip hopeless positions likewise.
Effect: at 0.6 GB of input CPU 1412 -> 330 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 56 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 14094 -> 1777 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 12.89 -> 12.89 GB, longest task 153 -> 24 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 523 -> 224 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 22 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -4,25 +4,39 @@ from typing import NamedTuple
 
 
 class Detector(NamedTuple):
-    """Patterns for a mention's ``private`` part, and for what stays before and after it."""
+    """Patterns for a mention's ``private`` part, and for what stays before and after it.
+
+    Texts are screened only at each ``LANDMARK``. A mention that may begin with another character
+    therefore needs a ``clue``: a pattern that matches at some landmark inside every such mention.
+    """
 
     kind: str
     before: str
     private: str
     after: str = ""
+    clue: str = ""
+
+    @property
+    def pattern(self) -> str:
+        return f"(?:{self.before})(?:{self.private})(?:{self.after})"
 
 
 # A letter or digit that would continue a word. Thai, kana, Han and Hangul touch the addresses and
 # numbers beside them without a space, so they do not count.
 WORD_SYMBOL = r"[\p{L}\p{N}&&[^\u0E00-\u0E7F\u3040-\u9FFF\uAC00-\uD7AF]]"
 CAPITALISED = r"\p{Lu}\p{Ll}{1,30}+"
+# Characters that are rare in prose, and of which every mention has one.
+LANDMARK = r"[-+(@=:_0123456789\p{Lu}]"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX_GROUP = "[0-9a-fA-F]{1,4}"
 _UNQUOTED = r"""[^\s"']"""
+_SECRET_NAME = "(?i:password|passwd|pwd|secret|token|api[_-]?key)"
+_TOKEN_PREFIX = "gh[pousr]_|sk-|xox[abprs]-"
 # After a colon, which prose uses too, only a value with a digit counts as a credential.
 _ASSIGNED = rf"""["']? ?(?:= ?["']?|: ?["']?(?={_UNQUOTED}{{0,64}}\d))"""
 _MAILBOX = rf"{WORD_SYMBOL}[{WORD_SYMBOL}._%+-]{{0,63}}+"
+_UNSPACED_MAILBOX = rf"[\p{{L}}&&[^{WORD_SYMBOL}]]{{1,16}}+"
 _HOST = r"[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63}){0,8}"
 # Words for kinds of street: those that follow its name, and those that precede it.
 _STREET_AFTER = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Terrace"
@@ -32,18 +46,19 @@ _STREET_NAME = f"{CAPITALISED}(?:[ -]{CAPITALISED}){{0,2}}"
 
 # In order of precedence. None has a capturing group, or needs text beyond its own match.
 DETECTORS = (
-    Detector("email", "", f"{_MAILBOX}@{_HOST}", r"\.\p{L}{2,24}"),
-    Detector("email", "", rf"[\p{{L}}&&[^{WORD_SYMBOL}]]{{1,16}}+@{_HOST}", r"\.\p{L}{2,24}"),
+    Detector("email", "", f"{_MAILBOX}@{_HOST}", r"\.\p{L}{2,24}", clue=rf"@{_HOST}\."),
+    Detector("email", "", f"{_UNSPACED_MAILBOX}@{_HOST}", r"\.\p{L}{2,24}", clue=rf"@{_HOST}\."),
     Detector(
         "secret",
-        f"(?i:password|passwd|pwd|secret|token|api[_-]?key){_ASSIGNED}",
+        f"{_SECRET_NAME}{_ASSIGNED}",
         rf"{_UNQUOTED}{{5,}}[\p{{L}}\p{{N}}]",
+        clue=f"""[=:](?<={_SECRET_NAME}["']? ?[=:])""",
     ),
     Detector("secret", "AKIA|ASIA", "[A-Z0-9]{16}"),
-    Detector("secret", "gh[pousr]_|sk-|xox[abprs]-", r"[\w-]{19,}[A-Za-z0-9]"),
+    Detector("secret", _TOKEN_PREFIX, r"[\w-]{19,}[A-Za-z0-9]", clue=f"[_-](?<={_TOKEN_PREFIX})"),
     Detector("ipv4", r"(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}", r"(?!\.\d)"),
-    Detector("ipv6", "", f"(?:{_HEX_GROUP}:){{7}}{_HEX_GROUP}"),
-    Detector("ipv6", "", f"(?:{_HEX_GROUP}:){{2,6}}(?::{_HEX_GROUP}){{1,5}}"),
+    Detector("ipv6", "", f"(?:{_HEX_GROUP}:){{7}}{_HEX_GROUP}", clue=f"(?::{_HEX_GROUP}){{7}}"),
+    Detector("ipv6", "", f"(?:{_HEX_GROUP}:){{2,6}}(?::{_HEX_GROUP}){{1,5}}", clue="::"),
     Detector("card", r"\d", r"\d{3}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})"),
     Detector("iban", "[A-Z]{2}", r"\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?"),
     Detector("ssn", "", r"\d{3}-\d{2}-\d{4}"),
@@ -52,7 +67,12 @@ DETECTORS = (
     Detector("phone", r"\+(?:[17]|\d\d)", r"\d{7,12}"),
     Detector("street", "", rf"\d{{1,5}} {_STREET_NAME}", f" (?:{_STREET_AFTER})"),
     Detector("street", rf"\d{{1,4}},? (?:{_STREET_BEFORE}) {_STREET_ARTICLE}", _STREET_NAME),
-    Detector("street", f"(?:{_STREET_BEFORE}) {_STREET_ARTICLE}", rf"{_STREET_NAME},? \d{{1,4}}"),
+    Detector(
+        "street",
+        f"(?:{_STREET_BEFORE}) {_STREET_ARTICLE}",
+        rf"{_STREET_NAME},? \d{{1,4}}",
+        clue=rf"(?={_STREET_NAME},? \d)(?<=(?:{_STREET_BEFORE}) {_STREET_ARTICLE})",
+    ),
 )
 
 # Endings that mark a surname's gender stay, so relatives also keep a common stem.

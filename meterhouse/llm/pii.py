@@ -8,7 +8,7 @@ corpus. Everything is a built-in Spark expression; only documents with a mention
 import hashlib
 import hmac
 from collections.abc import Mapping
-from itertools import count
+from itertools import count, groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from meterhouse.llm.entities import (
     CAPITALISED,
     DETECTORS,
     GIVEN_NAMES,
+    LANDMARK,
     PARTICLES,
     SURNAME,
     SURNAME_PREFIXES,
@@ -40,7 +41,6 @@ _SYMBOL = r"[\p{L}\p{N}]"
 _TITLE = "|".join(TITLES.split())
 _PARTICLES = f"(?:(?:{'|'.join(PARTICLES.split())}) ){{0,2}}"
 _FAMILY_NAME = f"{_PARTICLES}(?:{'|'.join(SURNAME_PREFIXES.split())})?{CAPITALISED}"
-_IDENTIFIER = "|".join(f"(?:{d.before})(?:{d.private})(?:{d.after})" for d in DETECTORS)
 
 # Names, separated by white space, for each script and gender.
 GivenNames = Mapping[tuple[str, str], str]
@@ -67,8 +67,9 @@ def pseudonymise(
     """
     row, added = free_name(docs, "row"), free_name(docs, "replacements")
     text = F.col(text_col)
-    any_mention = _whole(f"{_IDENTIFIER}|{_full_name(given_names)}")
-    is_private = F.coalesce(text.rlike(any_mention), F.lit(False))
+    any_mention = _whole(f"{_any_identifier()}|{_full_name(given_names)}")
+    has_clue = text.rlike(_any_clue(given_names))
+    is_private = F.coalesce(has_clue & text.rlike(any_mention), F.lit(False))
     private = materialize(docs.where(is_private).withColumn(row, row_key(id_col, text_col)))
 
     mentions = find_mentions(private, row, text_col, given_names)
@@ -148,7 +149,21 @@ def assign_surrogates(
 
 
 def _whole(pattern: str) -> str:
-    return f"(?<!{WORD_SYMBOL})(?:{pattern})(?!{WORD_SYMBOL})"
+    # The first test is implied by the second, but far cheaper inside a Latin word.
+    return f"(?<![a-z])(?<!{WORD_SYMBOL})(?:{pattern})(?!{WORD_SYMBOL})"
+
+
+def _at_landmark(pattern: str) -> str:
+    return f"(?={LANDMARK})(?:{pattern})"
+
+
+def _any_identifier() -> str:
+    """The detectors in their order. Neighbours that begin at a landmark share one test for it."""
+    choices = []
+    for has_clue, detectors in groupby(DETECTORS, key=lambda detector: bool(detector.clue)):
+        patterns = "|".join(detector.pattern for detector in detectors)
+        choices.append(patterns if has_clue else _at_landmark(patterns))
+    return "|".join(choices)
 
 
 def _any_given(given_names: GivenNames) -> str:
@@ -174,11 +189,18 @@ def _full_name(given_names: GivenNames) -> str:
     )
 
 
+def _any_clue(given_names: GivenNames) -> str:
+    """Matches every text that has a mention, and passes over most characters with a single test."""
+    clues = dict.fromkeys(detector.clue for detector in DETECTORS if detector.clue)
+    others = [detector.pattern for detector in DETECTORS if not detector.clue]
+    return _at_landmark("|".join([*clues, _whole("|".join([*others, _full_name(given_names)]))]))
+
+
 def _mention_pattern(text: Column, given_names: GivenNames) -> Column:
     """Matches every identifier, and each word of the full names that this text holds."""
-    full_names = F.regexp_extract_all(text, F.lit(_whole(_full_name(given_names))), 0)
+    full_names = F.regexp_extract_all(text, F.lit(_at_landmark(_whole(_full_name(given_names)))), 0)
     words = F.regexp_extract_all(F.array_join(full_names, " "), F.lit(r"\p{Lu}\p{L}+"), 0)
-    choices = F.array_prepend(F.array_except(words, F.lit(TITLES.split())), _IDENTIFIER)
+    choices = F.array_prepend(F.array_except(words, F.lit(TITLES.split())), _any_identifier())
     return F.format_string(_whole("%s"), F.array_join(choices, "|"))
 
 
